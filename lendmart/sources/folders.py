@@ -1,0 +1,76 @@
+"""Folders on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """The few file operations that the jobs need, through the session's Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def names(self) -> list[str]:
+        """The names of the entries; none if the folder does not exist."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return []
+        return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+    def create_file(self, name: str, text: str = "") -> None:
+        """Write a small new file; it is an error if the file exists."""
+        file_system, path = (self / name)._resolve()
+        stream = file_system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_file(self, name: str) -> str:
+        file_system, path = (self / name)._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def temporary_child(self, label: str) -> Folder:
+        """Make a uniquely named subfolder that lasts as long as the Spark application."""
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        file_system, path = child._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return child
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new folder that every executor can reach, under `spark.checkpoint.dir`."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="lendmart-")
+        spark.sparkContext.setCheckpointDir(shared)
+    return Folder(spark, shared).temporary_child(label)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into shared storage, where they outlive any executor."""
+    spark = rows.sparkSession
+    path = (scratch_folder(spark, label) / "rows").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
