@@ -20,3 +20,7 @@ def expand(text: str) -> str:
 def statement(name: str) -> str:
     """The self-contained SQL called `name`."""
     return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def has_statement(name: str) -> bool:
+    return name in _FILES
