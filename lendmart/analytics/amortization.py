@@ -5,6 +5,7 @@ month by month inside each loan's row, in whole cents, and needs no shuffle.
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from lendmart.reports.measures import REPORT_DATE
 # A yearly rate in basis points, divided by this, is the monthly rate.
 _MONTHLY = 12 * 10_000
 
-# Lifts a product that is exactly half a cent, but came out a hair below, back over the line.
-_TIE_NUDGE = 1 + 2**-49
+# A bound on the relative error of the annuity formula in doubles.
+_DOUBLE_ERROR = 1e-13
 
 
 def arrears(star: Star, as_of: date = REPORT_DATE) -> DataFrame:
@@ -54,12 +55,38 @@ def arrears(star: Star, as_of: date = REPORT_DATE) -> DataFrame:
 
 
 def _instalment(cents: Column, term: Column) -> Column:
-    """The annuity, as the first month's interest, which is exact, plus its principal part."""
+    """The annuity: the first month's interest, which is exact, plus its principal part.
+
+    Doubles settle the cent unless the amount is huge or lies at a half cent.
+    """
     rate = F.col("basis_points") / _MONTHLY
     whole, remainder = _interest(cents)
     principal_part = cents * rate / F.expm1(term * F.log1p(rate))
-    annuity = whole + F.floor(remainder / _MONTHLY + principal_part * _TIE_NUDGE + 0.5)
-    return F.when(rate > 0, annuity).otherwise(_quotient(2 * cents + term, 2 * term))
+    low, high = (
+        F.floor(remainder / _MONTHLY + principal_part * (1 + error) + 0.5)
+        for error in (-_DOUBLE_ERROR, _DOUBLE_ERROR)
+    )
+    return (
+        F.when(rate == 0, _quotient(2 * cents + term, 2 * term))
+        .when(low == high, whole + low)
+        .otherwise(_precise_annuity(cents, term))
+    )
+
+
+def _precise_annuity(cents: Column, term: Column) -> Column:
+    """The amount over the summed discount factors of all months, kept to 25 decimal places.
+
+    Spark cuts the decimals of long products, so the sum is held as a whole number times 10^-25.
+    """
+    one = F.lit(Decimal(10**25))
+    growth = (F.col("basis_points") + _MONTHLY).cast("decimal(6,0)")
+
+    def discounted(factors: Column, _: Column) -> Column:
+        return ((factors + one) * _MONTHLY / growth).cast("decimal(31,0)")
+
+    months = F.array_repeat(F.lit(True), term.cast("int"))
+    factors = F.aggregate(months, F.lit(0).cast("decimal(31,0)"), discounted)
+    return F.round(cents * F.lit(Decimal(10**19)) / (factors / 10**6)).cast("long")
 
 
 def _scheduled_balance() -> Column:

@@ -3,9 +3,8 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +17,13 @@ from lendmart.sources.folders import materialize
 
 _NUMBERS = ("rate", "size", "term", "age")
 _CATEGORIES = ("loan_type", "channel", "state")
-_HASHED_FEATURES = 2**11
+_HASHED_FEATURES = 2**9
 
-# Before seeing data, a weight is believed to be about this far from 0. With few loans the model
-# therefore leans on the interest rate, which `_traits` gives a wide scale; with many, on the data.
-_PRIOR_SPREAD = 0.1
+# Before seeing data, a weight is believed to be about this far from 0, per category, per decade
+# of age, per log unit of size and term, and per step of the rate. The step is small, so with few
+# loans the model leans on the rate, which already prices the risk that the lender saw.
+_PRIOR_SPREAD = 0.05
+_RATE_STEP = 0.002
 
 
 def score_newer_loans(star: Star, cutoff: date) -> DataFrame:
@@ -33,8 +34,8 @@ def score_newer_loans(star: Star, cutoff: date) -> DataFrame:
 
     count, defaults = older.agg(F.count("*"), F.count_if(F.col("default_flag") == 1)).first()
     if 0 < defaults < count:
-        newer = _fit(older, count).transform(newer)
-        probability = vector_to_array(F.col("probability"))[1]
+        newer = _fit(older, count, defaults).transform(newer)
+        probability = F.col("prediction")
     else:
         # Nothing tells the two outcomes apart, so every loan gets the smoothed base rate.
         probability = F.lit((defaults + 1) / (count + 2))
@@ -43,13 +44,14 @@ def score_newer_loans(star: Star, cutoff: date) -> DataFrame:
     )
 
 
-def _fit(loans: DataFrame, count: int) -> PipelineModel:
+def _fit(loans: DataFrame, count: int, defaults: int) -> PipelineModel:
+    """Ridge logistic regression. Reweighted least squares needs only a handful of passes."""
+    # Spark divides the loss by the sum of the working weights, which is about n p (1 - p).
+    penalty = 1 / (defaults * (1 - defaults / count) * _PRIOR_SPREAD**2)
     stages = [
         FeatureHasher(inputCols=list(_CATEGORIES), outputCol="kinds", numFeatures=_HASHED_FEATURES),
         VectorAssembler(inputCols=[*_NUMBERS, "kinds"], outputCol="features"),
-        LogisticRegression(
-            labelCol="default_flag", standardization=False, regParam=1 / (count * _PRIOR_SPREAD**2)
-        ),
+        GeneralizedLinearRegression(family="binomial", labelCol="default_flag", regParam=penalty),
     ]
     return Pipeline(stages=stages).fit(loans)
 
@@ -57,7 +59,8 @@ def _fit(loans: DataFrame, count: int) -> PipelineModel:
 def _traits(star: Star) -> DataFrame:
     """The funded loans with their features. An implausible or missing number counts as typical."""
     customers = star.customers.select("customer_id", "state", "dob")
-    loans = lookup_join(star.loans.where(is_funded()), customers, ["customer_id"], "left")
+    funded = star.loans.where(is_funded())
+    loans = lookup_join(funded, customers, ["customer_id"], "left", costly_rows=True)
 
     keyed_rate = F.col("interest_rate").cast("double")
     rate = F.when(keyed_rate > 1, keyed_rate / 100).otherwise(keyed_rate)
@@ -66,7 +69,7 @@ def _traits(star: Star) -> DataFrame:
         "loan_id",
         "origination_date_key",
         "default_flag",
-        (_plausible(rate, 0, 0.5, typical=0.08) * 100).alias("rate"),
+        (_plausible(rate, 0, 0.5, typical=0.08) / _RATE_STEP).alias("rate"),
         F.log(_plausible(F.col("approved_amount"), 1, 1e9, typical=15_000)).alias("size"),
         F.log(_plausible(F.col("loan_term_months"), 1, 600, typical=48)).alias("term"),
         (_plausible(years, 16, 100, typical=45) / 10).alias("age"),

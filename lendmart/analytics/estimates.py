@@ -7,6 +7,7 @@ from lendmart.functions.dates import key_month, key_year, month_start
 from lendmart.model import MONEY, Star
 from lendmart.operators.joins import lookup_join
 from lendmart.operators.sketches import distinct_estimate, distinct_sketch, lane
+from lendmart.plans.calendar import Calendar
 from lendmart.plans.records import loadable_repayments
 
 _PERCENTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
@@ -16,7 +17,7 @@ _PERCENTILE_ACCURACY = 2000
 
 
 def active_payers(
-    repayments: DataFrame, calendar: DataFrame, trailing_months: int = 12
+    repayments: DataFrame, calendar: Calendar, trailing_months: int = 12
 ) -> DataFrame:
     """Estimated distinct payers in each month, and in the `trailing_months` that end with it.
 
@@ -53,8 +54,9 @@ def payment_percentiles(star: Star) -> DataFrame:
     estimates = F.percentile_approx(
         amount.cast("double"), list(_PERCENTILES.values()), _PERCENTILE_ACCURACY
     )
+    types = star.loans.select("loan_id", "loan_type")
     groups = (
-        lookup_join(payments, star.loans.select("loan_id", "loan_type"), ["loan_id"])
+        lookup_join(payments, types, ["loan_id"], costly_rows=True)
         .groupBy("loan_type", "payment_year")
         .agg(
             F.count("*").alias("payment_count"),

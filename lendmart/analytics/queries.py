@@ -10,7 +10,7 @@ from lendmart.analytics.linked_customers import linked_groups
 from lendmart.analytics.loan_yield import realized_yield
 from lendmart.analytics.segments import segment_borrowers
 from lendmart.analytics.unusual_payments import REVIEW_SCORE, payments_to_review
-from lendmart.plans.calendar import calendar_days
+from lendmart.plans.calendar import CalendarRange
 from lendmart.plans.star import current_star, loaded_star
 from lendmart.reports.measures import REPORT_DATE
 from lendmart.sources.landing import landed_feeds
@@ -18,7 +18,7 @@ from lendmart.sources.landing import landed_feeds
 
 def approx_active_payers(spark: SparkSession, landing: str) -> DataFrame:
     """About how many customers paid in each month, and in the twelve months ending with it."""
-    return estimates.active_payers(landed_feeds(spark, landing).repayments, calendar_days(spark))
+    return estimates.active_payers(landed_feeds(spark, landing).repayments, CalendarRange(spark))
 
 
 def approx_payment_percentiles(spark: SparkSession, landing: str) -> DataFrame:

@@ -84,7 +84,7 @@ def _profiles(star: Star) -> DataFrame:
     )
     by_others = F.when(F.col("customer_id") != F.col("borrower_id"), F.col("payments"))
     return (
-        lookup_join(by_payer, loans, ["loan_id"], "left")
+        lookup_join(by_payer, loans, ["loan_id"], "left", costly_rows=True)
         .groupBy(loans.columns)
         .agg(
             F.max("last_key").alias("last_key"),
@@ -125,7 +125,7 @@ def _timing() -> Column:
 
 
 def _payer() -> Column:
-    """For a payer other than the borrower, the smoothed share of the rest that the borrower paid."""
+    """For a third party, the smoothed share of the other payments that the borrower made."""
     by_borrower = F.col("payments") - F.col("by_others")
     is_other = F.col("customer_id") != F.col("borrower_id")
     return F.when(is_other, (by_borrower + 1) / (F.col("payments") + 1))

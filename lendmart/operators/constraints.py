@@ -22,6 +22,24 @@ class Fault(NamedTuple):
     applies: Column
 
 
+class Verdict(NamedTuple):
+    """Sound rows, and the others with the `reason` and `column_name` of their first fault."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+def judge_rows(rows: DataFrame, spec: TableSpec) -> Verdict:
+    """Split rows by whether they fit `spec`. Both parts come in its types."""
+    faults = cell_faults(rows, spec)
+    typed = {field.name: F.col(field.name).try_cast(field.type) for field in spec.fields}
+    is_faulty = _any_of(faults)
+    return Verdict(
+        accepted=rows.where(~is_faulty.eqNullSafe(True)).withColumns(typed),
+        rejected=with_first_fault(rows.where(is_faulty), faults).withColumns(typed),
+    )
+
+
 def cell_faults(rows: DataFrame, spec: TableSpec) -> list[Fault]:
     """The faults that the cells of `rows` can have against `spec`, in column order."""
     types = {field.name.lower(): field.dataType for field in rows.schema}
@@ -53,7 +71,7 @@ def cell_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     faults = cell_faults(rows, spec)
     findings = F.array_compact(F.array(*(F.when(f.applies, _finding(f)) for f in faults)))
-    return rows.where(reduce(or_, (f.applies for f in faults))).select("*", F.inline(findings))
+    return rows.where(_any_of(faults)).select("*", F.inline(findings))
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,6 +94,10 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return named.where(F.col("value").isNotNull())
 
 
+def _any_of(faults: Sequence[Fault]) -> Column:
+    return reduce(or_, (fault.applies for fault in faults))
+
+
 def _is_lost(value: Column, given: T.DataType, declared: T.DataType) -> Column:
     """Whether converting a value would fail or drop digits."""
     converted = value.try_cast(declared)

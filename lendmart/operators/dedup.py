@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.operators.joins import lookup_join
+from lendmart.operators.numbering import number_rows
 from lendmart.operators.rows import repeat_rows
 from lendmart.sources.folders import materialize
 
@@ -31,6 +32,21 @@ def latest_by_key(
     return rows.groupBy(*keys).agg(*measures).select(*values, *counts)
 
 
+def rank_versions(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rank: str
+) -> DataFrame:
+    """Number each key's rows in the column `rank`, from 1 for the one `latest_by_key` keeps.
+
+    A window would sort all versions of a hot key in one task. Here the whole table is numbered
+    in ranges, and each key's first number is taken off.
+    """
+    newest_first = [F.desc(name) for name in _ranked_columns(rows, keys, order)]
+    numbered = number_rows(rows, [*keys, *newest_first], "_position")
+    starts = numbered.groupBy(*keys).agg(F.min("_position").alias("_start"))
+    placed = lookup_join(numbered, starts, keys, null_safe=True)
+    return placed.select(*rows.columns, (F.col("_position") - F.col("_start") + 1).alias(rank))
+
+
 def superseded_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that `latest_by_key` discards, each with the `winner` as a struct.
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendmart.sources.folders import materialize
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot if it has this share of a sample, which at most 1 / HOT_SHARE keys can have.
@@ -39,12 +41,17 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join rows to a table with one row per key: by broadcast if it is small, else salted.
 
-    The lookup is computed once more to measure it, so materialize one that is costly.
+    The lookup is computed once more to measure it, so materialize one that is costly. A salted
+    join also computes the rows once more, to sample them; `costly_rows` are stored for that.
     """
-    return join_for(lookup)(rows, lookup, keys, how, null_safe)
+    join = join_for(lookup)
+    if costly_rows and join is salted_join:
+        rows = materialize(rows, "sampled")
+    return join(rows, lookup, keys, how, null_safe)
 
 
 def join_for(lookup: DataFrame) -> Callable[..., DataFrame]:

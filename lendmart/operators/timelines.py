@@ -1,7 +1,5 @@
 """Operators on the history of each key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +56,8 @@ def _seams(steps: DataFrame, key: str) -> DataFrame:
         F.max(F.when(is_last, F.col("values"))).alias("closing"),
     )
     forwards = Window.partitionBy(key).orderBy("hour")
-    later = Window.partitionBy(key).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(key).orderBy(F.desc("hour"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     repeats = F.lag("closing").over(forwards).eqNullSafe(F.col("opening"))
     carried_over = F.col("carried_over")
     first_change = F.when(carried_over == 1, F.col("second_step")).otherwise(F.col("first_step"))
@@ -79,8 +78,8 @@ def as_of(probes: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame
     """
     values = [name for name in states.columns if name not in (key, day)]
     asked = probes.select(key, day).distinct().withColumn("is_probe", F.lit(True))
-    known = states.select(key, day, F.struct(*values).alias("state"), F.lit(False).alias("is_probe"))
-    so_far = Window.partitionBy(key).orderBy(day, "is_probe")
+    known = states.select(key, day, F.struct(*values).alias("state"))
+    so_far = Window.partitionBy(key).orderBy(day, F.asc_nulls_first("is_probe"))
     return (
         known.unionByName(asked, allowMissingColumns=True)
         .withColumn("state", F.last("state", ignorenulls=True).over(so_far))

@@ -19,21 +19,50 @@ _EPOCH = date(1970, 1, 1)
 _DAYS_PER_TASK = 100_000
 
 
-def days_between(spark: SparkSession, start: date, end: date) -> DataFrame:
-    """One `calendar_date` per day from `start` through `end`."""
-    if end < start:
-        raise ValueError(f"The range ends on {end}, before it starts on {start}")
-    first, last = (start - _EPOCH).days, (end - _EPOCH).days
-    numbers = spark.range(first, last + 1, numPartitions=1 + (last - first) // _DAYS_PER_TASK)
-    return numbers.select(F.date_from_unix_date(F.col("id").cast("int")).alias("calendar_date"))
+class Calendar:
+    """The rows of a calendar dimension, which decide what dates have a key."""
+
+    def __init__(self, days: DataFrame):
+        self.days = days
+
+    def with_keys(self, rows: DataFrame, roles: Mapping[str, Column]) -> DataFrame:
+        """Add a key column for each date in `roles`; it is null if the calendar lacks the date."""
+        for key, day in roles.items():
+            keys = self.days.select("calendar_date", "date_key").toDF("_day", key)
+            rows = rows.join(F.broadcast(keys), day == F.col("_day"), "left").drop("_day")
+        return rows
+
+    def within(self, rows: DataFrame, key: str, day: Column) -> DataFrame:
+        """Keep the rows whose `day` is in the calendar, and add its `key`."""
+        return self.with_keys(rows, {key: day}).where(F.col(key).isNotNull())
+
+
+class CalendarRange(Calendar):
+    """Every day from `start` through `end`. With no gaps to find, a lookup is a range test."""
+
+    def __init__(self, spark: SparkSession, start: date = FIRST_DAY, end: date = LAST_DAY):
+        super().__init__(calendar_days(spark, start, end))
+        self._bounds = (F.lit(start), F.lit(end))
+
+    def with_keys(self, rows: DataFrame, roles: Mapping[str, Column]) -> DataFrame:
+        return rows.withColumns(
+            {key: F.when(day.between(*self._bounds), date_key(day)) for key, day in roles.items()}
+        )
+
+    def within(self, rows: DataFrame, key: str, day: Column) -> DataFrame:
+        return rows.where(day.between(*self._bounds)).withColumn(key, date_key(day))
 
 
 def calendar_days(spark: SparkSession, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
     """The calendar rows from `start` through `end`."""
-    day = F.col("calendar_date")
-    return days_between(spark, start, end).select(
+    if end < start:
+        raise ValueError(f"The range ends on {end}, before it starts on {start}")
+    first, last = (start - _EPOCH).days, (end - _EPOCH).days
+    numbers = spark.range(first, last + 1, numPartitions=1 + (last - first) // _DAYS_PER_TASK)
+    day = F.date_from_unix_date(F.col("id").cast("int"))
+    return numbers.select(
         date_key(day).alias("date_key"),
-        day,
+        day.alias("calendar_date"),
         F.year(day).cast("smallint").alias("calendar_year"),
         F.quarter(day).cast("tinyint").alias("calendar_quarter"),
         F.month(day).cast("tinyint").alias("calendar_month"),
@@ -43,14 +72,6 @@ def calendar_days(spark: SparkSession, start: date = FIRST_DAY, end: date = LAST
     )
 
 
-def with_date_keys(rows: DataFrame, calendar: DataFrame, roles: Mapping[str, Column]) -> DataFrame:
-    """Add a key column for each date in `roles`; it is null if the calendar lacks the date."""
-    for key, day in roles.items():
-        keys = calendar.select(F.col("calendar_date").alias("_day"), F.col("date_key").alias(key))
-        rows = rows.join(F.broadcast(keys), day == F.col("_day"), "left").drop("_day")
-    return rows
-
-
-def with_calendar(rows: DataFrame, calendar: DataFrame, key: str, *parts: str) -> DataFrame:
-    """Keep the rows whose date `key` is in the calendar, and add those calendar columns."""
-    return rows.join(F.broadcast(calendar.select(F.col("date_key").alias(key), *parts)), key)
+def with_calendar(rows: DataFrame, days: DataFrame, key: str, *parts: str) -> DataFrame:
+    """Keep the rows whose date `key` is among the calendar `days`, and add those columns."""
+    return rows.join(F.broadcast(days.select(F.col("date_key").alias(key), *parts)), key)

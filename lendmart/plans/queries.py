@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.model import DISBURSEMENTS, ORIGINATIONS
 from lendmart.plans.balances import rollup_payments
-from lendmart.plans.calendar import calendar_days
+from lendmart.plans.calendar import CalendarRange
 from lendmart.plans.records import newest_records
 from lendmart.plans.star import loaded_star, loans_ignoring_case
 from lendmart.sources.landing import landed_feeds, read_landed
@@ -29,4 +29,4 @@ def repayment_rollup(spark: SparkSession, landing: str) -> DataFrame:
 
 def loan_status_ignoring_case(spark: SparkSession, landing: str) -> DataFrame:
     """Loan balances and statuses as a case-insensitive database would compute them."""
-    return loans_ignoring_case(landed_feeds(spark, landing), calendar_days(spark))
+    return loans_ignoring_case(landed_feeds(spark, landing), CalendarRange(spark))

@@ -14,7 +14,7 @@ from lendmart.model import (
     FeedSpec,
 )
 from lendmart.operators.dedup import latest_by_key, require_keys
-from lendmart.plans.calendar import with_date_keys
+from lendmart.plans.calendar import Calendar
 
 
 def identifying_columns(feed: FeedSpec) -> list[str]:
@@ -33,7 +33,7 @@ def origination_date() -> Column:
     return F.coalesce("approval_date", "application_date")
 
 
-def loan_facts(originations: DataFrame, disbursements: DataFrame, calendar: DataFrame) -> DataFrame:
+def loan_facts(originations: DataFrame, disbursements: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per loan, from its newest application and its newest disbursement.
 
     Disbursements are never summed, and an older record never stands in for an unusable newer one.
@@ -47,7 +47,7 @@ def loan_facts(originations: DataFrame, disbursements: DataFrame, calendar: Data
     )
 
 
-def opening_loan_rows(applications: DataFrame, calendar: DataFrame) -> DataFrame:
+def opening_loan_rows(applications: DataFrame, calendar: Calendar) -> DataFrame:
     """Fact rows, before any payment, for applications that are joined to their disbursement."""
     dates = {
         "origination_date_key": origination_date(),
@@ -60,18 +60,17 @@ def opening_loan_rows(applications: DataFrame, calendar: DataFrame) -> DataFrame
         "outstanding_principal": F.col("disbursed_amount"),
         "default_flag": F.lit(0),
     }
-    keyed = with_date_keys(applications, calendar, dates)
+    keyed = calendar.with_keys(applications, dates)
     return keyed.withColumns(opening).select(FACT_LOAN.business_columns)
 
 
-def loadable_repayments(repayments: DataFrame, calendar: DataFrame) -> DataFrame:
+def loadable_repayments(repayments: DataFrame, calendar: Calendar) -> DataFrame:
     """The records with a loan, a payer and a day in the calendar, plus `payment_date_key`."""
-    identified = require_keys(repayments.select(REPAYMENTS.columns), identifying_columns(REPAYMENTS))
-    keyed = with_date_keys(identified, calendar, {"payment_date_key": F.col("payment_date")})
-    return keyed.where(F.col("payment_date_key").isNotNull())
+    records = require_keys(repayments.select(REPAYMENTS.columns), identifying_columns(REPAYMENTS))
+    return calendar.within(records, "payment_date_key", F.col("payment_date"))
 
 
-def payment_facts(repayments: DataFrame, calendar: DataFrame) -> DataFrame:
+def payment_facts(repayments: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per distinct payment, with the values, id and time of its newest record."""
     records = loadable_repayments(repayments, calendar).drop("payment_date")
     return latest_by_key(records, FACT_REPAYMENT.key, REPAYMENTS.version_order)

@@ -7,7 +7,7 @@ from lendmart.model import DISBURSEMENTS, ORIGINATIONS, REPAYMENTS, Feeds, FeedS
 from lendmart.operators.joins import join_for
 from lendmart.operators.merge import missing_keys
 from lendmart.operators.rows import union_all
-from lendmart.plans.calendar import with_date_keys
+from lendmart.plans.calendar import Calendar
 from lendmart.plans.records import newest_records, origination_date
 from lendmart.sources.folders import materialize
 
@@ -26,7 +26,7 @@ class Screening:
     older one never stands in.
     """
 
-    def __init__(self, feeds: Feeds, calendar: DataFrame, customers: DataFrame | None = None):
+    def __init__(self, feeds: Feeds, calendar: Calendar, customers: DataFrame | None = None):
         self._feeds = feeds
         loans, payments = newest_records(feeds.originations, ORIGINATIONS), feeds.repayments
         is_stranger = F.lit(False)
@@ -41,7 +41,7 @@ class Screening:
                 .when(F.col("date_key").isNull(), OUTSIDE_CALENDAR)
                 .when(is_stranger, UNKNOWN_CUSTOMER)
             )
-            return with_date_keys(records, calendar, {"date_key": day}).withColumn("reason", reason)
+            return calendar.with_keys(records, {"date_key": day}).withColumn("reason", reason)
 
         no_loan_id = F.col("loan_id").isNull()
         no_payer = F.col("customer_id").isNull()

@@ -8,7 +8,7 @@ from lendmart.functions.text import standardized
 from lendmart.model import CUSTOMERS, DIM_CUSTOMER, DIM_DATE, FACT_LOAN, FACT_REPAYMENT, Feeds, Star
 from lendmart.operators.joins import lookup_join
 from lendmart.plans.balances import refresh_balances
-from lendmart.plans.calendar import calendar_days
+from lendmart.plans.calendar import Calendar, CalendarRange
 from lendmart.plans.records import loan_facts, newest_records, payment_facts
 from lendmart.sources.landing import landed_feeds
 
@@ -16,13 +16,13 @@ from lendmart.sources.landing import landed_feeds
 FACT_DATE_KEYS = {FACT_LOAN: "origination_date_key", FACT_REPAYMENT: "payment_date_key"}
 
 
-def derive_star(feeds: Feeds, calendar: DataFrame) -> Star:
+def derive_star(feeds: Feeds, calendar: Calendar) -> Star:
     """What loading `feeds` into an empty warehouse gives, without surrogate keys.
 
     Nothing is stored, and loans still have their opening balances: see `with_current_balances`.
     """
     plans = {
-        DIM_DATE: lambda: calendar,
+        DIM_DATE: lambda: calendar.days,
         DIM_CUSTOMER: lambda: newest_records(feeds.customers, CUSTOMERS),
         FACT_LOAN: lambda: loan_facts(feeds.originations, feeds.disbursements, calendar),
         FACT_REPAYMENT: lambda: payment_facts(feeds.repayments, calendar),
@@ -36,7 +36,7 @@ def with_current_balances(star: Star) -> Star:
 
 def loaded_star(spark: SparkSession, landing: str) -> Star:
     """The star of a landing area, for questions that ignore balances or work them out."""
-    return derive_star(landed_feeds(spark, landing), calendar_days(spark))
+    return derive_star(landed_feeds(spark, landing), CalendarRange(spark))
 
 
 def current_star(spark: SparkSession, landing: str) -> Star:
@@ -65,7 +65,7 @@ def slice_star(
     return star.replacing(tables)
 
 
-def loans_ignoring_case(feeds: Feeds, calendar: DataFrame) -> DataFrame:
+def loans_ignoring_case(feeds: Feeds, calendar: Calendar) -> DataFrame:
     """Current loans when case and trailing spaces don't count in loan ids and payment statuses."""
 
     def folded(records: DataFrame) -> DataFrame:

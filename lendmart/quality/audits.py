@@ -1,17 +1,25 @@
 """Audits of what the load rules discard, undercount or count twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.money import or_zero, total
-from lendmart.model import DISBURSEMENTS, MONEY_TOTAL, PAYMENT_DETAILS, REPAYMENTS, Star
-from lendmart.operators.dedup import require_keys, superseded_rows
+from lendmart.model import (
+    DISBURSEMENTS,
+    MONEY_TOTAL,
+    ORIGINATIONS,
+    PAYMENT_DETAILS,
+    REPAYMENTS,
+    Star,
+)
+from lendmart.operators.dedup import rank_versions, require_keys, superseded_rows
 from lendmart.operators.joins import lookup_join
 from lendmart.operators.rows import union_all
+from lendmart.plans.calendar import Calendar
 from lendmart.plans.records import loadable_repayments, newest_records
 
 
-def superseded_payments(repayments: DataFrame, calendar: DataFrame) -> DataFrame:
+def superseded_payments(repayments: DataFrame, calendar: Calendar) -> DataFrame:
     """Each payment record that lost to another, with the winner and whether their values differ."""
     records = loadable_repayments(repayments, calendar).select(REPAYMENTS.columns)
     details = [field.name for field in PAYMENT_DETAILS]
@@ -30,6 +38,34 @@ def superseded_payments(repayments: DataFrame, calendar: DataFrame) -> DataFrame
     )
 
 
+def application_amendments(originations: DataFrame) -> DataFrame:
+    """Every application record that changes the terms of the one before it, column by column.
+
+    `version_rank` is 1 for the record that the warehouse shows, and counts back in time.
+    """
+    feed = ORIGINATIONS
+    records = require_keys(originations.select(feed.columns), feed.key)
+    ranked = rank_versions(records, feed.key, feed.version_order, "version_rank")
+    terms = [name for name in feed.version_order if name not in ("created_date", feed.record_id)]
+    replaced = ranked.select(
+        "loan_id", (F.col("version_rank") - 1).alias("version_rank"), F.struct(*terms).alias("old")
+    )
+
+    def change(name: str) -> Column:
+        old, new = F.col("old")[name], F.col(name)
+        described = F.struct(
+            F.lit(name).alias("column_name"),
+            old.cast("string").alias("old_value"),
+            new.cast("string").alias("new_value"),
+        )
+        return F.when(~old.eqNullSafe(new), described)
+
+    changes = F.inline(F.array_compact(F.array(*map(change, terms))))
+    return ranked.join(replaced, ["loan_id", "version_rank"]).select(
+        "loan_id", "version_rank", feed.record_id, "created_date", changes
+    )
+
+
 def tranche_loans(loans: DataFrame, disbursements: DataFrame) -> DataFrame:
     """Loans with several distinct releases, and the money beyond the one release that counts."""
     release = ["loan_id", "disbursement_date", "disbursed_amount"]
@@ -94,7 +130,7 @@ def third_party_movements(star: Star, disbursements: DataFrame) -> DataFrame:
     )
     borrowers = star.loans.select("loan_id", F.col("customer_id").alias("borrower_id"))
     return (
-        lookup_join(by_party, borrowers, ["loan_id"])
+        lookup_join(by_party, borrowers, ["loan_id"], costly_rows=True)
         .where(F.col("other_customer_id") != F.col("borrower_id"))
         .select(
             "loan_id", "movement", "other_customer_id", "borrower_id", "movement_count", "amount"

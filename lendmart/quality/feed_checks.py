@@ -20,7 +20,7 @@ from lendmart.model import (
 from lendmart.operators.constraints import cell_violations
 from lendmart.operators.dedup import latest_by_key
 from lendmart.operators.rows import union_all
-from lendmart.plans.calendar import days_between, with_date_keys
+from lendmart.plans.calendar import Calendar, calendar_days
 from lendmart.plans.records import identifying_columns, origination_date
 
 # Columns in which a value is expected to occur once.
@@ -37,6 +37,14 @@ _BUSINESS_DATES = {
 }
 
 
+def row_counts(feeds: Feeds) -> DataFrame:
+    """The number of rows in each feed; 0 shows a source that delivered nothing."""
+    return union_all(
+        feeds[feed].agg(F.lit(feed.name).alias("source_table"), F.count("*").alias("row_count"))
+        for feed in FEEDS
+    )
+
+
 def staging_violations(feeds: Feeds) -> DataFrame:
     """One row per missing mandatory value and per overlong text."""
     return union_all(
@@ -74,7 +82,7 @@ def repeated_keys(feeds: Feeds) -> DataFrame:
     )
 
 
-def reconcile_rows(feeds: Feeds, calendar: DataFrame) -> DataFrame:
+def reconcile_rows(feeds: Feeds, calendar: Calendar) -> DataFrame:
     """Per feed, how many rows lack a key, are superseded, are skipped and are loaded."""
 
     def keys(feed: FeedSpec) -> DataFrame:
@@ -82,9 +90,9 @@ def reconcile_rows(feeds: Feeds, calendar: DataFrame) -> DataFrame:
         return latest_by_key(records, feed.key, feed.version_order, count_as="records")
 
     is_dated = F.col("date_key").isNotNull()
-    loans = with_date_keys(keys(ORIGINATIONS), calendar, {"date_key": origination_date()})
+    loans = calendar.with_keys(keys(ORIGINATIONS), {"date_key": origination_date()})
     released = keys(DISBURSEMENTS).join(loans.select("loan_id", "date_key"), "loan_id", "left")
-    payments = with_date_keys(keys(REPAYMENTS), calendar, {"date_key": F.col("payment_date")})
+    payments = calendar.with_keys(keys(REPAYMENTS), {"date_key": F.col("payment_date")})
     return union_all(
         [
             _account_for(CUSTOMERS, keys(CUSTOMERS), F.lit(True)),
@@ -108,17 +116,18 @@ def _account_for(feed: FeedSpec, keys: DataFrame, loads: Column) -> DataFrame:
     )
 
 
-def calendar_gaps(feeds: Feeds, calendar: DataFrame, start: date, end: date) -> DataFrame:
+def calendar_gaps(feeds: Feeds, calendar: Calendar, start: date, end: date) -> DataFrame:
     """Runs of days that the calendar lacks, though a feed uses them or they lie in the range."""
     used = [
         feeds[feed].select(F.col(column).alias("calendar_date"), F.lit(1).alias("uses"))
         for feed, columns in _BUSINESS_DATES.items()
         for column in columns
     ]
-    needed = union_all([*used, days_between(calendar.sparkSession, start, end)])
+    expected = calendar_days(calendar.days.sparkSession, start, end).select("calendar_date")
+    needed = union_all([*used, expected])
     missing = (
         needed.where(F.col("calendar_date").isNotNull())
-        .join(F.broadcast(calendar.select("calendar_date")), "calendar_date", "left_anti")
+        .join(F.broadcast(calendar.days.select("calendar_date")), "calendar_date", "left_anti")
         .groupBy("calendar_date")
         .agg(F.count("uses").alias("uses"))
     )

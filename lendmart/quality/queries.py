@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.model import DISBURSEMENTS, FACT_LOAN, FACT_REPAYMENT
 from lendmart.operators.merge import upsert
-from lendmart.plans.calendar import FIRST_DAY, calendar_days
+from lendmart.plans.calendar import FIRST_DAY, CalendarRange
 from lendmart.plans.screening import Screening
 from lendmart.plans.star import derive_star, loaded_star, with_current_balances
 from lendmart.quality import audits, feed_checks, profiles, star_checks
 from lendmart.sources.landing import landed_feeds, split_by_arrival
 from lendmart.warehouse.loads import DERIVED_LOAN_COLUMNS
-from lendmart.warehouse.queries import SECOND_DELIVERY, load_two_snapshots
+from lendmart.warehouse.queries import SECOND_DELIVERY, load_snapshot, load_two_snapshots
 from lendmart.warehouse.store import Warehouse
 
 
@@ -28,19 +28,19 @@ def check_duplicate_keys(spark: SparkSession, landing: str) -> DataFrame:
 
 def reconcile_row_counts(spark: SparkSession, landing: str) -> DataFrame:
     """What becomes of every row of each feed: no key, superseded, skipped or loaded."""
-    return feed_checks.reconcile_rows(landed_feeds(spark, landing), calendar_days(spark))
+    return feed_checks.reconcile_rows(landed_feeds(spark, landing), CalendarRange(spark))
 
 
 def check_calendar_coverage(
     spark: SparkSession, landing: str, start: date = FIRST_DAY, end: date = date(2035, 12, 31)
 ) -> DataFrame:
     """The stretches of days, used by a feed or expected, that the default calendar lacks."""
-    return feed_checks.calendar_gaps(landed_feeds(spark, landing), calendar_days(spark), start, end)
+    return feed_checks.calendar_gaps(landed_feeds(spark, landing), CalendarRange(spark), start, end)
 
 
 def skipped_fact_rows(spark: SparkSession, landing: str) -> DataFrame:
     """Quarantine and list the records that the fact loads leave out, with reason and amount."""
-    screening = Screening(landed_feeds(spark, landing), calendar_days(spark))
+    screening = Screening(landed_feeds(spark, landing), CalendarRange(spark))
     return Warehouse.scratch(spark).skipped.replace(screening.skipped())
 
 
@@ -49,6 +49,11 @@ def check_foreign_keys(spark: SparkSession, landing: str) -> DataFrame:
     return star_checks.broken_links(loaded_star(spark, landing))
 
 
+def check_warehouse_constraints(spark: SparkSession, landing: str) -> DataFrame:
+    """What would block publication if the feeds were loaded without validation or quarantine."""
+    return star_checks.constraint_violations(load_snapshot(spark, landing).star())
+
+
 def check_warehouse_grain(
     spark: SparkSession, landing: str, cutoff: date = SECOND_DELIVERY
 ) -> DataFrame:
@@ -60,7 +65,7 @@ def check_stale_loans(
     spark: SparkSession, landing: str, cutoff: date = SECOND_DELIVERY
 ) -> DataFrame:
     """The loans that are out of date once a delivery is merged and the status step has not run."""
-    feeds, calendar = landed_feeds(spark, landing), calendar_days(spark)
+    feeds, calendar = landed_feeds(spark, landing), CalendarRange(spark)
     earlier, delivery = split_by_arrival(feeds, cutoff)
     stored = with_current_balances(derive_star(earlier, calendar))
     incoming = derive_star(delivery.replacing({DISBURSEMENTS: feeds.disbursements}), calendar)
@@ -74,7 +79,12 @@ def check_stale_loans(
 def superseded_repayments(spark: SparkSession, landing: str) -> DataFrame:
     """The payment records that deduplication discards, each with the record that beat it."""
     repayments = landed_feeds(spark, landing).repayments
-    return audits.superseded_payments(repayments, calendar_days(spark))
+    return audits.superseded_payments(repayments, CalendarRange(spark))
+
+
+def application_amendments(spark: SparkSession, landing: str) -> DataFrame:
+    """The old and new value of every change to a loan application, which the fact overwrites."""
+    return audits.application_amendments(landed_feeds(spark, landing).originations)
 
 
 def check_disbursement_tranches(spark: SparkSession, landing: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lendmart.sources.tables import Table
 
 def portfolio_totals(spark: SparkSession, landing: str) -> DataFrame:
     """How much was approved, disbursed and collected, and how much is outstanding."""
-    return portfolio.totals(loaded_star(spark, landing))
+    return portfolio.totals(loaded_star(spark, landing), refresh=True)
 
 
 def loans_by_type(spark: SparkSession, landing: str, funded_only: bool = False) -> DataFrame:
@@ -67,7 +67,7 @@ def payment_recency_aging(
     spark: SparkSession, landing: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Open balances by days since money last came in."""
-    return portfolio.recency_aging(loaded_star(spark, landing), as_of)
+    return portfolio.recency_aging(loaded_star(spark, landing), as_of, refresh=True)
 
 
 def default_trend(spark: SparkSession, landing: str) -> DataFrame:

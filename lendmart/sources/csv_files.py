@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendmart.model import Field, TableSpec
-from lendmart.operators.constraints import BAD_VALUE, MISSING_VALUE, Fault, with_first_fault
+from lendmart.operators.constraints import (
+    BAD_VALUE,
+    MISSING_VALUE,
+    Fault,
+    Verdict,
+    with_first_fault,
+)
 from lendmart.operators.joins import lookup_join
 from lendmart.sources.folders import materialize
 
@@ -21,9 +27,15 @@ BAD_HEADER, FIELD_COUNT = "bad_header", "field_count"
 # Only a line feed ends a line; a carriage return stays in the text.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-# The written forms of ids, dates and times of day.
+# The written forms of ids, of dates that exist, and of times of day.
 _ID = "[0-9]{1,18}"
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ANY_MONTH, _LONG_MONTH = "(?:0[1-9]|1[0-2])", "(?:0[13578]|1[02])"
+_MONTH_AND_DAY = (
+    f"(?:{_ANY_MONTH}-(?:0[1-9]|1[0-9]|2[0-8])|(?!02){_ANY_MONTH}-(?:29|30)|{_LONG_MONTH}-31)"
+)
+_FOURFOLD = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"(?:[0-9][0-9]{_FOURFOLD}|{_FOURFOLD}00)"
+_DATE = f"(?:(?!0000)[0-9]{{4}}-{_MONTH_AND_DAY}|{_LEAP_YEAR}-02-29)"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
@@ -61,28 +73,30 @@ def is_valid_header(spec: TableSpec) -> Column:
     return (F.col("line_no") == 1) & (_content() == ",".join(spec.columns))
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Judge and type every line but the valid headers.
+def parse_lines(lines: DataFrame, spec: TableSpec) -> Verdict:
+    """Judge every line but the valid headers. Accepted lines gain the typed columns of `spec`.
 
-    The result has the line, the columns of `spec`, and the `reason` and `column_name` of the
-    line's first fault. `reason` is null for a valid line; the typed columns are null otherwise.
+    One pattern for the whole line decides; only a rejected line is examined field by field.
     """
     is_header = is_valid_header(spec)
     headed_files = lines.where(is_header).select("file_name", F.lit(True).alias("has_header"))
     records = lookup_join(lines.where(~is_header), headed_files, ["file_name"], "left")
+    records = records.withColumn("fields", F.split(_content(), ","))
+    has_header = F.col("has_header").isNotNull()
+    is_valid = has_header & _matches(_content(), ",".join(map(_pattern, spec.fields)))
 
-    # Filters do not move below a generator, so a line is split once and not once per check.
-    records = records.withColumn("fields", F.explode(F.array(F.split(_content(), ","))))
-    cells = {field: _cell(position) for position, field in enumerate(spec.fields)}
+    cells = {field: F.get("fields", position) for position, field in enumerate(spec.fields)}
+    typed = [F.when(cell != "", cell.try_cast(f.type)).alias(f.name) for f, cell in cells.items()]
     faults = [
-        Fault(BAD_HEADER, None, F.col("has_header").isNull()),
+        Fault(BAD_HEADER, None, ~has_header),
         Fault(FIELD_COUNT, None, F.size("fields") != len(cells)),
-        *(Fault(MISSING_VALUE, f, cell.isNull()) for f, cell in cells.items() if f.required),
-        *(Fault(BAD_VALUE, f, ~_is_valid(cell, f)) for f, cell in cells.items()),
+        *(Fault(MISSING_VALUE, f, cell == "") for f, cell in cells.items() if f.required),
+        *(Fault(BAD_VALUE, f, ~_matches(cell, _pattern(f))) for f, cell in cells.items()),
     ]
-    valid = F.col("reason").isNull()
-    typed = [F.when(valid, cell.try_cast(f.type)).alias(f.name) for f, cell in cells.items()]
-    return with_first_fault(records, faults).select(*lines.columns, *typed, "reason", "column_name")
+    return Verdict(
+        accepted=records.where(is_valid).select(*lines.columns, *typed),
+        rejected=with_first_fault(records.where(~is_valid), faults).drop("has_header", "fields"),
+    )
 
 
 def _content() -> Column:
@@ -91,30 +105,23 @@ def _content() -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _cell(position: int) -> Column:
-    text = F.get("fields", position)
-    return F.when(text != "", text)
-
-
-def _is_valid(cell: Column, field: Field) -> Column:
-    """Whether text is a value of the field; null for an empty cell."""
+def _pattern(field: Field) -> str:
+    """The texts that are a value of the field; the empty one is null."""
     match field.type:
         case T.StringType():
-            return F.length(cell) <= field.max_length
+            value = f"[^,]{{1,{field.max_length or ''}}}"
         case T.LongType():
-            return _matches(cell, _ID)
+            value = _ID
         case T.DecimalType(precision=precision, scale=scale):
-            return _matches(cell, rf"-?[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{1,{scale}}})?")
+            value = rf"-?[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{1,{scale}}})?"
         case T.DateType():
-            return _matches(cell, _DATE) & _converts(cell, field)
+            value = _DATE
         case T.TimestampNTZType():
-            return _matches(cell, f"{_DATE} {_CLOCK}") & _converts(cell, field)
-    raise TypeError(f"{field.name} has a type that delivered files cannot hold")
-
-
-def _matches(cell: Column, pattern: str) -> Column:
-    return cell.rlike(rf"\A{pattern}\z")
+            value = f"{_DATE} {_CLOCK}"
+        case _:
+            raise TypeError(f"{field.name} has a type that delivered files cannot hold")
+    return value if field.required else f"(?:{value})?"
 
 
-def _converts(cell: Column, field: Field) -> Column:
-    return cell.isNull() | cell.try_cast(field.type).isNotNull()
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

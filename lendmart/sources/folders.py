@@ -25,7 +25,14 @@ class Folder:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+        entries = file_system.listStatus(path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        if not len(paths):
+            return []
+        # The listing crosses from the JVM as one string, "{path,path}", not as many objects.
+        prefix = f",{paths[0].getParent().toString()}/"
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(prefix)[1:]
 
     def create_file(self, name: str, text: str = "") -> None:
         """Write a small new file; it is an error if the file exists."""
@@ -53,9 +60,12 @@ class Folder:
         return child
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder that every executor can reach, under `spark.checkpoint.dir`."""

@@ -14,10 +14,15 @@ from lendmart.operators.joins import join_on
 from lendmart.operators.merge import missing_keys
 from lendmart.operators.rows import conform, empty_table, with_defaults
 from lendmart.sources.folders import Folder
-from lendmart.sources.versions import VERSION_COLUMN, Version, VersionedFolder
-
-# Kinds of version. The first two hold the whole table; the others build on the versions before.
-FULL, COMPACTED, APPENDED, CHANGED = "full", "compacted", "appended", "changed"
+from lendmart.sources.versions import (
+    APPENDED,
+    CHANGED,
+    COMPACTED,
+    FULL,
+    VERSION_COLUMN,
+    Version,
+    VersionedFolder,
+)
 
 # A row of an upsert that has this column set removes its key from the table.
 DELETED = "is_deleted"
@@ -30,13 +35,15 @@ class Table:
 
     Every write takes an optional `tag` and happens at most once per tag. It returns the rows as
     they were stored, with any audit columns beyond the declared ones; `read` leaves those out.
+    A table that comes to span more than `max_versions` is compacted, which keeps reads cheap.
     """
 
-    def __init__(self, folder: Folder, schema: T.StructType):
+    def __init__(self, folder: Folder, schema: T.StructType, max_versions: int = 200):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
         self.versions = VersionedFolder(folder)
+        self.max_versions = max_versions
 
     def create(self) -> None:
         """Declare the table if it is missing; refuse one that was declared differently."""
@@ -56,7 +63,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the result."""
-        return self._scan(self._live_versions(), self.schema)
+        return self._scan(self.versions.live(), self.schema)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         return self._write(rows, FULL, tag)
@@ -68,18 +75,18 @@ class Table:
         omitted = {name: F.lit(None) for name in self.schema.names} | dict(defaults or {})
         return self._write(with_defaults(rows, omitted), APPENDED, tag)
 
+    def compact(self) -> None:
+        """Write the table whole, so that reads no longer need its earlier versions."""
+        self._write(self.read(), COMPACTED, None)
+
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         self.create()
         rows = conform(rows, self.schema, keep_others=True)
         version = self.versions.write_once(kind, tag, rows.write.parquet)
+        if len(self.versions.live()) > self.max_versions:
+            self.compact()
         return self._scan([version], rows.schema)
 
-    def _live_versions(self) -> list[Version]:
-        """The newest version that holds the whole table, and those after it."""
-        versions = self.versions.committed()
-        whole = (at for at, version in enumerate(versions) if version.kind in (FULL, COMPACTED))
-        return versions[max(whole, default=0) :]
-
     def _scan(self, versions: Sequence[Version], schema: T.StructType) -> DataFrame:
         if not versions:
             return empty_table(self.spark, schema)
@@ -90,19 +97,17 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per `key`, which can also take changes without being rewritten.
 
-    `upsert` stores only the changed rows, and reads let the newest version of a key win. After
-    `max_pending` upserts the table is written whole again, which keeps reads cheap.
+    `upsert` stores only the changed rows, and reads let the newest version of a key win.
     """
 
     def __init__(
-        self, folder: Folder, schema: T.StructType, key: Sequence[str], max_pending: int = 50
+        self, folder: Folder, schema: T.StructType, key: Sequence[str], max_versions: int = 100
     ):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, max_versions)
         self.key = list(key)
-        self.max_pending = max_pending
 
     def read(self) -> DataFrame:
-        versions = self._live_versions()
+        versions = self.versions.live()
         if all(version.kind != CHANGED for version in versions):
             return self._scan(versions, self.schema)
         base, changes = self._entries(versions[:1]), self._entries(versions[1:])
@@ -116,7 +121,7 @@ class KeyedTable(Table):
         Both apply before versions are compared, so only the matching rows are shuffled. They
         may therefore name only columns that never change for a key.
         """
-        entries = self._entries(self._live_versions())
+        entries = self._entries(self.versions.live())
         if where is not None:
             entries = entries.where(where)
         matching = join_on(entries, wanted.distinct(), wanted.columns, "left_semi", null_safe=True)
@@ -124,17 +129,10 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Store new, changed and `DELETED` rows, at most one per key."""
-        stored = self._write(rows, CHANGED, tag)
-        if len(self._live_versions()) > self.max_pending:
-            self.compact()
-        return stored
-
-    def compact(self) -> None:
-        """Fold the pending changes into one whole version."""
-        self._write(self.read(), COMPACTED, None)
+        return self._write(rows, CHANGED, tag)
 
     def _entries(self, versions: Sequence[Version]) -> DataFrame:
-        marks = [T.StructField(DELETED, T.BooleanType()), T.StructField(VERSION_COLUMN, T.LongType())]
+        marks = T.StructType().add(DELETED, T.BooleanType()).add(VERSION_COLUMN, T.LongType())
         return self._scan(versions, T.StructType([*self.schema, *marks]))
 
     def _present(self, entries: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from lendmart.sources.folders import Folder
 
 VERSION_COLUMN = "version"
 
+# Kinds of version. The first two hold everything; the others build on the versions before them.
+FULL, COMPACTED, APPENDED, CHANGED = "full", "compacted", "appended", "changed"
+
 _FOLDER_NAME = re.compile(rf"{VERSION_COLUMN}=(\d+)")
 _TAG = re.compile(r"[\w.-]+", re.ASCII)
 _MARKER_NAME = re.compile(rf"_committed\.(\d+)\.([a-z]+)\.({_TAG.pattern})")
@@ -39,6 +42,18 @@ class VersionedFolder:
         markers = filter(None, map(_MARKER_NAME.fullmatch, self.folder.names()))
         return sorted(Version(int(marker[1]), marker[2], marker[3]) for marker in markers)
 
+    def live(self) -> list[Version]:
+        """The newest version that holds everything, and those after it."""
+        versions = self.committed()
+        whole = (at for at, version in enumerate(versions) if version.kind in (FULL, COMPACTED))
+        return versions[max(whole, default=0) :]
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders from before the live versions, which no new reader will open."""
+        oldest = min((version.number for version in self.live()), default=0)
+        folders = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
+        return sorted((self.folder / name[0]).path for name in folders if int(name[1]) < oldest)
+
     def find(self, tag: str | None) -> Version | None:
         return next((version for version in self.committed() if version.tag == tag), None)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.model import FEEDS, FILE_LINES, FeedSpec
-from lendmart.operators.constraints import cell_faults, with_first_fault
+from lendmart.operators.constraints import Verdict, judge_rows
 from lendmart.sources.csv_files import is_valid_header, parse_lines, read_lines
 from lendmart.sources.database import Database
 from lendmart.sources.folders import materialize
@@ -27,13 +27,13 @@ class Delivery:
         """One row per record, as delivered."""
         return self.read()
 
-    def judged(self) -> DataFrame:
-        """Every record in the feed's types, with the `reason` and `column_name` of its fault."""
-        return self._judge(self.read()).withColumn("source_table", F.lit(self.source))
+    def verdict(self) -> Verdict:
+        """The records that can be staged and those that cannot, each with its `source_table`."""
+        parts = self._judge(self.read())
+        return Verdict(*(part.withColumn("source_table", F.lit(self.source)) for part in parts))
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
-        typed = {field.name: F.col(field.name).try_cast(field.type) for field in self.feed.fields}
-        return with_first_fault(rows, cell_faults(rows, self.feed)).withColumns(typed)
+    def _judge(self, rows: DataFrame) -> Verdict:
+        return judge_rows(rows, self.feed)
 
 
 class LineDelivery(Delivery):
@@ -42,7 +42,7 @@ class LineDelivery(Delivery):
     def records(self) -> DataFrame:
         return self.read().where(~is_valid_header(self.feed))
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def _judge(self, rows: DataFrame) -> Verdict:
         return parse_lines(rows, self.feed)
 
 
@@ -63,6 +63,11 @@ def landed_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     ]
 
 
+def parquet_files(spark: SparkSession, path: str, feed: FeedSpec) -> Delivery:
+    """Parquet files in their own types. A value that the feed's type cannot hold is rejected."""
+    return Delivery(f"{feed.name}_parquet", feed, partial(spark.read.parquet, path))
+
+
 def csv_folder(spark: SparkSession, folder: str, feed: FeedSpec) -> Delivery:
     return LineDelivery(f"{feed.name}_csv", feed, cache(partial(read_lines, spark, folder)))
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.model import CUSTOMERS, DISBURSEMENTS, ORIGINATIONS, REPAYMENTS
@@ -54,14 +53,14 @@ def stream_repayment_csv(
 
     def apply_lines(batch: DataFrame, tag: str) -> None:
         delivery = LineDelivery(f"{REPAYMENTS.name}_csv", REPAYMENTS, partial(number_lines, batch))
-        judged = materialize(delivery.judged(), "parsed")
-        is_valid = F.col("reason").isNull()
+        accepted, rejected = delivery.verdict()
         quarantine = warehouse.rejected(REPAYMENTS)
+        records = accepted.select(REPAYMENTS.columns)
         run_together(
             warehouse.spark,
             [
-                lambda: store_records(quarantine, judged.where(~is_valid), tag, append=True),
-                lambda: _apply(warehouse, views, judged.where(is_valid), tag),
+                lambda: store_records(quarantine, rejected, tag, append=True),
+                lambda: _apply(warehouse, views, materialize(records, "parsed"), tag),
             ],
         )
 

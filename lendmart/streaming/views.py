@@ -102,7 +102,7 @@ class LiveLoans:
     def __init__(self, warehouse: Warehouse):
         sides = [Field(name, _version_type(feed)) for name, feed in _LOAN_SIDES.items()]
         facts = [field for field in FACT_LOAN.fields if field.name != FACT_LOAN.surrogate_key]
-        self._calendar = warehouse.calendar
+        self._warehouse = warehouse
         self._newest = warehouse.derived("newest_loan_records", [LOAN_ID, *sides], ["loan_id"])
         self._table = warehouse.derived("live_loans", facts, ["loan_id"])
 
@@ -124,7 +124,7 @@ class LiveLoans:
             "disbursement.disbursement_date",
             "disbursement.disbursed_amount",
         )
-        loans = opening_loan_rows(applications, self._calendar.read())
+        loans = opening_loan_rows(applications, self._warehouse.calendar())
         return self._table.upsert(loans.withColumn(DELETED, F.isnull("origination_date_key")), tag)
 
     def read(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
+from lendmart.model import ValidationError
 from lendmart.quality.star_checks import require_sound
 from lendmart.staging.deliveries import Delivery
 from lendmart.staging.ingest import ingest
@@ -36,7 +37,7 @@ def check_and_publish(warehouse: Warehouse, destination: Destination) -> None:
     """Deliver the warehouse, unless a load is unfinished or a constraint is broken."""
     with warehouse.log.run("publish"):
         if load_id := unfinished_load(warehouse):
-            raise RuntimeError(f"Load {load_id} is unfinished; run it again before publishing")
+            raise ValidationError(f"Load {load_id} is unfinished; run it again before publishing")
         star = warehouse.star()
         require_sound(star)
         destination.deliver(star)

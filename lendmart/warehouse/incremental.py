@@ -13,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.dates import date_key
+from lendmart.functions.dates import date_key, key_month, month_key
 from lendmart.functions.status import PaymentTotals
 from lendmart.model import CUSTOMERS, ID, LOAN_ID, MONEY_TOTAL, REPAYMENTS, Field
 from lendmart.operators.merge import PREVIOUS, newer_rows
@@ -42,7 +42,7 @@ def apply_customers(warehouse: Warehouse, records: DataFrame, tag: str) -> DataF
 def apply_payments(warehouse: Warehouse, records: DataFrame, tag: str) -> DataFrame:
     """Store the new and corrected payments, and return them with their `PREVIOUS` values."""
     table, key = warehouse.payments, warehouse.payments.spec.key
-    calendar = warehouse.calendar.read()
+    calendar = warehouse.calendar()
     wanted = records.withColumn("payment_date_key", date_key("payment_date")).select(*key)
     stored = table.lookup(wanted, where=_in_months_of(loadable_repayments(records, calendar)))
     changes = newer_rows(stored, payment_facts(records, calendar), key, REPAYMENTS.version_order)
@@ -51,9 +51,13 @@ def apply_payments(warehouse: Warehouse, records: DataFrame, tag: str) -> DataFr
 
 def _in_months_of(payments: DataFrame) -> Column:
     """A filter for the calendar months of a delivery, which lets the scan skip all others."""
+    paid_in = payments.select(key_month("payment_date_key")).distinct().collect()
+    months = {month for (month,) in paid_in}
+    firsts = sorted(month for month in months if month - 1 not in months)
+    lasts = sorted(month for month in months if month + 1 not in months)
     key = F.col("payment_date_key")
-    months = sorted(payments.select(key - key % 100).distinct().collect())
-    return reduce(or_, (key.between(month, month + 99) for (month,) in months), F.lit(False))
+    runs = [(key >= month_key(a)) & (key < month_key(b + 1)) for a, b in zip(firsts, lasts)]
+    return reduce(or_, runs, F.lit(False))
 
 
 class PaymentView(Protocol):
@@ -107,7 +111,10 @@ class PaymentSums:
 
 
 class LoanBalances:
-    """Keeps the balances and statuses in the loan fact table in step with the payments."""
+    """Keeps the balances and statuses in the loan fact table in step with the payments.
+
+    It changes only loans that have payments, so start from loans whose statuses are refreshed.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._loans = warehouse.loans

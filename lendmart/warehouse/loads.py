@@ -23,7 +23,7 @@ def load_calendar(
     warehouse: Warehouse, start: date = FIRST_DAY, end: date = LAST_DAY, tag: str | None = None
 ) -> DataFrame:
     """Add the days from `start` through `end` that the calendar lacks."""
-    table = warehouse.calendar
+    table = warehouse.dates
     days = calendar_days(warehouse.spark, start, end)
     days = days.withColumn("added_by_load", F.lit(len(table.tags()) + 1))
     return table.replace(insert_missing(table.read(), days, ["date_key"]), tag)
@@ -40,7 +40,7 @@ def load_loans(warehouse: Warehouse, staged: Feeds, tag: str | None = None) -> D
     A reloaded loan's status goes back to that of its application until `refresh_statuses` runs,
     and it loses its disbursed amount unless its disbursement is staged too.
     """
-    loans = loan_facts(staged.originations, staged.disbursements, warehouse.calendar.read())
+    loans = loan_facts(staged.originations, staged.disbursements, warehouse.calendar())
     return warehouse.loans.merge(loans, tag, insert_only=DERIVED_LOAN_COLUMNS)
 
 
@@ -52,7 +52,7 @@ def load_payments(
     As in SQL, a null amount equals nothing, so such a payment is stored again by every load that
     stages it. `match_null_amounts` prevents that.
     """
-    payments = payment_facts(staged.repayments, warehouse.calendar.read())
+    payments = payment_facts(staged.repayments, warehouse.calendar())
     return warehouse.payments.merge(payments, tag, null_safe=match_null_amounts)
 
 

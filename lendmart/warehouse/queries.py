@@ -14,7 +14,7 @@ from lendmart.model import DISBURSEMENTS, FACT_LOAN, FACT_REPAYMENT, STAR_TABLES
 from lendmart.operators.merge import INSERTED, MERGE_ACTION, missing_keys
 from lendmart.operators.rows import union_all
 from lendmart.plans.balances import side_by_side
-from lendmart.plans.calendar import calendar_days
+from lendmart.plans.calendar import CalendarRange
 from lendmart.plans.records import payment_facts
 from lendmart.plans.star import derive_star, with_current_balances
 from lendmart.sources.landing import landed_feeds, split_by_arrival
@@ -84,8 +84,7 @@ def resume_stopped_run(
 
 def publish_warehouse(spark: SparkSession, landing: str) -> DataFrame:
     """The manifest of a destination after a delivery and a second one that replaces it."""
-    warehouse = Warehouse.scratch(spark)
-    transform(warehouse, landed_feeds(spark, landing), "first", _UNVALIDATED)
+    warehouse = load_snapshot(spark, landing)
     serving = FolderDestination(spark, (warehouse.folder / "published").path)
     star = warehouse.star()
     serving.deliver(star)
@@ -100,7 +99,7 @@ def load_dim_date(spark: SparkSession, landing: str) -> DataFrame:
     first, last = applications.agg(F.min("application_date"), F.max("application_date")).first()
     if first is not None:
         loads.load_calendar(warehouse, first, last)
-    return warehouse.calendar.read()
+    return warehouse.dates.read()
 
 
 def load_dim_customer(spark: SparkSession, landing: str) -> DataFrame:
@@ -173,7 +172,7 @@ def assign_repayment_keys(
     spark: SparkSession, landing: str, cutoff: date = SECOND_DELIVERY
 ) -> DataFrame:
     """Gapless, reproducible payment numbers that continue from one delivery to the next."""
-    warehouse, calendar = Warehouse.scratch(spark), calendar_days(spark)
+    warehouse, calendar = Warehouse.scratch(spark), CalendarRange(spark)
     earlier, delivery = split_by_arrival(landed_feeds(spark, landing), cutoff)
     register_payments(warehouse, payment_facts(earlier.repayments, calendar))
     return register_payments(warehouse, payment_facts(delivery.repayments, calendar))
@@ -216,6 +215,13 @@ def warehouse_with_calendar(spark: SparkSession) -> Warehouse:
     return warehouse
 
 
+def load_snapshot(spark: SparkSession, landing: str) -> Warehouse:
+    """A scratch warehouse after transforming the unvalidated feeds once."""
+    warehouse = Warehouse.scratch(spark)
+    transform(warehouse, landed_feeds(spark, landing), "first", _UNVALIDATED)
+    return warehouse
+
+
 def load_two_snapshots(
     spark: SparkSession, landing: str, cutoff: date, stop_before: Phase | None = None
 ) -> Warehouse:
@@ -230,6 +236,6 @@ def load_two_snapshots(
 def _with_current_loans(spark: SparkSession, feeds: Feeds) -> Warehouse:
     """A scratch warehouse with refreshed loans. Their payments are summed but not stored."""
     warehouse = warehouse_with_calendar(spark)
-    star = with_current_balances(derive_star(feeds, warehouse.calendar.read()))
+    star = with_current_balances(derive_star(feeds, warehouse.calendar()))
     warehouse.loans.merge(star.loans)
     return warehouse

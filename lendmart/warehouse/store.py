@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart import model
-from lendmart.model import Feeds, FeedSpec, Field, Star, TableSpec, schema_of
+from lendmart.model import Feeds, FeedSpec, Field, Star, TableSpec, ValidationError, schema_of
 from lendmart.monitoring.run_log import RunLog
 from lendmart.operators.merge import upsert
 from lendmart.operators.numbering import fill_keys
+from lendmart.plans.calendar import Calendar
 from lendmart.sources.folders import Folder, scratch_folder
 from lendmart.sources.tables import KeyedTable, Table
+from lendmart.sources.versions import VersionedFolder
 
 _SOURCE = Field("source_table", model.TEXT)
 _REASON = Field("reason", model.TEXT)
@@ -67,7 +69,7 @@ class SurrogateKeyTable(KeyedTable):
 
     def last_key(self) -> int:
         """The greatest stored key. Each version is read for it once, which suits a stream."""
-        unseen = [v for v in self._live_versions() if v.number > self._last_version_seen]
+        unseen = [v for v in self.versions.live() if v.number > self._last_version_seen]
         if unseen:
             (greatest,) = self._scan(unseen, self.schema).agg(F.max(self.key[0])).first()
             self._last_key = max(self._last_key, greatest or 0)
@@ -83,7 +85,7 @@ class Warehouse:
         self.folder = Folder(spark, path)
         self.log = RunLog(self.folder / "run_log")
         star = self.folder / "star"
-        self.calendar = Table(star / model.DIM_DATE.name, model.DIM_DATE.stored_schema)
+        self.dates = Table(star / model.DIM_DATE.name, model.DIM_DATE.stored_schema)
         self.customers = SurrogateKeyTable(star, model.DIM_CUSTOMER)
         self.loans = SurrogateKeyTable(star, model.FACT_LOAN)
         self.payments = SurrogateKeyTable(star, model.FACT_REPAYMENT, ["payment_date_key"])
@@ -108,7 +110,7 @@ class Warehouse:
 
     @property
     def star_tables(self) -> dict[TableSpec, Table]:
-        tables = (self.calendar, self.customers, self.loans, self.payments)
+        tables = (self.dates, self.customers, self.loans, self.payments)
         return dict(zip(model.STAR_TABLES, tables))
 
     def create_tables(self) -> None:
@@ -116,6 +118,19 @@ class Warehouse:
         for table in (*map(self.staging, model.FEEDS), *self.star_tables.values()):
             table.create()
 
+    def obsolete_paths(self) -> list[str]:
+        """The superseded table versions, which may be expired once no running job reads them."""
+        areas = [self.folder / name for name in ("staging", "quarantine", "star", "derived")]
+        tables = [area / name for area in areas for name in area.names()]
+        tables.append(self.folder / "run_log")
+        return [path for table in tables for path in VersionedFolder(table).obsolete_paths()]
+
+    def calendar(self) -> Calendar:
+        """The stored calendar. Without one every fact would be skipped, so that is an error."""
+        if not self.dates.tags():
+            raise ValidationError(f"Load the calendar of {self.folder.path} before any facts")
+        return Calendar(self.dates.read())
+
     def staged_feeds(self) -> Feeds:
         return Feeds(lambda feed: self.staging(feed).read())
 

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "lendmart-tests",
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as it would when an executor is lost.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),

@@ -1,10 +1,13 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendmart import model
 from lendmart.model import Feeds, Star, TableSpec
-from lendmart.plans.calendar import calendar_days
+from lendmart.plans.calendar import CalendarRange
 from lendmart.plans.star import derive_star, with_current_balances
+from lendmart.sources.folders import Folder
 
 LANDED_TABLES = (*model.FEEDS, *model.FILE_LINES.values(), model.RUN_LOG)
 
@@ -69,7 +73,7 @@ def feeds_of(
 
 
 def star_of(spark: SparkSession, **records) -> Star:
-    return with_current_balances(derive_star(feeds_of(spark, **records), calendar_days(spark)))
+    return with_current_balances(derive_star(feeds_of(spark, **records), CalendarRange(spark)))
 
 
 def write_landing(folder: Path, tables: Mapping[TableSpec, Iterable[Record]]) -> str:
@@ -80,6 +84,11 @@ def write_landing(folder: Path, tables: Mapping[TableSpec, Iterable[Record]]) ->
     return str(folder)
 
 
+def embedded_database_url() -> str:
+    """A new database inside the JVM; it starts no server."""
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as plain tuples, sorted with nulls first."""
     return _sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()))
@@ -106,6 +115,20 @@ def assert_surrogate_keys(rows: DataFrame, key: str) -> None:
     assert len(set(keys)) == len(keys) and all(value > 0 for value in keys), f"bad {key} values"
 
 
+@contextmanager
+def stopping_at(place: str) -> Iterator[None]:
+    """Stop every write whose table folder or tag ends with `place`, just before it commits."""
+    create_file = Folder.create_file
+
+    def create_or_stop(folder: Folder, name: str, text: str = "") -> None:
+        if name.startswith("_committed") and (folder.path.endswith(place) or name.endswith(place)):
+            raise InterruptedError(place)
+        create_file(folder, name, text)
+
+    with patch.object(Folder, "create_file", create_or_stop):
+        yield
+
+
 def _typed(value: object, data_type: T.DataType) -> object:
     if value is None:
         return None
