@@ -31,8 +31,10 @@ _PAYOFF_TOLERANCE = 0.05
 
 
 def payments_to_review(star: Star, min_score: float = REVIEW_SCORE) -> DataFrame:
-    """The scored payments that reach `min_score`."""
-    return score_payments(star).where(F.col("score") >= min_score)
+    """The scored payments that reach `min_score`, with the scores shown to four places."""
+    unusual = score_payments(star).where(F.col("score") >= min_score)
+    scores = [name for name in unusual.columns if name.endswith("score")]
+    return unusual.withColumns({name: F.round(name, 4) for name in scores})
 
 
 def score_payments(star: Star) -> DataFrame:
@@ -50,15 +52,13 @@ def score_payments(star: Star) -> DataFrame:
         "payment_amount",
         "payment_status",
         F.round(usual_amount, 2).alias("usual_amount"),
-        *(F.round(or_zero(score), 4).alias(f"{name}_score") for name, score in scores.items()),
+        *(or_zero(score).alias(f"{name}_score") for name, score in scores.items()),
     )
     columns = {name: F.col(f"{name}_score") for name in scores}
     all_usual = math.prod(1 - score for score in columns.values())
     highest = F.greatest(*columns.values())
     reasons = (F.when((score == highest) & (score > 0), name) for name, score in columns.items())
-    return scored.withColumns(
-        {"score": F.round(1 - all_usual, 4), "main_reason": F.coalesce(*reasons)}
-    )
+    return scored.withColumns({"score": 1 - all_usual, "main_reason": F.coalesce(*reasons)})
 
 
 def _profiles(star: Star) -> DataFrame:

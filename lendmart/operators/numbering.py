@@ -23,7 +23,7 @@ def fill_keys(rows: DataFrame, key: str, after: int, order: Order) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Order, position: str, after: int = 0) -> DataFrame:
     """Number the rows in `order` from `after + 1`, without gaps, in the column `position`."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
     shift = F.sum("rows").over(Window.orderBy("_range")) - F.col("last") + after
     numbered = _with_range_summary(ranges, sizes.select("_range", shift.alias("_shift")))
@@ -35,7 +35,7 @@ def running_totals(rows: DataFrame, order: Order, amount: str) -> DataFrame:
 
     The table's `row_count` and `grand_total` are added as well. `amount` must not be null.
     """
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     sums = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(amount).alias("amount"))
     so_far = Window.orderBy("_range")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -56,7 +56,7 @@ def running_totals(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     )
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """The rows cut into consecutive `_range`s, with consecutive `_place`s inside each.
 
     Range boundaries come from a sample, so the result is stored to keep them from shifting.

@@ -1,11 +1,15 @@
 """Mergeable sketches for counts that would otherwise shuffle every distinct value."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # 2^14 HyperLogLog registers give a standard error below 1%.
 _HLL_LOG_REGISTERS = 14
 _LANES = 256
+# With this many counters per candidate, a count is off by under a fifth of the share sought.
+_TRACKED_PER_CANDIDATE = 10
 
 
 def lane() -> Column:
@@ -30,12 +34,20 @@ def distinct_estimate(sketch: Column | str) -> Column:
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """Each `value` that fills at least `min_share` of a column's non-null cells, and its `rows`.
 
-    A Misra-Gries sketch names a bounded list of candidates that includes every such value. A
+    A frequent-items sketch names 2 / `min_share` candidates, which include every such value. A
     second scan counts the candidates exactly, and all other values as one.
     """
     values = rows.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    candidates = values.stat.freqItems(["value"], min_share / 2).select(
-        F.explode("value_freqItems").alias("candidate")
+    most = math.ceil(2 / min_share)
+    tracked = _TRACKED_PER_CANDIDATE * most
+    candidates = (
+        values.select("value", lane())
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"))
+        # As a group and not a global aggregate, because Spark cannot combine zero sketches.
+        .groupBy(F.lit("all lanes"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .selectExpr(f"explode(approx_top_k_estimate(sketch, {most}).item) AS candidate")
     )
     marked = values.join(F.broadcast(candidates), F.col("value") == F.col("candidate"), "left")
     counts = marked.groupBy(F.col("candidate").alias("value")).agg(F.count("*").alias("rows"))

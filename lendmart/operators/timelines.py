@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendmart.operators.numbering import sorted_ranges
+
 
 def validity_periods(records: DataFrame, key: str, time: str) -> DataFrame:
     """Turn records, one per key and time, into the periods in which their values held.
@@ -10,27 +12,22 @@ def validity_periods(records: DataFrame, key: str, time: str) -> DataFrame:
     A record that changes nothing is dropped. The others keep their values and get `version_no`,
     `valid_from` and an exclusive `valid_to`, which is null for the last.
 
-    One key may have a huge history, so it is sorted hour by hour. Only one summary row per hour
-    goes through the window over the whole key, and tells each hour how it joins its neighbours.
+    The records are cut into even ranges, so the history of one key may span many tasks. Only the
+    first and last key of a range can reach into another, and those few are stitched together.
     """
-    values = [name for name in records.columns if name not in (key, time)]
-    hour = F.struct(F.to_date(time), F.hour(time))
-    timeline = records.select(
-        key, hour.alias("hour"), F.col(time).alias("valid_from"), F.struct(*values).alias("values")
-    )
-
-    in_hour = Window.partitionBy(key, "hour").orderBy("valid_from")
-    steps = (
-        timeline.withColumn("repeats", F.lag("values").over(in_hour).eqNullSafe(F.col("values")))
-        .where(~F.col("repeats"))
-        .withColumn("step", F.row_number().over(in_hour))
-        .withColumn("next_step", F.lead("valid_from").over(in_hour))
-    )
+    values = F.struct(*(name for name in records.columns if name not in (key, time)))
+    timeline = records.select(key, F.col(time).alias("valid_from"), values.alias("values"))
+    ranges = sorted_ranges(timeline, [key, "valid_from"])
 
-    is_change = F.col("step") > F.col("carried_over")
+    # Both broadcast tables have at most two rows per range.
+    ends = ranges.groupBy("_range").agg(F.explode(F.array(F.min(key), F.max(key))).alias(key))
+    at_ends = ranges.join(F.broadcast(ends.select(key)), key, "left_semi")
+    seams = F.broadcast(_seams(_steps(at_ends, key), key))
     return (
-        steps.join(_seams(steps, key), [key, "hour"])
-        .where(is_change)
+        _steps(ranges, key)
+        .join(seams, [key, "_range"], "left")
+        .fillna(0, ["carried_over", "shift"])
+        .where(F.col("step") > F.col("carried_over"))
         .select(
             key,
             (F.col("step") + F.col("shift")).cast("int").alias("version_no"),
@@ -41,29 +38,40 @@ def validity_periods(records: DataFrame, key: str, time: str) -> DataFrame:
     )
 
 
+def _steps(ranges: DataFrame, key: str) -> DataFrame:
+    """Within each key and range, the records that differ from the one before, numbered."""
+    in_range = Window.partitionBy(key, "_range").orderBy("valid_from")
+    return (
+        ranges.withColumn("repeats", F.lag("values").over(in_range).eqNullSafe(F.col("values")))
+        .where(~F.col("repeats"))
+        .withColumn("step", F.row_number().over(in_range))
+        .withColumn("next_step", F.lead("valid_from").over(in_range))
+    )
+
+
 def _seams(steps: DataFrame, key: str) -> DataFrame:
-    """How each hour joins its neighbours.
+    """How a key's steps in each range join those in its other ranges.
 
-    `carried_over` is 1 if its first step only repeats the hour before, `shift` turns its step
-    numbers into version numbers, and `next_change` is the first change in a later hour.
+    `carried_over` is 1 if the first step only repeats the range before, `shift` turns step
+    numbers into version numbers, and `next_change` is the first change in a later range.
     """
     is_first, is_last = F.col("step") == 1, F.col("next_step").isNull()
-    hours = steps.groupBy(key, "hour").agg(
+    pieces = steps.groupBy(key, "_range").agg(
         F.count("*").alias("steps"),
         F.min("valid_from").alias("first_step"),
         F.min("next_step").alias("second_step"),
         F.max(F.when(is_first, F.col("values"))).alias("opening"),
         F.max(F.when(is_last, F.col("values"))).alias("closing"),
     )
-    forwards = Window.partitionBy(key).orderBy("hour")
-    backwards = Window.partitionBy(key).orderBy(F.desc("hour"))
+    forwards = Window.partitionBy(key).orderBy("_range")
+    backwards = Window.partitionBy(key).orderBy(F.desc("_range"))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     repeats = F.lag("closing").over(forwards).eqNullSafe(F.col("opening"))
     carried_over = F.col("carried_over")
     first_change = F.when(carried_over == 1, F.col("second_step")).otherwise(F.col("first_step"))
-    return hours.withColumn("carried_over", repeats.cast("int")).select(
+    return pieces.withColumn("carried_over", repeats.cast("int")).select(
         key,
-        "hour",
+        "_range",
         carried_over,
         (F.sum(F.col("steps") - carried_over).over(forwards) - F.col("steps")).alias("shift"),
         F.min(first_change).over(later).alias("next_change"),

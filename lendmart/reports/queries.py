@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.plans.star import current_star, loaded_star
 from lendmart.reports import borrowers, history, portfolio, trends
 from lendmart.reports.measures import REPORT_DATE
-from lendmart.sources.folders import Folder, scratch_folder
+from lendmart.sources.folders import Folder, ScratchFolder
 from lendmart.sources.landing import landed_feeds
 from lendmart.sources.tables import Table
 
@@ -115,7 +115,7 @@ def month_end_loan_snapshot(
 ) -> DataFrame:
     """Write and return every funded loan's balance and status at each month end."""
     snapshot = history.month_end_snapshot(loaded_star(spark, landing), through)
-    folder = Folder(spark, output) if output else scratch_folder(spark, "snapshot")
+    folder = Folder(spark, output) if output else ScratchFolder(spark, "snapshot")
     return Table(folder, snapshot.schema).replace(snapshot)
 
 

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load, or a batch of a stream, repeats far more generated code than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -20,7 +20,7 @@ from lendmart.operators.constraints import (
     with_first_fault,
 )
 from lendmart.operators.joins import lookup_join
-from lendmart.sources.folders import materialize
+from lendmart.sources.folders import ScratchFolder, materialize
 
 BAD_HEADER, FIELD_COUNT = "bad_header", "field_count"
 
@@ -53,13 +53,14 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, scratch: ScratchFolder | None = None) -> DataFrame:
     """Number the lines of each file from 1, given `with_origin` rows in reading order.
 
     A large file is read in many splits. Each task numbers its own lines, and only the line
     counts of the splits meet in one place, so no file passes through a single task.
     """
-    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "lines")
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    placed = materialize(placed, "lines", scratch)
     split = ["file_name", "split_start"]
     splits = placed.groupBy(split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))

@@ -51,14 +51,6 @@ class Folder:
         finally:
             stream.close()
 
-    def temporary_child(self, label: str) -> Folder:
-        """Make a uniquely named subfolder that lasts as long as the Spark application."""
-        child = self / f"{label}-{uuid.uuid4().hex}"
-        file_system, path = child._resolve()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return child
-
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -67,20 +59,39 @@ class Folder:
         return getattr(self.spark._jvm, class_name)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder that every executor can reach, under `spark.checkpoint.dir`."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="lendmart-")
-        spark.sparkContext.setCheckpointDir(shared)
-    return Folder(spark, shared).temporary_child(label)
+class ScratchFolder(Folder):
+    """A new folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    It is removed when the Spark application ends, or earlier if used in a `with` block.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, f"{_shared_path(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._file_system, self._own_path = self._resolve()
+        self._file_system.mkdirs(self._own_path)
+        self._file_system.deleteOnExit(self._own_path)
+
+    def __enter__(self) -> ScratchFolder:
+        return self
 
+    def __exit__(self, *_) -> None:
+        self._file_system.cancelDeleteOnExit(self._own_path)
+        self._file_system.delete(self._own_path, True)
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+
+def materialize(rows: DataFrame, label: str, scratch: ScratchFolder | None = None) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
     spark = rows.sparkSession
-    path = (scratch_folder(spark, label) / "rows").path
+    path = ((scratch or ScratchFolder(spark, "rows")) / label).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_path(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return shared
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendmart-"))
+    return context.getCheckpointDir()

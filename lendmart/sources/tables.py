@@ -121,11 +121,14 @@ class KeyedTable(Table):
         Both apply before versions are compared, so only the matching rows are shuffled. They
         may therefore name only columns that never change for a key.
         """
-        entries = self._entries(self.versions.live())
+        versions = self.versions.live()
+        entries = self._entries(versions)
         if where is not None:
             entries = entries.where(where)
         matching = join_on(entries, wanted.distinct(), wanted.columns, "left_semi", null_safe=True)
-        return self._present(latest_by_key(matching, self.key, [VERSION_COLUMN]))
+        if len(versions) > 1:
+            matching = latest_by_key(matching, self.key, [VERSION_COLUMN])
+        return self._present(matching)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Store new, changed and `DELETED` rows, at most one per key."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendmart.model import CUSTOMERS, DISBURSEMENTS, ORIGINATIONS, REPAYMENTS
 from lendmart.session import run_together
 from lendmart.sources.csv_files import number_lines
-from lendmart.sources.folders import materialize
+from lendmart.sources.folders import ScratchFolder
 from lendmart.staging.deliveries import LineDelivery
 from lendmart.staging.ingest import store_records
 from lendmart.streaming.runner import Pace, start, watch_feed, watch_lines
@@ -52,17 +52,17 @@ def stream_repayment_csv(
     """Like `stream_repayments` for CSV files. Rejected lines are added to the quarantine."""
 
     def apply_lines(batch: DataFrame, tag: str) -> None:
-        delivery = LineDelivery(f"{REPAYMENTS.name}_csv", REPAYMENTS, partial(number_lines, batch))
-        accepted, rejected = delivery.verdict()
-        quarantine = warehouse.rejected(REPAYMENTS)
-        records = accepted.select(REPAYMENTS.columns)
-        run_together(
-            warehouse.spark,
-            [
-                lambda: store_records(quarantine, rejected, tag, append=True),
-                lambda: _apply(warehouse, views, materialize(records, "parsed"), tag),
-            ],
-        )
+        with ScratchFolder(warehouse.spark, "batch") as scratch:
+            read = partial(number_lines, batch, scratch)
+            accepted, rejected = LineDelivery(f"{REPAYMENTS.name}_csv", REPAYMENTS, read).verdict()
+            quarantine = warehouse.rejected(REPAYMENTS)
+            run_together(
+                warehouse.spark,
+                [
+                    partial(store_records, quarantine, rejected, tag, append=True),
+                    partial(_apply, warehouse, views, accepted, tag),
+                ],
+            )
 
     lines = watch_lines(warehouse.spark, folder, pace)
     return start(warehouse, "repayment_csv", lines, apply_lines, pace)

@@ -6,20 +6,27 @@ has a tag, under which every table takes it once: one that stopped halfway can b
 """
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.dates import date_key, key_month, month_key
 from lendmart.functions.status import PaymentTotals
-from lendmart.model import CUSTOMERS, ID, LOAN_ID, MONEY_TOTAL, REPAYMENTS, Field
+from lendmart.model import (
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    FACT_REPAYMENT,
+    ID,
+    LOAN_ID,
+    MONEY_TOTAL,
+    REPAYMENTS,
+    Field,
+)
 from lendmart.operators.merge import PREVIOUS, newer_rows
 from lendmart.operators.rows import union_all
 from lendmart.plans.balances import changed_balances
-from lendmart.plans.records import loadable_repayments, newest_records, payment_facts
+from lendmart.plans.records import newest_records, payment_facts
 from lendmart.warehouse.store import Warehouse
 
 _SUM_FIELDS = (
@@ -32,32 +39,15 @@ _SUM_FIELDS = (
 
 
 def apply_customers(warehouse: Warehouse, records: DataFrame, tag: str) -> DataFrame:
-    """Store the customers for whom `records` has something newer, and return them."""
-    table, key = warehouse.customers, warehouse.customers.spec.key
-    stored = table.lookup(records.select(*key))
-    changes = newer_rows(stored, newest_records(records, CUSTOMERS), key, CUSTOMERS.version_order)
-    return table.upsert(table.with_keys(changes.drop(PREVIOUS)), tag)
+    """Store the new and changed customers, and return them with their `PREVIOUS` values."""
+    newer = partial(newer_rows, keys=DIM_CUSTOMER.key, order=CUSTOMERS.version_order)
+    return warehouse.customers.apply(newest_records(records, CUSTOMERS), newer, tag)
 
 
 def apply_payments(warehouse: Warehouse, records: DataFrame, tag: str) -> DataFrame:
     """Store the new and corrected payments, and return them with their `PREVIOUS` values."""
-    table, key = warehouse.payments, warehouse.payments.spec.key
-    calendar = warehouse.calendar()
-    wanted = records.withColumn("payment_date_key", date_key("payment_date")).select(*key)
-    stored = table.lookup(wanted, where=_in_months_of(loadable_repayments(records, calendar)))
-    changes = newer_rows(stored, payment_facts(records, calendar), key, REPAYMENTS.version_order)
-    return table.upsert(table.with_keys(changes), tag)
-
-
-def _in_months_of(payments: DataFrame) -> Column:
-    """A filter for the calendar months of a delivery, which lets the scan skip all others."""
-    paid_in = payments.select(key_month("payment_date_key")).distinct().collect()
-    months = {month for (month,) in paid_in}
-    firsts = sorted(month for month in months if month - 1 not in months)
-    lasts = sorted(month for month in months if month + 1 not in months)
-    key = F.col("payment_date_key")
-    runs = [(key >= month_key(a)) & (key < month_key(b + 1)) for a, b in zip(firsts, lasts)]
-    return reduce(or_, runs, F.lit(False))
+    newer = partial(newer_rows, keys=FACT_REPAYMENT.key, order=REPAYMENTS.version_order)
+    return warehouse.payments.apply(payment_facts(records, warehouse.calendar()), newer, tag)
 
 
 class PaymentView(Protocol):

@@ -1,6 +1,7 @@
 """The five load steps. Each writes one table and returns it as stored.
 
-A step that is given a `tag` takes effect once, however often it is called.
+A step that is given a `tag` takes effect once, however often it is called. `changes_only` suits a
+delivery that is much smaller than the table: the rows that it leaves alone are not written again.
 """
 
 from datetime import date
@@ -29,23 +30,32 @@ def load_calendar(
     return table.replace(insert_missing(table.read(), days, ["date_key"]), tag)
 
 
-def load_customers(warehouse: Warehouse, staged: Feeds, tag: str | None = None) -> DataFrame:
+def load_customers(
+    warehouse: Warehouse, staged: Feeds, tag: str | None = None, changes_only: bool = False
+) -> DataFrame:
     """Overwrite each staged customer with their newest staged record, or insert them."""
-    return warehouse.customers.merge(newest_records(staged.customers, CUSTOMERS), tag)
+    customers = newest_records(staged.customers, CUSTOMERS)
+    return warehouse.customers.merge(customers, tag, changes_only=changes_only)
 
 
-def load_loans(warehouse: Warehouse, staged: Feeds, tag: str | None = None) -> DataFrame:
+def load_loans(
+    warehouse: Warehouse, staged: Feeds, tag: str | None = None, changes_only: bool = False
+) -> DataFrame:
     """Insert new loans and overwrite the terms of known ones.
 
     A reloaded loan's status goes back to that of its application until `refresh_statuses` runs,
     and it loses its disbursed amount unless its disbursement is staged too.
     """
     loans = loan_facts(staged.originations, staged.disbursements, warehouse.calendar())
-    return warehouse.loans.merge(loans, tag, insert_only=DERIVED_LOAN_COLUMNS)
+    return warehouse.loans.merge(loans, tag, DERIVED_LOAN_COLUMNS, changes_only=changes_only)
 
 
 def load_payments(
-    warehouse: Warehouse, staged: Feeds, tag: str | None = None, match_null_amounts: bool = False
+    warehouse: Warehouse,
+    staged: Feeds,
+    tag: str | None = None,
+    changes_only: bool = False,
+    match_null_amounts: bool = False,
 ) -> DataFrame:
     """Insert new payments and overwrite the split and status of known ones.
 
@@ -53,7 +63,9 @@ def load_payments(
     stages it. `match_null_amounts` prevents that.
     """
     payments = payment_facts(staged.repayments, warehouse.calendar())
-    return warehouse.payments.merge(payments, tag, null_safe=match_null_amounts)
+    return warehouse.payments.merge(
+        payments, tag, null_safe=match_null_amounts, changes_only=changes_only
+    )
 
 
 def refresh_statuses(warehouse: Warehouse, tag: str | None = None) -> DataFrame:

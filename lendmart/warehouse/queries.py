@@ -133,7 +133,7 @@ def merge_dim_customer(
     warehouse = Warehouse.scratch(spark)
     earlier, delivery = split_by_arrival(landed_feeds(spark, landing), cutoff)
     loads.load_customers(warehouse, earlier)
-    merged = loads.load_customers(warehouse, delivery)
+    merged = loads.load_customers(warehouse, delivery, changes_only=True)
     key, *others = merged.columns
     previous_key = F.when(F.col(MERGE_ACTION) != INSERTED, F.col(key)).alias("previous_key")
     return merged.select(key, previous_key, *others)
@@ -143,8 +143,8 @@ def merge_fact_loan(spark: SparkSession, landing: str, cutoff: date = SECOND_DEL
     """The loans after later applications are merged in, before statuses are refreshed."""
     feeds = landed_feeds(spark, landing)
     earlier, delivery = split_by_arrival(feeds, cutoff)
-    warehouse = _with_current_loans(spark, earlier)
-    return loads.load_loans(warehouse, delivery.replacing({DISBURSEMENTS: feeds.disbursements}))
+    delivery = delivery.replacing({DISBURSEMENTS: feeds.disbursements})
+    return loads.load_loans(_with_current_loans(spark, earlier), delivery, changes_only=True)
 
 
 def merge_fact_repayment(
@@ -154,7 +154,8 @@ def merge_fact_repayment(
     warehouse = warehouse_with_calendar(spark)
     earlier, delivery = split_by_arrival(landed_feeds(spark, landing), cutoff)
     loads.load_payments(warehouse, earlier)
-    return loads.load_payments(warehouse, delivery).select(*FACT_REPAYMENT.columns, MERGE_ACTION)
+    merged = loads.load_payments(warehouse, delivery, changes_only=True)
+    return merged.select(*FACT_REPAYMENT.columns, MERGE_ACTION)
 
 
 def merge_repayments_replay_safe(
@@ -164,7 +165,7 @@ def merge_repayments_replay_safe(
     warehouse = warehouse_with_calendar(spark)
     earlier, delivery = split_by_arrival(landed_feeds(spark, landing), cutoff)
     for staged in (earlier, delivery, delivery):
-        loads.load_payments(warehouse, staged, match_null_amounts=True)
+        loads.load_payments(warehouse, staged, changes_only=True, match_null_amounts=True)
     return warehouse.payments.read().select(FACT_REPAYMENT.columns)
 
 

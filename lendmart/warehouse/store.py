@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from lendmart import model
 from lendmart.model import Feeds, FeedSpec, Field, Star, TableSpec, ValidationError, schema_of
 from lendmart.monitoring.run_log import RunLog
-from lendmart.operators.merge import upsert
-from lendmart.operators.numbering import fill_keys
 from lendmart.plans.calendar import Calendar
-from lendmart.sources.folders import Folder, scratch_folder
+from lendmart.sources.folders import Folder, ScratchFolder
 from lendmart.sources.tables import KeyedTable, Table
 from lendmart.sources.versions import VersionedFolder
+from lendmart.warehouse.surrogate_tables import SurrogateKeyTable
 
 _SOURCE = Field("source_table", model.TEXT)
 _REASON = Field("reason", model.TEXT)
@@ -40,43 +38,6 @@ _SKIPPED_FIELDS = (
 )
 
 
-class SurrogateKeyTable(KeyedTable):
-    """A dimension or fact whose rows get a surrogate key when inserted, and keep it.
-
-    Rows are stored in `order` within each file, so that filters on it skip most of the data.
-    """
-
-    def __init__(self, folder: Folder, spec: TableSpec, order: Sequence[str] = ()):
-        super().__init__(folder / spec.name, spec.stored_schema, [spec.surrogate_key])
-        self.spec = spec
-        self._order = list(dict.fromkeys([*order, *spec.key]))
-        self._last_key, self._last_version_seen = 0, 0
-
-    def merge(
-        self,
-        incoming: DataFrame,
-        tag: str | None = None,
-        insert_only: Collection[str] = (),
-        null_safe: bool = False,
-    ) -> DataFrame:
-        """Merge by business key and store the whole result, with each row's `merge_action`."""
-        merged = upsert(self.read(), incoming, self.spec.key, insert_only, null_safe)
-        return self.replace(self.with_keys(merged), tag)
-
-    def with_keys(self, rows: DataFrame) -> DataFrame:
-        """Give rows without a surrogate key one that exceeds all stored keys."""
-        return fill_keys(rows, self.spec.surrogate_key, self.last_key(), self._order)
-
-    def last_key(self) -> int:
-        """The greatest stored key. Each version is read for it once, which suits a stream."""
-        unseen = [v for v in self.versions.live() if v.number > self._last_version_seen]
-        if unseen:
-            (greatest,) = self._scan(unseen, self.schema).agg(F.max(self.key[0])).first()
-            self._last_key = max(self._last_key, greatest or 0)
-            self._last_version_seen = unseen[-1].number
-        return self._last_key
-
-
 class Warehouse:
     """Staging, the star schema, the quarantines and the run log under one folder."""
 
@@ -88,13 +49,13 @@ class Warehouse:
         self.dates = Table(star / model.DIM_DATE.name, model.DIM_DATE.stored_schema)
         self.customers = SurrogateKeyTable(star, model.DIM_CUSTOMER)
         self.loans = SurrogateKeyTable(star, model.FACT_LOAN)
-        self.payments = SurrogateKeyTable(star, model.FACT_REPAYMENT, ["payment_date_key"])
+        self.payments = SurrogateKeyTable(star, model.FACT_REPAYMENT, "payment_date_key")
         self.skipped = Table(self.folder / "quarantine" / "facts", schema_of(_SKIPPED_FIELDS))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in shared storage that lasts as long as the Spark application."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        return cls(spark, ScratchFolder(spark, "warehouse").path)
 
     def staging(self, feed: FeedSpec) -> Table:
         return Table(self.folder / "staging" / feed.name, schema_of(feed.fields + _STAGED_FIELDS))

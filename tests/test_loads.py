@@ -121,6 +121,22 @@ def test_a_payment_without_amount_is_stored_again_unless_nulls_match(
     assert grain_violations(dated_warehouse.star()).count() == repeats
 
 
+@pytest.mark.parametrize("changes_only, rows_written", [(False, 4), (True, 2)])
+def test_a_replayed_delivery_changes_nothing(spark, dated_warehouse, changes_only, rows_written):
+    def merge(*records):
+        feeds = feeds_of(spark, repayments=records)
+        loads.load_payments(dated_warehouse, feeds, None, changes_only, match_null_amounts=True)
+        return rows_of(dated_warehouse.payments.read(), "repayment_key", "payment_status")
+
+    first = merge(payment("2023-12-10"), payment("2024-01-10"), payment(amount=None))
+    delivery = [payment(amount=None, status="Missed"), payment("2024-04-10", status="Late")]
+    second = merge(*delivery)
+    assert second[:3] == [*first[:2], (first[2][0], "Missed")] and second[3][1] == "Late"
+    assert merge(*delivery) == second
+    versions = dated_warehouse.payments.versions
+    assert spark.read.parquet(versions.path(versions.live()[-1])).count() == rows_written
+
+
 def test_reloading_a_loan(spark, dated_warehouse):
     loan = {"originations": [origination()], "disbursements": [disbursement()]}
     load_facts(dated_warehouse, **loan, repayments=[payment(amount=100, status="Missed")])

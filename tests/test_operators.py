@@ -192,12 +192,13 @@ def test_components_follow_long_chains_and_hubs(spark):
     }
 
 
-def test_validity_periods_are_stitched_across_hours(spark):
+def test_validity_periods_are_stitched_across_partitions(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "100"})
     chance, start = random.Random(0), datetime(2024, 1, 1)
     records = [
         (key, start + timedelta(minutes=minute), chance.choice([None, "a", "a", "a", "a", "b"]))
-        for key in (1, 2)
-        for minute in sorted(chance.sample(range(4000), 200))
+        for key, size in enumerate([200, 1, 1, 1, 2, 1, 3, 200])
+        for minute in sorted(chance.sample(range(4000), size))
     ]
     expected = []
     for history in by_key(records):

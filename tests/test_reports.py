@@ -2,8 +2,10 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendmart.plans.star import slice_star
 from lendmart.reports import history, portfolio, queries
@@ -101,9 +103,17 @@ def test_top_borrowers_are_cut_before_the_shuffle(plan_of):
         queries.loan_balance_history,
         queries.status_roll_rates,
         queries.loans_to_delinquent_borrowers,
-        queries.customer_version_history,
         queries.loans_with_address_at_origination,
     ],
 )
 def test_row_level_reports_stay_distributed_and_in_the_jvm(plan_of, query):
     assert not re.search("SinglePartition|Broadcast|Cartesian|EvalPython", plan_of(query))
+
+
+def test_version_history_broadcasts_only_the_ends_of_its_ranges(spark, plan_of):
+    with patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        plan = plan_of(queries.customer_version_history)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
+    assert plan.count("BroadcastExchange") == broadcast.call_count
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(call.args[0].count() <= 2 * ranges for call in broadcast.call_args_list)

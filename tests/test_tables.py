@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendmart.sources.folders import Folder, scratch_folder
+from lendmart.sources.folders import Folder, ScratchFolder, materialize
 from lendmart.sources.tables import DELETED, KeyedTable, Table
 from tests.support import rows_of
 
@@ -84,7 +84,14 @@ def test_upserts_and_deletions_apply_with_or_without_compaction(folder, rows, ma
     assert len(table.versions.live()) <= max_versions
 
 
+def test_a_scratch_folder_removes_only_itself(spark, rows):
+    other = materialize(rows((1, "a")), "kept")
+    with ScratchFolder(spark, "batch") as scratch:
+        assert rows_of(materialize(other, "copy", scratch)) == [(1, "a")]
+    assert scratch.names() == [] and rows_of(other) == [(1, "a")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
+        ScratchFolder(SimpleNamespace(conf={}, sparkContext=context), "any")
