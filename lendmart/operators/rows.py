@@ -15,7 +15,7 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def conform(rows: DataFrame, schema: T.StructType, keep_others: bool = False) -> DataFrame:
-    """Bring columns to a schema's order, spelling and types. Under ANSI mode a misfit fails."""
+    """Bring columns to a schema's order and types. Under ANSI mode a misfit fails."""
     present = {field.name: field.dataType for field in rows.schema}
     declared = [
         field.name
