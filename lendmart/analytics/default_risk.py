@@ -51,7 +51,9 @@ def _fit(loans: DataFrame, count: int, defaults: int) -> PipelineModel:
     stages = [
         FeatureHasher(inputCols=list(_CATEGORIES), outputCol="kinds", numFeatures=_HASHED_FEATURES),
         VectorAssembler(inputCols=[*_NUMBERS, "kinds"], outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", labelCol="default_flag", regParam=penalty),
+        GeneralizedLinearRegression(
+            family="binomial", labelCol="default_flag", regParam=penalty, tol=1e-3
+        ),
     ]
     return Pipeline(stages=stages).fit(loans)
 

@@ -27,6 +27,8 @@ from lendmart.sources.versions import (
 # A row of an upsert that has this column set removes its key from the table.
 DELETED = "is_deleted"
 
+MAX_VERSIONS = 30
+
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -35,10 +37,10 @@ class Table:
 
     Every write takes an optional `tag` and happens at most once per tag. It returns the rows as
     they were stored, with any audit columns beyond the declared ones; `read` leaves those out.
-    A table that comes to span more than `max_versions` is compacted, which keeps reads cheap.
+    Once the table spans more than `max_versions`, those after its base are compacted into one.
     """
 
-    def __init__(self, folder: Folder, schema: T.StructType, max_versions: int = 200):
+    def __init__(self, folder: Folder, schema: T.StructType, max_versions: int = MAX_VERSIONS):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
@@ -75,23 +77,24 @@ class Table:
         omitted = {name: F.lit(None) for name in self.schema.names} | dict(defaults or {})
         return self._write(with_defaults(rows, omitted), APPENDED, tag)
 
-    def compact(self) -> None:
-        """Write the table whole, so that reads no longer need its earlier versions."""
-        self._write(self.read(), COMPACTED, None)
-
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         self.create()
         rows = conform(rows, self.schema, keep_others=True)
         version = self.versions.write_once(kind, tag, rows.write.parquet)
-        if len(self.versions.live()) > self.max_versions:
-            self.compact()
+        if kind != FULL and len(live := self.versions.live()) > self.max_versions:
+            self.versions.write_once(COMPACTED, None, self._combined(live[1:]).write.parquet)
         return self._scan([version], rows.schema)
 
+    def _combined(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of one version that has the effect of all these."""
+        return self._scan(versions, self.schema)
+
     def _scan(self, versions: Sequence[Version], schema: T.StructType) -> DataFrame:
         if not versions:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self.versions.path, versions)).select(schema.names)
+        paths = [self.versions.path(version.number) for version in versions]
+        return reader.parquet(*paths).select(schema.names)
 
 
 class KeyedTable(Table):
@@ -101,19 +104,22 @@ class KeyedTable(Table):
     """
 
     def __init__(
-        self, folder: Folder, schema: T.StructType, key: Sequence[str], max_versions: int = 100
+        self,
+        folder: Folder,
+        schema: T.StructType,
+        key: Sequence[str],
+        max_versions: int = MAX_VERSIONS,
     ):
         super().__init__(folder, schema, max_versions)
         self.key = list(key)
 
     def read(self) -> DataFrame:
         versions = self.versions.live()
-        if all(version.kind != CHANGED for version in versions):
-            return self._scan(versions, self.schema)
-        base, changes = self._entries(versions[:1]), self._entries(versions[1:])
-        unchanged = missing_keys(base, changes, self.key, null_safe=True)
-        changed = latest_by_key(changes, self.key, [VERSION_COLUMN])
-        return self._present(unchanged.unionByName(changed))
+        base, later = self._entries(versions[:1]), versions[1:]
+        if not later:
+            return self._present(base)
+        unchanged = missing_keys(base, self._entries(later), self.key, null_safe=True)
+        return self._present(unchanged).unionByName(self._present(self._combined(later)))
 
     def lookup(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The rows that pass `where` and equal some row of `wanted` in its columns.
@@ -134,6 +140,10 @@ class KeyedTable(Table):
         """Store new, changed and `DELETED` rows, at most one per key."""
         return self._write(rows, CHANGED, tag)
 
+    def _combined(self, versions: Sequence[Version]) -> DataFrame:
+        newest = latest_by_key(self._entries(versions), self.key, [VERSION_COLUMN])
+        return newest.drop(VERSION_COLUMN)
+
     def _entries(self, versions: Sequence[Version]) -> DataFrame:
         marks = T.StructType().add(DELETED, T.BooleanType()).add(VERSION_COLUMN, T.LongType())
         return self._scan(versions, T.StructType([*self.schema, *marks]))

@@ -15,8 +15,9 @@ from lendmart.sources.folders import Folder
 
 VERSION_COLUMN = "version"
 
-# Kinds of version. The first two hold everything; the others build on the versions before them.
-FULL, COMPACTED, APPENDED, CHANGED = "full", "compacted", "appended", "changed"
+# Kinds of version. The newest full one, or else the very first, is the base that later ones build
+# on. A compacted one stands for all the versions between the base and itself.
+FULL, APPENDED, CHANGED, COMPACTED = "full", "appended", "changed", "compacted"
 
 _FOLDER_NAME = re.compile(rf"{VERSION_COLUMN}=(\d+)")
 _TAG = re.compile(r"[\w.-]+", re.ASCII)
@@ -43,16 +44,22 @@ class VersionedFolder:
         return sorted(Version(int(marker[1]), marker[2], marker[3]) for marker in markers)
 
     def live(self) -> list[Version]:
-        """The newest version that holds everything, and those after it."""
-        versions = self.committed()
-        whole = (at for at, version in enumerate(versions) if version.kind in (FULL, COMPACTED))
-        return versions[max(whole, default=0) :]
+        """The versions that make up the current state: the base, then what builds on it."""
+        live: list[Version] = []
+        for version in self.committed():
+            if version.kind == FULL:
+                live.clear()
+            elif version.kind == COMPACTED:
+                del live[1:]
+            live.append(version)
+        return live
 
     def obsolete_paths(self) -> list[str]:
-        """The folders from before the live versions, which no new reader will open."""
-        oldest = min((version.number for version in self.live()), default=0)
+        """The folders of superseded and of stopped writes, which no new reader will open."""
+        live = [version.number for version in self.live()]
         folders = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
-        return sorted((self.folder / name[0]).path for name in folders if int(name[1]) < oldest)
+        unused = sorted({int(name[1]) for name in folders}.difference(live))
+        return [self.path(number) for number in unused if live and number < live[-1]]
 
     def find(self, tag: str | None) -> Version | None:
         return next((version for version in self.committed() if version.tag == tag), None)
@@ -63,8 +70,8 @@ class VersionedFolder:
         used = (_FOLDER_NAME.fullmatch(name) or _MARKER_NAME.fullmatch(name) for name in names)
         return 1 + max((int(match[1]) for match in used if match), default=0)
 
-    def path(self, version: Version) -> str:
-        return f"{self.folder.path}/{VERSION_COLUMN}={version.number}"
+    def path(self, number: int) -> str:
+        return f"{self.folder.path}/{VERSION_COLUMN}={number}"
 
     def write_once(self, kind: str, tag: str | None, write: Callable[[str], object]) -> Version:
         """Let `write` fill a new version's path, unless `tag` is committed already.
@@ -78,6 +85,6 @@ class VersionedFolder:
                 return done
         number = self.next_number()
         version = Version(number, kind, tag or f"untagged-{number}")
-        write(self.path(version))
+        write(self.path(number))
         self.folder.create_file(f"_committed.{number}.{kind}.{version.tag}")
         return version

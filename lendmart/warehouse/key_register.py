@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.model import FACT_REPAYMENT, INT, Field
+from lendmart.model import FACT_REPAYMENT, INT, Field, schema_of
 from lendmart.operators.merge import missing_keys
 from lendmart.operators.numbering import number_rows
+from lendmart.sources.tables import Table
 from lendmart.warehouse.store import Warehouse
 
 NUMBERING_ORDER = ("loan_id", "customer_id", "payment_date_key", "payment_amount")
@@ -24,10 +25,10 @@ def register_payments(
 
     The same loads always give the same numbers, at the price of a sort of the new payments.
     """
-    register = warehouse.derived("payment_numbers", _FIELDS, [_KEY])
-    loads_so_far = len(register.tags())
-    known = register.read()
+    register = Table(warehouse.folder / "derived" / "payment_numbers", schema_of(_FIELDS))
+    known, load_no = register.read(), len(register.tags()) + 1
+    (last,) = known.agg(F.max(_KEY)).first()
     new = missing_keys(payments.select(*NUMBERING_ORDER), known, FACT_REPAYMENT.key, null_safe=True)
-    numbered = number_rows(new, NUMBERING_ORDER, _KEY, after=known.count() if loads_so_far else 0)
-    register.append(numbered, tag, defaults={"load_no": F.lit(loads_so_far + 1)})
+    numbered = number_rows(new, NUMBERING_ORDER, _KEY, after=last or 0)
+    register.append(numbered.withColumn("load_no", F.lit(load_no)), tag)
     return register.read()

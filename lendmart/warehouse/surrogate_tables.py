@@ -1,6 +1,6 @@
 """Dimensions and facts: merged by business key, identified by surrogate key."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -13,7 +13,7 @@ from lendmart.operators.merge import KEPT, MERGE_ACTION, missing_keys, upsert
 from lendmart.operators.numbering import fill_keys
 from lendmart.sources.folders import Folder
 from lendmart.sources.tables import KeyedTable
-from lendmart.sources.versions import COMPACTED
+from lendmart.sources.versions import Version
 
 
 class SurrogateKeyTable(KeyedTable):
@@ -69,8 +69,8 @@ class SurrogateKeyTable(KeyedTable):
         finally:
             delivery.unpersist()
 
-    def compact(self) -> None:
-        self._write(self.read().sortWithinPartitions(self._order), COMPACTED, None)
+    def _combined(self, versions: Sequence[Version]) -> DataFrame:
+        return super()._combined(versions).sortWithinPartitions(self._order)
 
     def _reach_of(self, delivery: DataFrame) -> Column:
         """A filter for the part of the table that a delivery can match: its months, if any."""

@@ -134,7 +134,7 @@ def test_a_replayed_delivery_changes_nothing(spark, dated_warehouse, changes_onl
     assert second[:3] == [*first[:2], (first[2][0], "Missed")] and second[3][1] == "Late"
     assert merge(*delivery) == second
     versions = dated_warehouse.payments.versions
-    assert spark.read.parquet(versions.path(versions.live()[-1])).count() == rows_written
+    assert spark.read.parquet(versions.path(versions.live()[-1].number)).count() == rows_written
 
 
 def test_reloading_a_loan(spark, dated_warehouse):
