@@ -20,9 +20,11 @@ REVIEW_SCORE = 0.8
 
 # A habit takes this many other payments to show.
 _MIN_HISTORY = 4
-# Habits are never taken to be tighter than this: about a fifth in size, and two days in timing.
+# Habits are never taken to be tighter than this: about a fifth in size, two days around the
+# usual day of the month, and a quarter around the middle of the loan's payment dates.
 _MIN_SIZE_SPREAD = 0.2
 _MIN_DAY_SPREAD = 2.0
+_MIN_DATE_SPREAD = 90.0
 # A payment this many spreads from the habit scores one half.
 _HALF_SCORE_DISTANCE = 4.0
 _DAYS_PER_MONTH = 30.44
@@ -65,9 +67,8 @@ def _profiles(star: Star) -> DataFrame:
     """Per loan id: the sums that describe its habits, and what the loan itself says."""
     additive = {
         "payments": F.lit(1),
-        "sized": _log_size().isNotNull().cast("int"),
-        "size_sum": _log_size(),
-        "size_squares": _log_size() ** 2,
+        **_moments("size", _log_size()),
+        **_moments("date", _day_number()),
         "day_x": F.cos(_day_angle()),
         "day_y": F.sin(_day_angle()),
         "principal": F.col("principal_component").cast("double"),
@@ -94,21 +95,40 @@ def _profiles(star: Star) -> DataFrame:
     )
 
 
+def _moments(name: str, value: Column) -> dict[str, Column]:
+    """What a payment adds to the count, sum and sum of squares of a value that may be null."""
+    filled = value.isNotNull().cast("int")
+    return {f"{name}_count": filled, f"{name}_sum": value, f"{name}_squares": value * value}
+
+
+def _against_others(name: str, value: Column, min_spread: float) -> tuple[Column, Column]:
+    """A value's score against the `_moments` of the loan's other payments, and their mean."""
+    count, total, squares = (
+        F.col(column) - or_zero(own) for column, own in _moments(name, value).items()
+    )
+    mean = F.try_divide(total, count)
+    variance = F.try_divide(squares, count) - mean * mean
+    spread = F.sqrt(F.greatest(variance, F.lit(min_spread**2)))
+    return F.when(count >= _MIN_HISTORY, _score((value - mean) / spread)), mean
+
+
 def _size() -> tuple[Column, Column]:
     """The size score, by distance on a log scale, and the geometric mean of the other payments."""
-    size, own = _log_size(), or_zero(_log_size())
-    others = F.col("sized") - size.isNotNull().cast("int")
-    mean = F.try_divide(F.col("size_sum") - own, others)
-    variance = F.try_divide(F.col("size_squares") - own**2, others) - mean**2
-    spread = F.sqrt(F.greatest(variance, F.lit(_MIN_SIZE_SPREAD**2)))
+    score, mean = _against_others("size", _log_size(), _MIN_SIZE_SPREAD)
     settles_loan = F.abs(F.col("principal") - F.col("lent")) <= _PAYOFF_TOLERANCE * F.col("lent")
     is_payoff = (settles_loan & (F.col("payment_date_key") == F.col("last_key"))).eqNullSafe(True)
-    score = F.when((others >= _MIN_HISTORY) & ~is_payoff, _score((size - mean) / spread))
-    return score, F.exp(mean)
+    return F.when(~is_payoff, score), F.exp(mean)
 
 
 def _timing() -> Column:
-    """1 before the loan began; else by distance from its usual day, on a circle of one month.
+    """1 before the loan began; else high far from its other payment dates, or off its cycle."""
+    far_away, _ = _against_others("date", _day_number(), _MIN_DATE_SPREAD)
+    is_early = F.col("payment_date_key") < F.col("start_key")
+    return F.when(is_early, 1.0).otherwise(F.greatest(far_away, _off_cycle()))
+
+
+def _off_cycle() -> Column:
+    """The score of the distance from the loan's usual day, on a circle of one month.
 
     A payment that is booked as anything but on time is expected to be off its day.
     """
@@ -120,8 +140,7 @@ def _timing() -> Column:
     least_spread = 2 * math.pi * _MIN_DAY_SPREAD / _DAYS_PER_MONTH
     spread = F.sqrt(F.greatest(circular_variance, F.lit(least_spread**2)))
     has_habit = (others >= _MIN_HISTORY) & (F.col("payment_status") == "OnTime")
-    is_early = F.col("payment_date_key") < F.col("start_key")
-    return F.when(is_early, 1.0).when(has_habit, _score(distance / spread))
+    return F.when(has_habit, _score(distance / spread))
 
 
 def _payer() -> Column:
@@ -140,5 +159,9 @@ def _log_size() -> Column:
     return F.log(F.abs(F.col("payment_amount").cast("double")))
 
 
+def _day_number() -> Column:
+    return F.unix_date(key_date("payment_date_key")).cast("double")
+
+
 def _day_angle() -> Column:
     return F.col("payment_date_key") % 100 * (2 * math.pi / _DAYS_PER_MONTH)

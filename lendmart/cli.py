@@ -5,6 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -175,22 +176,17 @@ def _load_id(warehouse: Warehouse, arguments: Arguments) -> str:
 
 
 def _rules(arguments: Arguments) -> LoadRules:
-    return LoadRules(
-        arguments.first_day,
-        arguments.last_day,
-        arguments.unknown_customers,
-        arguments.match_null_amounts,
-    )
+    return LoadRules(**{rule.name: getattr(arguments, rule.name) for rule in fields(LoadRules)})
 
 
 def _deliveries(spark: SparkSession, arguments: Arguments) -> list[deliveries.Delivery]:
     if arguments.table and not arguments.source_database:
         raise UsageError("--table needs --source-database")
-    database = arguments.source_database
+    database, any_spelling = arguments.source_database, arguments.any_header_spelling
     sources = [
         *(deliveries.landed_deliveries(spark, arguments.landing) if arguments.landing else ()),
         *(deliveries.parquet_files(spark, path, feed) for feed, path in arguments.parquet),
-        *(deliveries.csv_folder(spark, folder, feed) for feed, folder in arguments.csv),
+        *(deliveries.csv_folder(spark, path, feed, any_spelling) for feed, path in arguments.csv),
         *(deliveries.database_table(spark, database, name, feed) for feed, name in arguments.table),
     ]
     if not sources:
@@ -291,6 +287,9 @@ def _add_sources(parser: argparse.ArgumentParser) -> None:
             option, type=_feed_and_place, action="append", default=[], metavar=f"FEED={place}"
         )
     sources.add_argument("--source-database", type=_database, metavar="JSON_FILE")
+    sources.add_argument(
+        "--any-header-spelling", action="store_true", help="accept LoanID for loan_id in CSV files"
+    )
     sources.add_argument("--strict", action="store_true", help="fail instead of quarantining")
 
 
@@ -307,6 +306,7 @@ def _add_load(parser: argparse.ArgumentParser) -> None:
         default=LoadRules.unknown_customers,
     )
     parser.add_argument("--match-null-amounts", action="store_true")
+    parser.add_argument("--ignore-case", action="store_true", help="in loan ids and statuses")
 
 
 def _add_destination(parser: argparse.ArgumentParser) -> None:

@@ -22,19 +22,19 @@ class Fault(NamedTuple):
     applies: Column
 
 
-class Verdict(NamedTuple):
+class Validated(NamedTuple):
     """Sound rows, and the others with the `reason` and `column_name` of their first fault."""
 
     accepted: DataFrame
     rejected: DataFrame
 
 
-def judge_rows(rows: DataFrame, spec: TableSpec) -> Verdict:
+def validate_rows(rows: DataFrame, spec: TableSpec) -> Validated:
     """Split rows by whether they fit `spec`. Both parts come in its types."""
     faults = cell_faults(rows, spec)
     typed = {field.name: F.col(field.name).try_cast(field.type) for field in spec.fields}
     is_faulty = _any_of(faults)
-    return Verdict(
+    return Validated(
         accepted=rows.where(~is_faulty.eqNullSafe(True)).withColumns(typed),
         rejected=with_first_fault(rows.where(is_faulty), faults).withColumns(typed),
     )

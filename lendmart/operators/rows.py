@@ -27,10 +27,20 @@ def conform(rows: DataFrame, schema: T.StructType, keep_others: bool = False) ->
     return rows.select(*declared, *others)
 
 
+def bare_name(name: str) -> str:
+    """A column name without case and underscores, so that LoanID and loan_id are the same."""
+    return name.replace("_", "").lower()
+
+
+def spelled_as(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Give the columns that have the `bare_name` of one of `names` that spelling."""
+    spellings = {bare_name(name): name for name in names}
+    return rows.toDF(*(spellings.get(bare_name(name), name) for name in rows.columns))
+
+
 def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Fill the columns that `rows` omits. A null that was given stays null."""
-    given = {name.lower() for name in rows.columns}
-    omitted = {name: value for name, value in defaults.items() if name.lower() not in given}
+    omitted = {name: value for name, value in defaults.items() if name not in rows.columns}
     return rows.withColumns(omitted) if omitted else rows
 
 

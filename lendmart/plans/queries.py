@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.model import DISBURSEMENTS, ORIGINATIONS
-from lendmart.plans.balances import rollup_payments
+from lendmart.plans.balances import refresh_balances, rollup_payments
 from lendmart.plans.calendar import CalendarRange
+from lendmart.plans.case_folding import with_standard_loan_ids, with_standard_statuses
 from lendmart.plans.records import newest_records
-from lendmart.plans.star import loaded_star, loans_ignoring_case
+from lendmart.plans.star import derive_star, loaded_star
 from lendmart.sources.landing import landed_feeds, read_landed
 
 
@@ -29,4 +30,5 @@ def repayment_rollup(spark: SparkSession, landing: str) -> DataFrame:
 
 def loan_status_ignoring_case(spark: SparkSession, landing: str) -> DataFrame:
     """Loan balances and statuses as a case-insensitive database would compute them."""
-    return loans_ignoring_case(landed_feeds(spark, landing), CalendarRange(spark))
+    star = derive_star(with_standard_loan_ids(landed_feeds(spark, landing)), CalendarRange(spark))
+    return refresh_balances(star.loans, with_standard_statuses(star.payments))

@@ -22,7 +22,7 @@ class Screening:
     """Splits the three fact feeds into what loads and what is skipped.
 
     If `customers` is given, loans and payments of anyone else are skipped too. Every repayment
-    record is judged, but only the newest origination and disbursement of a loan, because an
+    record is checked, but only the newest origination and disbursement of a loan, because an
     older one never stands in.
     """
 
@@ -34,7 +34,7 @@ class Screening:
             loans, payments = _mark_strangers(feeds, customers, loans, payments)
             is_stranger = F.col("is_stranger")
 
-        def judged(records: DataFrame, day: Column, lacks_key: Column) -> DataFrame:
+        def checked(records: DataFrame, day: Column, lacks_key: Column) -> DataFrame:
             reason = (
                 F.when(lacks_key, MISSING_KEY)
                 .when(day.isNull(), MISSING_DATE)
@@ -45,8 +45,8 @@ class Screening:
 
         no_loan_id = F.col("loan_id").isNull()
         no_payer = F.col("customer_id").isNull()
-        self._loans = judged(loans, origination_date(), no_loan_id)
-        self._payments = judged(payments, F.col("payment_date"), no_loan_id | no_payer)
+        self._loans = checked(loans, origination_date(), no_loan_id)
+        self._payments = checked(payments, F.col("payment_date"), no_loan_id | no_payer)
 
     def loadable(self) -> Feeds:
         """The feeds without the skipped loans and payments."""

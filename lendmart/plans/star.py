@@ -1,12 +1,10 @@
 """The star schema as a view of the feeds, for questions that need no stored warehouse."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.functions.status import LATE, MISSED
-from lendmart.functions.text import standardized
 from lendmart.model import CUSTOMERS, DIM_CUSTOMER, DIM_DATE, FACT_LOAN, FACT_REPAYMENT, Feeds, Star
-from lendmart.operators.joins import lookup_join
+from lendmart.operators.joins import join_for
 from lendmart.plans.balances import refresh_balances
 from lendmart.plans.calendar import Calendar, CalendarRange
 from lendmart.plans.records import loan_facts, newest_records, payment_facts
@@ -60,20 +58,7 @@ def slice_star(
     if customer_filter is not None:
         tables[DIM_CUSTOMER] = star.customers.where(customer_filter)
         chosen = tables[DIM_CUSTOMER].select("customer_id")
+        join = join_for(chosen)
         for fact in FACT_DATE_KEYS:
-            tables[fact] = lookup_join(tables[fact], chosen, ["customer_id"], "left_semi")
+            tables[fact] = join(tables[fact], chosen, ["customer_id"], "left_semi")
     return star.replacing(tables)
-
-
-def loans_ignoring_case(feeds: Feeds, calendar: Calendar) -> DataFrame:
-    """Current loans when case and trailing spaces don't count in loan ids and payment statuses."""
-
-    def folded(records: DataFrame) -> DataFrame:
-        return records.withColumn("loan_id", standardized(F.col("loan_id")))
-
-    # Statuses are folded after deduplication, so that they break ties as they were written.
-    status = standardized(F.col("payment_status"))
-    slip = F.when(status == LATE.upper(), LATE).when(status == MISSED.upper(), MISSED)
-    payments = payment_facts(folded(feeds.repayments), calendar).withColumn("payment_status", slip)
-    loans = loan_facts(folded(feeds.originations), folded(feeds.disbursements), calendar)
-    return refresh_balances(loans, payments)

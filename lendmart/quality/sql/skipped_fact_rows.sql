@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT 'loan_originations' AS source_table, loan_origination_id AS record_id, loan_id,
            customer_id, coalesce(approval_date, application_date) AS business_date,
            loan_amount AS amount,
@@ -21,4 +21,4 @@ WITH judged AS (
                 WHEN payment_date IS NULL THEN 'missing_date'
                 WHEN year(payment_date) NOT BETWEEN 2020 AND 2030 THEN 'outside_calendar' END
     FROM loan_repayments)
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL

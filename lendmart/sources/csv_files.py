@@ -2,7 +2,7 @@
 
 The files have a header, commas, and no quoting or padding. Spark's CSV reader would round
 amounts, accept loose dates and stop at the first bad header without naming a line, so lines are
-read as text and judged one by one.
+read as text and checked one by one.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from lendmart.operators.constraints import (
     BAD_VALUE,
     MISSING_VALUE,
     Fault,
-    Verdict,
+    Validated,
     with_first_fault,
 )
 from lendmart.operators.joins import lookup_join
+from lendmart.operators.rows import bare_name
 from lendmart.sources.folders import ScratchFolder, materialize
 
 BAD_HEADER, FIELD_COUNT = "bad_header", "field_count"
@@ -70,16 +71,20 @@ def number_lines(lines: DataFrame, scratch: ScratchFolder | None = None) -> Data
     )
 
 
-def is_valid_header(spec: TableSpec) -> Column:
-    return (F.col("line_no") == 1) & (_content() == ",".join(spec.columns))
+def is_valid_header(spec: TableSpec, any_spelling: bool = False) -> Column:
+    """Line 1 with the column names in order; with `any_spelling`, case and underscores aside."""
+    given, expected = _content(), ",".join(spec.columns)
+    if any_spelling:
+        given, expected = F.lower(F.replace(given, F.lit("_"))), bare_name(expected)
+    return (F.col("line_no") == 1) & (given == expected)
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec) -> Verdict:
-    """Judge every line but the valid headers. Accepted lines gain the typed columns of `spec`.
+def parse_lines(lines: DataFrame, spec: TableSpec, any_spelling: bool = False) -> Validated:
+    """Validate every line but the valid headers. Accepted lines gain the typed columns of `spec`.
 
     One pattern for the whole line decides; only a rejected line is examined field by field.
     """
-    is_header = is_valid_header(spec)
+    is_header = is_valid_header(spec, any_spelling)
     headed_files = lines.where(is_header).select("file_name", F.lit(True).alias("has_header"))
     records = lookup_join(lines.where(~is_header), headed_files, ["file_name"], "left")
     records = records.withColumn("fields", F.split(_content(), ","))
@@ -94,7 +99,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> Verdict:
         *(Fault(MISSING_VALUE, f, cell == "") for f, cell in cells.items() if f.required),
         *(Fault(BAD_VALUE, f, ~_matches(cell, _pattern(f))) for f, cell in cells.items()),
     ]
-    return Verdict(
+    return Validated(
         accepted=records.where(is_valid).select(*lines.columns, *typed),
         rejected=with_first_fault(records.where(~is_valid), faults).drop("has_header", "fields"),
     )

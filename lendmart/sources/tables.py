@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from lendmart.operators.dedup import latest_by_key
 from lendmart.operators.joins import join_on
 from lendmart.operators.merge import missing_keys
-from lendmart.operators.rows import conform, empty_table, with_defaults
+from lendmart.operators.rows import conform, empty_table, spelled_as, with_defaults
 from lendmart.sources.folders import Folder
 from lendmart.sources.versions import (
     APPENDED,
@@ -74,6 +74,9 @@ class Table:
         self, rows: DataFrame, tag: str | None = None, defaults: Mapping[str, Column] | None = None
     ) -> DataFrame:
         """Add rows, matching columns by name. An omitted column takes its default, or null."""
+        rows = spelled_as(rows, self.schema.names)
+        if unknown := [name for name in rows.columns if name not in self.schema.names]:
+            raise ValueError(f"{self.folder.path} has no columns {unknown}")
         omitted = {name: F.lit(None) for name in self.schema.names} | dict(defaults or {})
         return self._write(with_defaults(rows, omitted), APPENDED, tag)
 

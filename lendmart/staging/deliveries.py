@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.model import FEEDS, FILE_LINES, FeedSpec
-from lendmart.operators.constraints import Verdict, judge_rows
+from lendmart.operators.constraints import Validated, validate_rows
+from lendmart.operators.rows import spelled_as
 from lendmart.sources.csv_files import is_valid_header, parse_lines, read_lines
 from lendmart.sources.database import Database
 from lendmart.sources.folders import materialize
@@ -27,23 +28,26 @@ class Delivery:
         """One row per record, as delivered."""
         return self.read()
 
-    def verdict(self) -> Verdict:
+    def validated(self) -> Validated:
         """The records that can be staged and those that cannot, each with its `source_table`."""
-        parts = self._judge(self.read())
-        return Verdict(*(part.withColumn("source_table", F.lit(self.source)) for part in parts))
+        parts = self._validate(self.read())
+        return Validated(*(part.withColumn("source_table", F.lit(self.source)) for part in parts))
 
-    def _judge(self, rows: DataFrame) -> Verdict:
-        return judge_rows(rows, self.feed)
+    def _validate(self, rows: DataFrame) -> Validated:
+        return validate_rows(spelled_as(rows, self.feed.columns), self.feed)
 
 
+@dataclass(frozen=True)
 class LineDelivery(Delivery):
     """The numbered lines of CSV files. Every line but a valid header is a record."""
 
+    any_spelling: bool = False
+
     def records(self) -> DataFrame:
-        return self.read().where(~is_valid_header(self.feed))
+        return self.read().where(~is_valid_header(self.feed, self.any_spelling))
 
-    def _judge(self, rows: DataFrame) -> Verdict:
-        return parse_lines(rows, self.feed)
+    def _validate(self, rows: DataFrame) -> Validated:
+        return parse_lines(rows, self.feed, self.any_spelling)
 
 
 def landed_table(spark: SparkSession, landing: str, feed: FeedSpec) -> Delivery:
@@ -65,11 +69,15 @@ def landed_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
 
 def parquet_files(spark: SparkSession, path: str, feed: FeedSpec) -> Delivery:
     """Parquet files in their own types. A value that the feed's type cannot hold is rejected."""
-    return Delivery(f"{feed.name}_parquet", feed, partial(spark.read.parquet, path))
+    return Delivery(path, feed, partial(spark.read.parquet, path))
 
 
-def csv_folder(spark: SparkSession, folder: str, feed: FeedSpec) -> Delivery:
-    return LineDelivery(f"{feed.name}_csv", feed, cache(partial(read_lines, spark, folder)))
+def csv_folder(
+    spark: SparkSession, folder: str, feed: FeedSpec, any_spelling: bool = False
+) -> Delivery:
+    """A folder of CSV files. With `any_spelling`, a header may write loan_id as LoanID."""
+    read = cache(partial(read_lines, spark, folder))
+    return LineDelivery(folder, feed, read, any_spelling)
 
 
 def database_table(spark: SparkSession, database: Database, table: str, feed: FeedSpec) -> Delivery:

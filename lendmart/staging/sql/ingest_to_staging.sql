@@ -1,4 +1,4 @@
-WITH verdicts AS (
+WITH results AS (
     SELECT 'customer_records' AS source_table, reject_reason IS NULL AS staged
     FROM ${stage_customers}
     UNION ALL
@@ -17,10 +17,10 @@ WITH verdicts AS (
            AND length(loan_id) <= 50 AND coalesce(length(payment_status), 0) <= 20
     FROM loan_repayments
     UNION ALL
-    SELECT source_table, reason IS NULL FROM ${judged_lines})
+    SELECT source_table, reason IS NULL FROM ${checked_lines})
 SELECT source_table, count(staged) AS rows_read, count(*) FILTER (staged) AS rows_staged,
        count(*) FILTER (NOT staged) AS rows_rejected
 FROM unnest(['customer_records', 'loan_originations', 'loan_disbursements', 'loan_repayments',
              'disbursement_file_lines', 'repayment_file_lines']) AS sources(source_table)
-LEFT JOIN verdicts USING (source_table)
+LEFT JOIN results USING (source_table)
 GROUP BY source_table

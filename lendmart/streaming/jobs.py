@@ -54,7 +54,7 @@ def stream_repayment_csv(
     def apply_lines(batch: DataFrame, tag: str) -> None:
         with ScratchFolder(warehouse.spark, "batch") as scratch:
             read = partial(number_lines, batch, scratch)
-            accepted, rejected = LineDelivery(f"{REPAYMENTS.name}_csv", REPAYMENTS, read).verdict()
+            accepted, rejected = LineDelivery(folder, REPAYMENTS, read).validated()
             quarantine = warehouse.rejected(REPAYMENTS)
             run_together(
                 warehouse.spark,

@@ -13,6 +13,7 @@ from lendmart.model import CUSTOMERS, Feeds
 from lendmart.operators.merge import insert_missing
 from lendmart.plans.balances import refresh_balances
 from lendmart.plans.calendar import FIRST_DAY, LAST_DAY, calendar_days
+from lendmart.plans.case_folding import with_standard_statuses
 from lendmart.plans.records import loan_facts, newest_records, payment_facts
 from lendmart.warehouse.store import Warehouse
 
@@ -56,6 +57,7 @@ def load_payments(
     tag: str | None = None,
     changes_only: bool = False,
     match_null_amounts: bool = False,
+    standard_statuses: bool = False,
 ) -> DataFrame:
     """Insert new payments and overwrite the split and status of known ones.
 
@@ -63,6 +65,8 @@ def load_payments(
     stages it. `match_null_amounts` prevents that.
     """
     payments = payment_facts(staged.repayments, warehouse.calendar())
+    if standard_statuses:
+        payments = with_standard_statuses(payments)
     return warehouse.payments.merge(
         payments, tag, null_safe=match_null_amounts, changes_only=changes_only
     )

@@ -147,8 +147,10 @@ def _file_lines(chance: random.Random, feed: FeedSpec) -> list[dict]:
         "marked": (1, ["\N{ZERO WIDTH NO-BREAK SPACE}" + header, *body(4)]),
         "first line lost": (2, [header, *body(4)]),
     }
-    return [
+    lines = [
         {"file_name": name, "line_no": number, "line_text": text}
         for name, (first, texts) in files.items()
         for number, text in enumerate(texts, first)
     ]
+    chance.shuffle(lines)
+    return lines

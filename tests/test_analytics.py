@@ -255,6 +255,7 @@ def test_booking_errors_stand_out_and_ordinary_events_do_not(spark):
         "slipped digit": [payment("2024-06-11", 10_000, loan_id="slipped digit")],
         "too early": [payment("2023-12-10", loan_id="too early")],
         "off cycle": [payment("2024-06-25", loan_id="off cycle")],
+        "wrong year": [payment("2029-06-10", loan_id="wrong year")],
         "stranger": [payment("2025-01-10", loan_id="stranger", customer_id=9)],
         "paid off": [payment("2025-01-10", 18_900, loan_id="paid off")],
         "paid late": [payment("2025-01-25", 110, "Late", loan_id="paid late")],
@@ -272,6 +273,7 @@ def test_booking_errors_stand_out_and_ordinary_events_do_not(spark):
         ("slipped digit", "size", Decimal(10_000)),
         ("stranger", "payer", Decimal(100)),
         ("too early", "timing", Decimal(100)),
+        ("wrong year", "timing", Decimal(100)),
     ]
 
 

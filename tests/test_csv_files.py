@@ -26,9 +26,9 @@ FAULTY_LINES = {
 }
 
 
-def parse(spark, *texts):
+def parse(spark, *texts, any_spelling=False):
     lines = [{"file_name": "f", "line_no": n, "line_text": t} for n, t in enumerate(texts, 1)]
-    return parse_lines(frame(spark, FILE_LINES[DISBURSEMENTS], lines), DISBURSEMENTS)
+    return parse_lines(frame(spark, FILE_LINES[DISBURSEMENTS], lines), DISBURSEMENTS, any_spelling)
 
 
 def test_valid_lines_are_typed_and_empty_fields_are_null(spark):
@@ -53,6 +53,12 @@ def test_a_bad_header_rejects_the_whole_file(spark, first_line):
     assert rows_of(rejected, "reason") == [("bad_header",)] * 3
 
 
+def test_another_spelling_of_the_header_can_be_allowed_but_not_another_order(spark):
+    names = [name.title().replace("_", "") for name in DISBURSEMENTS.columns]
+    assert parse(spark, ",".join(names), GOOD, any_spelling=True).accepted.count() == 1
+    assert parse(spark, ",".join(sorted(names)), GOOD, any_spelling=True).accepted.isEmpty()
+
+
 def test_exactly_the_dates_that_exist_are_accepted(spark):
     years = [0, 1, 4, 100, 400, 1582, 1900, 2000, *range(2020, 2041), 2100, 2400, 9996, 9999]
     candidates = [(y, m, d) for y in years for m in range(14) for d in range(33)]

@@ -7,10 +7,9 @@ import pytest
 
 from lendmart.functions.status import BALANCE_COLUMNS
 from lendmart.model import ValidationError
-from lendmart.plans.calendar import CalendarRange
-from lendmart.plans.star import loans_ignoring_case
 from lendmart.quality.star_checks import grain_violations, stale_loans
 from lendmart.warehouse import loads
+from lendmart.warehouse.transform import LoadRules, transform
 from tests.support import customer, disbursement, feeds_of, origination, payment, rows_of, star_of
 
 # Disbursed, principal repaid, late and missed payments: outstanding, status and default flag.
@@ -156,12 +155,12 @@ def test_reloading_a_loan(spark, dated_warehouse):
     assert rows_of(dated_warehouse.loans.read(), "loan_key") == key
 
 
-def test_case_and_trailing_spaces_count_unless_asked_otherwise(spark):
+def test_case_and_trailing_spaces_count_unless_asked_otherwise(spark, warehouse):
     records = {
         "originations": [origination("L1")],
         "disbursements": [disbursement("L1")],
         "repayments": [payment(status="missed "), payment("2024-03-10", loan_id="l1 ")],
     }
     assert rows_of(star_of(spark, **records).loans, *BALANCE_COLUMNS) == [(100, 900, "Active", 0)]
-    folded = loans_ignoring_case(feeds_of(spark, **records), CalendarRange(spark))
-    assert rows_of(folded, *BALANCE_COLUMNS) == [(200, 800, "Delinquent", 1)]
+    transform(warehouse, feeds_of(spark, [customer()], **records), "1", LoadRules(ignore_case=True))
+    assert rows_of(warehouse.loans.read(), *BALANCE_COLUMNS) == [(200, 800, "Delinquent", 1)]

@@ -67,6 +67,8 @@ def test_defaults_fill_omitted_columns_but_not_given_nulls(folder, rows):
     table.append(rows((1, None)).select("value", "key"), defaults=defaults)
     table.append(rows((2, None)).select("key"), defaults=defaults)
     table.append(rows((3, "x")).select("value"))
+    with pytest.raises(ValueError, match="valeu"):
+        table.append(rows((4, "y")).toDF("key", "valeu"))
     assert rows_of(table.read()) == [(None, "x"), (1, None), (2, "default")]
 
 
