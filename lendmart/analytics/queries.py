@@ -10,9 +10,11 @@ from lendmart.analytics.linked_customers import linked_groups
 from lendmart.analytics.loan_yield import realized_yield
 from lendmart.analytics.segments import segment_borrowers
 from lendmart.analytics.unusual_payments import REVIEW_SCORE, payments_to_review
+from lendmart.model import FACT_REPAYMENT
 from lendmart.plans.calendar import CalendarRange
 from lendmart.plans.star import current_star, loaded_star
 from lendmart.reports.measures import REPORT_DATE
+from lendmart.sources.folders import materialize
 from lendmart.sources.landing import landed_feeds
 
 
@@ -69,4 +71,7 @@ def unusual_payments(
     spark: SparkSession, landing: str, min_score: float = REVIEW_SCORE
 ) -> DataFrame:
     """The payments whose size, timing or payer is unusual enough for their loan to be reviewed."""
-    return payments_to_review(loaded_star(spark, landing), min_score)
+    star = loaded_star(spark, landing)
+    # The payments are read to profile their loans and again to score them; deduplicate once.
+    stored = materialize(star.payments.select(FACT_REPAYMENT.business_columns), "payments")
+    return payments_to_review(star.replacing({FACT_REPAYMENT: stored}), min_score)

@@ -18,6 +18,11 @@ from lendmart.sources.folders import materialize
 
 REVIEW_SCORE = 0.8
 
+# What is averaged per loan: the log of the amount, the day number, their squares, and the day of
+# the month as a point on a circle.
+_TRAITS = ("size", "size_squared", "date", "date_squared", "cycle_x", "cycle_y")
+_RADIANS_PER_DAY = 2 * math.pi / 30.44
+
 # A habit takes this many other payments to show.
 _MIN_HISTORY = 4
 # Habits are never taken to be tighter than this: about a fifth in size, two days around the
@@ -27,7 +32,6 @@ _MIN_DAY_SPREAD = 2.0
 _MIN_DATE_SPREAD = 90.0
 # A payment this many spreads from the habit scores one half.
 _HALF_SCORE_DISTANCE = 4.0
-_DAYS_PER_MONTH = 30.44
 # A final payment is a payoff if it brings the repaid principal this close to the amount lent.
 _PAYOFF_TOLERANCE = 0.05
 
@@ -35,26 +39,29 @@ _PAYOFF_TOLERANCE = 0.05
 def payments_to_review(star: Star, min_score: float = REVIEW_SCORE) -> DataFrame:
     """The scored payments that reach `min_score`, with the scores shown to four places."""
     unusual = score_payments(star).where(F.col("score") >= min_score)
-    scores = [name for name in unusual.columns if name.endswith("score")]
-    return unusual.withColumns({name: F.round(name, 4) for name in scores})
+    places = {"usual_amount": 2} | {name: 4 for name in unusual.columns if name.endswith("score")}
+    return unusual.withColumns({name: F.round(name, scale) for name, scale in places.items()})
 
 
 def score_payments(star: Star) -> DataFrame:
     """Every payment with its three scores, their combination `score` and its `main_reason`."""
-    payments = star.payments.select(
-        "loan_id", "customer_id", "payment_date_key", "payment_amount", "payment_status"
+    profiles = materialize(_profiles(_with_traits(star.payments), star.loans), "profiles")
+    compared = (
+        _with_traits(lookup_join(star.payments, profiles, ["loan_id"]))
+        .withColumns({f"usual_{trait}": _mean_of_others(trait) for trait in _TRAITS})
+        .withColumn("usual_amount", F.exp("usual_size"))
     )
-    profiled = lookup_join(payments, materialize(_profiles(star), "profiles"), ["loan_id"])
-    size_score, usual_amount = _size()
-    scores = {"size": size_score, "timing": _timing(), "payer": _payer()}
-    scored = profiled.select(
+    scores = {"size": _size_score(), "timing": _timing_score(), "payer": _payer_score()}
+    named = (or_zero(score).alias(f"{name}_score") for name, score in scores.items())
+    scored = compared.select(
         "loan_id",
         "customer_id",
-        key_date("payment_date_key").alias("payment_date"),
+        "payment_date",
         "payment_amount",
         "payment_status",
-        F.round(usual_amount, 2).alias("usual_amount"),
-        *(or_zero(score).alias(f"{name}_score") for name, score in scores.items()),
+        "usual_amount",
+        # A filter does not move below a generator, so it cannot repeat these long expressions.
+        F.inline(F.array(F.struct(*named))),
     )
     columns = {name: F.col(f"{name}_score") for name in scores}
     all_usual = math.prod(1 - score for score in columns.values())
@@ -63,21 +70,32 @@ def score_payments(star: Star) -> DataFrame:
     return scored.withColumns({"score": 1 - all_usual, "main_reason": F.coalesce(*reasons)})
 
 
-def _profiles(star: Star) -> DataFrame:
-    """Per loan id: the sums that describe its habits, and what the loan itself says."""
+def _with_traits(payments: DataFrame) -> DataFrame:
+    """Add the `_TRAITS`. A reversal is as large as what it takes back; no money has no size."""
+    angle = F.col("payment_date_key") % 100 * _RADIANS_PER_DAY
+    size, date = F.col("size"), F.col("date")
+    return (
+        payments.withColumn("payment_date", key_date("payment_date_key"))
+        .withColumn("size", F.log(F.abs(F.col("payment_amount").cast("double"))))
+        .withColumn("date", F.unix_date("payment_date").cast("double"))
+        .withColumns({"size_squared": size * size, "date_squared": date * date})
+        .withColumns({"cycle_x": F.cos(angle), "cycle_y": F.sin(angle)})
+    )
+
+
+def _profiles(payments: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per loan id: the count and sum of each trait, who paid, and what the loan itself says."""
     additive = {
-        "payments": F.lit(1),
-        **_moments("size", _log_size()),
-        **_moments("date", _day_number()),
-        "day_x": F.cos(_day_angle()),
-        "day_y": F.sin(_day_angle()),
-        "principal": F.col("principal_component").cast("double"),
+        "payments": F.count("*"),
+        "principal": F.sum(F.col("principal_component").cast("double")),
+        **{f"{trait}_count": F.count(trait) for trait in _TRAITS},
+        **{f"{trait}_sum": F.sum(trait) for trait in _TRAITS},
     }
-    by_payer = star.payments.groupBy("loan_id", "customer_id").agg(
+    by_payer = payments.groupBy("loan_id", "customer_id").agg(
         F.max("payment_date_key").alias("last_key"),
-        *(F.sum(value).alias(name) for name, value in additive.items()),
+        *(value.alias(name) for name, value in additive.items()),
     )
-    loans = star.loans.select(
+    terms = loans.select(
         "loan_id",
         F.col("customer_id").alias("borrower_id"),
         F.coalesce("disbursement_date_key", "origination_date_key").alias("start_key"),
@@ -85,8 +103,8 @@ def _profiles(star: Star) -> DataFrame:
     )
     by_others = F.when(F.col("customer_id") != F.col("borrower_id"), F.col("payments"))
     return (
-        lookup_join(by_payer, loans, ["loan_id"], "left", costly_rows=True)
-        .groupBy(loans.columns)
+        lookup_join(by_payer, terms, ["loan_id"], "left", costly_rows=True)
+        .groupBy(terms.columns)
         .agg(
             F.max("last_key").alias("last_key"),
             F.sum(by_others).alias("by_others"),
@@ -95,73 +113,47 @@ def _profiles(star: Star) -> DataFrame:
     )
 
 
-def _moments(name: str, value: Column) -> dict[str, Column]:
-    """What a payment adds to the count, sum and sum of squares of a value that may be null."""
-    filled = value.isNotNull().cast("int")
-    return {f"{name}_count": filled, f"{name}_sum": value, f"{name}_squares": value * value}
-
-
-def _against_others(name: str, value: Column, min_spread: float) -> tuple[Column, Column]:
-    """A value's score against the `_moments` of the loan's other payments, and their mean."""
-    count, total, squares = (
-        F.col(column) - or_zero(own) for column, own in _moments(name, value).items()
-    )
-    mean = F.try_divide(total, count)
-    variance = F.try_divide(squares, count) - mean * mean
-    spread = F.sqrt(F.greatest(variance, F.lit(min_spread**2)))
-    return F.when(count >= _MIN_HISTORY, _score((value - mean) / spread)), mean
+def _mean_of_others(trait: str) -> Column:
+    """The mean of a trait over the loan's other payments; null if they are too few."""
+    others = F.col(f"{trait}_count") - F.isnotnull(trait).cast("int")
+    return F.when(others >= _MIN_HISTORY, (F.col(f"{trait}_sum") - or_zero(trait)) / others)
 
 
-def _size() -> tuple[Column, Column]:
-    """The size score, by distance on a log scale, and the geometric mean of the other payments."""
-    score, mean = _against_others("size", _log_size(), _MIN_SIZE_SPREAD)
+def _size_score() -> Column:
     settles_loan = F.abs(F.col("principal") - F.col("lent")) <= _PAYOFF_TOLERANCE * F.col("lent")
-    is_payoff = (settles_loan & (F.col("payment_date_key") == F.col("last_key"))).eqNullSafe(True)
-    return F.when(~is_payoff, score), F.exp(mean)
+    is_payoff = settles_loan & (F.col("payment_date_key") == F.col("last_key"))
+    return F.when(is_payoff, 0.0).otherwise(_deviation_score("size", _MIN_SIZE_SPREAD))
 
 
-def _timing() -> Column:
-    """1 before the loan began; else high far from its other payment dates, or off its cycle."""
-    far_away, _ = _against_others("date", _day_number(), _MIN_DATE_SPREAD)
-    is_early = F.col("payment_date_key") < F.col("start_key")
-    return F.when(is_early, 1.0).otherwise(F.greatest(far_away, _off_cycle()))
-
-
-def _off_cycle() -> Column:
-    """The score of the distance from the loan's usual day, on a circle of one month.
+def _timing_score() -> Column:
+    """1 before the loan began; else high far from its other payment dates, or off its cycle.
 
     A payment that is booked as anything but on time is expected to be off its day.
     """
-    angle, others = _day_angle(), F.col("payments") - 1
-    x = F.try_divide(F.col("day_x") - F.cos(angle), others)
-    y = F.try_divide(F.col("day_y") - F.sin(angle), others)
-    distance = F.acos(F.cos(angle - F.atan2(y, x)))
+    x, y = F.col("usual_cycle_x"), F.col("usual_cycle_y")
+    own_x, own_y = F.col("cycle_x"), F.col("cycle_y")
+    turn = F.atan2(own_y * x - own_x * y, own_x * x + own_y * y)
     circular_variance = -F.log(F.greatest(x * x + y * y, F.lit(1e-9)))
-    least_spread = 2 * math.pi * _MIN_DAY_SPREAD / _DAYS_PER_MONTH
-    spread = F.sqrt(F.greatest(circular_variance, F.lit(least_spread**2)))
-    has_habit = (others >= _MIN_HISTORY) & (F.col("payment_status") == "OnTime")
-    return F.when(has_habit, _score(distance / spread))
+    off_cycle = _score(turn, circular_variance, _MIN_DAY_SPREAD * _RADIANS_PER_DAY)
+    unusual = F.greatest(
+        _deviation_score("date", _MIN_DATE_SPREAD),
+        F.when(F.col("payment_status") == "OnTime", off_cycle),
+    )
+    return F.when(F.col("payment_date_key") < F.col("start_key"), 1.0).otherwise(unusual)
 
 
-def _payer() -> Column:
+def _payer_score() -> Column:
     """For a third party, the smoothed share of the other payments that the borrower made."""
     by_borrower = F.col("payments") - F.col("by_others")
     is_other = F.col("customer_id") != F.col("borrower_id")
     return F.when(is_other, (by_borrower + 1) / (F.col("payments") + 1))
 
 
-def _score(distance: Column) -> Column:
-    return 1 - 1 / (1 + (distance / _HALF_SCORE_DISTANCE) ** 4)
-
+def _deviation_score(trait: str, min_spread: float) -> Column:
+    usual = F.col(f"usual_{trait}")
+    return _score(F.col(trait) - usual, F.col(f"usual_{trait}_squared") - usual * usual, min_spread)
 
-def _log_size() -> Column:
-    """Null for no money. A reversal is as large as the payment that it takes back."""
-    return F.log(F.abs(F.col("payment_amount").cast("double")))
 
-
-def _day_number() -> Column:
-    return F.unix_date(key_date("payment_date_key")).cast("double")
-
-
-def _day_angle() -> Column:
-    return F.col("payment_date_key") % 100 * (2 * math.pi / _DAYS_PER_MONTH)
+def _score(distance: Column, variance: Column, min_spread: float) -> Column:
+    spread = F.sqrt(F.greatest(variance, F.lit(min_spread**2)))
+    return 1 - 1 / (1 + (distance / spread / _HALF_SCORE_DISTANCE) ** 4)

@@ -9,15 +9,24 @@ from lendmart.sources.folders import materialize
 
 Order = Sequence[Column | str]
 
+MAX_PARTITIONS = 1_000_000
+
+# `monotonically_increasing_id` keeps a row's place within its partition below this.
+_PLACES_PER_PARTITION = 2**33
+
 
 def fill_keys(rows: DataFrame, key: str, after: int, order: Order) -> DataFrame:
     """Give the rows whose `key` is null distinct keys above `after`, without a shuffle.
 
-    Each partition numbers its rows inside a block of its own, so the keys have gaps. Rows are
-    sorted by `order` first, so a task that is run again hands out the same keys. Another query
-    may be partitioned differently: store the result, and use the stored keys.
+    A key combines the row's place in its partition with the partition's number, so keys have
+    gaps. The partition is the minor part, which leaves room for millions of loads however many
+    partitions they have. Rows are sorted by `order` first, so a task that is run again hands out
+    the same keys. Another query may be partitioned differently: store the result and use that.
     """
-    fresh = F.monotonically_increasing_id() + (after + 1)
+    place = F.monotonically_increasing_id() % _PLACES_PER_PARTITION
+    partition = F.spark_partition_id()
+    fresh = F.when(partition < MAX_PARTITIONS, after + 1 + place * MAX_PARTITIONS + partition)
+    fresh = fresh.otherwise(F.raise_error("Too many partitions to keep surrogate keys distinct"))
     return rows.sortWithinPartitions(*order).withColumn(key, F.coalesce(key, fresh))
 
 
