@@ -127,15 +127,15 @@ def _obsolete(arguments: Arguments) -> None:
 def _stream(arguments: Arguments) -> None:
     """Apply the files that land in a folder, resuming where the last stream left off."""
     warehouse, pace = _warehouse(arguments), Pace(arguments.files_per_batch, arguments.interval)
-    views = [view(warehouse) for view in (LoanBalances, DailyCollections, Watchlist)]
     if arguments.customers:
         query = jobs.stream_customers(warehouse, arguments.customers, pace)
     elif arguments.loans:
         query = jobs.stream_loans(warehouse, *arguments.loans, pace)
-    elif arguments.repayments:
-        query = jobs.stream_repayments(warehouse, arguments.repayments, views, pace)
     else:
-        query = jobs.stream_repayment_csv(warehouse, arguments.repayment_csv, views, pace)
+        stream = jobs.stream_repayments if arguments.repayments else jobs.stream_repayment_csv
+        folder = arguments.repayments or arguments.repayment_csv
+        views = [view(warehouse) for view in (LoanBalances, DailyCollections, Watchlist)]
+        query = stream(warehouse, folder, views, pace, screened=not arguments.unscreened)
     query.awaitTermination()
 
 
@@ -321,6 +321,7 @@ def _add_stream(parser: argparse.ArgumentParser) -> None:
     for option in ("--customers", "--repayments", "--repayment-csv"):
         watched.add_argument(option, metavar="FOLDER")
     watched.add_argument("--loans", nargs=2, metavar=("ORIGINATIONS", "DISBURSEMENTS"))
+    parser.add_argument("--unscreened", action="store_true", help="keep unknown payers' payments")
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--interval", type=int, help="seconds between batches; else run once")
 

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.model import DISBURSEMENTS, ORIGINATIONS, REPAYMENTS, Feeds, FeedSpec
-from lendmart.operators.joins import join_for
+from lendmart.operators.joins import lookup_join
 from lendmart.operators.merge import missing_keys
 from lendmart.operators.rows import union_all
 from lendmart.plans.calendar import Calendar
 from lendmart.plans.records import newest_records, origination_date
-from lendmart.sources.folders import materialize
 
 MISSING_KEY = "missing_key"
 MISSING_DATE = "missing_date"
@@ -17,87 +16,81 @@ OUTSIDE_CALENDAR = "outside_calendar"
 UNKNOWN_CUSTOMER = "unknown_customer"
 NO_LOAN = "no_loan"
 
+_AMOUNTS = {
+    ORIGINATIONS: "loan_amount",
+    DISBURSEMENTS: "disbursed_amount",
+    REPAYMENTS: "payment_amount",
+}
 
-class Screening:
-    """Splits the three fact feeds into what loads and what is skipped.
 
-    If `customers` is given, loans and payments of anyone else are skipped too. Every repayment
-    record is checked, but only the newest origination and disbursement of a loan, because an
-    older one never stands in.
+def strangers_among(customers: DataFrame, *records: DataFrame) -> DataFrame:
+    """The `customer_id` values, null included, that some records name but `customers` lacks.
+
+    They are normally few enough to broadcast, which the dimension itself is not.
     """
+    named = union_all(rows.select("customer_id") for rows in records).distinct()
+    return missing_keys(named, customers, ["customer_id"])
+
+
+def screen_feeds(
+    feeds: Feeds, calendar: Calendar, strangers: DataFrame | None = None
+) -> tuple[Feeds, DataFrame]:
+    """The feeds without the loans and payments that cannot load, and a list of skipped records.
 
-    def __init__(self, feeds: Feeds, calendar: Calendar, customers: DataFrame | None = None):
-        self._feeds = feeds
-        loans, payments = newest_records(feeds.originations, ORIGINATIONS), feeds.repayments
-        is_stranger = F.lit(False)
-        if customers is not None:
-            loans, payments = _mark_strangers(feeds, customers, loans, payments)
-            is_stranger = F.col("is_stranger")
-
-        def checked(records: DataFrame, day: Column, lacks_key: Column) -> DataFrame:
-            reason = (
-                F.when(lacks_key, MISSING_KEY)
-                .when(day.isNull(), MISSING_DATE)
-                .when(F.col("date_key").isNull(), OUTSIDE_CALENDAR)
-                .when(is_stranger, UNKNOWN_CUSTOMER)
-            )
-            return calendar.with_keys(records, {"date_key": day}).withColumn("reason", reason)
-
-        no_loan_id = F.col("loan_id").isNull()
-        no_payer = F.col("customer_id").isNull()
-        self._loans = checked(loans, origination_date(), no_loan_id)
-        self._payments = checked(payments, F.col("payment_date"), no_loan_id | no_payer)
-
-    def loadable(self) -> Feeds:
-        """The feeds without the skipped loans and payments."""
-        sound = F.col("reason").isNull()
-        return self._feeds.replacing(
-            {ORIGINATIONS: self._loans.where(sound), REPAYMENTS: self._payments.where(sound)}
-        )
-
-    def skipped(self) -> DataFrame:
-        """One row per skipped record, with the first reason that applies and the money involved."""
-        loaded = self.loadable().originations
-        orphaned = missing_keys(
-            newest_records(self._feeds.disbursements, DISBURSEMENTS), loaded, ["loan_id"]
-        ).withColumn("reason", F.lit(NO_LOAN))
-        originations = union_all([self._loans, self._without_loan_id(ORIGINATIONS)])
-        disbursements = union_all([orphaned, self._without_loan_id(DISBURSEMENTS)])
-        return union_all(
-            [
-                _listing(originations, ORIGINATIONS, origination_date(), "loan_amount"),
-                _listing(
-                    disbursements, DISBURSEMENTS, F.col("disbursement_date"), "disbursed_amount"
-                ),
-                _listing(self._payments, REPAYMENTS, F.col("payment_date"), "payment_amount"),
-            ]
-        )
-
-    def _without_loan_id(self, feed: FeedSpec) -> DataFrame:
-        keyless = self._feeds[feed].where(F.col("loan_id").isNull())
-        return keyless.withColumn("reason", F.lit(MISSING_KEY))
-
-
-def _mark_strangers(feeds: Feeds, customers: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    """Set `is_stranger` where the customer is unknown.
-
-    The facts are joined to the unknown ids, which are normally few enough to broadcast, and not
-    to the whole dimension.
+    Only the newest origination and disbursement of a loan are examined, because an older one
+    never stands in. If `strangers` is given, their loans and payments are skipped too.
     """
-    named = union_all(feeds[feed].select("customer_id") for feed in (ORIGINATIONS, REPAYMENTS))
-    unknown = missing_keys(named.distinct(), customers, ["customer_id"])
-    strangers = materialize(unknown, "strangers").withColumn("is_stranger", F.lit(True))
-    join = join_for(strangers)
-    return [join(rows, strangers, ["customer_id"], "left", null_safe=True) for rows in tables]
+    applications = newest_records(feeds.originations, ORIGINATIONS)
+    loans, skipped_loans = screen(applications, ORIGINATIONS, calendar, strangers)
+    payments, skipped_payments = screen(feeds.repayments, REPAYMENTS, calendar, strangers)
+    releases = newest_records(feeds.disbursements, DISBURSEMENTS)
+    skipped = [
+        skipped_loans,
+        skipped_payments,
+        _listing(missing_keys(releases, loans, ["loan_id"]), DISBURSEMENTS, F.lit(NO_LOAN)),
+        *(
+            _listing(feeds[feed].where(F.isnull("loan_id")), feed, F.lit(MISSING_KEY))
+            for feed in (ORIGINATIONS, DISBURSEMENTS)
+        ),
+    ]
+    return feeds.replacing({ORIGINATIONS: loans, REPAYMENTS: payments}), union_all(skipped)
+
+
+def screen(
+    records: DataFrame, feed: FeedSpec, calendar: Calendar, strangers: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The records that can load, and a list of the others with the first reason that applies."""
+    lacks_key = F.isnull("loan_id")
+    if "customer_id" in feed.key:
+        lacks_key |= F.isnull("customer_id")
+    day = _business_date(feed)
+    reason = (
+        F.when(lacks_key, MISSING_KEY)
+        .when(day.isNull(), MISSING_DATE)
+        .when(F.isnull("date_key"), OUTSIDE_CALENDAR)
+    )
+    if strangers is not None:
+        marks = strangers.withColumn("is_stranger", F.lit(True))
+        records = lookup_join(records, marks, ["customer_id"], "left", null_safe=True)
+        reason = reason.when(F.col("is_stranger"), UNKNOWN_CUSTOMER)
+    dated = calendar.with_keys(records, {"date_key": day})
+    loadable = dated.where(reason.isNull()).select(feed.columns)
+    return loadable, _listing(dated.where(reason.isNotNull()), feed, reason)
+
+
+def _business_date(feed: FeedSpec) -> Column:
+    if feed is ORIGINATIONS:
+        return origination_date()
+    return F.col("disbursement_date" if feed is DISBURSEMENTS else "payment_date")
 
 
-def _listing(records: DataFrame, feed: FeedSpec, day: Column, amount: str) -> DataFrame:
-    return records.where(F.col("reason").isNotNull()).select(
+def _listing(records: DataFrame, feed: FeedSpec, reason: Column) -> DataFrame:
+    return records.select(
         F.lit(feed.name).alias("source_table"),
         F.col(feed.record_id).alias("record_id"),
         "loan_id",
         "customer_id",
-        day.alias("business_date"),
-        F.col(amount).alias("amount"),
-        "reason",
+        _business_date(feed).alias("business_date"),
+        F.col(_AMOUNTS[feed]).alias("amount"),
+        reason.alias("reason"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.model import DISBURSEMENTS, FACT_LOAN, FACT_REPAYMENT
 from lendmart.operators.merge import upsert
 from lendmart.plans.calendar import FIRST_DAY, CalendarRange
-from lendmart.plans.screening import Screening
+from lendmart.plans.screening import screen_feeds
 from lendmart.plans.star import derive_star, loaded_star, with_current_balances
 from lendmart.quality import audits, feed_checks, profiles, star_checks
 from lendmart.sources.landing import landed_feeds, split_by_arrival
@@ -40,8 +40,8 @@ def check_calendar_coverage(
 
 def skipped_fact_rows(spark: SparkSession, landing: str) -> DataFrame:
     """Quarantine and list the records that the fact loads leave out, with reason and amount."""
-    screening = Screening(landed_feeds(spark, landing), CalendarRange(spark))
-    return Warehouse.scratch(spark).skipped.replace(screening.skipped())
+    _, skipped = screen_feeds(landed_feeds(spark, landing), CalendarRange(spark))
+    return Warehouse.scratch(spark).skipped.replace(skipped)
 
 
 def check_foreign_keys(spark: SparkSession, landing: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.model import CUSTOMERS, DISBURSEMENTS, ORIGINATIONS, REPAYMENTS
+from lendmart.plans.screening import screen, strangers_among
 from lendmart.session import run_together
 from lendmart.sources.csv_files import number_lines
 from lendmart.sources.folders import ScratchFolder
@@ -39,15 +40,28 @@ def stream_loans(
 
 
 def stream_repayments(
-    warehouse: Warehouse, folder: str, views: Sequence[PaymentView] = (), pace: Pace = Pace()
+    warehouse: Warehouse,
+    folder: str,
+    views: Sequence[PaymentView] = (),
+    pace: Pace = Pace(),
+    screened: bool = False,
 ) -> StreamingQuery:
-    """Merge typed repayment files into the payment table, and pass each change on to `views`."""
+    """Merge typed repayment files into the payment table, and pass each change on to `views`.
+
+    If `screened`, skipped records and payments of unknown customers are quarantined, as in a
+    daily run. Otherwise such payments are stored, and block publication until the customer is.
+    """
     records = watch_feed(warehouse.spark, folder, REPAYMENTS, pace)
-    return start(warehouse, "repayments", records, partial(_apply, warehouse, views), pace)
+    apply_records = partial(_apply_repayments, warehouse, views, screened)
+    return start(warehouse, "repayments", records, apply_records, pace)
 
 
 def stream_repayment_csv(
-    warehouse: Warehouse, folder: str, views: Sequence[PaymentView] = (), pace: Pace = Pace()
+    warehouse: Warehouse,
+    folder: str,
+    views: Sequence[PaymentView] = (),
+    pace: Pace = Pace(),
+    screened: bool = False,
 ) -> StreamingQuery:
     """Like `stream_repayments` for CSV files. Rejected lines are added to the quarantine."""
 
@@ -55,19 +69,22 @@ def stream_repayment_csv(
         with ScratchFolder(warehouse.spark, "batch") as scratch:
             read = partial(number_lines, batch, scratch)
             accepted, rejected = LineDelivery(folder, REPAYMENTS, read).validated()
-            quarantine = warehouse.rejected(REPAYMENTS)
-            run_together(
-                warehouse.spark,
-                [
-                    partial(store_records, quarantine, rejected, tag, append=True),
-                    partial(_apply, warehouse, views, accepted, tag),
-                ],
-            )
+            writes = [
+                partial(store_records, warehouse.rejected(REPAYMENTS), rejected, tag, append=True),
+                partial(_apply_repayments, warehouse, views, screened, accepted, tag),
+            ]
+            run_together(warehouse.spark, writes)
 
     lines = watch_lines(warehouse.spark, folder, pace)
     return start(warehouse, "repayment_csv", lines, apply_lines, pace)
 
 
-def _apply(warehouse: Warehouse, views: Sequence[PaymentView], batch: DataFrame, tag: str) -> None:
+def _apply_repayments(
+    warehouse: Warehouse, views: Sequence[PaymentView], screened: bool, batch: DataFrame, tag: str
+) -> None:
+    if screened:
+        strangers = strangers_among(warehouse.customers.lookup(batch.select("customer_id")), batch)
+        batch, skipped = screen(batch, REPAYMENTS, warehouse.calendar(), strangers)
+        warehouse.skipped_by_streams.append(skipped, tag)
     changes = apply_payments(warehouse, batch, tag)
     run_together(warehouse.spark, (partial(view.update, changes, tag) for view in views))

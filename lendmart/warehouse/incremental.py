@@ -64,8 +64,8 @@ class PaymentSums:
     """A stored payment count and `PaymentTotals` per group.
 
     A delivery adds its new values and takes back the previous ones, so no payment history is
-    read. The sums are rebuilt in full only if they missed a write to the payments, such as a
-    snapshot load.
+    read. The sums carry the tag of the payment write that they reflect, and are rebuilt in full
+    only if they missed one, such as a snapshot load.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, groups: Mapping[Field, Column]):
@@ -78,19 +78,17 @@ class PaymentSums:
         return self._table.read()
 
     def update(self, changes: DataFrame, tag: str) -> DataFrame:
-        """Return the new sums of all groups whose first key the changes touch."""
-        if not self._lacks_only(tag):
-            return self._table.replace(self._summed(self._signed(self._payments.read(), 1)), tag)
+        """Return the current sums of at least all groups whose first key the changes touch."""
+        *earlier, newest = self._payments.tags()
+        if newest != tag or (earlier and not self._table.has(earlier[-1])):
+            self._table.replace(self._summed(self._signed(self._payments.read(), 1)), newest)
+            return self._table.read()
         replaced = changes.where(F.col(PREVIOUS).isNotNull())
         replaced = replaced.select(*self._payments.spec.key, f"{PREVIOUS}.*")
         added, removed = self._signed(changes, 1), self._signed(replaced, -1)
         stored = self._table.lookup(added.select(self._keys[0]))
         return self._table.upsert(self._summed(union_all([stored, added, removed])), tag)
 
-    def _lacks_only(self, tag: str) -> bool:
-        *earlier, newest = self._payments.tags()
-        return newest == tag and (not earlier or self._table.has(earlier[-1]))
-
     def _signed(self, payments: DataFrame, sign: int) -> DataFrame:
         amounts = {"payment_count": F.lit(1), **PaymentTotals.contributions()}
         signed = [(value if sign > 0 else -value).alias(name) for name, value in amounts.items()]

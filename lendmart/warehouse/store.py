@@ -50,7 +50,9 @@ class Warehouse:
         self.customers = SurrogateKeyTable(star, model.DIM_CUSTOMER)
         self.loans = SurrogateKeyTable(star, model.FACT_LOAN)
         self.payments = SurrogateKeyTable(star, model.FACT_REPAYMENT, "payment_date_key")
-        self.skipped = Table(self.folder / "quarantine" / "facts", schema_of(_SKIPPED_FIELDS))
+        quarantine = self.folder / "quarantine"
+        self.skipped = Table(quarantine / "facts", schema_of(_SKIPPED_FIELDS))
+        self.skipped_by_streams = Table(quarantine / "streamed_facts", schema_of(_SKIPPED_FIELDS))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

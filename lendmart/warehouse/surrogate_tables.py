@@ -73,7 +73,7 @@ class SurrogateKeyTable(KeyedTable):
         return super()._combined(versions).sortWithinPartitions(self._order)
 
     def _reach_of(self, delivery: DataFrame) -> Column:
-        """A filter for the part of the table that a delivery can match: its months, if any."""
+        """Read a delivery, filling its cache, and give a filter for the rows that it can match."""
         if self._date_key is None:
             return F.lit(delivery.count() > 0)
         months = {row[0] for row in delivery.select(key_month(self._date_key)).distinct().collect()}

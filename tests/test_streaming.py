@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from lendmart.functions.status import BALANCE_COLUMNS
 from lendmart.model import CUSTOMERS, DISBURSEMENTS, FACT_LOAN, ORIGINATIONS, REPAYMENTS
 from lendmart.plain_sql import statement
+from lendmart.quality.star_checks import constraint_violations
 from lendmart.sources.landing import landed_feeds
 from lendmart.streaming import jobs
 from lendmart.streaming.runner import Pace
@@ -100,6 +101,25 @@ def test_views_catch_up_with_a_snapshot_load_between_batches(spark, one_loan, pa
     assert_surrogate_keys(one_loan.payments.read(), "repayment_key")
 
 
+def test_repeating_a_stopped_batch_does_not_undo_later_loads(spark, one_loan, pay):
+    with stopping_at("star/fact_loan"), pytest.raises(StreamingQueryException):
+        pay(payment(FEBRUARY))
+    loads.load_payments(one_loan, feeds_of(spark, repayments=[payment(MARCH)]))
+    loads.refresh_statuses(one_loan)
+    loans, days, _ = pay()
+    assert loans == [(200, 800, "Active", 0)] and len(days) == 2
+
+
+def test_a_screened_stream_quarantines_what_would_block_publication(spark, one_loan, land):
+    loads.load_customers(one_loan, feeds_of(spark, [customer()]))
+    folder = land(REPAYMENTS, payment(), payment(customer_id=2), payment(None))
+    jobs.stream_repayments(one_loan, folder, screened=True).awaitTermination()
+    assert rows_of(one_loan.payments.read(), "customer_id") == [(1,)]
+    skipped = one_loan.skipped_by_streams.read()
+    assert rows_of(skipped, "reason") == [("missing_date",), ("unknown_customer",)]
+    assert constraint_violations(one_loan.star()).isEmpty()
+
+
 def test_streamed_balances_equal_those_of_one_load(spark, dated_warehouse, awkward_landing, land):
     loads.load_loans(dated_warehouse, landed_feeds(spark, awkward_landing))
     loads.refresh_statuses(dated_warehouse)
