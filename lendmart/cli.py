@@ -119,7 +119,7 @@ def _history(arguments: Arguments) -> None:
 
 
 def _obsolete(arguments: Arguments) -> None:
-    """Print the folders of superseded table versions, for a retention job to expire."""
+    """Print the paths of superseded table versions, for a retention job to expire."""
     for path in _warehouse(arguments).obsolete_paths():
         print(path)
 

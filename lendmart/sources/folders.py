@@ -51,6 +51,15 @@ class Folder:
         finally:
             stream.close()
 
+    def note(self, subject: str) -> str | None:
+        """The value that `leave_note` recorded, if any."""
+        prefix = f"_{subject}."
+        return next((n.removeprefix(prefix) for n in self.names() if n.startswith(prefix)), None)
+
+    def leave_note(self, subject: str, value: object) -> None:
+        """Record a short value in the name of a hidden file, where it cannot be half-written."""
+        self.create_file(f"_{subject}.{value}")
+
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

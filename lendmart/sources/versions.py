@@ -19,6 +19,8 @@ VERSION_COLUMN = "version"
 # on. A compacted one stands for all the versions between the base and itself.
 FULL, APPENDED, CHANGED, COMPACTED = "full", "appended", "changed", "compacted"
 
+REMEMBERED_WRITES = 1000
+
 _FOLDER_NAME = re.compile(rf"{VERSION_COLUMN}=(\d+)")
 _TAG = re.compile(r"[\w.-]+", re.ASCII)
 _MARKER_NAME = re.compile(rf"_committed\.(\d+)\.([a-z]+)\.({_TAG.pattern})")
@@ -31,6 +33,10 @@ class Version(NamedTuple):
     kind: str
     tag: str
 
+    @property
+    def marker(self) -> str:
+        return f"_committed.{self.number}.{self.kind}.{self.tag}"
+
 
 class VersionedFolder:
     """The versions under one folder. It takes one writer at a time and any number of readers."""
@@ -54,12 +60,19 @@ class VersionedFolder:
             live.append(version)
         return live
 
-    def obsolete_paths(self) -> list[str]:
-        """The folders of superseded and of stopped writes, which no new reader will open."""
+    def obsolete_paths(self, remembered: int = REMEMBERED_WRITES) -> list[str]:
+        """The folders of superseded and stopped writes, and the markers of old superseded ones.
+
+        No new reader opens them. Once a marker is gone, its tag can be written again.
+        """
         live = [version.number for version in self.live()]
         folders = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
         unused = sorted({int(name[1]) for name in folders}.difference(live))
-        return [self.path(number) for number in unused if live and number < live[-1]]
+        old = [version for version in self.committed()[:-remembered] if version.number not in live]
+        return [
+            *(self.path(number) for number in unused if live and number < live[-1]),
+            *((self.folder / version.marker).path for version in old),
+        ]
 
     def find(self, tag: str | None) -> Version | None:
         return next((version for version in self.committed() if version.tag == tag), None)
@@ -86,5 +99,5 @@ class VersionedFolder:
         number = self.next_number()
         version = Version(number, kind, tag or f"untagged-{number}")
         write(self.path(number))
-        self.folder.create_file(f"_committed.{number}.{kind}.{version.tag}")
+        self.folder.create_file(version.marker)
         return version

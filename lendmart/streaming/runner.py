@@ -16,8 +16,6 @@ from lendmart.model import FeedSpec
 from lendmart.sources.csv_files import TEXT_OPTIONS, with_origin
 from lendmart.warehouse.store import Warehouse
 
-_IDENTITY_PREFIX = "_identity."
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -51,10 +49,9 @@ def start(
     checkpoint = warehouse.folder / "checkpoints" / name
 
     # A fresh checkpoint counts batches from 0 again, so tags also name the checkpoint.
-    known = [entry for entry in checkpoint.names() if entry.startswith(_IDENTITY_PREFIX)]
-    identity = known[0].removeprefix(_IDENTITY_PREFIX) if known else uuid.uuid4().hex
-    if not known:
-        checkpoint.create_file(_IDENTITY_PREFIX + identity)
+    if checkpoint.note("identity") is None:
+        checkpoint.leave_note("identity", uuid.uuid4().hex)
+    identity = checkpoint.note("identity")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         apply(batch, f"{name}.{identity}.{batch_id}")

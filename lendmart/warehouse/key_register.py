@@ -18,17 +18,15 @@ _FIELDS = (
 )
 
 
-def register_payments(
-    warehouse: Warehouse, payments: DataFrame, tag: str | None = None
-) -> DataFrame:
+def register_payments(warehouse: Warehouse, payments: DataFrame, load_no: int) -> DataFrame:
     """Number the payments that have no number yet, continuing after the last; return all numbers.
 
     The same loads always give the same numbers, at the price of a sort of the new payments.
     """
     register = Table(warehouse.folder / "derived" / "payment_numbers", schema_of(_FIELDS))
-    known, load_no = register.read(), len(register.tags()) + 1
+    known = register.read()
     (last,) = known.agg(F.max(_KEY)).first()
     new = missing_keys(payments.select(*NUMBERING_ORDER), known, FACT_REPAYMENT.key, null_safe=True)
     numbered = number_rows(new, NUMBERING_ORDER, _KEY, after=last or 0)
-    register.append(numbered.withColumn("load_no", F.lit(load_no)), tag)
+    register.append(numbered.withColumn("load_no", F.lit(load_no)), f"load-{load_no}")
     return register.read()

@@ -27,7 +27,7 @@ def load_calendar(
     """Add the days from `start` through `end` that the calendar lacks."""
     table = warehouse.dates
     days = calendar_days(warehouse.spark, start, end)
-    days = days.withColumn("added_by_load", F.lit(len(table.tags()) + 1))
+    days = days.withColumn("added_by_load", F.lit(table.versions.next_number()))
     return table.replace(insert_missing(table.read(), days, ["date_key"]), tag)
 
 

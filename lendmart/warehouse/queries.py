@@ -175,8 +175,8 @@ def assign_repayment_keys(
     """Gapless, reproducible payment numbers that continue from one delivery to the next."""
     warehouse, calendar = Warehouse.scratch(spark), CalendarRange(spark)
     earlier, delivery = split_by_arrival(landed_feeds(spark, landing), cutoff)
-    register_payments(warehouse, payment_facts(earlier.repayments, calendar))
-    return register_payments(warehouse, payment_facts(delivery.repayments, calendar))
+    register_payments(warehouse, payment_facts(earlier.repayments, calendar), load_no=1)
+    return register_payments(warehouse, payment_facts(delivery.repayments, calendar), load_no=2)
 
 
 def refresh_changed_loans(

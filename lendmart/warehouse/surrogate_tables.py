@@ -28,7 +28,6 @@ class SurrogateKeyTable(KeyedTable):
         self.spec = spec
         self._date_key = date_key
         self._order = sorted(spec.key, key=lambda name: name != date_key)
-        self._last_key, self._last_version_seen = 0, 0
 
     def merge(
         self,
@@ -84,13 +83,20 @@ class SurrogateKeyTable(KeyedTable):
         return reduce(or_, runs, F.lit(False))
 
     def _with_keys(self, rows: DataFrame) -> DataFrame:
-        """Give rows without a surrogate key one that exceeds all stored keys.
+        """Give rows without a surrogate key one that exceeds all stored keys."""
+        return fill_keys(rows, self.spec.surrogate_key, self._last_key(), self._order)
 
-        Each version is read for its greatest key only once, so a stream reads just its last batch.
-        """
-        unseen = [v for v in self.versions.live() if v.number > self._last_version_seen]
-        if unseen:
-            (greatest,) = self._scan(unseen, self.schema).agg(F.max(*self.key)).first()
-            self._last_key = max(self._last_key, greatest or 0)
-            self._last_version_seen = unseen[-1].number
-        return fill_keys(rows, self.spec.surrogate_key, self._last_key, self._order)
+    def _last_key(self) -> int:
+        """The greatest stored key. It is noted beside the data, so no version is read twice."""
+        last, unread = 0, {}
+        for version in reversed(self.versions.live()):
+            folder = Folder(self.spark, self.versions.path(version.number))
+            if noted := folder.note("last_key"):
+                last = int(noted)
+                break
+            unread[version] = folder
+        if unread:
+            (greatest,) = self._scan(list(unread), self.schema).agg(F.max(*self.key)).first()
+            last = max(last, greatest or 0)
+            unread[max(unread)].leave_note("last_key", last)
+        return last

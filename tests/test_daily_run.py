@@ -170,6 +170,12 @@ def test_a_load_that_was_stopped_is_logged_found_and_not_published(spark, wareho
     assert [status for _, status in logged(warehouse)] == ["Cancelled", "Failed", "Completed"]
 
 
+def test_a_load_is_found_unfinished_even_if_only_its_customers_were_stored(spark, warehouse):
+    with stopping_at("star/dim_date"), pytest.raises(InterruptedError):
+        transform(warehouse, feeds_of(spark, [customer()]), "day-1")
+    assert unfinished_load(warehouse) == "day-1"
+
+
 def test_unknown_customers_that_were_kept_block_publication(spark, warehouse, serving):
     rules = LoadRules(unknown_customers=UnknownCustomers.KEEP)
     transform(warehouse, feeds_of(spark, originations=[origination()]), "day-1", rules)

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -86,6 +87,19 @@ def test_upserts_and_deletions_apply_with_or_without_compaction(folder, rows, ma
     assert len(table.versions.live()) <= max_versions
 
 
+def test_a_table_does_not_need_its_obsolete_paths(spark, folder, rows, tmp_path):
+    table = KeyedTable(folder, SCHEMA, ["key"], max_versions=3)
+    for number in range(5):
+        table.upsert(rows((number % 3, str(number))), f"batch-{number}")
+    obsolete = [Path(path).name for path in table.versions.obsolete_paths(remembered=3)]
+    shutil.copytree(folder.path, tmp_path / "expired", ignore=shutil.ignore_patterns(*obsolete))
+
+    expired = KeyedTable(Folder(spark, tmp_path / "expired"), SCHEMA, ["key"])
+    assert expired.tags() == ["batch-0", "batch-3", "batch-4"]
+    expired.upsert(rows((9, "new")))
+    assert rows_of(expired.read()) == [(0, "3"), (1, "4"), (2, "2"), (9, "new")]
+
+
 def test_a_scratch_folder_removes_only_itself(spark, rows):
     other = materialize(rows((1, "a")), "kept")
     with ScratchFolder(spark, "batch") as scratch:
