@@ -8,12 +8,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.folders import materialize
 from lendmart.functions.dates import date_key, key_date
 from lendmart.functions.text import standardized
 from lendmart.model import Star
 from lendmart.operators.joins import lookup_join
 from lendmart.reports.measures import is_funded
-from lendmart.sources.folders import materialize
 
 _NUMBERS = ("rate", "size", "term", "age")
 _CATEGORIES = ("loan_type", "channel", "state")

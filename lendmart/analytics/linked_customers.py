@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.folders import materialize
 from lendmart.functions.money import or_zero, total
 from lendmart.functions.text import ascii_upper
 from lendmart.model import MONEY_TOTAL, Star
 from lendmart.operators.components import connected_components
 from lendmart.operators.dedup import require_keys
 from lendmart.operators.joins import lookup_join
-from lendmart.sources.folders import materialize
 
 MIN_PHONE_DIGITS = 7
 

@@ -10,11 +10,11 @@ from lendmart.analytics.linked_customers import linked_groups
 from lendmart.analytics.loan_yield import realized_yield
 from lendmart.analytics.segments import segment_borrowers
 from lendmart.analytics.unusual_payments import REVIEW_SCORE, payments_to_review
+from lendmart.folders import materialize
 from lendmart.model import FACT_REPAYMENT
 from lendmart.plans.calendar import CalendarRange
 from lendmart.plans.star import current_star, loaded_star
 from lendmart.reports.measures import REPORT_DATE
-from lendmart.sources.folders import materialize
 from lendmart.sources.landing import landed_feeds
 
 

@@ -5,11 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.folders import materialize
 from lendmart.functions.money import share
 from lendmart.model import Star
 from lendmart.operators.dedup import require_keys
 from lendmart.reports.measures import measures
-from lendmart.sources.folders import materialize
 
 # K-means can settle badly. A fit that leaves more than this share of the variance unexplained, or
 # a segment empty, is tried again from other starting points, and the best fit is kept.

@@ -10,11 +10,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.folders import materialize
 from lendmart.functions.dates import key_date
 from lendmart.functions.money import or_zero
 from lendmart.model import Star
 from lendmart.operators.joins import lookup_join
-from lendmart.sources.folders import materialize
 
 REVIEW_SCORE = 0.8
 

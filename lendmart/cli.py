@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmart import model
 from lendmart.catalog import QUERIES, REPORTS, SLICEABLE_REPORTS
+from lendmart.folders import materialize
 from lendmart.monitoring import runs
 from lendmart.plans.calendar import FIRST_DAY, LAST_DAY
 from lendmart.plans.star import slice_star
 from lendmart.quality import feed_checks, star_checks
 from lendmart.session import build_session
 from lendmart.sources.database import Database
-from lendmart.sources.folders import materialize
 from lendmart.staging import deliveries
 from lendmart.staging.ingest import ingest, ingest_summary
 from lendmart.streaming import jobs

@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.folders import Folder
 from lendmart.model import RUN_LOG
-from lendmart.sources.folders import Folder
 from lendmart.sources.tables import Table
 
 STARTED, COMPLETED, FAILED, CANCELLED = "Started", "Completed", "Failed", "Cancelled"

@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.folders import materialize
 from lendmart.operators.joins import join_for
-from lendmart.sources.folders import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.folders import materialize
 from lendmart.operators.joins import lookup_join
 from lendmart.operators.numbering import number_rows
 from lendmart.operators.rows import repeat_rows
-from lendmart.sources.folders import materialize
 
 
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendmart.sources.folders import materialize
+from lendmart.folders import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 

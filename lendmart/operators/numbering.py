@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.sources.folders import materialize
+from lendmart.folders import materialize
 
 Order = Sequence[Column | str]
 

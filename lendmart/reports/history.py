@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lendmart.folders import materialize
 from lendmart.functions.dates import key_date, key_month, month_end, month_number, month_start
 from lendmart.functions.money import or_zero, total
 from lendmart.functions.status import BALANCE_COLUMNS, CLOSED, DELINQUENT, PaymentTotals
@@ -17,7 +18,6 @@ from lendmart.operators.dedup import require_keys
 from lendmart.operators.joins import lookup_join
 from lendmart.plans.balances import totals_by
 from lendmart.reports.measures import REPORT_DATE, is_funded, measures
-from lendmart.sources.folders import materialize
 
 _RUNNING = "running_"
 

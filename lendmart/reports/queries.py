@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmart.folders import Folder, ScratchFolder
 from lendmart.plans.star import current_star, loaded_star
 from lendmart.reports import borrowers, history, portfolio, trends
 from lendmart.reports.measures import REPORT_DATE
-from lendmart.sources.folders import Folder, ScratchFolder
 from lendmart.sources.landing import landed_feeds
 from lendmart.sources.tables import Table
 

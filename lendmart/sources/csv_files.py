@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendmart.folders import ScratchFolder, materialize
 from lendmart.model import Field, TableSpec
 from lendmart.operators.constraints import (
     BAD_VALUE,
@@ -21,7 +22,6 @@ from lendmart.operators.constraints import (
 )
 from lendmart.operators.joins import lookup_join
 from lendmart.operators.rows import bare_name
-from lendmart.sources.folders import ScratchFolder, materialize
 
 BAD_HEADER, FIELD_COUNT = "bad_header", "field_count"
 

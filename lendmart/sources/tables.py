@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendmart.folders import Folder
 from lendmart.operators.dedup import latest_by_key
 from lendmart.operators.joins import join_on
 from lendmart.operators.merge import missing_keys
 from lendmart.operators.rows import conform, empty_table, spelled_as, with_defaults
-from lendmart.sources.folders import Folder
 from lendmart.sources.versions import (
     APPENDED,
     CHANGED,

@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from lendmart.sources.folders import Folder
+from lendmart.folders import Folder
 
 VERSION_COLUMN = "version"
 

@@ -7,12 +7,12 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmart.folders import materialize
 from lendmart.model import FEEDS, FILE_LINES, FeedSpec
 from lendmart.operators.constraints import Validated, validate_rows
 from lendmart.operators.rows import spelled_as
 from lendmart.sources.csv_files import is_valid_header, parse_lines, read_lines
 from lendmart.sources.database import Database
-from lendmart.sources.folders import materialize
 from lendmart.sources.landing import read_landed
 
 

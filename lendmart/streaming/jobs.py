@@ -1,5 +1,6 @@
 """The streams. Each watches folders, starts at once and returns its running query.
 
+A file is read once, as soon as it is seen, so move it into the folder only when it is complete.
 A table takes one writer at a time: do not run a stream beside another job that writes the same.
 """
 
@@ -9,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lendmart.folders import ScratchFolder
 from lendmart.model import CUSTOMERS, DISBURSEMENTS, ORIGINATIONS, REPAYMENTS
 from lendmart.plans.screening import screen, strangers_among
 from lendmart.session import run_together
 from lendmart.sources.csv_files import number_lines
-from lendmart.sources.folders import ScratchFolder
 from lendmart.staging.deliveries import LineDelivery
 from lendmart.staging.ingest import store_records
 from lendmart.streaming.runner import Pace, start, watch_feed, watch_lines

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lendmart import model
+from lendmart.folders import Folder, ScratchFolder
 from lendmart.model import Feeds, FeedSpec, Field, Star, TableSpec, ValidationError, schema_of
 from lendmart.monitoring.run_log import RunLog
 from lendmart.plans.calendar import Calendar
-from lendmart.sources.folders import Folder, ScratchFolder
 from lendmart.sources.tables import KeyedTable, Table
 from lendmart.sources.versions import VersionedFolder
 from lendmart.warehouse.surrogate_tables import SurrogateKeyTable

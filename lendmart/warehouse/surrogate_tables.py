@@ -7,11 +7,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.folders import Folder
 from lendmart.functions.dates import key_month, month_key
 from lendmart.model import TableSpec
 from lendmart.operators.merge import KEPT, MERGE_ACTION, missing_keys, upsert
 from lendmart.operators.numbering import fill_keys
-from lendmart.sources.folders import Folder
 from lendmart.sources.tables import KeyedTable
 from lendmart.sources.versions import Version
 

@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendmart import model
+from lendmart.folders import Folder
 from lendmart.model import Feeds, Star, TableSpec
 from lendmart.plans.calendar import CalendarRange
 from lendmart.plans.star import derive_star, with_current_balances
-from lendmart.sources.folders import Folder
 
 LANDED_TABLES = (*model.FEEDS, *model.FILE_LINES.values(), model.RUN_LOG)
 

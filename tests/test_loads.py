@@ -1,15 +1,20 @@
 """The load rules, on cases small enough to work out by hand."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lendmart.functions.status import BALANCE_COLUMNS
-from lendmart.model import ValidationError
+from lendmart.model import FEEDS, ValidationError
 from lendmart.quality.star_checks import grain_violations, stale_loans
 from lendmart.warehouse import loads
+from lendmart.warehouse.store import Warehouse
 from lendmart.warehouse.transform import LoadRules, transform
+from tests.awkward import awkward_tables
 from tests.support import customer, disbursement, feeds_of, origination, payment, rows_of, star_of
 
 # Disbursed, principal repaid, late and missed payments: outstanding, status and default flag.
@@ -164,3 +169,19 @@ def test_case_and_trailing_spaces_count_unless_asked_otherwise(spark, warehouse)
     assert rows_of(star_of(spark, **records).loans, *BALANCE_COLUMNS) == [(100, 900, "Active", 0)]
     transform(warehouse, feeds_of(spark, [customer()], **records), "1", LoadRules(ignore_case=True))
     assert rows_of(warehouse.loans.read(), *BALANCE_COLUMNS) == [(200, 800, "Delinquent", 1)]
+
+
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(st.integers(0, 10_000))
+def test_reloading_shuffled_and_repeated_records_changes_nothing(spark, seed):
+    tables = awkward_tables(seed)
+    records = [tables[feed] for feed in FEEDS]
+    jumbled = [random.Random(seed).sample(rows * 2, 2 * len(rows)) for rows in records]
+    warehouse, rules = Warehouse.scratch(spark), LoadRules(match_null_amounts=True)
+
+    def load(load_id, feeds):
+        transform(warehouse, feeds_of(spark, *feeds), load_id, rules)
+        return [rows_of(table.read()) for table in warehouse.star_tables.values()]
+
+    assert load("first", records) == load("second", jumbled)
+    assert warehouse.loans.read().where("outstanding_principal < 0").isEmpty()

@@ -1,3 +1,4 @@
+import time
 from datetime import date
 from itertools import count
 
@@ -41,7 +42,8 @@ def land(tmp_path):
         folder = tmp_path / "landing" / feed.name
         folder.mkdir(parents=True, exist_ok=True)
         if records:
-            pq.write_table(arrow_table(feed, records), folder / f"{next(numbers)}.parquet")
+            pq.write_table(arrow_table(feed, records), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(folder / f"{next(numbers)}.parquet")
         return str(folder)
 
     return write
@@ -146,6 +148,19 @@ def test_a_customer_changes_only_for_a_newer_record_and_keeps_their_key(warehous
     assert stream(customer(5, created_date="2024-03-01")) == [added, (5, key, None)]
 
 
+def test_a_stream_with_an_interval_keeps_watching_its_folder(warehouse, land):
+    query = jobs.stream_customers(warehouse, land(CUSTOMERS), Pace(interval=1))
+    try:
+        for number in (1, 2):
+            land(CUSTOMERS, customer(number))
+            deadline = time.monotonic() + 120
+            while len(warehouse.customers.tags()) < number and time.monotonic() < deadline:
+                query.processAllAvailable()
+            assert warehouse.customers.read().count() == number
+    finally:
+        query.stop()
+
+
 def test_a_disbursement_waits_for_its_loan_and_a_loan_can_be_withdrawn(dated_warehouse, land):
     def stream(originations=(), disbursements=()):
         folders = land(ORIGINATIONS, *originations), land(DISBURSEMENTS, *disbursements)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendmart.sources.folders import Folder, ScratchFolder, materialize
+from lendmart.folders import Folder, ScratchFolder, materialize
 from lendmart.sources.tables import DELETED, KeyedTable, Table
 from tests.support import rows_of
 
