@@ -24,7 +24,7 @@ from lendmart.staging import deliveries
 from lendmart.staging.ingest import ingest, ingest_summary
 from lendmart.streaming import jobs
 from lendmart.streaming.runner import Pace
-from lendmart.streaming.views import DailyCollections, Watchlist
+from lendmart.streaming.views import DailyCollections, LiveLoans, Watchlist
 from lendmart.warehouse import publish
 from lendmart.warehouse.daily import check_and_publish, daily_run
 from lendmart.warehouse.incremental import LoanBalances
@@ -40,6 +40,12 @@ from lendmart.warehouse.transform import (
 Arguments = argparse.Namespace
 
 _FEEDS = dict(zip(("customers", "originations", "disbursements", "repayments"), model.FEEDS))
+_PAYMENT_VIEWS = {
+    "loan_balances": LoanBalances,
+    "daily_collections": DailyCollections,
+    "watchlist": Watchlist,
+}
+_VIEWS = {**_PAYMENT_VIEWS, "live_loans": LiveLoans}
 _FROM_TEXT = {date: date.fromisoformat, bool: json.loads, int: int, float: float}
 
 
@@ -134,11 +140,16 @@ def _stream(arguments: Arguments) -> None:
     else:
         stream = jobs.stream_repayments if arguments.repayments else jobs.stream_repayment_csv
         folder = arguments.repayments or arguments.repayment_csv
-        views = [view(warehouse) for view in (LoanBalances, DailyCollections, Watchlist)]
+        views = [view(warehouse) for view in _PAYMENT_VIEWS.values()]
         query = stream(warehouse, folder, views, pace, screened=not arguments.unscreened)
     query.awaitTermination()
 
 
+def _view(arguments: Arguments) -> None:
+    """Show a result that the streams keep current."""
+    _emit(_VIEWS[arguments.name](_warehouse(arguments)).read(), arguments)
+
+
 def _report(arguments: Arguments) -> None:
     """Run a report on the published tables."""
     report = REPORTS[arguments.name]
@@ -263,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_history, _add_warehouse, _add_output)
     command(_obsolete, _add_warehouse)
     command(_stream, _add_warehouse, _add_stream)
+    command(_view, _add_warehouse, _add_output).add_argument("name", choices=_VIEWS)
 
     report_parser = command(_report, _add_destination, _add_settings, _add_output)
     report_parser.add_argument("name", choices=REPORTS, metavar="NAME")
@@ -307,6 +319,9 @@ def _add_load(parser: argparse.ArgumentParser) -> None:
     )
     parser.add_argument("--match-null-amounts", action="store_true")
     parser.add_argument("--ignore-case", action="store_true", help="in loan ids and statuses")
+    parser.add_argument(
+        "--new-payments-only", action="store_true", help="staging has only recent repayments"
+    )
 
 
 def _add_destination(parser: argparse.ArgumentParser) -> None:

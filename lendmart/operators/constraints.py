@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendmart.model import Field, TableSpec
+from lendmart.model import Field, TableSpec, ValidationError
 
 MISSING_VALUE, TOO_LONG, BAD_VALUE = "missing_value", "too_long", "bad_value"
 
@@ -42,7 +42,9 @@ def validate_rows(rows: DataFrame, spec: TableSpec) -> Validated:
 
 def cell_faults(rows: DataFrame, spec: TableSpec) -> list[Fault]:
     """The faults that the cells of `rows` can have against `spec`, in column order."""
-    types = {field.name.lower(): field.dataType for field in rows.schema}
+    types = {field.name: field.dataType for field in rows.schema}
+    if absent := [name for name in spec.columns if name not in types]:
+        raise ValidationError(f"Rows for {spec.name} lack the columns {', '.join(absent)}")
     faults = []
     for field in spec.fields:
         value = F.col(field.name)

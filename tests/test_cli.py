@@ -68,6 +68,8 @@ def test_the_phases_run_alone_on_database_parquet_and_csv_sources(spark, tmp_pat
     capsys.readouterr()
     assert run("obsolete", *warehouse) == 0
     assert capsys.readouterr().out == f"{tmp_path}/warehouse/star/fact_loan/version=1\n"
+    assert run("view", "watchlist", *warehouse) == 0
+    assert "2024-03-10" in capsys.readouterr().out
     assert run("history", *warehouse) == 0
     assert "stopped before statuses" in capsys.readouterr().out
 

@@ -23,7 +23,7 @@ from lendmart.monitoring.runs import fold_runs
 from lendmart.quality.star_checks import constraint_violations
 from lendmart.sources.database import Database
 from lendmart.sources.tables import Table
-from lendmart.staging.deliveries import landed_deliveries
+from lendmart.staging.deliveries import Delivery, landed_deliveries
 from lendmart.staging.ingest import append_customers, ingest
 from lendmart.warehouse.daily import check_and_publish, daily_run
 from lendmart.warehouse.publish import CatalogDestination, DatabaseDestination, FolderDestination
@@ -99,6 +99,12 @@ def test_ingest_replaces_staging_unless_asked_to_append(warehouse, deliveries):
     assert counts() == [2, 2]
 
 
+def test_a_source_that_lacks_a_column_is_refused(spark, warehouse):
+    rows = frame(spark, CUSTOMERS, [customer()]).drop("email")
+    with pytest.raises(ValidationError, match="lack the columns email"):
+        ingest(warehouse, [Delivery("extract", CUSTOMERS, lambda: rows)])
+
+
 def test_appended_customers_without_a_creation_time_get_the_load_time(spark, warehouse):
     table = Table(warehouse.folder / "customers", CUSTOMERS.schema)
     undated = frame(spark, CUSTOMERS, [customer()]).select(CUSTOMERS.columns)
@@ -159,6 +165,15 @@ def test_a_run_that_stops_at_any_step_can_be_started_again(spark, warehouse, del
     assert rows_of(published.loans, "total_paid_amount", "status") == [(200, "Delinquent")]
 
 
+def test_a_load_of_new_payments_leaves_the_stored_ones_in_place(spark, warehouse):
+    transform(warehouse, feeds_of(spark, *SOUND.values()), "day-1")
+    base = warehouse.payments.versions.live()[0]
+    recent = feeds_of(spark, repayments=[payment("2024-03-10", status="Late")])
+    transform(warehouse, recent, "day-2", LoadRules(new_payments_only=True))
+    assert warehouse.payments.versions.live()[0] == base
+    assert rows_of(warehouse.loans.read(), "total_paid_amount", "status") == [(200, "Delinquent")]
+
+
 def test_a_load_that_was_stopped_is_logged_found_and_not_published(spark, warehouse, serving):
     feeds = feeds_of(spark, *SOUND.values())
     transform(warehouse, feeds, "day.1", stop_before=Phase.STATUSES)
