@@ -141,6 +141,14 @@ def test_a_replayed_delivery_changes_nothing(spark, dated_warehouse, changes_onl
     assert spark.read.parquet(versions.path(versions.live()[-1].number)).count() == rows_written
 
 
+def test_new_keys_exceed_all_others_after_deliveries_that_inserted_nothing(spark, warehouse):
+    for delivery in ([1], [2], [1], [], [3]):
+        feeds = feeds_of(spark, [customer(number) for number in delivery])
+        loads.load_customers(warehouse, feeds, changes_only=True)
+    keys = dict(rows_of(warehouse.customers.read(), "customer_id", "customer_key"))
+    assert keys[1] < keys[2] < keys[3]
+
+
 def test_reloading_a_loan(spark, dated_warehouse):
     loan = {"originations": [origination()], "disbursements": [disbursement()]}
     load_facts(dated_warehouse, **loan, repayments=[payment(amount=100, status="Missed")])
