@@ -234,3 +234,26 @@ def test_a_delivery_replaces_the_last_one_whole_or_not_at_all(spark, sound_star,
     destination.deliver(changed)
     assert rows_of(destination.read().loans, "status") == [("New",)]
     assert destination.read().payments.count() == 2
+
+
+def test_a_database_delivery_whose_rows_arrive_twice_is_refused(spark, sound_star):
+    class Repeating(Database):
+        def append(self, rows, table):
+            super().append(rows.union(rows), table)
+
+    with pytest.raises(ValidationError, match="arrived"):
+        DatabaseDestination(spark, Repeating(embedded_database_url())).deliver(sound_star)
+
+
+def test_a_loan_without_a_borrower_is_quarantined(spark, warehouse):
+    transform(warehouse, feeds_of(spark, [customer()], [origination(customer_id=None)]), "day-1")
+    assert warehouse.loans.read().isEmpty()
+    assert rows_of(warehouse.skipped.read(), "reason") == [("unknown_customer",)]
+
+
+def test_the_log_keeps_the_start_of_a_long_error(warehouse):
+    with pytest.raises(RuntimeError), warehouse.log.run("ingest"):
+        raise RuntimeError("x" * 1000)
+    (run,) = fold_runs(warehouse.log.events()).collect()
+    assert run.notes.startswith("RuntimeError: x") and len(run.notes) == 500
+    assert run.run_started <= run.run_ended

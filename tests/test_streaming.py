@@ -1,3 +1,4 @@
+import shutil
 import time
 from datetime import date
 from itertools import count
@@ -16,6 +17,7 @@ from lendmart.streaming.runner import Pace
 from lendmart.streaming.views import DailyCollections, LiveLoans, Watchlist
 from lendmart.warehouse import loads
 from lendmart.warehouse.incremental import LoanBalances
+from lendmart.warehouse.store import Warehouse
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -148,6 +150,15 @@ def test_a_customer_changes_only_for_a_newer_record_and_keeps_their_key(warehous
     assert stream(customer(5, created_date="2024-03-01")) == [added, (5, key, None)]
 
 
+def test_a_stream_that_lost_its_checkpoint_skips_no_batch(spark, warehouse, land, tmp_path):
+    jobs.stream_customers(warehouse, land(CUSTOMERS, customer(1))).awaitTermination()
+    without_checkpoints = shutil.ignore_patterns("checkpoints")
+    shutil.copytree(warehouse.folder.path, tmp_path / "restored", ignore=without_checkpoints)
+    restored = Warehouse(spark, str(tmp_path / "restored"))
+    jobs.stream_customers(restored, land(CUSTOMERS, customer(2))).awaitTermination()
+    assert rows_of(restored.customers.read(), "customer_id") == [(1,), (2,)]
+
+
 def test_a_stream_with_an_interval_keeps_watching_its_folder(warehouse, land):
     query = jobs.stream_customers(warehouse, land(CUSTOMERS), Pace(interval=1))
     try:
