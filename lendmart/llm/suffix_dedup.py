@@ -129,7 +129,7 @@ class _Block:
         ranks[inside] = (numbers[inside] & ((1 << 8 * length) - 1)) + 1
         return ranks
 
-    def answered(self, parcels: pa.Table, default: int) -> np.ndarray:
+    def answered(self, parcels: pa.Table, default: int | np.ndarray) -> np.ndarray:
         """The answer for every position, also those that left the asking to an earlier one."""
         positions, distances, answers = unpack(parcels, 3)
         values = np.full(self.size, default)
@@ -222,7 +222,8 @@ def _rank_pairs(exchange: Exchange, is_last: bool, group: int, parcels: pa.Table
 
 
 def _spans(length: int, block: _Block, answers: pa.Table) -> pa.Table:
-    earliest = block.answered(answers, np.iinfo(np.int64).max)
+    """A string that dropped out as unique occurs only in the copies of its own stretch."""
+    earliest = block.answered(answers, block.earliest_documents())
     which, doc_ids, starts = block.places()
     windows = block.lengths[which] - length + 1
     place, within = owners(windows), ranges(0, windows)
