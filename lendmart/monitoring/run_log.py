@@ -13,7 +13,6 @@ from lendmart.model import RUN_LOG
 from lendmart.sources.tables import Table
 
 STARTED, COMPLETED, FAILED, CANCELLED = "Started", "Completed", "Failed", "Cancelled"
-MAX_NOTES_LENGTH = 500
 
 
 @dataclass
@@ -36,7 +35,10 @@ class RunLog:
 
     @contextmanager
     def run(self, job_name: str, notes: str | None = None) -> Iterator[Outcome]:
-        """Log the start and the outcome of a block. A run that is killed shows as only started."""
+        """Log the start and the outcome of a block. A run that is killed shows as only started.
+
+        A failure is logged with the `notes` and then the whole error.
+        """
         log_id = self._table.versions.next_number()
         self._record(log_id, job_name, Outcome(STARTED, notes))
         outcome = Outcome(COMPLETED, notes)
@@ -44,14 +46,14 @@ class RunLog:
             yield outcome
         except BaseException as error:
             status = FAILED if isinstance(error, Exception) else CANCELLED
-            outcome = Outcome(status, f"{type(error).__name__}: {error}")
+            described = filter(None, (notes, type(error).__name__, str(error)))
+            outcome = Outcome(status, ": ".join(described))
             raise
         finally:
             self._record(log_id, job_name, outcome)
 
     def _record(self, log_id: int, job_name: str, outcome: Outcome) -> None:
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-        notes = outcome.notes and outcome.notes[:MAX_NOTES_LENGTH]
-        values = zip(RUN_LOG.columns, (log_id, job_name, outcome.status, now, notes))
+        values = zip(RUN_LOG.columns, (log_id, job_name, outcome.status, now, outcome.notes))
         one_row = self._table.spark.range(1, numPartitions=1)
         self._table.append(one_row.select([F.lit(value).alias(name) for name, value in values]))

@@ -251,9 +251,10 @@ def test_a_loan_without_a_borrower_is_quarantined(spark, warehouse):
     assert rows_of(warehouse.skipped.read(), "reason") == [("unknown_customer",)]
 
 
-def test_the_log_keeps_the_start_of_a_long_error(warehouse):
-    with pytest.raises(RuntimeError), warehouse.log.run("ingest"):
-        raise RuntimeError("x" * 1000)
+def test_the_log_keeps_the_load_id_and_the_whole_error(warehouse):
+    message = "x" * 20_000 + " the cause"
+    with pytest.raises(RuntimeError), warehouse.log.run("ingest", "Load day-1"):
+        raise RuntimeError(message)
     (run,) = fold_runs(warehouse.log.events()).collect()
-    assert run.notes.startswith("RuntimeError: x") and len(run.notes) == 500
+    assert run.notes == f"Load day-1: RuntimeError: {message}"
     assert run.run_started <= run.run_ended
