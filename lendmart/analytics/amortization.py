@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lendmart.functions.dates import key_date, whole_months_between
 from lendmart.functions.money import floor_at_zero
 from lendmart.model import MONEY, Star
-from lendmart.reports.measures import REPORT_DATE
 
 # A yearly rate in basis points, divided by this, is the monthly rate.
 _MONTHLY = 12 * 10_000
@@ -22,7 +21,7 @@ _MONTHLY = 12 * 10_000
 _DOUBLE_ERROR = 1e-13
 
 
-def arrears(star: Star, as_of: date = REPORT_DATE) -> DataFrame:
+def arrears(star: Star, as_of: date) -> DataFrame:
     """Each schedulable loan's instalment, the balance it should have by `as_of`, and the excess."""
     term = F.col("loan_term_months")
     loans = star.loans.where(

@@ -11,11 +11,10 @@ from lendmart.functions.status import LOAN_STATUSES
 from lendmart.model import Star
 from lendmart.plans.calendar import FIRST_DAY
 from lendmart.reports.history import month_end_states
-from lendmart.reports.measures import REPORT_DATE
 
 
 def collections_trend(
-    star: Star, since: date = FIRST_DAY, through: date = REPORT_DATE, months_ahead: int = 6
+    star: Star, through: date, since: date = FIRST_DAY, months_ahead: int = 6
 ) -> DataFrame:
     """The least-squares line through each loan type's monthly collections, carried forward.
 
@@ -55,18 +54,18 @@ def collections_trend(
     )
 
 
-def project_statuses(star: Star, start: date = REPORT_DATE, months_ahead: int = 24) -> DataFrame:
+def project_statuses(star: Star, as_of: date, months_ahead: int = 24) -> DataFrame:
     """Expected loans per type and status in each coming month, if past roll rates hold.
 
     One pass over the history gives each type's starting mix and its matrix of monthly moves. A
     status that no loan was ever seen to move from keeps its loans. No new loans enter.
     """
     moves = (
-        month_end_states(star, start)
+        month_end_states(star, as_of)
         .groupBy("loan_type", F.col("previous.status").alias("origin"), "status")
         .agg(
             F.count("*").alias("moves"),
-            F.count_if(F.col("month") == month_number(start)).alias("at_start"),
+            F.count_if(F.col("month") == month_number(as_of)).alias("at_start"),
         )
     )
 

@@ -14,7 +14,7 @@ from lendmart.folders import materialize
 from lendmart.model import FACT_REPAYMENT
 from lendmart.plans.calendar import CalendarRange
 from lendmart.plans.star import current_star, loaded_star
-from lendmart.reports.measures import REPORT_DATE
+from lendmart.reports.queries import YEAR_END
 from lendmart.sources.landing import landed_feeds
 
 
@@ -28,7 +28,7 @@ def approx_payment_percentiles(spark: SparkSession, landing: str) -> DataFrame:
     return estimates.payment_percentiles(loaded_star(spark, landing))
 
 
-def amortization_arrears(spark: SparkSession, landing: str, as_of: date = REPORT_DATE) -> DataFrame:
+def amortization_arrears(spark: SparkSession, landing: str, as_of: date = YEAR_END) -> DataFrame:
     """How far each funded loan's balance lags behind its level-payment schedule."""
     return amortization.arrears(current_star(spark, landing), as_of)
 
@@ -43,13 +43,13 @@ def linked_customer_groups(spark: SparkSession, landing: str) -> DataFrame:
     return linked_groups(current_star(spark, landing))
 
 
-def status_projection(spark: SparkSession, landing: str, start: date = REPORT_DATE) -> DataFrame:
+def status_projection(spark: SparkSession, landing: str, as_of: date = YEAR_END) -> DataFrame:
     """The expected active, delinquent and closed loans of each type for the next two years."""
-    return forecasts.project_statuses(loaded_star(spark, landing), start)
+    return forecasts.project_statuses(loaded_star(spark, landing), as_of)
 
 
 def collections_forecast(
-    spark: SparkSession, landing: str, through: date = REPORT_DATE
+    spark: SparkSession, landing: str, through: date = YEAR_END
 ) -> DataFrame:
     """The trend of each loan type's monthly collections, extended six months."""
     return forecasts.collections_trend(loaded_star(spark, landing), through=through)

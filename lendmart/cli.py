@@ -47,6 +47,7 @@ _PAYMENT_VIEWS = {
 }
 _VIEWS = {**_PAYMENT_VIEWS, "live_loans": LiveLoans}
 _FROM_TEXT = {date: date.fromisoformat, bool: json.loads, int: int, float: float}
+_REPORT_DAYS = ("as_of", "through")
 
 
 class UsageError(Exception):
@@ -214,10 +215,14 @@ def _destination(spark: SparkSession, arguments: Arguments) -> publish.Destinati
 
 
 def _options(function: Callable, settings: Sequence[str], given: int) -> dict[str, object]:
-    """NAME=VALUE settings as typed keyword arguments that follow `given` positional ones."""
+    """NAME=VALUE settings as typed keyword arguments that follow `given` positional ones.
+
+    A report runs up to today unless a setting names another day.
+    """
     signature = inspect.signature(function)
+    today = {name: str(date.today()) for name in _REPORT_DAYS if name in signature.parameters}
     try:
-        texts = dict(setting.split("=", 1) for setting in settings)
+        texts = today | dict(setting.split("=", 1) for setting in settings)
         signature.bind(*[None] * given, **texts)
         return {
             name: _FROM_TEXT.get(signature.parameters[name].annotation, str)(text)

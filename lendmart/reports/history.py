@@ -17,7 +17,7 @@ from lendmart.model import MONEY, MONEY_TOTAL, Star
 from lendmart.operators.dedup import require_keys
 from lendmart.operators.joins import lookup_join
 from lendmart.plans.balances import totals_by
-from lendmart.reports.measures import REPORT_DATE, is_funded, measures
+from lendmart.reports.measures import is_funded, measures
 
 _RUNNING = "running_"
 
@@ -60,7 +60,7 @@ def late_streaks(star: Star, min_days: int = 2) -> DataFrame:
     )
 
 
-def month_end_states(star: Star, through: date = REPORT_DATE) -> DataFrame:
+def month_end_states(star: Star, through: date) -> DataFrame:
     """One row per funded loan and `month`, from its `first_month` through the given one.
 
     A row has the balances at the month's end and, as the struct `previous`, those of the month
@@ -108,7 +108,7 @@ def month_end_states(star: Star, through: date = REPORT_DATE) -> DataFrame:
     )
 
 
-def month_end_snapshot(star: Star, through: date = REPORT_DATE) -> DataFrame:
+def month_end_snapshot(star: Star, through: date) -> DataFrame:
     """The balances and status of every funded loan at each month end since its disbursement."""
     return month_end_states(star, through).select(
         "loan_id",
@@ -120,7 +120,7 @@ def month_end_snapshot(star: Star, through: date = REPORT_DATE) -> DataFrame:
     )
 
 
-def default_rate_over_time(star: Star, through: date = REPORT_DATE) -> DataFrame:
+def default_rate_over_time(star: Star, through: date) -> DataFrame:
     """The size of the open book and its defaults, old and new, at each month end."""
     is_delinquent = F.col("status") == DELINQUENT
     was_delinquent = F.col("previous.status").eqNullSafe(DELINQUENT)
@@ -138,7 +138,7 @@ def default_rate_over_time(star: Star, through: date = REPORT_DATE) -> DataFrame
     return months.select(month_end("month").alias("month_end"), "*", default_rate).drop("month")
 
 
-def roll_rates(star: Star, through: date = REPORT_DATE) -> DataFrame:
+def roll_rates(star: Star, through: date) -> DataFrame:
     """Per loan type, how often a status led to each status at the next month end."""
     moves = (
         month_end_states(star, through)
@@ -157,7 +157,7 @@ def roll_rates(star: Star, through: date = REPORT_DATE) -> DataFrame:
     return moves.withColumn("roll_rate", F.col("move_count") / leaving)
 
 
-def vintage_curves(star: Star, through: date = REPORT_DATE) -> DataFrame:
+def vintage_curves(star: Star, through: date) -> DataFrame:
     """Per quarter of disbursement and age in months, the share of loans that had ever defaulted."""
     first_default = F.min(F.when(F.col("status") == DELINQUENT, _months_on_book()))
     alike = (
@@ -181,7 +181,7 @@ def vintage_curves(star: Star, through: date = REPORT_DATE) -> DataFrame:
     )
 
 
-def lending_to_delinquents(star: Star, through: date = REPORT_DATE) -> DataFrame:
+def lending_to_delinquents(star: Star, through: date) -> DataFrame:
     """Funded loans whose borrower was delinquent on another loan at the month end before.
 
     A borrower's arrears are summed per month and the new loan's own part is taken off again, so

@@ -1,15 +1,10 @@
 """The measures of a group of loans, defined once for all reports."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.money import or_zero, total
 
-# The day that reports on past months and on ages run up to, unless another is given.
-REPORT_DATE = date(2025, 12, 31)
-
 
 def is_funded() -> Column:
     return F.col("disbursed_amount").isNotNull()

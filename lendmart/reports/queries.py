@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.folders import Folder, ScratchFolder
 from lendmart.plans.star import current_star, loaded_star
 from lendmart.reports import borrowers, history, portfolio, trends
-from lendmart.reports.measures import REPORT_DATE
 from lendmart.sources.landing import landed_feeds
 from lendmart.sources.tables import Table
 
+# The close that these queries report on unless told otherwise. The command line passes today.
+YEAR_END = date(2025, 12, 31)
+
 
 def portfolio_totals(spark: SparkSession, landing: str) -> DataFrame:
     """How much was approved, disbursed and collected, and how much is outstanding."""
@@ -64,7 +66,7 @@ def maturity_ladder(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def payment_recency_aging(
-    spark: SparkSession, landing: str, as_of: date = REPORT_DATE
+    spark: SparkSession, landing: str, as_of: date = YEAR_END
 ) -> DataFrame:
     """Open balances by days since money last came in."""
     return portfolio.recency_aging(loaded_star(spark, landing), as_of, refresh=True)
@@ -111,7 +113,7 @@ def late_payment_streaks(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def month_end_loan_snapshot(
-    spark: SparkSession, landing: str, through: date = REPORT_DATE, output: str | None = None
+    spark: SparkSession, landing: str, through: date = YEAR_END, output: str | None = None
 ) -> DataFrame:
     """Write and return every funded loan's balance and status at each month end."""
     snapshot = history.month_end_snapshot(loaded_star(spark, landing), through)
@@ -120,26 +122,26 @@ def month_end_loan_snapshot(
 
 
 def default_rate_over_time(
-    spark: SparkSession, landing: str, through: date = REPORT_DATE
+    spark: SparkSession, landing: str, through: date = YEAR_END
 ) -> DataFrame:
     """The default rate of the open book at each month end."""
     return history.default_rate_over_time(loaded_star(spark, landing), through)
 
 
-def status_roll_rates(spark: SparkSession, landing: str, through: date = REPORT_DATE) -> DataFrame:
+def status_roll_rates(spark: SparkSession, landing: str, through: date = YEAR_END) -> DataFrame:
     """How often loans of each type move between statuses from one month end to the next."""
     return history.roll_rates(loaded_star(spark, landing), through)
 
 
 def vintage_default_curves(
-    spark: SparkSession, landing: str, through: date = REPORT_DATE
+    spark: SparkSession, landing: str, through: date = YEAR_END
 ) -> DataFrame:
     """The share of each quarter's loans that had ever defaulted, at each age."""
     return history.vintage_curves(loaded_star(spark, landing), through)
 
 
 def loans_to_delinquent_borrowers(
-    spark: SparkSession, landing: str, through: date = REPORT_DATE
+    spark: SparkSession, landing: str, through: date = YEAR_END
 ) -> DataFrame:
     """Funded loans granted to customers who were already delinquent on another loan."""
     return history.lending_to_delinquents(loaded_star(spark, landing), through)

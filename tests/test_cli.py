@@ -1,4 +1,5 @@
 import json
+from datetime import date
 
 import pytest
 
@@ -13,6 +14,7 @@ from tests.support import (
     embedded_database_url,
     frame,
     origination,
+    payment,
     rows_of,
     write_landing,
 )
@@ -81,6 +83,23 @@ def test_every_report_runs_on_the_published_tables(spark, published, tmp_path, n
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
+def test_reports_run_up_to_today(spark, tmp_path):
+    today = date.today()
+    records = {
+        CUSTOMERS: [customer()],
+        ORIGINATIONS: [origination(approval_date=today)],
+        DISBURSEMENTS: [disbursement(disbursement_date=today)],
+        REPAYMENTS: [payment(today)],
+    }
+    serving = ["--serving", tmp_path / "serving"]
+    places = ["--landing", write_landing(tmp_path / "in", records), "--warehouse", tmp_path / "w"]
+    assert run("run", *places, *serving, "--last-day", today) == 0
+    for name in ("payment_recency_aging", "month_end_loan_snapshot"):
+        assert run("report", name, *serving, "--output", tmp_path / name) == 0
+        report = spark.read.parquet(str(tmp_path / name))
+        assert rows_of(report, "outstanding_principal") == [(900,)]
+
+
 def test_a_query_takes_typed_settings(spark, sample_landing, capsys):
     options = ["--landing", sample_landing, "--set", "funded_only=true"]
     assert run("query", "loans_by_status", *options) == 0

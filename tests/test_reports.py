@@ -74,7 +74,7 @@ def test_a_snapshot_ends_at_the_month_asked_for(star):
 
 
 def test_a_loan_paid_out_early_does_not_count_against_itself(star):
-    found = rows_of(history.lending_to_delinquents(star))
+    found = rows_of(history.lending_to_delinquents(star, date(2025, 12, 31)))
     assert found == [("L2", 1, date(2024, 12, 31), 50, 1, 900)]
 
 
