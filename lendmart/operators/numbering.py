@@ -9,7 +9,11 @@ from lendmart.folders import materialize
 
 Order = Sequence[Column | str]
 
-MAX_PARTITIONS = 1_000_000
+_PARTITION_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+_LEAST_STRIDE = 100_000
 
 # `monotonically_increasing_id` keeps a row's place within its partition below this.
 _PLACES_PER_PARTITION = 2**33
@@ -19,14 +23,17 @@ def fill_keys(rows: DataFrame, key: str, after: int, order: Order) -> DataFrame:
     """Give the rows whose `key` is null distinct keys above `after`, without a shuffle.
 
     A key combines the row's place in its partition with the partition's number, so keys have
-    gaps. The partition is the minor part, which leaves room for millions of loads however many
-    partitions they have. Rows are sorted by `order` first, so a task that is run again hands out
-    the same keys. Another query may be partitioned differently: store the result and use that.
+    gaps. The number is the minor part up to a stride, the session's count of partitions, which
+    leaves room for millions of loads. Rows are sorted by `order` first, so a task that is run again
+    hands out the same keys. Another query may be partitioned differently: store the result.
     """
+    settings = rows.sparkSession.conf
+    stride = max(_LEAST_STRIDE, *(int(settings.get(name, None) or 0) for name in _PARTITION_COUNTS))
     place = F.monotonically_increasing_id() % _PLACES_PER_PARTITION
     partition = F.spark_partition_id()
-    fresh = F.when(partition < MAX_PARTITIONS, after + 1 + place * MAX_PARTITIONS + partition)
-    fresh = fresh.otherwise(F.raise_error("Too many partitions to keep surrogate keys distinct"))
+    # Should a plan have more partitions after all, an odd number times a power of two is unique.
+    major = (2 * place + 1) * F.pow(2, F.floor(partition / stride)).cast("long")
+    fresh = after + major * stride + partition % stride
     return rows.sortWithinPartitions(*order).withColumn(key, F.coalesce(key, fresh))
 
 

@@ -158,6 +158,13 @@ def test_filled_keys_are_new_and_distinct_even_if_tasks_are_run_again(spark):
     assert keys == dict(rows_of(keyed))
 
 
+def test_keys_stay_distinct_with_more_partitions_than_the_stride(spark, monkeypatch):
+    monkeypatch.setattr("lendmart.operators.numbering._LEAST_STRIDE", 1)
+    rows = spark.range(1000, numPartitions=50).withColumn("key", F.lit(None).cast("long"))
+    keys = {key for _, key in rows_of(fill_keys(rows, "key", after=7, order=["id"]))}
+    assert len(keys) == 1000 and min(keys) > 7
+
+
 def test_positions_and_running_totals_continue_across_partitions(spark, as_if_large):
     amounts = random.Random(0).sample(range(-500, 5000), 700)
     rows = spark.createDataFrame([(amount,) for amount in amounts], "amount long")
