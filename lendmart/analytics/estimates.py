@@ -12,8 +12,8 @@ from lendmart.plans.records import loadable_repayments
 
 _PERCENTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 
-# An estimate's rank is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 2000
+# With a sketch of this size, an estimate's rank is off by less than one part in 2,000.
+_SKETCH_SIZE = 8192
 
 
 def active_payers(
@@ -51,25 +51,17 @@ def payment_percentiles(star: Star) -> DataFrame:
     payments = star.payments.where(amount > 0).select(
         "loan_id", key_year("payment_date_key").alias("payment_year"), amount
     )
-    estimates = F.percentile_approx(
-        amount.cast("double"), list(_PERCENTILES.values()), _PERCENTILE_ACCURACY
-    )
+    # Whole cents fit a long, so every estimate is an amount that occurs, to its last digit.
+    sketch = F.kll_sketch_agg_bigint((amount * 100).cast("long"), _SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(_PERCENTILES.values())))
     types = star.loans.select("loan_id", "loan_type")
     groups = (
         lookup_join(payments, types, ["loan_id"], costly_rows=True)
         .groupBy("loan_type", "payment_year")
-        .agg(
-            F.count("*").alias("payment_count"),
-            estimates.alias("estimates"),
-            F.min(amount).alias("least"),
-            F.max(amount).alias("greatest"),
-        )
+        .agg(F.count("*").alias("payment_count"), estimates.alias("cents"))
     )
-
-    # The sketch holds doubles, which are exact to 15 digits. Extremes may be longer than that.
-    amounts = []
-    for position, name in enumerate(_PERCENTILES):
-        estimate = F.col("estimates")[position]
-        extremes = (F.when(estimate == F.col(end), F.col(end)) for end in ("least", "greatest"))
-        amounts.append(F.coalesce(*extremes, estimate.cast(MONEY)).alias(name))
+    amounts = [
+        (F.col("cents")[position].cast("decimal(18)") / 100).cast(MONEY).alias(name)
+        for position, name in enumerate(_PERCENTILES)
+    ]
     return groups.select("loan_type", "payment_year", "payment_count", *amounts)

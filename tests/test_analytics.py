@@ -15,6 +15,7 @@ import pytest
 
 from lendmart.analytics import amortization, queries
 from lendmart.analytics.default_risk import score_newer_loans
+from lendmart.analytics.estimates import payment_percentiles
 from lendmart.analytics.loan_yield import realized_yield
 from lendmart.analytics.segments import segment_borrowers
 from lendmart.analytics.unusual_payments import payments_to_review, score_payments
@@ -122,6 +123,13 @@ def test_percentiles_are_real_amounts_near_their_rank(spark, landings):
                 assert bisect_right(amounts, estimate) >= (quantile - 0.005) * count - 1
 
 
+def test_a_median_of_seventeen_digits_is_exact(spark):
+    amounts = ["1.00", "987654321098765.43", "999999999999999.99"]
+    payments = [payment(amount=amount) for amount in amounts]
+    star = star_of(spark, originations=[origination()], repayments=payments)
+    assert str(payment_percentiles(star).first().p50_amount) == amounts[1]
+
+
 def test_arrears_match_an_exact_schedule(spark, landings):
     for landing in landings:
         expected = []
