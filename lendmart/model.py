@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import cache
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -270,14 +270,13 @@ class TableSet:
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         return self._open_table(spec)
 
-    def replacing(self, tables: Mapping[TableSpec, DataFrame]) -> Self:
-        """The same set with some of its tables exchanged."""
-        return type(self)(lambda spec: tables[spec] if spec in tables else self[spec])
-
 
 class Feeds(TableSet):
     """The four source feeds, raw or staged."""
 
+    def replacing(self, tables: Mapping[TableSpec, DataFrame]) -> Feeds:
+        return Feeds(lambda spec: tables[spec] if spec in tables else self[spec])
+
     @property
     def customers(self) -> DataFrame:
         return self[CUSTOMERS]
@@ -296,7 +295,24 @@ class Feeds(TableSet):
 
 
 class Star(TableSet):
-    """The two dimensions and two facts: stored, published or derived from the feeds."""
+    """The two dimensions and two facts: stored, published or derived from the feeds.
+
+    `open_days` opens at least the rows of a fact from one day through another, reading little else.
+    """
+
+    def __init__(
+        self,
+        open_table: Callable[[TableSpec], DataFrame],
+        open_days: Callable[[TableSpec, date, date], DataFrame] | None = None,
+    ):
+        super().__init__(open_table)
+        self.open_days = open_days or (lambda fact, first, last: self[fact])
+
+    def replacing(self, tables: Mapping[TableSpec, DataFrame]) -> Star:
+        return Star(
+            lambda spec: tables[spec] if spec in tables else self[spec],
+            lambda fact, *days: tables[fact] if fact in tables else self.open_days(fact, *days),
+        )
 
     @property
     def dates(self) -> DataFrame:

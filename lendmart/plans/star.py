@@ -1,9 +1,21 @@
 """The star schema as a view of the feeds, for questions that need no stored warehouse."""
 
-from pyspark.sql import Column, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.model import CUSTOMERS, DIM_CUSTOMER, DIM_DATE, FACT_LOAN, FACT_REPAYMENT, Feeds, Star
+from lendmart.functions.dates import date_key
+from lendmart.model import (
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    FACT_LOAN,
+    FACT_REPAYMENT,
+    Feeds,
+    Star,
+    TableSpec,
+)
 from lendmart.operators.joins import join_for
 from lendmart.plans.balances import refresh_balances
 from lendmart.plans.calendar import Calendar, CalendarRange
@@ -25,7 +37,15 @@ def derive_star(feeds: Feeds, calendar: Calendar) -> Star:
         FACT_LOAN: lambda: loan_facts(feeds.originations, feeds.disbursements, calendar),
         FACT_REPAYMENT: lambda: payment_facts(feeds.repayments, calendar),
     }
-    return Star(lambda spec: plans[spec]())
+
+    def open_days(fact: TableSpec, first: date, last: date) -> DataFrame:
+        """A payment's day is part of its key. A loan's may change with any newer record."""
+        if fact is not FACT_REPAYMENT:
+            return plans[fact]()
+        records = feeds.repayments.where(F.col("payment_date").between(first, last))
+        return payment_facts(records, calendar)
+
+    return Star(lambda spec: plans[spec](), open_days)
 
 
 def with_current_balances(star: Star) -> Star:
@@ -49,16 +69,27 @@ def slice_star(
 
     A fact passes by its own customer and date, so a payment may pass although its loan does not.
     """
-    tables = {fact: star[fact] for fact in FACT_DATE_KEYS}
     if date_filter is not None:
-        tables[DIM_DATE] = star.dates.where(date_filter)
-        for fact, key in FACT_DATE_KEYS.items():
-            days = tables[DIM_DATE].select(F.col("date_key").alias(key))
-            tables[fact] = tables[fact].join(F.broadcast(days), key, "left_semi")
-    if customer_filter is not None:
-        tables[DIM_CUSTOMER] = star.customers.where(customer_filter)
-        chosen = tables[DIM_CUSTOMER].select("customer_id")
-        join = join_for(chosen)
-        for fact in FACT_DATE_KEYS:
-            tables[fact] = join(tables[fact], chosen, ["customer_id"], "left_semi")
-    return star.replacing(tables)
+        star = _on_days(star, star.dates.where(date_filter))
+    if customer_filter is None:
+        return star
+    customers = star.customers.where(customer_filter)
+    chosen = customers.select("customer_id")
+    join = join_for(chosen)
+    facts = {own: join(star[own], chosen, ["customer_id"], "left_semi") for own in FACT_DATE_KEYS}
+    return star.replacing({DIM_CUSTOMER: customers, **facts})
+
+
+def _on_days(star: Star, days: DataFrame) -> Star:
+    """The first and last day are applied as literals, which reach the scans as a join cannot."""
+    first, last = days.agg(F.min("calendar_date"), F.max("calendar_date")).first()
+
+    def facts(fact: TableSpec) -> DataFrame:
+        if first is None:
+            return star[fact].limit(0)
+        key = FACT_DATE_KEYS[fact]
+        in_range = F.col(key).between(date_key(F.lit(first)), date_key(F.lit(last)))
+        keys = F.broadcast(days.select(F.col("date_key").alias(key)))
+        return star.open_days(fact, first, last).where(in_range).join(keys, key, "left_semi")
+
+    return star.replacing({DIM_DATE: days, **{fact: facts(fact) for fact in FACT_DATE_KEYS}})

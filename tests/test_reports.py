@@ -7,8 +7,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from lendmart.model import STAR_TABLES
 from lendmart.plans.star import slice_star
 from lendmart.reports import history, portfolio, queries
+from lendmart.warehouse.publish import FolderDestination
 from tests.support import customer, disbursement, origination, payment, rows_of, star_of
 
 
@@ -83,6 +85,23 @@ def test_key_and_calendar_filters_reach_the_payment_scan(plan_of):
     assert "IsNotNull(loan_id)" in pushed and "GreaterThanOrEqual(payment_date" in pushed
 
 
+def test_a_date_filter_reaches_the_payment_feed(plan_of):
+    bounds = "GreaterThanOrEqual(payment_date,2024-01-01), LessThanOrEqual(payment_date,2024-12-31)"
+    assert bounds in plan_of(queries.sliced_portfolio)
+
+
+def test_a_date_filter_prunes_the_published_facts(spark, star, plan_of, tmp_path):
+    serving = FolderDestination(spark, tmp_path)
+    keyed = {spec: star[spec].withColumn(spec.surrogate_key, F.lit(1)) for spec in STAR_TABLES[1:]}
+    serving.deliver(star.replacing(keyed))
+    sliced = slice_star(slice_star(serving.read()), date_filter="calendar_year = 2024")
+    for fact in (sliced.loans, sliced.payments):
+        plan = plan_of(lambda *_: fact)
+        assert re.search(r"PartitionFilters: \[[^]]*data_year#\d+ >= 2024", plan)
+        assert fact.count() == 2
+    assert slice_star(serving.read(), date_filter="false").loans.isEmpty()
+
+
 def test_a_report_reads_only_the_feeds_and_columns_that_it_needs(plan_of):
     assert "disburse" not in plan_of(queries.monthly_originations)
     assert "payment_status" not in plan_of(queries.monthly_cash_flow)
