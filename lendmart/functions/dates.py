@@ -17,8 +17,13 @@ def key_year(key: str) -> Column:
     return (F.col(key) / 10000).cast("int")
 
 
+def key_year_month(key: str) -> Column:
+    """YYYYMM."""
+    return (F.col(key) / 100).cast("int")
+
+
 def _key_month_of_year(key: str) -> Column:
-    return (F.col(key) / 100).cast("int") % 100
+    return key_year_month(key) % 100
 
 
 def key_date(key: str) -> Column:
@@ -34,11 +39,6 @@ def month_number(day: date) -> int:
     return day.year * 12 + day.month - 1
 
 
-def month_key(month: int) -> int:
-    """The date key of the first day of the month with that number."""
-    return month // 12 * 10000 + (month % 12 + 1) * 100 + 1
-
-
 def month_start(month: str) -> Column:
     """The first day of the month with that number."""
     return F.make_date((F.col(month) / 12).cast("int"), F.col(month) % 12 + 1, F.lit(1))

@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.status import LATE, MISSED
 from lendmart.functions.text import standardized
-from lendmart.model import Feeds, FeedSpec
+from lendmart.model import Feeds
 
 
-def with_standard_loan_ids(feeds: Feeds) -> Feeds:
-    """The feeds with every variant of a loan id in one spelling."""
+def with_standard_loan_id(records: DataFrame) -> DataFrame:
+    """The records with every variant of a loan id in one spelling."""
+    if "loan_id" not in records.columns:
+        return records
+    return records.withColumn("loan_id", standardized(F.col("loan_id")))
 
-    def folded(feed: FeedSpec) -> DataFrame:
-        if "loan_id" not in feed.columns:
-            return feeds[feed]
-        return feeds[feed].withColumn("loan_id", standardized(F.col("loan_id")))
 
-    return Feeds(folded)
+def with_standard_loan_ids(feeds: Feeds) -> Feeds:
+    return Feeds(lambda feed: with_standard_loan_id(feeds[feed]))
 
 
 def with_standard_statuses(payments: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from lendmart.sources.versions import (
     CHANGED,
     COMPACTED,
     FULL,
+    PASSING,
     VERSION_COLUMN,
     Version,
     VersionedFolder,
@@ -27,25 +28,33 @@ from lendmart.sources.versions import (
 # A row of an upsert that has this column set removes its key from the table.
 DELETED = "is_deleted"
 
+PARTITION_COLUMN = "part"
 MAX_VERSIONS = 30
 
 _SCHEMA_FILE = "_schema.json"
 
 
 class Table:
-    """A table that is replaced or appended to.
+    """A table that is replaced or appended to, with a Parquet partition per value of `partition`.
 
     Every write takes an optional `tag` and happens at most once per tag. It returns the rows as
     they were stored, with any audit columns beyond the declared ones; `read` leaves those out.
-    Once the table spans more than `max_versions`, those after its base are compacted into one.
+    Rows that derive from the table itself come with their `basis`, its `head` before it was read.
     """
 
-    def __init__(self, folder: Folder, schema: T.StructType, max_versions: int = MAX_VERSIONS):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: T.StructType,
+        max_versions: int = MAX_VERSIONS,
+        partition: Column | None = None,
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
         self.versions = VersionedFolder(folder)
         self.max_versions = max_versions
+        self.partition = partition
 
     def create(self) -> None:
         """Declare the table if it is missing; refuse one that was declared differently."""
@@ -56,9 +65,12 @@ class Table:
         if declared and T.StructType.fromJson(json.loads(declared)) != self.schema:
             raise ValueError(f"{self.folder.path} holds a table with other columns")
 
-    def has(self, tag: str) -> bool:
+    def has(self, tag: str | None) -> bool:
         return self.versions.find(tag) is not None
 
+    def head(self) -> int:
+        return self.versions.head()
+
     def tags(self) -> list[str]:
         """The tags of the writes that changed the table, oldest first."""
         return [version.tag for version in self.versions.committed() if version.kind != COMPACTED]
@@ -67,8 +79,14 @@ class Table:
         """The table as it is now. Later writes do not affect the result."""
         return self._scan(self.versions.live(), self.schema)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        return self._write(rows, FULL, tag)
+    def written(self, tag: str, schema: T.StructType) -> DataFrame:
+        """Declared and audit columns of the rows that the write with this tag stored."""
+        return self._scan([self.versions.find(tag)], schema)
+
+    def replace(
+        self, rows: DataFrame, tag: str | None = None, basis: int | None = None
+    ) -> DataFrame:
+        return self._write(rows, FULL, tag, basis)
 
     def append(
         self, rows: DataFrame, tag: str | None = None, defaults: Mapping[str, Column] | None = None
@@ -78,32 +96,60 @@ class Table:
         if unknown := [name for name in rows.columns if name not in self.schema.names]:
             raise ValueError(f"{self.folder.path} has no columns {unknown}")
         omitted = {name: F.lit(None) for name in self.schema.names} | dict(defaults or {})
-        return self._write(with_defaults(rows, omitted), APPENDED, tag)
+        return self._write(with_defaults(rows, omitted), APPENDED, tag, None)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, basis: int | None) -> DataFrame:
         self.create()
         rows = conform(rows, self.schema, keep_others=True)
-        version = self.versions.write_once(kind, tag, rows.write.parquet)
+        version = self._commit(rows, kind, tag, basis)
         if kind != FULL and len(live := self.versions.live()) > self.max_versions:
-            self.versions.write_once(COMPACTED, None, self._combined(live[1:]).write.parquet)
+            self._compact(live)
         return self._scan([version], rows.schema)
 
-    def _combined(self, versions: Sequence[Version]) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, tag: str | None, basis: int | None) -> Version:
+        writer = rows.write
+        if self.partition is not None:
+            parted = rows.withColumn(PARTITION_COLUMN, self.partition)
+            writer = parted.write.partitionBy(PARTITION_COLUMN)
+        return self.versions.write_once(kind, tag, writer.parquet, basis)
+
+    def _compact(self, live: Sequence[Version]) -> None:
+        """Fold the newest versions into one, and an older one only if they have outgrown it.
+
+        A row is thus rewritten about once for each doubling of the table.
+        """
+        first, folded_rows = len(live) - 2, self._scan(live[-2:], self.schema).count()
+        while first and (rows := self._scan([live[first - 1]], self.schema).count()) <= folded_rows:
+            first, folded_rows = first - 1, folded_rows + rows
+        combined = self._combined(live[first:], as_base=first == 0)
+        self._commit(combined, COMPACTED, f"{PASSING}{live[first].number}", live[-1].number)
+
+    def _combined(self, versions: Sequence[Version], as_base: bool) -> DataFrame:
         """The rows of one version that has the effect of all these."""
         return self._scan(versions, self.schema)
 
-    def _scan(self, versions: Sequence[Version], schema: T.StructType) -> DataFrame:
-        if not versions:
+    def _scan(
+        self,
+        versions: Sequence[Version],
+        schema: T.StructType,
+        partitions: Collection[object] | None = None,
+    ) -> DataFrame:
+        paths = [self.versions.path(version.number) for version in versions]
+        if partitions is not None:
+            wanted = {f"{PARTITION_COLUMN}={value}" for value in partitions}
+            folders = (Folder(self.spark, path) for path in paths)
+            paths = [(own / name).path for own in folders for name in own.names() if name in wanted]
+        if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        paths = [self.versions.path(version.number) for version in versions]
         return reader.parquet(*paths).select(schema.names)
 
 
 class KeyedTable(Table):
     """A table with one row per `key`, which can also take changes without being rewritten.
 
-    `upsert` stores only the changed rows, and reads let the newest version of a key win.
+    `upsert` stores only the changed rows, and reads let the newest version of a key win. A key
+    must never move to another partition.
     """
 
     def __init__(
@@ -112,44 +158,52 @@ class KeyedTable(Table):
         schema: T.StructType,
         key: Sequence[str],
         max_versions: int = MAX_VERSIONS,
+        partition: Column | None = None,
     ):
-        super().__init__(folder, schema, max_versions)
+        super().__init__(folder, schema, max_versions, partition)
         self.key = list(key)
 
     def read(self) -> DataFrame:
         versions = self.versions.live()
-        base, later = self._entries(versions[:1]), versions[1:]
-        if not later:
+        base = self._entries(versions[:1])
+        if len(versions) < 2:
             return self._present(base)
-        unchanged = missing_keys(base, self._entries(later), self.key, null_safe=True)
-        return self._present(unchanged).unionByName(self._present(self._combined(later)))
+        later = self._entries(versions[1:])
+        unchanged = missing_keys(base, later, self.key, null_safe=True)
+        return self._present(unchanged.unionByName(self._newest(later)))
 
-    def lookup(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The rows that pass `where` and equal some row of `wanted` in its columns.
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal some row of `wanted` in its columns.
 
-        Both apply before versions are compared, so only the matching rows are shuffled. They
-        may therefore name only columns that never change for a key.
+        Only the partitions that `wanted` touches are opened, and only matching rows are shuffled.
+        Its columns must therefore decide the partition, and never change for a key.
         """
-        versions = self.versions.live()
-        entries = self._entries(versions)
-        if where is not None:
-            entries = entries.where(where)
+        versions, partitions = self.versions.live(), None
+        if versions and self.partition is not None:
+            partitions = [value for (value,) in wanted.select(self.partition).distinct().collect()]
+        entries = self._entries(versions, partitions)
         matching = join_on(entries, wanted.distinct(), wanted.columns, "left_semi", null_safe=True)
-        if len(versions) > 1:
-            matching = latest_by_key(matching, self.key, [VERSION_COLUMN])
-        return self._present(matching)
+        return self._present(self._newest(matching) if len(versions) > 1 else matching)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, tag: str | None = None, basis: int | None = None
+    ) -> DataFrame:
         """Store new, changed and `DELETED` rows, at most one per key."""
-        return self._write(rows, CHANGED, tag)
+        return self._write(rows, CHANGED, tag, basis)
 
-    def _combined(self, versions: Sequence[Version]) -> DataFrame:
-        newest = latest_by_key(self._entries(versions), self.key, [VERSION_COLUMN])
-        return newest.drop(VERSION_COLUMN)
+    def _combined(self, versions: Sequence[Version], as_base: bool) -> DataFrame:
+        """A base has nothing beneath it to hide, so it leaves the deleted keys out."""
+        newest = self._newest(self._entries(versions))
+        return self._present(newest) if as_base else newest.drop(VERSION_COLUMN)
 
-    def _entries(self, versions: Sequence[Version]) -> DataFrame:
+    def _entries(
+        self, versions: Sequence[Version], partitions: Collection[object] | None = None
+    ) -> DataFrame:
         marks = T.StructType().add(DELETED, T.BooleanType()).add(VERSION_COLUMN, T.LongType())
-        return self._scan(versions, T.StructType([*self.schema, *marks]))
+        return self._scan(versions, T.StructType([*self.schema, *marks]), partitions)
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        return latest_by_key(entries, self.key, [VERSION_COLUMN])
 
     def _present(self, entries: DataFrame) -> DataFrame:
         return entries.where(~F.col(DELETED).eqNullSafe(True)).select(self.schema.names)

@@ -16,16 +16,22 @@ from lendmart.folders import Folder
 VERSION_COLUMN = "version"
 
 # Kinds of version. The newest full one, or else the very first, is the base that later ones build
-# on. A compacted one stands for all the versions between the base and itself.
+# on. A compacted one stands for all versions from the one that its tag names up to itself.
 FULL, APPENDED, CHANGED, COMPACTED = "full", "appended", "changed", "compacted"
 
-REMEMBERED_WRITES = 1000
+# A tag with this prefix is never repeated long after its write, as that of a stream batch is not.
+# Only such markers may expire, and only after so many newer writes.
+PASSING, REMEMBERED_WRITES = "~", 1000
 
 _FOLDER_NAME = re.compile(rf"{VERSION_COLUMN}=(\d+)")
-_TAG = re.compile(r"[\w.-]+", re.ASCII)
+_TAG = re.compile(rf"{PASSING}?[\w.-]+", re.ASCII)
 _MARKER_NAME = re.compile(rf"_committed\.(\d+)\.([a-z]+)\.({_TAG.pattern})")
 
 
+class ConcurrentWriteError(Exception):
+    """Another job changed a table after this one had read it. Run this one again."""
+
+
 class Version(NamedTuple):
     """A committed write. `tag` names the load step or batch that made it."""
 
@@ -56,14 +62,15 @@ class VersionedFolder:
             if version.kind == FULL:
                 live.clear()
             elif version.kind == COMPACTED:
-                del live[1:]
+                first = int(version.tag.removeprefix(PASSING))
+                live = [earlier for earlier in live if earlier.number < first]
             live.append(version)
         return live
 
     def obsolete_paths(self, remembered: int = REMEMBERED_WRITES) -> list[str]:
-        """The folders of superseded and stopped writes, and the markers of old superseded ones.
+        """The folders of superseded and stopped writes, and old markers with `PASSING` tags.
 
-        No new reader opens them. Once a marker is gone, its tag can be written again.
+        No new reader opens them. The markers of loads stay, so that no load ever applies twice.
         """
         live = [version.number for version in self.live()]
         folders = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
@@ -71,12 +78,16 @@ class VersionedFolder:
         old = [version for version in self.committed()[:-remembered] if version.number not in live]
         return [
             *(self.path(number) for number in unused if live and number < live[-1]),
-            *((self.folder / version.marker).path for version in old),
+            *((self.folder / version.marker).path for version in old if version.tag[0] == PASSING),
         ]
 
     def find(self, tag: str | None) -> Version | None:
         return next((version for version in self.committed() if version.tag == tag), None)
 
+    def head(self) -> int:
+        """The number of the newest complete version; 0 if there is none."""
+        return max((version.number for version in self.committed()), default=0)
+
     def next_number(self) -> int:
         """A number that no write has used, not even one that stopped."""
         names = self.folder.names()
@@ -86,18 +97,24 @@ class VersionedFolder:
     def path(self, number: int) -> str:
         return f"{self.folder.path}/{VERSION_COLUMN}={number}"
 
-    def write_once(self, kind: str, tag: str | None, write: Callable[[str], object]) -> Version:
+    def write_once(
+        self, kind: str, tag: str | None, write: Callable[[str], object], basis: int | None = None
+    ) -> Version:
         """Let `write` fill a new version's path, unless `tag` is committed already.
 
-        This is what makes a step safe to repeat after a stop. Without a tag it always writes.
+        This is what makes a step safe to repeat after a stop. Without a tag it always writes. It
+        refuses to commit if the `head` is no longer `basis`, or what it was when the write began.
         """
         if tag is not None:
             if not _TAG.fullmatch(tag):
                 raise ValueError(f"{tag!r} may hold only letters, digits, '_', '.' and '-'")
             if done := self.find(tag):
                 return done
+        basis = self.head() if basis is None else basis
         number = self.next_number()
-        version = Version(number, kind, tag or f"untagged-{number}")
+        version = Version(number, kind, tag or f"{PASSING}untagged-{number}")
         write(self.path(number))
+        if self.head() != basis:
+            raise ConcurrentWriteError(f"Another job wrote to {self.folder.path} meanwhile")
         self.folder.create_file(version.marker)
         return version

@@ -13,7 +13,7 @@ from lendmart.model import CUSTOMERS, Feeds
 from lendmart.operators.merge import insert_missing
 from lendmart.plans.balances import refresh_balances
 from lendmart.plans.calendar import FIRST_DAY, LAST_DAY, calendar_days
-from lendmart.plans.case_folding import with_standard_statuses
+from lendmart.plans.case_folding import with_standard_loan_id, with_standard_statuses
 from lendmart.plans.records import loan_facts, newest_records, payment_facts
 from lendmart.warehouse.store import Warehouse
 
@@ -28,7 +28,8 @@ def load_calendar(
     table = warehouse.dates
     days = calendar_days(warehouse.spark, start, end)
     days = days.withColumn("added_by_load", F.lit(table.versions.next_number()))
-    return table.replace(insert_missing(table.read(), days, ["date_key"]), tag)
+    basis = table.head()
+    return table.replace(insert_missing(table.read(), days, ["date_key"]), tag, basis)
 
 
 def load_customers(
@@ -47,6 +48,7 @@ def load_loans(
     A reloaded loan's status goes back to that of its application until `refresh_statuses` runs,
     and it loses its disbursed amount unless its disbursement is staged too.
     """
+    staged = warehouse.spelled(staged)
     loans = loan_facts(staged.originations, staged.disbursements, warehouse.calendar())
     return warehouse.loans.merge(loans, tag, DERIVED_LOAN_COLUMNS, changes_only=changes_only)
 
@@ -57,22 +59,28 @@ def load_payments(
     tag: str | None = None,
     changes_only: bool = False,
     match_null_amounts: bool = False,
-    standard_statuses: bool = False,
 ) -> DataFrame:
     """Insert new payments and overwrite the split and status of known ones.
 
     As in SQL, a null amount equals nothing, so such a payment is stored again by every load that
     stages it. `match_null_amounts` prevents that.
     """
-    payments = payment_facts(staged.repayments, warehouse.calendar())
-    if standard_statuses:
-        payments = with_standard_statuses(payments)
+    payments = payments_to_store(warehouse, staged.repayments)
     return warehouse.payments.merge(
         payments, tag, null_safe=match_null_amounts, changes_only=changes_only
     )
 
 
+def payments_to_store(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The distinct payments among some records, by the warehouse's calendar and case rule."""
+    if not warehouse.ignores_case():
+        return payment_facts(records, warehouse.calendar())
+    records = with_standard_loan_id(records)
+    return with_standard_statuses(payment_facts(records, warehouse.calendar()))
+
+
 def refresh_statuses(warehouse: Warehouse, tag: str | None = None) -> DataFrame:
     """Recompute the balances and status of every stored loan from the stored payments."""
+    basis = warehouse.loans.head()
     loans = refresh_balances(warehouse.loans.read(), warehouse.payments.read())
-    return warehouse.loans.replace(loans, tag)
+    return warehouse.loans.replace(loans, tag, basis)

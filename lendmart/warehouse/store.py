@@ -4,52 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmart import model
 from lendmart.folders import Folder, ScratchFolder
+from lendmart.functions.dates import key_year_month
 from lendmart.model import Feeds, FeedSpec, Field, Star, TableSpec, ValidationError, schema_of
 from lendmart.monitoring.run_log import RunLog
 from lendmart.plans.calendar import Calendar
+from lendmart.plans.case_folding import with_standard_loan_ids
 from lendmart.sources.tables import KeyedTable, Table
 from lendmart.sources.versions import VersionedFolder
+from lendmart.warehouse.staging_tables import StagingTable
 from lendmart.warehouse.surrogate_tables import SurrogateKeyTable
 
-_SOURCE = Field("source_table", model.TEXT)
-_REASON = Field("reason", model.TEXT)
-
-# What staging and its quarantine record about a row, after the feed's own columns.
-_STAGED_FIELDS = (model.RECEIVED_ON, _SOURCE, Field("file_name", model.TEXT))
-_REJECTED_FIELDS = (
-    model.RECEIVED_ON,
-    _SOURCE,
-    *model.LINE_FIELDS,
-    _REASON,
-    Field("column_name", model.TEXT),
-)
+DEFAULT_BUCKETS = 8
+
 _SKIPPED_FIELDS = (
-    _SOURCE,
+    Field("source_table", model.TEXT),
     Field("record_id", model.ID),
     model.LOAN_ID,
     model.CUSTOMER_ID,
     Field("business_date", model.DAY),
     Field("amount", model.MONEY),
-    _REASON,
+    Field("reason", model.TEXT),
+    Field("repayment", model.REPAYMENTS.schema),
 )
 
 
 class Warehouse:
-    """Staging, the star schema, the quarantines and the run log under one folder."""
+    """Staging, the star schema, the quarantines and the run log under one folder.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Payments are partitioned by month, and the other keyed tables into `buckets` by a hash of their
+    key. Their number is recorded when it is first given, and cannot change once there are rows.
+    With a divisor of the shuffle partitions, a task writes to one bucket only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.log = RunLog(self.folder / "run_log")
+        self.runs = VersionedFolder(self.folder / "runs")
         star = self.folder / "star"
+        keyed = (model.DIM_CUSTOMER, model.FACT_LOAN, model.FACT_REPAYMENT)
+        self.buckets = int(self._settled("buckets", buckets, DEFAULT_BUCKETS, keyed))
         self.dates = Table(star / model.DIM_DATE.name, model.DIM_DATE.stored_schema)
-        self.customers = SurrogateKeyTable(star, model.DIM_CUSTOMER)
-        self.loans = SurrogateKeyTable(star, model.FACT_LOAN)
-        self.payments = SurrogateKeyTable(star, model.FACT_REPAYMENT, "payment_date_key")
+        self.customers = SurrogateKeyTable(star, model.DIM_CUSTOMER, self._bucket("customer_id"))
+        self.loans = SurrogateKeyTable(star, model.FACT_LOAN, self._bucket("loan_id"))
+        month = key_year_month("payment_date_key")
+        self.payments = SurrogateKeyTable(star, model.FACT_REPAYMENT, month, gather=True)
         quarantine = self.folder / "quarantine"
         self.skipped = Table(quarantine / "facts", schema_of(_SKIPPED_FIELDS))
         self.skipped_by_streams = Table(quarantine / "streamed_facts", schema_of(_SKIPPED_FIELDS))
@@ -59,17 +63,32 @@ class Warehouse:
         """An empty warehouse in shared storage that lasts as long as the Spark application."""
         return cls(spark, ScratchFolder(spark, "warehouse").path)
 
-    def staging(self, feed: FeedSpec) -> Table:
-        return Table(self.folder / "staging" / feed.name, schema_of(feed.fields + _STAGED_FIELDS))
+    def ignore_case(self) -> None:
+        """From now on, every load and stream matches loan ids and statuses whatever their case."""
+        self._settled("case", "ignored", "exact", (model.FACT_LOAN, model.FACT_REPAYMENT))
+
+    def ignores_case(self) -> bool:
+        return self.folder.note("case") == "ignored"
 
-    def rejected(self, feed: FeedSpec) -> Table:
-        """The records and lines that could not be staged."""
-        folder = self.folder / "quarantine" / feed.name
-        return Table(folder, schema_of(feed.fields + _REJECTED_FIELDS))
+    def spelled(self, feeds: Feeds) -> Feeds:
+        """The feeds with their loan ids as this warehouse stores them."""
+        return with_standard_loan_ids(feeds) if self.ignores_case() else feeds
+
+    def staging(self, feed: FeedSpec) -> StagingTable:
+        return StagingTable(self.folder / "staging", feed)
+
+    def set_aside(self, feed: FeedSpec) -> StagingTable:
+        """The records that were rejected outside an ingest, by a stream for one."""
+        return StagingTable(self.folder / "quarantine", feed)
+
+    def rejected(self, feed: FeedSpec) -> DataFrame:
+        """The records and lines that failed validation, each with its reason."""
+        return self.staging(feed).rejected().unionByName(self.set_aside(feed).rejected())
 
     def derived(self, name: str, fields: Sequence[Field], key: Sequence[str]) -> KeyedTable:
         """A table that a job maintains beside the star schema."""
-        return KeyedTable(self.folder / "derived" / name, schema_of(fields), key)
+        folder = self.folder / "derived" / name
+        return KeyedTable(folder, schema_of(fields), key, partition=self._bucket(key[0]))
 
     @property
     def star_tables(self) -> dict[TableSpec, Table]:
@@ -99,3 +118,19 @@ class Warehouse:
 
     def star(self) -> Star:
         return Star(lambda spec: self.star_tables[spec].read())
+
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.hash(key), F.lit(self.buckets))
+
+    def _settled(
+        self, setting: str, wanted: object, default: object, affected: Sequence[TableSpec]
+    ) -> str:
+        """The recorded value of a setting, which can be chosen only while `affected` are empty."""
+        noted = self.folder.note(setting)
+        current = noted or str(default)
+        if wanted is None or str(wanted) == current:
+            return current
+        if noted or any(VersionedFolder(self.folder / "star" / t.name).head() for t in affected):
+            raise ValidationError(f"{self.folder.path} was set up with {setting} {current}")
+        self.folder.leave_note(setting, wanted)
+        return str(wanted)

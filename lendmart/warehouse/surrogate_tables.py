@@ -1,33 +1,31 @@
 """Dimensions and facts: merged by business key, identified by surrogate key."""
 
 from collections.abc import Callable, Collection, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.folders import Folder
-from lendmart.functions.dates import key_month, month_key
 from lendmart.model import TableSpec
 from lendmart.operators.merge import KEPT, MERGE_ACTION, missing_keys, upsert
 from lendmart.operators.numbering import fill_keys
-from lendmart.sources.tables import KeyedTable
+from lendmart.sources.tables import PARTITION_COLUMN, KeyedTable
 from lendmart.sources.versions import Version
 
 
 class SurrogateKeyTable(KeyedTable):
     """A table whose rows get a surrogate key when they are inserted, and keep it.
 
-    If the business key includes a `date_key`, each file is sorted by it, so that a delivery or a
-    report about a few months skips the rest of the table.
+    `partition` must follow from the business key. If a merge scatters every partition over all
+    tasks, `gather` its rows again, or each task would write a small file into each.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec, date_key: str | None = None):
-        super().__init__(folder / spec.name, spec.stored_schema, [spec.surrogate_key])
+    def __init__(self, folder: Folder, spec: TableSpec, partition: Column, gather: bool = False):
+        keys = [spec.surrogate_key]
+        super().__init__(folder / spec.name, spec.stored_schema, keys, partition=partition)
         self.spec = spec
-        self._date_key = date_key
-        self._order = sorted(spec.key, key=lambda name: name != date_key)
+        self._gather = gather
 
     def merge(
         self,
@@ -43,9 +41,9 @@ class SurrogateKeyTable(KeyedTable):
         `changes_only` writes just the inserted and updated rows.
         """
         merged = partial(upsert, keys=self.spec.key, insert_only=insert_only, null_safe=null_safe)
-        before = self.read()
+        basis, before = self.head(), self.read()
         if not changes_only:
-            return self.replace(self._with_keys(merged(before, incoming)), tag)
+            return self.replace(self._with_keys(merged(before, incoming)), tag, basis)
         is_change = F.col(MERGE_ACTION) != KEPT
         changes = self.apply(incoming, lambda *sides: merged(*sides).where(is_change), tag)
         kept = missing_keys(before, changes, self.key).withColumn(MERGE_ACTION, F.lit(KEPT))
@@ -58,33 +56,30 @@ class SurrogateKeyTable(KeyedTable):
         tag: str | None = None,
     ) -> DataFrame:
         """Store and return `changes(stored, delivery)`, given the stored rows of the same keys."""
-        if not self.tags():
-            return self.upsert(self._with_keys(changes(self.read(), delivery)), tag)
+        if not (basis := self.head()):
+            return self.upsert(self._with_keys(changes(self.read(), delivery)), tag, basis)
         # Once it is cached, Spark knows the delivery's size and broadcasts its keys if it can.
         delivery.persist()
         try:
-            stored = self.lookup(delivery.select(*self.spec.key), self._reach_of(delivery))
-            return self.upsert(self._with_keys(changes(stored, delivery)), tag)
+            stored = self.lookup(delivery.select(*self.spec.key))
+            return self.upsert(self._with_keys(changes(stored, delivery)), tag, basis)
         finally:
             delivery.unpersist()
 
-    def _combined(self, versions: Sequence[Version]) -> DataFrame:
-        return super()._combined(versions).sortWithinPartitions(self._order)
+    def _combined(self, versions: Sequence[Version], as_base: bool) -> DataFrame:
+        return self._gathered(super()._combined(versions, as_base))
 
-    def _reach_of(self, delivery: DataFrame) -> Column:
-        """Read a delivery, filling its cache, and give a filter for the rows that it can match."""
-        if self._date_key is None:
-            return F.lit(delivery.count() > 0)
-        months = {row[0] for row in delivery.select(key_month(self._date_key)).distinct().collect()}
-        firsts = sorted(month for month in months if month - 1 not in months)
-        lasts = sorted(month for month in months if month + 1 not in months)
-        key = F.col(self._date_key)
-        runs = [(key >= month_key(a)) & (key < month_key(b + 1)) for a, b in zip(firsts, lasts)]
-        return reduce(or_, runs, F.lit(False))
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing splits a partition that is too large for one task."""
+        if not self._gather:
+            return rows
+        parted = rows.withColumn(PARTITION_COLUMN, self.partition)
+        return parted.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
 
     def _with_keys(self, rows: DataFrame) -> DataFrame:
         """Give rows without a surrogate key one that exceeds all stored keys."""
-        return fill_keys(rows, self.spec.surrogate_key, self._last_key(), self._order)
+        order = [self.partition, *self.spec.key]
+        return fill_keys(self._gathered(rows), self.spec.surrogate_key, self._last_key(), order)
 
     def _last_key(self) -> int:
         """The greatest stored key. It is noted beside the data, so no version is read twice."""

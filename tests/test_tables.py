@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from lendmart.folders import Folder, ScratchFolder, materialize
 from lendmart.sources.tables import DELETED, KeyedTable, Table
+from lendmart.sources.versions import COMPACTED, PASSING, ConcurrentWriteError
 from tests.support import rows_of
 
 SCHEMA = T.StructType().add("key", T.LongType()).add("value", T.StringType())
@@ -90,16 +91,43 @@ def test_upserts_and_deletions_apply_with_or_without_compaction(folder, rows, ma
 def test_a_table_does_not_need_its_obsolete_paths(spark, folder, rows, tmp_path):
     table = KeyedTable(folder, SCHEMA, ["key"], max_versions=3)
     for number in range(5):
-        table.upsert(rows((number % 3, str(number))), f"batch-{number}")
+        table.upsert(rows((number % 3, str(number))), f"{PASSING * (number != 1)}batch-{number}")
     obsolete = [Path(path).name for path in table.versions.obsolete_paths(remembered=3)]
     shutil.copytree(folder.path, tmp_path / "expired", ignore=shutil.ignore_patterns(*obsolete))
 
     expired = KeyedTable(Folder(spark, tmp_path / "expired"), SCHEMA, ["key"])
-    assert expired.tags() == ["batch-0", "batch-3", "batch-4"]
+    assert expired.tags() == ["batch-1", "~batch-3", "~batch-4"]
     expired.upsert(rows((9, "new")))
     assert rows_of(expired.read()) == [(0, "3"), (1, "4"), (2, "2"), (9, "new")]
 
 
+def test_compaction_leaves_large_old_versions_alone(spark, folder):
+    table, batches = Table(folder, SCHEMA, max_versions=5), 30
+    for _ in range(batches):
+        table.append(spark.range(10, numPartitions=1).toDF("key"))
+    compacted = [v.number for v in table.versions.committed() if v.kind == COMPACTED]
+    rewritten = sum(spark.read.parquet(table.versions.path(n)).count() for n in compacted)
+    assert table.read().count() == 10 * batches and rewritten < 2 * 10 * batches
+
+
+def test_a_new_base_drops_the_deleted_keys(spark, folder, rows):
+    table = KeyedTable(folder, SCHEMA, ["key"], max_versions=2, partition=F.col("key") % 2)
+    table.upsert(rows((1, "a")))
+    table.upsert(rows((1, "a")).withColumn(DELETED, F.lit(True)))
+    table.upsert(rows((2, "b")))
+    (base,) = table.versions.live()
+    assert rows_of(spark.read.parquet(table.versions.path(base.number)), "key") == [(2,)]
+
+
+def test_a_write_from_an_outdated_read_is_refused(folder, rows):
+    table = KeyedTable(folder, SCHEMA, ["key"])
+    basis, before = table.head(), table.read()
+    table.upsert(rows((1, "meanwhile")))
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(before.union(rows((2, "late"))), basis=basis)
+    assert rows_of(table.read()) == [(1, "meanwhile")]
+
+
 def test_a_scratch_folder_removes_only_itself(spark, rows):
     other = materialize(rows((1, "a")), "kept")
     with ScratchFolder(spark, "batch") as scratch:
