@@ -88,7 +88,7 @@ class ScratchFolder(Folder):
         self._file_system.delete(self._own_path, True)
 
 
-def materialize(rows: DataFrame, label: str, scratch: ScratchFolder | None = None) -> DataFrame:
+def materialize(rows: DataFrame, label: str, scratch: Folder | None = None) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
     spark = rows.sparkSession
     path = ((scratch or ScratchFolder(spark, "rows")) / label).path

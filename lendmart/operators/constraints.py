@@ -23,21 +23,24 @@ class Fault(NamedTuple):
 
 
 class Validated(NamedTuple):
-    """Sound rows, and the others with the `reason` and `column_name` of their first fault."""
+    """Rows with the `reason` and `column_name` of their first fault, or nulls if they are sound."""
 
-    accepted: DataFrame
-    rejected: DataFrame
+    rows: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.rows.where(F.isnull("reason")).drop("reason", "column_name")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.rows.where(F.isnotnull("reason"))
 
 
 def validate_rows(rows: DataFrame, spec: TableSpec) -> Validated:
-    """Split rows by whether they fit `spec`. Both parts come in its types."""
+    """Mark the rows that do not fit `spec`, and bring all of them to its types."""
     faults = cell_faults(rows, spec)
     typed = {field.name: F.col(field.name).try_cast(field.type) for field in spec.fields}
-    is_faulty = _any_of(faults)
-    return Validated(
-        accepted=rows.where(~is_faulty.eqNullSafe(True)).withColumns(typed),
-        rejected=with_first_fault(rows.where(is_faulty), faults).withColumns(typed),
-    )
+    return Validated(with_first_fault(rows, faults).withColumns(typed))
 
 
 def cell_faults(rows: DataFrame, spec: TableSpec) -> list[Fault]:

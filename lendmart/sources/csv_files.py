@@ -7,11 +7,13 @@ read as text and checked one by one.
 
 from __future__ import annotations
 
+from enum import Enum, auto
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendmart.folders import ScratchFolder, materialize
+from lendmart.folders import Folder, materialize
 from lendmart.model import Field, TableSpec
 from lendmart.operators.constraints import (
     BAD_VALUE,
@@ -40,6 +42,14 @@ _DATE = f"(?:(?!0000)[0-9]{{4}}-{_MONTH_AND_DAY}|{_LEAP_YEAR}-02-29)"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
+class Headers(Enum):
+    """How a header may spell loan_id: only so, also as LoanID, or in any case and underscoring."""
+
+    EXACT = auto()
+    CAPITALIZED = auto()
+    ANY = auto()
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name`, `line_no` and `line_text` of every line of the files in a folder."""
     return number_lines(with_origin(spark.read.options(**TEXT_OPTIONS).text(folder)))
@@ -54,7 +64,7 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, scratch: ScratchFolder | None = None) -> DataFrame:
+def number_lines(lines: DataFrame, scratch: Folder | None = None) -> DataFrame:
     """Number the lines of each file from 1, given `with_origin` rows in reading order.
 
     A large file is read in many splits. Each task numbers its own lines, and only the line
@@ -71,38 +81,46 @@ def number_lines(lines: DataFrame, scratch: ScratchFolder | None = None) -> Data
     )
 
 
-def is_valid_header(spec: TableSpec, any_spelling: bool = False) -> Column:
-    """Line 1 with the column names in order; with `any_spelling`, case and underscores aside."""
-    given, expected = _content(), ",".join(spec.columns)
-    if any_spelling:
-        given, expected = F.lower(F.replace(given, F.lit("_"))), bare_name(expected)
-    return (F.col("line_no") == 1) & (given == expected)
+def capitalized_header(spec: TableSpec) -> str:
+    """The header as many senders write it: RepaymentID,LoanID,CustomerID,PaymentDate,..."""
+    return ",".join(name.title().replace("_Id", "ID").replace("_", "") for name in spec.columns)
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec, any_spelling: bool = False) -> Validated:
+def is_valid_header(spec: TableSpec, headers: Headers = Headers.EXACT) -> Column:
+    """Whether this is line 1, and has the column names in order."""
+    given, expected = _content(), [",".join(spec.columns)]
+    if headers == Headers.CAPITALIZED:
+        expected.append(capitalized_header(spec))
+    elif headers == Headers.ANY:
+        given, expected = F.lower(F.replace(given, F.lit("_"))), [bare_name(expected[0])]
+    return (F.col("line_no") == 1) & given.isin(expected)
+
+
+def parse_lines(lines: DataFrame, spec: TableSpec, headers: Headers = Headers.EXACT) -> Validated:
     """Validate every line but the valid headers. Accepted lines gain the typed columns of `spec`.
 
     One pattern for the whole line decides; only a rejected line is examined field by field.
     """
-    is_header = is_valid_header(spec, any_spelling)
+    is_header = is_valid_header(spec, headers)
     headed_files = lines.where(is_header).select("file_name", F.lit(True).alias("has_header"))
     records = lookup_join(lines.where(~is_header), headed_files, ["file_name"], "left")
-    records = records.withColumn("fields", F.split(_content(), ","))
-    has_header = F.col("has_header").isNotNull()
-    is_valid = has_header & _matches(_content(), ",".join(map(_pattern, spec.fields)))
+    has_header, is_valid = F.col("has_header").isNotNull(), F.col("is_valid")
+    fits = has_header & _matches(_content(), ",".join(map(_pattern, spec.fields)))
+    records = records.withColumns({"fields": F.split(_content(), ","), "is_valid": fits})
 
     cells = {field: F.get("fields", position) for position, field in enumerate(spec.fields)}
-    typed = [F.when(cell != "", cell.try_cast(f.type)).alias(f.name) for f, cell in cells.items()]
+    typed = [
+        F.when(is_valid & (cell != ""), cell.try_cast(field.type)).alias(field.name)
+        for field, cell in cells.items()
+    ]
     faults = [
         Fault(BAD_HEADER, None, ~has_header),
         Fault(FIELD_COUNT, None, F.size("fields") != len(cells)),
         *(Fault(MISSING_VALUE, f, cell == "") for f, cell in cells.items() if f.required),
-        *(Fault(BAD_VALUE, f, ~_matches(cell, _pattern(f))) for f, cell in cells.items()),
+        *(Fault(BAD_VALUE, f, ~is_valid & ~_matches(c, _pattern(f))) for f, c in cells.items()),
     ]
-    return Validated(
-        accepted=records.where(is_valid).select(*lines.columns, *typed),
-        rejected=with_first_fault(records.where(~is_valid), faults).drop("has_header", "fields"),
-    )
+    marked = with_first_fault(records, faults)
+    return Validated(marked.select(*lines.columns, *typed, "reason", "column_name"))
 
 
 def _content() -> Column:

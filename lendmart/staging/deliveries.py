@@ -3,15 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, partial
+from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.folders import materialize
-from lendmart.model import FEEDS, FILE_LINES, FeedSpec
+from lendmart.model import FEEDS, FILE_LINES, Feeds, FeedSpec
 from lendmart.operators.constraints import Validated, validate_rows
 from lendmart.operators.rows import spelled_as
-from lendmart.sources.csv_files import is_valid_header, parse_lines, read_lines
+from lendmart.sources.csv_files import Headers, is_valid_header, parse_lines, read_lines
 from lendmart.sources.database import Database
 from lendmart.sources.landing import read_landed
 
@@ -30,8 +31,8 @@ class Delivery:
 
     def validated(self) -> Validated:
         """The records that can be staged and those that cannot, each with its `source_table`."""
-        parts = self._validate(self.read())
-        return Validated(*(part.withColumn("source_table", F.lit(self.source)) for part in parts))
+        marked = self._validate(self.read()).rows
+        return Validated(marked.withColumn("source_table", F.lit(self.source)))
 
     def _validate(self, rows: DataFrame) -> Validated:
         return validate_rows(spelled_as(rows, self.feed.columns), self.feed)
@@ -41,13 +42,17 @@ class Delivery:
 class LineDelivery(Delivery):
     """The numbered lines of CSV files. Every line but a valid header is a record."""
 
-    any_spelling: bool = False
+    headers: Headers = Headers.EXACT
 
     def records(self) -> DataFrame:
-        return self.read().where(~is_valid_header(self.feed, self.any_spelling))
+        return self.read().where(~is_valid_header(self.feed, self.headers))
 
     def _validate(self, rows: DataFrame) -> Validated:
-        return parse_lines(rows, self.feed, self.any_spelling)
+        return parse_lines(rows, self.feed, self.headers)
+
+
+def typed_deliveries(feeds: Feeds) -> list[Delivery]:
+    return [Delivery(feed.name, feed, partial(getitem, feeds, feed)) for feed in FEEDS]
 
 
 def landed_table(spark: SparkSession, landing: str, feed: FeedSpec) -> Delivery:
@@ -73,15 +78,15 @@ def parquet_files(spark: SparkSession, path: str, feed: FeedSpec) -> Delivery:
 
 
 def csv_folder(
-    spark: SparkSession, folder: str, feed: FeedSpec, any_spelling: bool = False
+    spark: SparkSession, folder: str, feed: FeedSpec, headers: Headers = Headers.CAPITALIZED
 ) -> Delivery:
-    """A folder of CSV files. With `any_spelling`, a header may write loan_id as LoanID."""
+    """A folder of CSV files."""
     read = cache(partial(read_lines, spark, folder))
-    return LineDelivery(folder, feed, read, any_spelling)
+    return LineDelivery(folder, feed, read, headers)
 
 
 def database_table(spark: SparkSession, database: Database, table: str, feed: FeedSpec) -> Delivery:
-    """An operational table. It is read once, so staging and quarantine see the same rows."""
+    """An operational table. It is read once, so that staging and its summary see the same rows."""
 
     @cache
     def read() -> DataFrame:

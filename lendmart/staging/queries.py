@@ -24,7 +24,7 @@ def stage_customers(spark: SparkSession, landing: str) -> DataFrame:
     """Every customer record, with the first column, if any, that kept it out of staging."""
     warehouse = Warehouse.scratch(spark)
     stage(warehouse, [landed_table(spark, landing, CUSTOMERS)])
-    stored = union_all([warehouse.staging(CUSTOMERS).read(), warehouse.rejected(CUSTOMERS).read()])
+    stored = union_all([warehouse.staging(CUSTOMERS).read(), warehouse.rejected(CUSTOMERS)])
     return stored.select(*CUSTOMERS.columns, F.col("column_name").alias("reject_reason"))
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from lendmart.model import DISBURSEMENTS, FILE_LINES
-from lendmart.sources.csv_files import parse_lines, read_lines
+from lendmart.sources.csv_files import Headers, parse_lines, read_lines
 from tests.support import frame, rows_of
 
 HEADER = ",".join(DISBURSEMENTS.columns)
@@ -26,9 +26,10 @@ FAULTY_LINES = {
 }
 
 
-def parse(spark, *texts, any_spelling=False):
+def parse(spark, *texts, headers=Headers.EXACT):
     lines = [{"file_name": "f", "line_no": n, "line_text": t} for n, t in enumerate(texts, 1)]
-    return parse_lines(frame(spark, FILE_LINES[DISBURSEMENTS], lines), DISBURSEMENTS, any_spelling)
+    parsed = parse_lines(frame(spark, FILE_LINES[DISBURSEMENTS], lines), DISBURSEMENTS, headers)
+    return parsed.accepted, parsed.rejected
 
 
 def test_valid_lines_are_typed_and_empty_fields_are_null(spark):
@@ -55,8 +56,9 @@ def test_a_bad_header_rejects_the_whole_file(spark, first_line):
 
 def test_another_spelling_of_the_header_can_be_allowed_but_not_another_order(spark):
     names = [name.title().replace("_", "") for name in DISBURSEMENTS.columns]
-    assert parse(spark, ",".join(names), GOOD, any_spelling=True).accepted.count() == 1
-    assert parse(spark, ",".join(sorted(names)), GOOD, any_spelling=True).accepted.isEmpty()
+    for order, expected in ((names, 1), (sorted(names), 0)):
+        accepted, _ = parse(spark, ",".join(order), GOOD, headers=Headers.ANY)
+        assert accepted.count() == expected
 
 
 def test_exactly_the_dates_that_exist_are_accepted(spark):
