@@ -16,7 +16,7 @@ from lendmart.model import (
     TableSpec,
     ValidationError,
 )
-from lendmart.operators.constraints import cell_violations, duplicate_keys, value_counts
+from lendmart.operators.constraints import cell_faults, duplicate_keys, value_counts
 from lendmart.operators.rows import union_all
 from lendmart.plans.balances import changed_balances, side_by_side, totals_by
 
@@ -37,16 +37,10 @@ def broken_links(star: Star, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> Data
             {"child_table": F.lit(child.name), "target": F.coalesce(*map(target, own))}
         )
 
-    def parent_values(parent: TableSpec, column: str) -> DataFrame:
-        value = F.col(column).cast("string")
-        return star[parent].select(value.alias("value"), F.lit(parent.name).alias("parent"))
-
     children = union_all(map(child_values, dict.fromkeys(link.child for link in links)))
-    parent_columns = {link.parent: link.parent_column for link in links}
-    parents = union_all(parent_values(*parent) for parent in parent_columns.items())
     return (
         children.select("*", "target.*")
-        .join(parents, ["value", "parent"], "left_anti")
+        .join(_parent_values(star, links), ["value", "parent"], "left_anti")
         .select(
             "child_table",
             F.col("column_name").alias("child_column"),
@@ -75,26 +69,40 @@ def stale_loans(star: Star) -> DataFrame:
 
 
 def constraint_violations(star: Star) -> DataFrame:
-    """Per table, column and kind of violation, the number of rows that block publication."""
+    """Per table, column and kind of violation, the number of rows that block publication.
 
-    def own_violations(spec: TableSpec) -> DataFrame:
-        cells = cell_violations(star[spec], spec).select(
-            "column_name", "violation", F.lit(1).alias("row_count")
-        )
+    One scan of a table counts its faulty cells, its keys and its foreign key values together.
+    """
+    links = [link for link in FOREIGN_KEYS if link.blocking]
+
+    def suspects(spec: TableSpec) -> DataFrame:
         # Payments without an amount may share their business key, so it is no constraint.
         unique = [spec.surrogate_key, *(() if spec is FACT_REPAYMENT else spec.key)]
-        repeats = value_counts(star[spec], unique).where(F.col("row_count") > 1)
-        repeats = repeats.drop("value").withColumn("violation", F.lit(DUPLICATE_KEY))
-        return cells.unionByName(repeats).withColumn("table_name", F.lit(spec.name))
-
-    orphans = broken_links(star, [link for link in FOREIGN_KEYS if link.blocking]).select(
-        F.col("child_table").alias("table_name"),
-        F.col("child_column").alias("column_name"),
-        F.lit(NO_PARENT).alias("violation"),
-        F.col("child_rows").alias("row_count"),
-    )
+        parents = {link.column: link.parent.name for link in links if link.child is spec}
+        faults = cell_faults(star[spec], spec)
+        bits = sum(F.when(fault.applies, 1 << bit).otherwise(0) for bit, fault in enumerate(faults))
+        counts = value_counts(star[spec].withColumn("faults", bits), ["faults", *unique, *parents])
+
+        column = F.col("column_name")
+        found = F.when(column == "faults", F.col("value")).cast("int")
+        findings = [
+            *(
+                F.when(F.bit_get(found, F.lit(bit)) == 1, _finding(fault.field.name, fault.reason))
+                for bit, fault in enumerate(faults)
+            ),
+            *(F.when(column == name, _finding(name, DUPLICATE_KEY)) for name in unique),
+            *(F.when(column == name, _finding(name, NO_PARENT, parents[name])) for name in parents),
+        ]
+        return counts.where(~column.isin(unique) | (F.col("row_count") > 1)).select(
+            F.lit(spec.name).alias("table_name"),
+            "value",
+            "row_count",
+            F.inline(F.array_compact(F.array(*findings))),
+        )
+
     return (
-        union_all([orphans, *map(own_violations, STAR_TABLES)])
+        union_all(map(suspects, STAR_TABLES))
+        .join(_parent_values(star, links), ["value", "parent"], "left_anti")
         .groupBy("table_name", "column_name", "violation")
         .agg(F.sum("row_count").alias("row_count"))
     )
@@ -105,3 +113,17 @@ def require_sound(star: Star) -> None:
     if findings := sorted(constraint_violations(star).collect()):
         described = (f"{rows} x {table} {kind} {column}" for table, column, kind, rows in findings)
         raise ValidationError(f"The warehouse breaks its constraints: {'; '.join(described)}")
+
+
+def _parent_values(star: Star, links: Sequence[ForeignKey]) -> DataFrame:
+    columns = {link.parent: F.col(link.parent_column).cast("string") for link in links}
+    return union_all(
+        star[parent].select(value.alias("value"), F.lit(parent.name).alias("parent"))
+        for parent, value in columns.items()
+    )
+
+
+def _finding(column: str, violation: str, parent: str = "") -> Column:
+    """A violation, which stands only if no `parent` table has the value."""
+    parts = {"column_name": column, "violation": violation, "parent": parent}
+    return F.struct(*(F.lit(text).alias(name) for name, text in parts.items()))
