@@ -56,7 +56,11 @@ def lookup_join(
 
 def join_for(lookup: DataFrame) -> Callable[..., DataFrame]:
     """Measure a lookup table and give the join that suits it, and any table that is no larger."""
-    return _broadcast_join if size_in_bytes(lookup) <= BROADCAST_BYTES else salted_join
+    return _broadcast_join if fits_broadcast(lookup) else salted_join
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    return size_in_bytes(lookup) <= BROADCAST_BYTES
 
 
 def _broadcast_join(

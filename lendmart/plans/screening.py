@@ -1,10 +1,13 @@
 """Which feed records the fact loads leave out, and why."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.folders import ScratchFolder, materialize
 from lendmart.model import DISBURSEMENTS, ORIGINATIONS, REPAYMENTS, Feeds, FeedSpec
-from lendmart.operators.joins import lookup_join
+from lendmart.operators.joins import fits_broadcast, lookup_join
 from lendmart.operators.merge import missing_keys
 from lendmart.operators.rows import union_all
 from lendmart.plans.calendar import Calendar
@@ -22,18 +25,30 @@ _AMOUNTS = {
     REPAYMENTS: "payment_amount",
 }
 
+# Adds `is_stranger` to records: true if their customer is unknown.
+StrangerTest = Callable[[DataFrame], DataFrame]
+
 
-def strangers_among(customers: DataFrame, *records: DataFrame) -> DataFrame:
-    """The `customer_id` values, null included, that some records name but `customers` lacks.
+def stranger_test(
+    customers: DataFrame, *records: DataFrame, scratch: ScratchFolder | None = None
+) -> StrangerTest:
+    """A way to tell which of these records name none of the `customers`, without shuffling them.
 
-    They are normally few enough to broadcast, which the dimension itself is not.
+    If the ids of the dimension are too many to broadcast, one pass over the records' ids finds the
+    unknown ones, which are normally few.
     """
+    known = customers.select("customer_id")
+    if fits_broadcast(known):
+        marks = F.broadcast(known.withColumn("is_stranger", F.lit(False)))
+        return lambda rows: rows.join(marks, "customer_id", "left").fillna(True, "is_stranger")
     named = union_all(rows.select("customer_id") for rows in records).distinct()
-    return missing_keys(named, customers, ["customer_id"])
+    strangers = materialize(missing_keys(named, known, ["customer_id"]), "strangers", scratch)
+    marks = strangers.withColumn("is_stranger", F.lit(True))
+    return lambda rows: lookup_join(rows, marks, ["customer_id"], "left", null_safe=True)
 
 
 def screen_feeds(
-    feeds: Feeds, calendar: Calendar, strangers: DataFrame | None = None
+    feeds: Feeds, calendar: Calendar, strangers: StrangerTest | None = None
 ) -> tuple[Feeds, DataFrame]:
     """The feeds without the loans and payments that cannot load, and a list of skipped records.
 
@@ -57,7 +72,7 @@ def screen_feeds(
 
 
 def screen(
-    records: DataFrame, feed: FeedSpec, calendar: Calendar, strangers: DataFrame | None = None
+    records: DataFrame, feed: FeedSpec, calendar: Calendar, strangers: StrangerTest | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The records that can load, and a list of the others with the first reason that applies."""
     lacks_key = F.isnull("loan_id")
@@ -70,8 +85,7 @@ def screen(
         .when(F.isnull("date_key"), OUTSIDE_CALENDAR)
     )
     if strangers is not None:
-        marks = strangers.withColumn("is_stranger", F.lit(True))
-        records = lookup_join(records, marks, ["customer_id"], "left", null_safe=True)
+        records = strangers(records)
         reason = reason.when(F.col("is_stranger"), UNKNOWN_CUSTOMER)
     dated = calendar.with_keys(records, {"date_key": day})
     loadable = dated.where(reason.isNull()).select(feed.columns)
@@ -85,6 +99,10 @@ def _business_date(feed: FeedSpec) -> Column:
 
 
 def _listing(records: DataFrame, feed: FeedSpec, reason: Column) -> DataFrame:
+    """A payment that lacks only its customer is listed whole, to be loaded when they arrive."""
+    repayment = F.lit(None).cast(REPAYMENTS.schema)
+    if feed is REPAYMENTS:
+        repayment = F.when(reason == UNKNOWN_CUSTOMER, F.struct(*feed.columns))
     return records.select(
         F.lit(feed.name).alias("source_table"),
         F.col(feed.record_id).alias("record_id"),
@@ -93,4 +111,5 @@ def _listing(records: DataFrame, feed: FeedSpec, reason: Column) -> DataFrame:
         _business_date(feed).alias("business_date"),
         F.col(_AMOUNTS[feed]).alias("amount"),
         reason.alias("reason"),
+        repayment.alias("repayment"),
     )

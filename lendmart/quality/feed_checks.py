@@ -16,6 +16,7 @@ from lendmart.model import (
     REPAYMENTS,
     Feeds,
     FeedSpec,
+    ValidationError,
 )
 from lendmart.operators.constraints import cell_violations
 from lendmart.operators.dedup import latest_by_key
@@ -45,6 +46,12 @@ def row_counts(feeds: Feeds) -> DataFrame:
     )
 
 
+def require_rows(staged: Feeds) -> None:
+    """Raise `ValidationError`, naming every empty staging table, unless all four have rows."""
+    if empty := [feed.name for feed in FEEDS if staged[feed].isEmpty()]:
+        raise ValidationError(f"Staging is empty for {', '.join(empty)}")
+
+
 def staging_violations(feeds: Feeds) -> DataFrame:
     """One row per missing mandatory value and per overlong text."""
     return union_all(

@@ -41,7 +41,7 @@ def check_calendar_coverage(
 def skipped_fact_rows(spark: SparkSession, landing: str) -> DataFrame:
     """Quarantine and list the records that the fact loads leave out, with reason and amount."""
     _, skipped = screen_feeds(landed_feeds(spark, landing), CalendarRange(spark))
-    return Warehouse.scratch(spark).skipped.replace(skipped)
+    return Warehouse.scratch(spark).skipped.replace(skipped).drop("repayment")
 
 
 def check_foreign_keys(spark: SparkSession, landing: str) -> DataFrame:

@@ -4,12 +4,16 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from lendmart.model import ValidationError
+from lendmart.quality.feed_checks import require_rows
 from lendmart.quality.star_checks import require_sound
+from lendmart.sources.versions import APPENDED
 from lendmart.staging.deliveries import Delivery
 from lendmart.staging.ingest import ingest
 from lendmart.warehouse.publish import Destination
 from lendmart.warehouse.store import Warehouse
-from lendmart.warehouse.transform import LoadRules, UnknownCustomers, transform, unfinished_load
+from lendmart.warehouse.transform import LoadRules, transform, unfinished_transform
+
+_BEGUN, _PUBLISHED = ".begun", ".published"
 
 
 def daily_run(
@@ -19,25 +23,47 @@ def daily_run(
     load_id: str,
     rules: LoadRules = LoadRules(),
     strict: bool = False,
+    halt_on_empty: bool = False,
 ) -> None:
     """Ingest, transform, check and publish. Each phase runs only if the one before succeeded.
 
-    Bad records go to the quarantines. With `strict` they fail the run instead, and nothing is
-    published. After a stop, run again with the same `load_id` to do only what is missing.
+    Bad records go to the quarantines. `halt_on_empty` ends the run before the transform if a
+    staging table is empty, since a missing feed would blank stored amounts. `strict` does so too,
+    and fails on any record that would be quarantined. After a stop, run again with the same
+    `load_id` to do only what is missing; a finished id does nothing.
     """
-    if strict:
-        rules = replace(rules, unknown_customers=UnknownCustomers.FAIL)
+    if warehouse.runs.find(load_id + _PUBLISHED):
+        return
+    rules = replace(rules, strict=strict or rules.strict)
+    _mark(warehouse, load_id + _BEGUN)
     with warehouse.log.run("daily_run", f"Load {load_id}"):
-        ingest(warehouse, deliveries, load_id, strict=strict)
-        transform(warehouse, warehouse.staged_feeds(), load_id, rules)
+        ingest(warehouse, deliveries, load_id, strict=rules.strict)
+        staged = warehouse.staged_feeds()
+        if halt_on_empty or rules.strict:
+            require_rows(staged)
+        transform(warehouse, staged, load_id, rules)
         check_and_publish(warehouse, destination)
+        _mark(warehouse, load_id + _PUBLISHED)
+
+
+def unfinished_load(warehouse: Warehouse) -> str | None:
+    """The id of the newest run or transform, if it stopped anywhere before its end."""
+    if load_id := unfinished_transform(warehouse):
+        return load_id
+    marks = [version.tag for version in warehouse.runs.committed()]
+    begun = [mark.removesuffix(_BEGUN) for mark in marks if mark.endswith(_BEGUN)]
+    return begun[-1] if begun and begun[-1] + _PUBLISHED not in marks else None
 
 
 def check_and_publish(warehouse: Warehouse, destination: Destination) -> None:
     """Deliver the warehouse, unless a load is unfinished or a constraint is broken."""
     with warehouse.log.run("publish"):
-        if load_id := unfinished_load(warehouse):
+        if load_id := unfinished_transform(warehouse):
             raise ValidationError(f"Load {load_id} is unfinished; run it again before publishing")
         star = warehouse.star()
         require_sound(star)
         destination.deliver(star)
+
+
+def _mark(warehouse: Warehouse, milestone: str) -> None:
+    warehouse.runs.write_once(APPENDED, milestone, lambda path: None)

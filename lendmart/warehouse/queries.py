@@ -10,7 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.functions.money import or_zero, total
-from lendmart.model import DISBURSEMENTS, FACT_LOAN, FACT_REPAYMENT, STAR_TABLES, Feeds
+from lendmart.model import (
+    DISBURSEMENTS,
+    FACT_LOAN,
+    FACT_REPAYMENT,
+    LOAN_ID,
+    STAR_TABLES,
+    TEXT,
+    Feeds,
+    Field,
+    schema_of,
+)
 from lendmart.operators.merge import INSERTED, MERGE_ACTION, missing_keys
 from lendmart.operators.rows import union_all
 from lendmart.plans.balances import side_by_side
@@ -18,20 +28,14 @@ from lendmart.plans.calendar import CalendarRange
 from lendmart.plans.records import payment_facts
 from lendmart.plans.star import derive_star, with_current_balances
 from lendmart.sources.landing import landed_feeds, split_by_arrival
-from lendmart.staging.deliveries import landed_deliveries
+from lendmart.staging.deliveries import landed_deliveries, typed_deliveries
 from lendmart.warehouse import loads
-from lendmart.warehouse.daily import daily_run
+from lendmart.warehouse.daily import daily_run, unfinished_load
 from lendmart.warehouse.incremental import LoanBalances, apply_payments
 from lendmart.warehouse.key_register import register_payments
 from lendmart.warehouse.publish import FolderDestination, manifest
 from lendmart.warehouse.store import Warehouse
-from lendmart.warehouse.transform import (
-    LoadRules,
-    Phase,
-    UnknownCustomers,
-    transform,
-    unfinished_load,
-)
+from lendmart.warehouse.transform import LoadRules, Phase, UnknownCustomers, transform
 
 # Rows received from this day on are the second delivery, unless another day is given.
 SECOND_DELIVERY = date(2025, 7, 1)
@@ -43,11 +47,23 @@ _DATE_KEYS = ("origination_date_key", "disbursement_date_key", "maturity_date_ke
 def daily_warehouse_run(spark: SparkSession, landing: str) -> DataFrame:
     """The published loans after one whole run: ingest, transform, check and publish."""
     warehouse = Warehouse.scratch(spark)
-    serving = FolderDestination(spark, (warehouse.folder / "published").path)
+    serving = serving_folder(warehouse)
     daily_run(warehouse, landed_deliveries(spark, landing), serving, "first")
     return serving.read().loans
 
 
+def second_daily_run(
+    spark: SparkSession, landing: str, cutoff: date = SECOND_DELIVERY
+) -> DataFrame:
+    """The published loans, and what became of each, after a run into a filled warehouse."""
+    warehouse = warehouse_as_of(spark, landing, cutoff)
+    serving = serving_folder(warehouse)
+    daily_run(warehouse, landed_deliveries(spark, landing), serving, "second")
+    audit = schema_of([LOAN_ID, Field(MERGE_ACTION, TEXT)])
+    actions = warehouse.loans.written(Phase.FACTS.tag("second"), audit)
+    return serving.read().loans.join(actions, "loan_id").select(*FACT_LOAN.columns, MERGE_ACTION)
+
+
 def transform_to_warehouse(
     spark: SparkSession, landing: str, cutoff: date = SECOND_DELIVERY
 ) -> DataFrame:
@@ -85,7 +101,7 @@ def resume_stopped_run(
 def publish_warehouse(spark: SparkSession, landing: str) -> DataFrame:
     """The manifest of a destination after a delivery and a second one that replaces it."""
     warehouse = load_snapshot(spark, landing)
-    serving = FolderDestination(spark, (warehouse.folder / "published").path)
+    serving = serving_folder(warehouse)
     star = warehouse.star()
     serving.deliver(star)
     serving.deliver(star)
@@ -132,11 +148,11 @@ def merge_dim_customer(
     """The dimension after a second delivery, with each row's fate and its earlier key."""
     warehouse = Warehouse.scratch(spark)
     earlier, delivery = split_by_arrival(landed_feeds(spark, landing), cutoff)
-    loads.load_customers(warehouse, earlier)
+    stored = loads.load_customers(warehouse, earlier)
     merged = loads.load_customers(warehouse, delivery, changes_only=True)
     key, *others = merged.columns
-    previous_key = F.when(F.col(MERGE_ACTION) != INSERTED, F.col(key)).alias("previous_key")
-    return merged.select(key, previous_key, *others)
+    previous_keys = stored.select("customer_id", F.col(key).alias("previous_key"))
+    return merged.join(previous_keys, "customer_id", "left").select(key, "previous_key", *others)
 
 
 def merge_fact_loan(spark: SparkSession, landing: str, cutoff: date = SECOND_DELIVERY) -> DataFrame:
@@ -209,6 +225,19 @@ def extend_calendar_backfill(
     return changed.select("loan_id", kind.alias("change_kind"), *_DATE_KEYS)
 
 
+def serving_folder(warehouse: Warehouse) -> FolderDestination:
+    """A serving layer inside a scratch warehouse."""
+    return FolderDestination(warehouse.spark, (warehouse.folder / "published").path)
+
+
+def warehouse_as_of(spark: SparkSession, landing: str, cutoff: date) -> Warehouse:
+    """A scratch warehouse after a whole run on the typed records received before `cutoff`."""
+    warehouse = Warehouse.scratch(spark)
+    earlier, _ = split_by_arrival(landed_feeds(spark, landing), cutoff)
+    daily_run(warehouse, typed_deliveries(earlier), serving_folder(warehouse), "first")
+    return warehouse
+
+
 def warehouse_with_calendar(spark: SparkSession) -> Warehouse:
     """A scratch warehouse that holds the default calendar and nothing else."""
     warehouse = Warehouse.scratch(spark)

@@ -1,21 +1,8 @@
 -- The loans of a whole run: validated staging, then facts of known customers only.
 WITH known AS (SELECT customer_id FROM ${stage_customers} WHERE reject_reason IS NULL),
-loan_originations AS (
-    FROM main.loan_originations
-    WHERE loan_origination_id IS NOT NULL AND loan_id IS NOT NULL AND customer_id IS NOT NULL
-      AND greatest(length(loan_id), length(loan_type), length(channel), length(status)) <= 50),
-loan_disbursements AS (
-    FROM main.loan_disbursements
-    WHERE disbursement_id IS NOT NULL AND loan_id IS NOT NULL AND customer_id IS NOT NULL
-      AND greatest(length(loan_id), length(disbursement_method)) <= 50
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (file_name) FROM ${stage_disbursement_files}),
-loan_repayments AS (
-    FROM main.loan_repayments
-    WHERE repayment_id IS NOT NULL AND customer_id IS NOT NULL
-      AND length(loan_id) <= 50 AND coalesce(length(payment_status), 0) <= 20
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (file_name) FROM ${stage_repayment_files}),
+loan_originations AS ${valid_originations},
+loan_disbursements AS ${valid_disbursements},
+loan_repayments AS ${valid_repayments},
 stored_loans AS (FROM ${loan_facts} SEMI JOIN known USING (customer_id)),
 stored_payments AS (FROM ${payment_facts} SEMI JOIN known USING (customer_id))
 SELECT * FROM ${refreshed_loans}

@@ -1,6 +1,8 @@
 """Ingest, transform and publish as jobs: quarantines, strict mode, the log and restarts."""
 
+import shutil
 from datetime import datetime
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -25,16 +27,10 @@ from lendmart.sources.database import Database
 from lendmart.sources.tables import Table
 from lendmart.staging.deliveries import Delivery, landed_deliveries
 from lendmart.staging.ingest import append_customers, ingest
-from lendmart.warehouse.daily import check_and_publish, daily_run
+from lendmart.warehouse.daily import check_and_publish, daily_run, unfinished_load
 from lendmart.warehouse.publish import CatalogDestination, DatabaseDestination, FolderDestination
 from lendmart.warehouse.store import Warehouse
-from lendmart.warehouse.transform import (
-    LoadRules,
-    Phase,
-    UnknownCustomers,
-    transform,
-    unfinished_load,
-)
+from lendmart.warehouse.transform import LoadRules, Phase, UnknownCustomers, transform
 from tests.support import (
     customer,
     disbursement,
@@ -88,8 +84,8 @@ def test_ingest_replaces_staging_unless_asked_to_append(warehouse, deliveries):
     sources = deliveries(OVERLONG_NAME)[:1]
 
     def counts():
-        tables = warehouse.staging(CUSTOMERS), warehouse.rejected(CUSTOMERS)
-        return [table.read().count() for table in tables]
+        tables = warehouse.staging(CUSTOMERS).read(), warehouse.rejected(CUSTOMERS)
+        return [table.count() for table in tables]
 
     ingest(warehouse, sources)
     ingest(warehouse, sources)
@@ -119,7 +115,7 @@ def test_bad_records_are_quarantined_and_the_rest_is_published(warehouse, delive
     payments = [payment(), payment(customer_id=2), payment("2031-01-01"), payment(loan_id="L9")]
     strays = {REPAYMENTS: payments}
     daily_run(warehouse, deliveries(OVERLONG_NAME | UNKNOWN_BORROWER | strays), serving, "day-1")
-    rejected = warehouse.rejected(CUSTOMERS).read()
+    rejected = warehouse.rejected(CUSTOMERS)
     assert rows_of(rejected, "reason", "column_name") == [("too_long", "first_name")]
     assert rows_of(warehouse.skipped.read(), "source_table", "reason") == [
         ("loan_originations", "unknown_customer"),
@@ -137,6 +133,8 @@ def test_bad_records_are_quarantined_and_the_rest_is_published(warehouse, delive
     [
         (OVERLONG_NAME, [("ingest", "Failed")]),
         (UNKNOWN_BORROWER, [("ingest", "Completed"), ("transform", "Failed")]),
+        ({REPAYMENTS: [payment(None)]}, [("ingest", "Completed"), ("transform", "Failed")]),
+        ({DISBURSEMENTS: []}, [("ingest", "Completed")]),
     ],
 )
 def test_strict_mode_fails_and_publishes_nothing(warehouse, deliveries, serving, fault, phases):
@@ -148,17 +146,42 @@ def test_strict_mode_fails_and_publishes_nothing(warehouse, deliveries, serving,
         serving.read()
 
 
-def test_a_run_that_stops_at_any_step_can_be_started_again(spark, warehouse, deliveries, serving):
+def expired_copy(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as it is after a retention job has run."""
+    obsolete, copy = set(warehouse.obsolete_paths()), f"{warehouse.folder.path}-expired"
+
+    def ignore(folder, names):
+        return [name for name in names if f"{folder}/{name}" in obsolete]
+
+    shutil.copytree(warehouse.folder.path, copy, ignore=ignore)
+    return Warehouse(warehouse.spark, copy)
+
+
+def test_an_empty_feed_halts_the_run_before_it_blanks_amounts(warehouse, deliveries, serving):
+    daily_run(warehouse, deliveries(), serving, "day-1", halt_on_empty=True)
+    lacking = deliveries({DISBURSEMENTS: [], CUSTOMERS: [customer(None)]})
+    with pytest.raises(ValidationError, match="customer_records, loan_disbursements"):
+        daily_run(warehouse, lacking, serving, "day-2", halt_on_empty=True)
+    assert rows_of(warehouse.loans.read(), "disbursed_amount") == [(1000,)]
+
+
+def test_a_run_that_stops_at_any_step_can_be_started_again(warehouse, deliveries, serving):
     daily_run(warehouse, deliveries(), serving, "day-1", strict=True)
     first_keys = rows_of(serving.read().payments, "repayment_key")
     second = deliveries({REPAYMENTS: [*SOUND[REPAYMENTS], payment("2024-03-10")]})
 
     for write in ("staging/loan_repayments", "star/fact_loan", "day-2.statuses", "serving"):
         with stopping_at(write), pytest.raises(InterruptedError):
-            daily_run(Warehouse(spark, warehouse.folder.path), second, serving, "day-2")
+            daily_run(warehouse, second, serving, "day-2")
+        warehouse = expired_copy(warehouse)
+        assert unfinished_load(warehouse) == "day-2"
         assert rows_of(serving.read().payments, "repayment_key") == first_keys
 
-    daily_run(Warehouse(spark, warehouse.folder.path), second, serving, "day-2")
+    daily_run(warehouse, second, serving, "day-2")
+    files = set(Path(warehouse.folder.path).parent.rglob("*"))
+    daily_run(warehouse, second, serving, "day-2")
+    assert set(Path(warehouse.folder.path).parent.rglob("*")) == files
+    assert unfinished_load(warehouse) is None
     published = serving.read()
     assert rows_of(published.payments, "payment_amount") == [(None,), (None,), (100,), (100,)]
     assert rows_of(published.payments, "repayment_key")[:2] == first_keys
@@ -213,12 +236,19 @@ def test_the_publication_check_finds_planted_faults(sound_star):
     ]
 
 
+def test_the_publication_check_scans_the_payments_once(sound_star, capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    constraint_violations(sound_star).explain()
+    assert capsys.readouterr().out.count("star/fact_repayment") == 1
+
+
 @pytest.mark.parametrize("kind", ["folder", "catalog", "database"])
 def test_a_delivery_replaces_the_last_one_whole_or_not_at_all(spark, sound_star, serving, kind):
+    database = Database(embedded_database_url())
     destination = {
         "folder": serving,
         "catalog": CatalogDestination(spark, f"serving_{uuid4().hex}"),
-        "database": DatabaseDestination(spark, Database(embedded_database_url())),
+        "database": DatabaseDestination(spark, database),
     }[kind]
     destination.deliver(sound_star)
     for spec in STAR_TABLES:
@@ -234,6 +264,9 @@ def test_a_delivery_replaces_the_last_one_whole_or_not_at_all(spark, sound_star,
     destination.deliver(changed)
     assert rows_of(destination.read().loans, "status") == [("New",)]
     assert destination.read().payments.count() == 2
+    if kind == "database":
+        plain = spark.read.jdbc(database.url, "(SELECT COUNT(*) AS n FROM fact_loan) counted")
+        assert rows_of(plain) == [(1,)]
 
 
 def test_a_database_delivery_whose_rows_arrive_twice_is_refused(spark, sound_star):
