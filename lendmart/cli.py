@@ -19,33 +19,27 @@ from lendmart.plans.calendar import FIRST_DAY, LAST_DAY
 from lendmart.plans.star import slice_star
 from lendmart.quality import feed_checks, star_checks
 from lendmart.session import build_session
+from lendmart.sources.csv_files import Headers
 from lendmart.sources.database import Database
 from lendmart.staging import deliveries
 from lendmart.staging.ingest import ingest, ingest_summary
-from lendmart.streaming import jobs
+from lendmart.streaming.jobs import Source, stream_feeds
 from lendmart.streaming.runner import Pace
-from lendmart.streaming.views import DailyCollections, LiveLoans, Watchlist
+from lendmart.streaming.views import DailyCollections, Watchlist
 from lendmart.warehouse import publish
-from lendmart.warehouse.daily import check_and_publish, daily_run
+from lendmart.warehouse.daily import check_and_publish, daily_run, unfinished_load
 from lendmart.warehouse.incremental import LoanBalances
 from lendmart.warehouse.store import Warehouse
-from lendmart.warehouse.transform import (
-    LoadRules,
-    Phase,
-    UnknownCustomers,
-    transform,
-    unfinished_load,
-)
+from lendmart.warehouse.transform import LoadRules, Phase, UnknownCustomers, transform
 
 Arguments = argparse.Namespace
 
 _FEEDS = dict(zip(("customers", "originations", "disbursements", "repayments"), model.FEEDS))
-_PAYMENT_VIEWS = {
+_VIEWS = {
     "loan_balances": LoanBalances,
     "daily_collections": DailyCollections,
     "watchlist": Watchlist,
 }
-_VIEWS = {**_PAYMENT_VIEWS, "live_loans": LiveLoans}
 _FROM_TEXT = {date: date.fromisoformat, bool: json.loads, int: int, float: float}
 _REPORT_DAYS = ("as_of", "through")
 
@@ -73,7 +67,8 @@ def _run(arguments: Arguments) -> None:
     warehouse = _warehouse(arguments)
     destination = _destination(warehouse.spark, arguments)
     sources, load_id = _deliveries(warehouse.spark, arguments), _load_id(warehouse, arguments)
-    daily_run(warehouse, sources, destination, load_id, _rules(arguments), arguments.strict)
+    rules, halt = _rules(arguments), not arguments.allow_empty
+    daily_run(warehouse, sources, destination, load_id, rules, halt_on_empty=halt)
     _show_manifest(destination)
 
 
@@ -105,6 +100,7 @@ def _check(arguments: Arguments) -> None:
     warehouse = _warehouse(arguments)
     staged, star = warehouse.staged_feeds(), warehouse.star()
     feed_checks.row_counts(staged).show()
+    feed_checks.require_rows(staged)
     feed_checks.calendar_gaps(staged, warehouse.calendar(), FIRST_DAY, LAST_DAY).show()
     failed = []
     for check in (
@@ -132,18 +128,16 @@ def _obsolete(arguments: Arguments) -> None:
 
 
 def _stream(arguments: Arguments) -> None:
-    """Apply the files that land in a folder, resuming where the last stream left off."""
+    """Apply the files that land in some folders, resuming where the last such stream left off."""
+    sources = [
+        *(Source(feed, folder) for feed, folder in arguments.parquet),
+        *(Source(feed, folder, arguments.headers) for feed, folder in arguments.csv),
+    ]
+    if not sources:
+        raise UsageError("name at least one source")
     warehouse, pace = _warehouse(arguments), Pace(arguments.files_per_batch, arguments.interval)
-    if arguments.customers:
-        query = jobs.stream_customers(warehouse, arguments.customers, pace)
-    elif arguments.loans:
-        query = jobs.stream_loans(warehouse, *arguments.loans, pace)
-    else:
-        stream = jobs.stream_repayments if arguments.repayments else jobs.stream_repayment_csv
-        folder = arguments.repayments or arguments.repayment_csv
-        views = [view(warehouse) for view in _PAYMENT_VIEWS.values()]
-        query = stream(warehouse, folder, views, pace, screened=not arguments.unscreened)
-    query.awaitTermination()
+    views = [view(warehouse) for view in _VIEWS.values()]
+    stream_feeds(warehouse, sources, views, pace, not arguments.unscreened).awaitTermination()
 
 
 def _view(arguments: Arguments) -> None:
@@ -176,7 +170,7 @@ def _list(_: Arguments) -> None:
 
 
 def _warehouse(arguments: Arguments) -> Warehouse:
-    return Warehouse(build_session(), arguments.warehouse)
+    return Warehouse(build_session(), arguments.warehouse, arguments.buckets)
 
 
 def _load_id(warehouse: Warehouse, arguments: Arguments) -> str:
@@ -194,11 +188,11 @@ def _rules(arguments: Arguments) -> LoadRules:
 def _deliveries(spark: SparkSession, arguments: Arguments) -> list[deliveries.Delivery]:
     if arguments.table and not arguments.source_database:
         raise UsageError("--table needs --source-database")
-    database, any_spelling = arguments.source_database, arguments.any_header_spelling
+    database, headers = arguments.source_database, arguments.headers
     sources = [
         *(deliveries.landed_deliveries(spark, arguments.landing) if arguments.landing else ()),
         *(deliveries.parquet_files(spark, path, feed) for feed, path in arguments.parquet),
-        *(deliveries.csv_folder(spark, path, feed, any_spelling) for feed, path in arguments.csv),
+        *(deliveries.csv_folder(spark, path, feed, headers) for feed, path in arguments.csv),
         *(deliveries.database_table(spark, database, name, feed) for feed, name in arguments.table),
     ]
     if not sources:
@@ -268,8 +262,9 @@ def _parser() -> argparse.ArgumentParser:
             add_arguments(subparser)
         return subparser
 
-    command(_run, _add_warehouse, _add_sources, _add_load, _add_destination)
-    ingest_parser = command(_ingest, _add_warehouse, _add_sources)
+    run_parser = command(_run, _add_warehouse, _add_sources, _add_load, _add_destination)
+    run_parser.add_argument("--allow-empty", action="store_true", help="go on without a feed")
+    ingest_parser = command(_ingest, _add_warehouse, _add_sources, _add_strict)
     ingest_parser.add_argument("--load-id", help="makes a repeated call do nothing")
     ingest_parser.add_argument("--append", action="store_true", help="keep the staged rows")
     transform_parser = command(_transform, _add_warehouse, _add_load)
@@ -294,23 +289,46 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_warehouse(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, metavar="FOLDER")
+    parser.add_argument("--buckets", type=int, help="partitions per keyed table of a new warehouse")
 
 
-def _add_sources(parser: argparse.ArgumentParser) -> None:
-    sources = parser.add_argument_group("sources", f"FEED is one of {', '.join(_FEEDS)}")
-    sources.add_argument("--landing", metavar="FOLDER", help="all six tables of a landing area")
-    for option, place in (("--parquet", "PATH"), ("--csv", "FOLDER"), ("--table", "TABLE")):
-        sources.add_argument(
-            option, type=_feed_and_place, action="append", default=[], metavar=f"FEED={place}"
-        )
-    sources.add_argument("--source-database", type=_database, metavar="JSON_FILE")
-    sources.add_argument(
-        "--any-header-spelling", action="store_true", help="accept LoanID for loan_id in CSV files"
+def _add_feed_option(parser: argparse.ArgumentParser, option: str, place: str) -> None:
+    parser.add_argument(
+        option,
+        type=_feed_and_place,
+        action="append",
+        default=[],
+        metavar=f"FEED={place}",
+        help=f"FEED is one of {', '.join(_FEEDS)}",
+    )
+
+
+def _add_files(parser: argparse.ArgumentParser) -> None:
+    _add_feed_option(parser, "--parquet", "PATH")
+    _add_feed_option(parser, "--csv", "FOLDER")
+    parser.add_argument(
+        "--any-header-spelling",
+        dest="headers",
+        action="store_const",
+        const=Headers.ANY,
+        default=Headers.CAPITALIZED,
+        help="accept more than loan_id and LoanID in CSV headers",
     )
-    sources.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+
+
+def _add_sources(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--landing", metavar="FOLDER", help="all six tables of a landing area")
+    _add_files(parser)
+    _add_feed_option(parser, "--table", "TABLE")
+    parser.add_argument("--source-database", type=_database, metavar="JSON_FILE")
+
+
+def _add_strict(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail instead of quarantining")
 
 
 def _add_load(parser: argparse.ArgumentParser) -> None:
+    _add_strict(parser)
     identity = parser.add_mutually_exclusive_group()
     identity.add_argument("--load-id", help="the same id again does only what is missing")
     identity.add_argument("--resume", action="store_true", help="finish the load that stopped")
@@ -337,11 +355,8 @@ def _add_destination(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_stream(parser: argparse.ArgumentParser) -> None:
-    watched = parser.add_mutually_exclusive_group(required=True)
-    for option in ("--customers", "--repayments", "--repayment-csv"):
-        watched.add_argument(option, metavar="FOLDER")
-    watched.add_argument("--loans", nargs=2, metavar=("ORIGINATIONS", "DISBURSEMENTS"))
-    parser.add_argument("--unscreened", action="store_true", help="keep unknown payers' payments")
+    _add_files(parser)
+    parser.add_argument("--unscreened", action="store_true", help="keep unknown customers' facts")
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--interval", type=int, help="seconds between batches; else run once")
 

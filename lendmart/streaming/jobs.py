@@ -1,43 +1,97 @@
 """The streams. Each watches folders, starts at once and returns its running query.
 
-A file is read once, as soon as it is seen, so move it into the folder only when it is complete.
-A table takes one writer at a time: do not run a stream beside another job that writes the same.
+They update the tables that the daily run stores and reports read. A file is read once, as soon as
+it is seen, so move it into the folder only when it is complete. If a stream and another job write
+a table at the same time, the one that ends later fails and can be started again.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendmart.folders import ScratchFolder
-from lendmart.model import CUSTOMERS, DISBURSEMENTS, ORIGINATIONS, REPAYMENTS
-from lendmart.plans.screening import screen, strangers_among
+from lendmart.folders import ScratchFolder, materialize
+from lendmart.model import CUSTOMERS, DISBURSEMENTS, ORIGINATIONS, REPAYMENTS, Feeds, FeedSpec
+from lendmart.operators.constraints import Validated
+from lendmart.operators.rows import empty_table, union_all
 from lendmart.session import run_together
-from lendmart.sources.csv_files import number_lines
-from lendmart.staging.deliveries import LineDelivery
-from lendmart.staging.ingest import store_records
+from lendmart.sources.csv_files import Headers, number_lines
+from lendmart.staging.deliveries import Delivery, LineDelivery
 from lendmart.streaming.runner import Pace, start, watch_feed, watch_lines
-from lendmart.streaming.views import LiveLoans
-from lendmart.warehouse.incremental import PaymentView, apply_customers, apply_payments
+from lendmart.warehouse import incremental
+from lendmart.warehouse.incremental import PaymentView
+from lendmart.warehouse.loan_changes import apply_loans
 from lendmart.warehouse.store import Warehouse
 
 
+@dataclass(frozen=True)
+class Source:
+    """A watched folder of a feed: CSV files with these `headers`, or else Parquet files."""
+
+    feed: FeedSpec
+    folder: str
+    headers: Headers | None = None
+
+    @property
+    def name(self) -> str:
+        return f"{self.feed.name}_csv" if self.headers else self.feed.name
+
+
+def stream_feeds(
+    warehouse: Warehouse,
+    sources: Sequence[Source],
+    views: Sequence[PaymentView] = (),
+    pace: Pace = Pace(),
+    screened: bool = False,
+    opening_balances: bool = False,
+) -> StreamingQuery:
+    """Keep the star schema and the `views` current, in whatever order the records come.
+
+    If `screened`, whatever a daily run would reject or skip is quarantined, and facts wait there
+    for their customer. Otherwise only CSV lines are validated, and facts of unknown customers are
+    stored and block publication. With `opening_balances`, loans are stored as before any payment.
+    """
+    named = dict(sorted({source.name: source for source in sources}.items()))
+    if not 0 < len(named) == len(sources):
+        raise ValueError("A stream takes one or more folders, at most one per feed and format")
+    by_feed = defaultdict(list)
+    for source in sources:
+        by_feed[source.feed].append(source)
+
+    def watch(source: Source) -> DataFrame:
+        if source.headers:
+            return watch_lines(warehouse.spark, source.folder, pace)
+        return watch_feed(warehouse.spark, source.folder, source.feed, pace)
+
+    def apply(batch: DataFrame, tag: str) -> None:
+        with ScratchFolder(warehouse.spark, "batch") as scratch:
+            step = _Batch(warehouse, views, screened, opening_balances, tag, scratch)
+            accepted = (partial(step.accepted, *own, batch) for own in by_feed.items())
+            step.apply(dict(zip(by_feed, run_together(warehouse.spark, accepted))))
+
+    rows = union_all(watch(own).select(F.struct("*").alias(name)) for name, own in named.items())
+    return start(warehouse, "-".join(named), rows, apply, pace)
+
+
 def stream_customers(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep the customer dimension at each customer's newest record, in whatever order they come."""
-    records = watch_feed(warehouse.spark, folder, CUSTOMERS, pace)
-    return start(warehouse, "customers", records, partial(apply_customers, warehouse), pace)
+    """Keep the customer dimension at each customer's newest record."""
+    return stream_feeds(warehouse, [Source(CUSTOMERS, folder)], pace=pace)
 
 
 def stream_loans(
-    warehouse: Warehouse, originations: str, disbursements: str, pace: Pace = Pace()
+    warehouse: Warehouse,
+    originations: str,
+    disbursements: str,
+    pace: Pace = Pace(),
+    opening_balances: bool = False,
 ) -> StreamingQuery:
-    """Keep `LiveLoans` current from two folders, whichever side of a loan lands first."""
-    records = LiveLoans.combine(
-        watch_feed(warehouse.spark, originations, ORIGINATIONS, pace),
-        watch_feed(warehouse.spark, disbursements, DISBURSEMENTS, pace),
-    )
-    return start(warehouse, "loans", records, LiveLoans(warehouse).update, pace)
+    """Keep the loan fact table current, whichever side of a loan lands first."""
+    sources = [Source(ORIGINATIONS, originations), Source(DISBURSEMENTS, disbursements)]
+    return stream_feeds(warehouse, sources, pace=pace, opening_balances=opening_balances)
 
 
 def stream_repayments(
@@ -47,14 +101,8 @@ def stream_repayments(
     pace: Pace = Pace(),
     screened: bool = False,
 ) -> StreamingQuery:
-    """Merge typed repayment files into the payment table, and pass each change on to `views`.
-
-    If `screened`, skipped records and payments of unknown customers are quarantined, as in a
-    daily run. Otherwise such payments are stored, and block publication until the customer is.
-    """
-    records = watch_feed(warehouse.spark, folder, REPAYMENTS, pace)
-    apply_records = partial(_apply_repayments, warehouse, views, screened)
-    return start(warehouse, "repayments", records, apply_records, pace)
+    """Merge typed repayment files into the payment table, and pass each change on to `views`."""
+    return stream_feeds(warehouse, [Source(REPAYMENTS, folder)], views, pace, screened)
 
 
 def stream_repayment_csv(
@@ -63,29 +111,68 @@ def stream_repayment_csv(
     views: Sequence[PaymentView] = (),
     pace: Pace = Pace(),
     screened: bool = False,
+    headers: Headers = Headers.CAPITALIZED,
 ) -> StreamingQuery:
     """Like `stream_repayments` for CSV files. Rejected lines are added to the quarantine."""
-
-    def apply_lines(batch: DataFrame, tag: str) -> None:
-        with ScratchFolder(warehouse.spark, "batch") as scratch:
-            read = partial(number_lines, batch, scratch)
-            accepted, rejected = LineDelivery(folder, REPAYMENTS, read).validated()
-            writes = [
-                partial(store_records, warehouse.rejected(REPAYMENTS), rejected, tag, append=True),
-                partial(_apply_repayments, warehouse, views, screened, accepted, tag),
-            ]
-            run_together(warehouse.spark, writes)
-
-    lines = watch_lines(warehouse.spark, folder, pace)
-    return start(warehouse, "repayment_csv", lines, apply_lines, pace)
-
-
-def _apply_repayments(
-    warehouse: Warehouse, views: Sequence[PaymentView], screened: bool, batch: DataFrame, tag: str
-) -> None:
-    if screened:
-        strangers = strangers_among(warehouse.customers.lookup(batch.select("customer_id")), batch)
-        batch, skipped = screen(batch, REPAYMENTS, warehouse.calendar(), strangers)
-        warehouse.skipped_by_streams.append(skipped, tag)
-    changes = apply_payments(warehouse, batch, tag)
-    run_together(warehouse.spark, (partial(view.update, changes, tag) for view in views))
+    return stream_feeds(warehouse, [Source(REPAYMENTS, folder, headers)], views, pace, screened)
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """One micro-batch. Every table takes its tag once, so it may be applied again after a stop."""
+
+    warehouse: Warehouse
+    views: Sequence[PaymentView]
+    screened: bool
+    opening_balances: bool
+    tag: str
+    scratch: ScratchFolder
+
+    def accepted(self, feed: FeedSpec, sources: Sequence[Source], batch: DataFrame) -> DataFrame:
+        """The records of a feed that pass validation. The others are set aside."""
+        unchecked, checked = [], []
+        for source in sources:
+            rows = batch.where(F.isnotnull(source.name)).select(f"{source.name}.*")
+            if source.headers:
+                lines = partial(number_lines, rows, self.scratch / feed.name)
+                checked.append(LineDelivery(source.folder, feed, lines, source.headers).validated())
+            elif self.screened:
+                checked.append(Delivery(source.folder, feed, lambda: rows).validated())
+            else:
+                unchecked.append(rows)
+        if not checked:
+            return union_all(unchecked)
+        marked = union_all(own.rows for own in checked)
+        validated = Validated(materialize(marked, "validated", self.scratch / feed.name))
+        self.warehouse.set_aside(feed).store(validated.rejected, self.tag, append=True)
+        return union_all([*unchecked, validated.accepted])
+
+    def apply(self, records: Mapping[FeedSpec, DataFrame]) -> None:
+        """Customers first, then payments, then loans: each step sees what the one before stored."""
+        warehouse = self.warehouse
+        delivery = Feeds(lambda feed: empty_table(warehouse.spark, feed.schema)).replacing(records)
+        payments, reconsidered = records.get(REPAYMENTS), None
+        if CUSTOMERS in records:
+            changes = incremental.apply_customers(warehouse, records[CUSTOMERS], self.tag)
+            if self.screened and not (due := incremental.waiting_for(warehouse, changes)).isEmpty():
+                released = due.where(F.isnotnull("repayment")).select("repayment.*")
+                payments = union_all([delivery.repayments, released])
+                reconsidered = due.where(F.isnull("repayment")).select("loan_id")
+        if payments is not None:
+            self._apply_payments(payments)
+        if reconsidered is not None or records.keys() & {ORIGINATIONS, DISBURSEMENTS}:
+            tag = f"{self.tag}.loans"
+            loans = apply_loans(
+                warehouse, delivery, tag, reconsidered, self.screened, self.opening_balances
+            )
+            for view in self.views:
+                view.follow_loans(loans, tag)
+
+    def _apply_payments(self, records: DataFrame) -> None:
+        warehouse, tag = self.warehouse, self.tag
+        if self.screened:
+            records = incremental.quarantine_unloadable(
+                warehouse, records, REPAYMENTS, tag, self.scratch
+            )
+        changes = incremental.apply_payments(warehouse, records, tag)
+        run_together(warehouse.spark, (partial(view.update, changes, tag) for view in self.views))

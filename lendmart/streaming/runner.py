@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lendmart.model import FeedSpec
 from lendmart.sources.csv_files import TEXT_OPTIONS, with_origin
+from lendmart.sources.versions import PASSING
 from lendmart.warehouse.store import Warehouse
 
 
@@ -54,7 +55,7 @@ def start(
     identity = checkpoint.note("identity")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, f"{name}.{identity}.{batch_id}")
+        apply(batch, f"{PASSING}{identity}.{batch_id}")
 
     writer = stream.writeStream.foreachBatch(apply_batch)
     writer = writer.option("checkpointLocation", checkpoint.path)

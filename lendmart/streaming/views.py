@@ -2,29 +2,13 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendmart.functions.dates import key_date
 from lendmart.functions.status import PaymentTotals, has_slipped, is_late, is_missed
-from lendmart.model import (
-    CUSTOMER_ID,
-    DAY,
-    DISBURSEMENTS,
-    FACT_LOAN,
-    ID,
-    INT,
-    LOAN_ID,
-    MONEY,
-    ORIGINATIONS,
-    FeedSpec,
-    Field,
-)
-from lendmart.operators.dedup import require_keys
-from lendmart.operators.rows import union_all
+from lendmart.model import CUSTOMER_ID, DAY, ID, INT, LOAN_ID, MONEY, Field
 from lendmart.plans.balances import current_balances
-from lendmart.plans.records import opening_loan_rows
 from lendmart.sources.tables import DELETED
-from lendmart.warehouse.incremental import PaymentSums
+from lendmart.warehouse.incremental import PaymentSums, PaymentView
 from lendmart.warehouse.store import Warehouse
 
 _WATCHLIST_FIELDS = (
@@ -36,10 +20,9 @@ _WATCHLIST_FIELDS = (
     Field("triggered_on", DAY),
     Field("last_slip_on", DAY),
 )
-_LOAN_SIDES = {"origination": ORIGINATIONS, "disbursement": DISBURSEMENTS}
 
 
-class DailyCollections:
+class DailyCollections(PaymentView):
     """Payment counts and amounts per payment day. A correction revises its own, earlier day."""
 
     def __init__(self, warehouse: Warehouse):
@@ -54,7 +37,7 @@ class DailyCollections:
         return self._sums.read().withColumnsRenamed(names)
 
 
-class Watchlist:
+class Watchlist(PaymentView):
     """The delinquent loans, with the day each became so and the day of its latest slip.
 
     A correction can undo any slip and so move those days. Slips are therefore summed per loan and
@@ -69,10 +52,18 @@ class Watchlist:
         self._table = warehouse.derived("watchlist", _WATCHLIST_FIELDS, ["loan_id"])
 
     def update(self, changes: DataFrame, tag: str) -> DataFrame:
+        return self._review(self._sums.update(changes, tag), tag)
+
+    def follow_loans(self, loans: DataFrame, tag: str) -> None:
+        self._review(self._sums.of(loans.select("loan_id")), tag)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _review(self, sums: DataFrame, tag: str) -> DataFrame:
         so_far = Window.partitionBy("loan_id").orderBy("slip_key")
         slipped = has_slipped(F.sum("late_count").over(so_far), F.sum("missed_count").over(so_far))
         slip_day = F.when(F.col("late_count") + F.col("missed_count") > 0, key_date("slip_key"))
-        sums = self._sums.update(changes, tag)
         histories = (
             sums.withColumn("has_slipped", slipped)
             .groupBy("loan_id")
@@ -82,54 +73,8 @@ class Watchlist:
                 F.max(slip_day).alias("last_slip_on"),
             )
         )
-        loans = self._loans.lookup(sums.select("loan_id")).join(histories, "loan_id")
+        loans = self._loans.lookup(sums.select("loan_id")).join(histories, "loan_id", "right")
         entries = loans.withColumns(current_balances()).select(
             *self._table.schema.names, (F.col("default_flag") == 0).alias(DELETED)
         )
         return self._table.upsert(entries, tag)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
-class LiveLoans:
-    """Loan facts with opening balances, for the originations and disbursements seen so far.
-
-    The newest record of each side is stored per loan id, so either side can wait for the other
-    without limit. A loan is withdrawn when its newest origination has no day in the calendar.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        sides = [Field(name, _version_type(feed)) for name, feed in _LOAN_SIDES.items()]
-        facts = [field for field in FACT_LOAN.fields if field.name != FACT_LOAN.surrogate_key]
-        self._warehouse = warehouse
-        self._newest = warehouse.derived("newest_loan_records", [LOAN_ID, *sides], ["loan_id"])
-        self._table = warehouse.derived("live_loans", facts, ["loan_id"])
-
-    @staticmethod
-    def combine(originations: DataFrame, disbursements: DataFrame) -> DataFrame:
-        """Both feeds as one, each record a struct that compares as its versions do."""
-        return union_all(
-            require_keys(rows, feed.key).select("loan_id", F.struct(feed.version_order).alias(name))
-            for rows, (name, feed) in zip((originations, disbursements), _LOAN_SIDES.items())
-        )
-
-    def update(self, records: DataFrame, tag: str) -> DataFrame:
-        """Take in a batch of `combine`d records."""
-        candidates = records.unionByName(self._newest.lookup(records.select("loan_id")))
-        newest = candidates.groupBy("loan_id").agg(*(F.max(s).alias(s) for s in _LOAN_SIDES))
-        applications = require_keys(self._newest.upsert(newest, tag), ["origination"]).select(
-            "loan_id",
-            "origination.*",
-            "disbursement.disbursement_date",
-            "disbursement.disbursed_amount",
-        )
-        loans = opening_loan_rows(applications, self._warehouse.calendar())
-        return self._table.upsert(loans.withColumn(DELETED, F.isnull("origination_date_key")), tag)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
-def _version_type(feed: FeedSpec) -> T.StructType:
-    return T.StructType([feed.schema[name] for name in feed.version_order])

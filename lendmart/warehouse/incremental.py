@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.folders import ScratchFolder
 from lendmart.functions.status import PaymentTotals
 from lendmart.model import (
     CUSTOMERS,
@@ -21,12 +22,16 @@ from lendmart.model import (
     LOAN_ID,
     MONEY_TOTAL,
     REPAYMENTS,
+    FeedSpec,
     Field,
 )
-from lendmart.operators.merge import PREVIOUS, newer_rows
+from lendmart.operators.joins import lookup_join
+from lendmart.operators.merge import PREVIOUS, newer_rows, update_from
 from lendmart.operators.rows import union_all
-from lendmart.plans.balances import changed_balances
-from lendmart.plans.records import newest_records, payment_facts
+from lendmart.plans.balances import changed_balances, current_balances
+from lendmart.plans.records import newest_records
+from lendmart.plans.screening import UNKNOWN_CUSTOMER, screen, stranger_test
+from lendmart.warehouse.loads import payments_to_store
 from lendmart.warehouse.store import Warehouse
 
 _SUM_FIELDS = (
@@ -47,7 +52,26 @@ def apply_customers(warehouse: Warehouse, records: DataFrame, tag: str) -> DataF
 def apply_payments(warehouse: Warehouse, records: DataFrame, tag: str) -> DataFrame:
     """Store the new and corrected payments, and return them with their `PREVIOUS` values."""
     newer = partial(newer_rows, keys=FACT_REPAYMENT.key, order=REPAYMENTS.version_order)
-    return warehouse.payments.apply(payment_facts(records, warehouse.calendar()), newer, tag)
+    return warehouse.payments.apply(payments_to_store(warehouse, records), newer, tag)
+
+
+def quarantine_unloadable(
+    warehouse: Warehouse, records: DataFrame, feed: FeedSpec, tag: str, scratch: ScratchFolder
+) -> DataFrame:
+    """List the loans or payments that a daily run would skip, and return the others."""
+    customers = warehouse.customers.lookup(records.select("customer_id"))
+    strangers = stranger_test(customers, records, scratch=scratch)
+    loadable, skipped = screen(records, feed, warehouse.calendar(), strangers)
+    warehouse.skipped_by_streams.append(skipped, f"{tag}.{feed.name}")
+    return loadable
+
+
+def waiting_for(warehouse: Warehouse, customer_changes: DataFrame) -> DataFrame:
+    """The quarantine entries, of loads and of streams, whose customer has just been inserted."""
+    arrived = customer_changes.where(F.isnull(PREVIOUS)).select("customer_id")
+    listed = warehouse.skipped.read().unionByName(warehouse.skipped_by_streams.read())
+    waiting = listed.where(F.col("reason") == UNKNOWN_CUSTOMER)
+    return lookup_join(waiting, arrived, ["customer_id"], "left_semi")
 
 
 class PaymentView(Protocol):
@@ -56,6 +80,9 @@ class PaymentView(Protocol):
     def update(self, changes: DataFrame, tag: str) -> DataFrame:
         """Take in what `apply_payments` returned, and return the rows that this rewrote."""
 
+    def follow_loans(self, loans: DataFrame, tag: str) -> None:
+        """Take in loans that were inserted, changed or withdrawn. Most views need not."""
+
     def read(self) -> DataFrame:
         """The current result."""
 
@@ -77,17 +104,27 @@ class PaymentSums:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def of(self, wanted: DataFrame) -> DataFrame:
+        """The current sums of at least all groups with these values of the first key."""
+        if (tags := self._payments.tags()) and not self._table.has(tags[-1]):
+            return self._rebuilt(tags[-1])
+        return self._table.lookup(wanted)
+
     def update(self, changes: DataFrame, tag: str) -> DataFrame:
         """Return the current sums of at least all groups whose first key the changes touch."""
         *earlier, newest = self._payments.tags()
         if newest != tag or (earlier and not self._table.has(earlier[-1])):
-            self._table.replace(self._summed(self._signed(self._payments.read(), 1)), newest)
-            return self._table.read()
+            return self._rebuilt(newest)
         replaced = changes.where(F.col(PREVIOUS).isNotNull())
         replaced = replaced.select(*self._payments.spec.key, f"{PREVIOUS}.*")
         added, removed = self._signed(changes, 1), self._signed(replaced, -1)
-        stored = self._table.lookup(added.select(self._keys[0]))
-        return self._table.upsert(self._summed(union_all([stored, added, removed])), tag)
+        basis, stored = self._table.head(), self._table.lookup(added.select(self._keys[0]))
+        return self._table.upsert(self._summed(union_all([stored, added, removed])), tag, basis)
+
+    def _rebuilt(self, tag: str) -> DataFrame:
+        if not self._table.has(tag):
+            self._table.replace(self._summed(self._signed(self._payments.read(), 1)), tag)
+        return self._table.read()
 
     def _signed(self, payments: DataFrame, sign: int) -> DataFrame:
         amounts = {"payment_count": F.lit(1), **PaymentTotals.contributions()}
@@ -98,7 +135,7 @@ class PaymentSums:
         return rows.groupBy(self._keys).agg(*(F.sum(f.name).alias(f.name) for f in _SUM_FIELDS))
 
 
-class LoanBalances:
+class LoanBalances(PaymentView):
     """Keeps the balances and statuses in the loan fact table in step with the payments.
 
     It changes only loans that have payments, so start from loans whose statuses are refreshed.
@@ -114,5 +151,9 @@ class LoanBalances:
     def update(self, changes: DataFrame, tag: str) -> DataFrame:
         """Store and return the loans that change, with their `PREVIOUS` balances."""
         totals = self._sums.update(changes, tag)
-        touched = self._loans.lookup(totals.select("loan_id"))
-        return self._loans.upsert(changed_balances(touched, totals), tag)
+        basis, touched = self._loans.head(), self._loans.lookup(totals.select("loan_id"))
+        return self._loans.upsert(changed_balances(touched, totals), tag, basis)
+
+    def applied_to(self, loans: DataFrame, loan_ids: DataFrame) -> DataFrame:
+        """Loans, which are among `loan_ids`, with the balances that the stored payments give."""
+        return update_from(loans, self._sums.of(loan_ids), ["loan_id"], current_balances())

@@ -61,7 +61,7 @@ def test_the_phases_run_alone_on_database_parquet_and_csv_sources(spark, tmp_pat
     assert run("check", *warehouse) == 1
     assert "stale_loans found 1" in capsys.readouterr().err
     assert run("transform", *warehouse, "--resume") == 0
-    assert run("stream", *warehouse, "--repayment-csv", tmp_path / "late") == 0
+    assert run("stream", *warehouse, "--csv", f"repayments={tmp_path}/late") == 0
     assert run("check", *warehouse) == 0
     assert run("publish", *warehouse, "--serving", tmp_path / "serving") == 0
     loans = FolderDestination(spark, tmp_path / "serving").read().loans
@@ -75,6 +75,11 @@ def test_the_phases_run_alone_on_database_parquet_and_csv_sources(spark, tmp_pat
     assert run("history", *warehouse) == 0
     assert "stopped before statuses" in capsys.readouterr().out
 
+    no_customers = f"customers={files}/customer_records.parquet"
+    assert run("ingest", *warehouse, "--parquet", no_customers) == 0
+    assert run("check", *warehouse) == 1
+    assert "empty for customer_records" in capsys.readouterr().err
+
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_the_published_tables(spark, published, tmp_path, name):

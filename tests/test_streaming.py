@@ -8,16 +8,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendmart.functions.status import BALANCE_COLUMNS
-from lendmart.model import CUSTOMERS, DISBURSEMENTS, FACT_LOAN, ORIGINATIONS, REPAYMENTS
+from lendmart.model import (
+    CUSTOMERS,
+    DISBURSEMENTS,
+    FACT_LOAN,
+    FEEDS,
+    ORIGINATIONS,
+    REPAYMENTS,
+    ValidationError,
+)
 from lendmart.plain_sql import statement
 from lendmart.quality.star_checks import constraint_violations
 from lendmart.sources.landing import landed_feeds
+from lendmart.sources.versions import ConcurrentWriteError
+from lendmart.staging.deliveries import typed_deliveries
+from lendmart.staging.ingest import stage
 from lendmart.streaming import jobs
 from lendmart.streaming.runner import Pace
-from lendmart.streaming.views import DailyCollections, LiveLoans, Watchlist
+from lendmart.streaming.views import DailyCollections, Watchlist
 from lendmart.warehouse import loads
-from lendmart.warehouse.incremental import LoanBalances
+from lendmart.warehouse.incremental import LoanBalances, apply_payments
 from lendmart.warehouse.store import Warehouse
+from lendmart.warehouse.transform import LoadRules, transform
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -25,6 +37,7 @@ from tests.support import (
     customer,
     disbursement,
     feeds_of,
+    frame,
     origination,
     payment,
     rows_of,
@@ -33,6 +46,10 @@ from tests.support import (
 
 FEBRUARY, MARCH, APRIL = (date(2024, month, 10) for month in (2, 3, 4))
 CORRECTED = {"created_date": "2024-06-01"}
+SENDERS_HEADER = (
+    "RepaymentID,LoanID,CustomerID,PaymentDate,PaymentAmount,PrincipalComponent,InterestComponent,"
+    "LateFee,PaymentStatus,CreatedDate"
+)
 
 
 @pytest.fixture
@@ -176,7 +193,7 @@ def test_a_disbursement_waits_for_its_loan_and_a_loan_can_be_withdrawn(dated_war
     def stream(originations=(), disbursements=()):
         folders = land(ORIGINATIONS, *originations), land(DISBURSEMENTS, *disbursements)
         jobs.stream_loans(dated_warehouse, *folders).awaitTermination()
-        return rows_of(LiveLoans(dated_warehouse).read(), "loan_id", "outstanding_principal")
+        return rows_of(dated_warehouse.loans.read(), "loan_id", "outstanding_principal")
 
     assert stream(disbursements=[disbursement(amount=700, **CORRECTED)]) == []
     assert stream([origination()], [disbursement(amount=900)]) == [("L1", 700)]
@@ -188,7 +205,7 @@ def test_csv_files_are_validated_and_a_second_copy_changes_nothing(dated_warehou
     folder = tmp_path / "csv"
     folder.mkdir()
     # The cut line is made up for the test.
-    text = f"{','.join(REPAYMENTS.columns)}\r\n1,L1,1,2024-02-10,,,,,Missed,\r\n2,L1,1,2024\r\n"
+    text = f"{SENDERS_HEADER}\r\n1,L1,1,2024-02-10,,,,,Missed,\r\n2,L1,1,2024\r\n"
 
     def deliver(name):
         (folder / name).write_bytes(text.encode())
@@ -199,5 +216,81 @@ def test_csv_files_are_validated_and_a_second_copy_changes_nothing(dated_warehou
         deliver("monday.csv")
     payments = deliver("monday.csv")
     assert len(payments) == 1 and deliver("again.csv") == payments
-    rejected = dated_warehouse.rejected(REPAYMENTS).read()
+    rejected = dated_warehouse.rejected(REPAYMENTS)
     assert rows_of(rejected, "line_no", "reason") == [(3, "field_count")] * 2
+
+
+def test_a_lookup_opens_only_the_partitions_that_it_touches(spark, dated_warehouse):
+    loans = [origination(f"L{number}") for number in range(50)]
+    feeds = feeds_of(spark, (), loans, (), map(payment, (FEBRUARY, MARCH, APRIL)))
+    stored = loads.load_payments(dated_warehouse, feeds)
+    march = stored.where("payment_date_key = 20240310").select("payment_date_key")
+    (opened,) = dated_warehouse.payments.lookup(spark.createDataFrame(march.toArrow())).inputFiles()
+    assert "/part=202403/" in opened
+    assert len(loads.load_loans(dated_warehouse, feeds).inputFiles()) == dated_warehouse.buckets
+    found = dated_warehouse.loans.lookup(spark.sql("SELECT 'L7' AS loan_id"))
+    assert len(found.inputFiles()) == found.count() == 1
+
+
+def test_a_load_that_a_batch_overtakes_fails_and_can_be_repeated(spark, one_loan, monkeypatch):
+    nightly, replace = feeds_of(spark, repayments=[payment(MARCH)]), one_loan.payments.replace
+
+    def overtaken(*arguments):
+        apply_payments(one_loan, frame(spark, REPAYMENTS, [payment(APRIL)]), "batch")
+        return replace(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
+        patch.setattr(one_loan.payments, "replace", overtaken)
+        loads.load_payments(one_loan, nightly, "night")
+    assert loads.load_payments(one_loan, nightly, "night").count() == 2
+    assert_surrogate_keys(one_loan.payments.read(), "repayment_key")
+
+
+def test_streams_follow_the_case_rule_of_the_warehouse(spark, warehouse, land):
+    feeds = feeds_of(spark, [customer()], [origination("l1")], [disbursement()], [payment()])
+    transform(warehouse, feeds, "day-1", LoadRules(ignore_case=True))
+    reopened = Warehouse(spark, warehouse.folder.path)
+    folder = land(REPAYMENTS, payment(loan_id="l1"), payment(MARCH, 0, "missed", loan_id="l1 "))
+    jobs.stream_repayments(reopened, folder, [LoanBalances(reopened)]).awaitTermination()
+    assert rows_of(reopened.payments.read(), "loan_id") == [("L1",)] * 2
+    assert rows_of(reopened.loans.read(), "status") == [("Delinquent",)]
+
+
+def test_a_filled_warehouse_keeps_its_case_rule_and_buckets(spark, one_loan):
+    with pytest.raises(ValidationError, match="case exact"):
+        one_loan.ignore_case()
+    with pytest.raises(ValidationError, match="buckets"):
+        Warehouse(spark, one_loan.folder.path, buckets=3)
+
+
+def test_streamed_loans_reach_the_star_with_their_balances(one_loan, pay, land):
+    pay(payment(status="Missed"), payment(loan_id="L2", status="Missed"))
+    ((key,),) = rows_of(one_loan.loans.read(), "loan_key")
+    releases = [disbursement("L2"), disbursement("L1", 100)]
+    sources = [
+        jobs.Source(ORIGINATIONS, land(ORIGINATIONS, origination("L2"))),
+        jobs.Source(DISBURSEMENTS, land(DISBURSEMENTS, *releases)),
+    ]
+    jobs.stream_feeds(one_loan, sources, [Watchlist(one_loan)]).awaitTermination()
+    first, second = rows_of(one_loan.loans.read(), "loan_key", "loan_id", *BALANCE_COLUMNS)
+    assert first == (key, "L1", 100, 0, "Closed", 0)
+    assert second[1:] == ("L2", 100, 900, "Delinquent", 1)
+    assert rows_of(Watchlist(one_loan).read(), "loan_id") == [("L2",)]
+
+
+def test_facts_wait_for_their_customer_and_loaded_records_beat_older_ones(spark, warehouse, land):
+    applications = [origination(loan_amount=5, **CORRECTED), origination("L2", customer_id=2)]
+    paid = [payment(loan_id="L2", customer_id=2)]
+    stage(warehouse, typed_deliveries(feeds_of(spark, [customer()], applications, (), paid)))
+    transform(warehouse, warehouse.staged_feeds(), "day-1")
+
+    def stream(records):
+        sources = [jobs.Source(feed, land(feed, *records.get(feed, ()))) for feed in FEEDS]
+        views = [LoanBalances(warehouse)]
+        jobs.stream_feeds(warehouse, sources, views, screened=True).awaitTermination()
+        return rows_of(warehouse.loans.read(), "loan_id", "approved_amount", "total_paid_amount")
+
+    late = {ORIGINATIONS: [origination()], REPAYMENTS: [{**paid[0], "payment_date": MARCH}]}
+    assert stream(late) == [("L1", 5, 0)]
+    assert stream({CUSTOMERS: [customer(2)]}) == [("L1", 5, 0), ("L2", 1000, 200)]
+    assert constraint_violations(warehouse.star()).isEmpty()
