@@ -51,6 +51,7 @@ SLICEABLE_REPORTS: dict[str, Callable[..., DataFrame]] = {
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     **SLICEABLE_REPORTS,
     "sliced_portfolio": portfolio.by_state_and_quarter,
+    "loan_register": portfolio.loan_register,
     "payment_recency_aging": portfolio.recency_aging,
     "monthly_cash_flow": trends.cash_flow,
     "loan_balance_history": history.balance_history,

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.folders import Folder, ScratchFolder
+from lendmart.plans.calendar import CalendarRange
 from lendmart.plans.star import current_star, loaded_star
-from lendmart.reports import borrowers, history, portfolio, trends
+from lendmart.reports import borrowers, history, portfolio, restatements, trends
 from lendmart.sources.landing import landed_feeds
 from lendmart.sources.tables import Table
 
@@ -97,6 +98,11 @@ def monthly_cash_flow(spark: SparkSession, landing: str) -> DataFrame:
     return trends.cash_flow(loaded_star(spark, landing))
 
 
+def month_close_restatements(spark: SparkSession, landing: str) -> DataFrame:
+    """Each month's approved, disbursed and repaid totals at its close and today."""
+    return restatements.month_close_restatements(landed_feeds(spark, landing), CalendarRange(spark))
+
+
 def application_funnel(spark: SparkSession, landing: str) -> DataFrame:
     """Applications, approvals and fundings by month and channel, with median waiting times."""
     return trends.application_funnel(landed_feeds(spark, landing))
