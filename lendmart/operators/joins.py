@@ -108,8 +108,10 @@ def _width(value: Column, data_type: T.DataType) -> Column:
             return sum((_width(value[field.name], field.dataType) for field in data_type), fixed)
         case T.StringType() | T.BinaryType():
             return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+        case T.ArrayType(elementType=T.NumericType()):
+            return fixed + fixed * F.coalesce(F.array_size(value), F.lit(0))
         case T.ArrayType() | T.MapType():
-            raise TypeError("A lookup table may not hold arrays or maps")
+            raise TypeError("A lookup table may hold no maps, and only arrays of numbers")
     return fixed
 
 
