@@ -1,8 +1,10 @@
 """A logistic model of default, from what is known when a loan is granted."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,7 @@ from lendmart.functions.text import standardized
 from lendmart.model import Star
 from lendmart.operators.joins import lookup_join
 from lendmart.reports.measures import is_funded
+from lendmart.session import run_together
 
 _NUMBERS = ("rate", "size", "term", "age")
 _CATEGORIES = ("loan_type", "channel", "state")
@@ -21,8 +24,10 @@ _HASHED_FEATURES = 2**9
 
 # Before seeing data, a weight is believed to be about this far from 0, per category, per decade
 # of age, per log unit of size and term, and per step of the rate. The step is small, so with few
-# loans the model leans on the rate, which already prices the risk that the lender saw.
-_PRIOR_SPREAD = 0.05
+# loans the model leans on the rate, which already prices the risk that the lender saw. The older
+# loans choose among these spreads.
+PRIOR_SPREADS = (0.01, 0.1, 1.0)
+_TUNING_FOLDS = 3
 _RATE_STEP = 0.002
 
 
@@ -31,23 +36,45 @@ def score_newer_loans(star: Star, cutoff: date) -> DataFrame:
     loans = materialize(_traits(star), "traits")
     is_older = F.col("origination_date_key") < date_key(F.lit(cutoff))
     older, newer = loans.where(is_older), loans.where(~is_older)
-
-    count, defaults = older.agg(F.count("*"), F.count_if(F.col("default_flag") == 1)).first()
-    if 0 < defaults < count:
-        newer = _fit(older, count, defaults).transform(newer)
-        probability = F.col("prediction")
-    else:
-        # Nothing tells the two outcomes apart, so every loan gets the smoothed base rate.
-        probability = F.lit((defaults + 1) / (count + 2))
-    return newer.select(
-        "loan_id", F.round(probability, 6).alias("default_probability"), "default_flag"
+    scored = _learn(older, best_spread(older))(newer)
+    return scored.select(
+        "loan_id", F.round("prediction", 6).alias("default_probability"), "default_flag"
     )
 
 
-def _fit(loans: DataFrame, count: int, defaults: int) -> PipelineModel:
-    """Ridge logistic regression. Reweighted least squares needs only a handful of passes."""
+def best_spread(loans: DataFrame) -> float:
+    """The narrowest prior whose log loss, on a held-back third of the loans, is close to the best.
+
+    Close means within two standard errors of the loan-by-loan difference, so a freer model must
+    prove itself.
+    """
+    is_held_back = F.pmod(F.xxhash64("loan_id"), F.lit(_TUNING_FOLDS)) == 0
+    fits = (partial(_learn, loans.where(~is_held_back), spread) for spread in PRIOR_SPREADS)
+    scored, losses = loans.where(is_held_back), []
+    for number, score in enumerate(run_together(loans.sparkSession, fits)):
+        loss = -F.log(F.abs(1 - F.col("default_flag") - F.col("prediction")))
+        scored = score(scored).select(*scored.columns, loss.alias(f"loss_{number}"))
+        losses.append(F.col(f"loss_{number}"))
+
+    def is_beaten(own: Column) -> Column:
+        gaps = [own - other for other in losses]
+        return F.greatest(*(F.avg(gap) > 2 * F.stddev(gap) / F.sqrt(F.count(gap)) for gap in gaps))
+
+    beaten = scored.agg(*map(is_beaten, losses)).first()
+    return next(spread for spread, is_worse in zip(PRIOR_SPREADS, beaten) if not is_worse)
+
+
+def _learn(loans: DataFrame, spread: float) -> Callable[[DataFrame], DataFrame]:
+    """Ridge logistic regression, as a function that adds the `prediction`.
+
+    Reweighted least squares needs only a handful of passes.
+    """
+    count, defaults = loans.agg(F.count("*"), F.count_if(F.col("default_flag") == 1)).first()
+    if not 0 < defaults < count:
+        # Nothing tells the two outcomes apart, so every loan gets the smoothed base rate.
+        return lambda others: others.withColumn("prediction", F.lit((defaults + 1) / (count + 2)))
     # Spark divides the loss by the sum of the working weights, which is about n p (1 - p).
-    penalty = 1 / (defaults * (1 - defaults / count) * _PRIOR_SPREAD**2)
+    penalty = 1 / (defaults * (1 - defaults / count) * spread**2)
     stages = [
         FeatureHasher(inputCols=list(_CATEGORIES), outputCol="kinds", numFeatures=_HASHED_FEATURES),
         VectorAssembler(inputCols=[*_NUMBERS, "kinds"], outputCol="features"),
@@ -55,7 +82,7 @@ def _fit(loans: DataFrame, count: int, defaults: int) -> PipelineModel:
             family="binomial", labelCol="default_flag", regParam=penalty, tol=1e-3
         ),
     ]
-    return Pipeline(stages=stages).fit(loans)
+    return Pipeline(stages=stages).fit(loans).transform
 
 
 def _traits(star: Star) -> DataFrame:
