@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,5 +103,9 @@ def _shared_path(spark: SparkSession) -> str:
         return shared
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendmart-"))
-    return context.getCheckpointDir()
+    return _local_path()
+
+
+@cache
+def _local_path() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="lendmart-")
