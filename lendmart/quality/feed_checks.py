@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendmart.folders import materialize
 from lendmart.functions.money import or_zero
 from lendmart.model import (
     CUSTOMERS,
@@ -18,8 +19,9 @@ from lendmart.model import (
     FeedSpec,
     ValidationError,
 )
-from lendmart.operators.constraints import cell_violations
-from lendmart.operators.dedup import latest_by_key
+from lendmart.operators.constraints import cell_violations, duplicate_keys
+from lendmart.operators.dedup import latest_by_key, require_keys
+from lendmart.operators.joins import lookup_join
 from lendmart.operators.rows import union_all
 from lendmart.plans.calendar import Calendar, calendar_days
 from lendmart.plans.records import identifying_columns, origination_date
@@ -72,11 +74,14 @@ def repeated_keys(feeds: Feeds) -> DataFrame:
     """Ids that occur more than once. `version_count` is 1 if their rows are plain repeats."""
 
     def repeats(feed: FeedSpec, column: str) -> DataFrame:
-        versions = feeds[feed].where(F.col(column).isNotNull()).groupBy(feed.columns).count()
+        """Whole rows are shuffled only for the ids that are known to repeat."""
+        ids = duplicate_keys(require_keys(feeds[feed], [column]), [column]).select(column)
+        rows = lookup_join(feeds[feed], materialize(ids, "ids"), [column], "left_semi")
+        versions = rows.groupBy(feed.columns).count()
         keys = versions.groupBy(column).agg(
             F.sum("count").alias("row_count"), F.count("*").alias("version_count")
         )
-        return keys.where(F.col("row_count") > 1).select(
+        return keys.select(
             F.lit(feed.name).alias("source_table"),
             F.lit(column).alias("key_column"),
             F.col(column).cast("string").alias("key_value"),
