@@ -23,7 +23,7 @@ from lendmart.operators.joins import lookup_join
 THRESHOLD = 0.3
 SAMPLE_ROWS = 50_000
 PROPOSED_TERMS = 1_000
-STEM_LENGTHS = (5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # Insults aimed at nobody count by their density: half as much in a text of this many words.
 DILUTION_WORDS = 200
@@ -31,7 +31,7 @@ DILUTION_WORDS = 200
 _CLAUSE_ENDS = ".!?;\n"
 _CLAUSE_END = -1
 # Typographic marks, and the ASCII marks that they are read as.
-_PLAIN_MARKS = {"’": "'", "“": '"', "”": '"', "—": " ", "…": ".", " ": " "}
+_PLAIN_MARKS = {"’": "'", "“": '"', "”": '"', "—": " ", "…": ".", "\u00a0": " "}
 
 _LEAST_SUPPORT, _LEAST_PRECISION, _LEAST_GAIN = 3, 0.6, 1.5
 _AMPLE_EVIDENCE, _FAINT_EVIDENCE = 2.5, 0.05
@@ -39,7 +39,9 @@ _AMPLE_EVIDENCE, _FAINT_EVIDENCE = 2.5, 0.05
 _MATCH = pa.struct(
     {"position": pa.int64(), "kind": pa.string(), "word": pa.string(), "weight": pa.float64()}
 )
-_MATCHES = "doc_id long, matches array<struct<position long, kind string, word string, weight double>>"
+_MATCHES = (
+    "doc_id long, matches array<struct<position long, kind string, word string, weight double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return without(docs, score_toxicity(docs, model, threshold).where("predicted = 1"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
+) -> ToxicityModel:
     """Learn from `doc_id` and `toxic`. The matches of at most `sample_rows` are brought together.
 
     Null labels are ignored, and a document with several is toxic if any says so. Without examples
@@ -122,7 +126,7 @@ def _word_classes(vocabulary: pa.Array, terms: Collection[str]) -> np.ndarray:
 
 
 def _match(texts: DataFrame, terms: Collection[str]) -> DataFrame:
-    """Run the grammar over every clause that has an insult or a verb of harm; no other can match."""
+    """Run the grammar over every clause with an insult or a verb of harm; no other can match."""
     machine = grammar.abuse_grammar()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
