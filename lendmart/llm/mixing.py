@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.llm.arrays import flat_bytes, lists, scramble, small_batches
+from lendmart.llm.arrays import binaries, flat_bytes, lists, scramble, small_batches
 from lendmart.llm.corpus import labelled_sample, one_per_id, texts_of
 from lendmart.llm.scratch import store
 from lendmart.llm.words import is_white_space, word_starts
@@ -51,16 +51,17 @@ def fit_domains(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            features = _rows(_features(*flat_bytes(batch["text"])))
-            yield batch.select(["doc_id", "domain"]).append_column("features", features)
+            features = _features(*flat_bytes(batch["text"])).astype(np.float16)
+            packed = binaries(features.ravel(), np.arange(len(batch) + 1) * FEATURES)
+            yield batch.select(["doc_id", "domain"]).append_column("features", packed)
 
     sample = labelled_sample(texts, labels.join(texts, "doc_id", "left_semi"), sample_rows)
-    sample = sample.mapInArrow(describe, "doc_id long, domain string, features array<float>")
+    sample = sample.mapInArrow(describe, "doc_id long, domain string, features binary")
     sample = sample.toArrow().sort_by("doc_id")
     if not len(sample):
         return DomainClassifier(domains, np.zeros((FEATURES, len(domains))), np.zeros(len(domains)))
     truth = sample["domain"].to_numpy()[:, None] == np.array(domains, object)
-    features = _matrix(sample["features"].combine_chunks())
+    features = flat_bytes(sample["features"])[0].view(np.float16).reshape(-1, FEATURES)
     return DomainClassifier(domains, *_softmax_regression(features, truth))
 
 
@@ -143,7 +144,7 @@ def _descend(
     before, streak = np.full(len(targets), np.inf), 0
     for _ in range(max_steps):
         residual, ahead = (totals / tokens - targets) * reachable
-        if np.abs(residual).max() <= tolerance or np.abs(residual - before).max() <= tolerance / 100:
+        if min(np.abs(residual).max(), 100 * np.abs(residual - before).max()) <= tolerance:
             break
         is_better = (residual**2 / shares).sum() < (before**2 / shares).sum()
         before, streak = residual, streak + 1 if is_better else 1
