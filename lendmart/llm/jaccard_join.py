@@ -12,7 +12,7 @@ about one in 10^13 for documents of a thousand words.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -79,12 +79,13 @@ def _shingle_sets(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.nd
     found = plain_words(texts)
     padded = found.per_text + words - 1
     hashes = np.zeros(padded.sum() + words, np.uint64)
-    hashes[ranges(offsets_of(padded)[:-1], found.per_text)] = found.hashes()[found.codes]
+    starts = offsets_of(padded)[:-1]
+    hashes[ranges(starts, found.per_text)] = found.hashes()[found.codes]
     chained = np.zeros(padded.sum(), np.uint64)
     for offset in range(words):
         chained = scramble(chained + hashes[offset : offset + len(chained)])
     counts = np.maximum(found.per_text - words + 1, found.per_text > 0)
-    shingles, codes = np.unique(chained[ranges(offsets_of(padded)[:-1], counts)], return_inverse=True)
+    shingles, codes = np.unique(chained[ranges(starts, counts)], return_inverse=True)
     pairs = np.sort(owners(counts) << 32 | codes)
     pairs = pairs[changes(pairs)]
     return shingles, pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(counts))
@@ -132,7 +133,7 @@ def signatures(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> dict[
         # Buckets must be few enough that the whole set always makes a sufficient prefix.
         affordable = (-(-least * percent // 100) - 1) // uncounted
         buckets = min(max(1, least * (100 - percent) // 100), affordable)
-        classed = zip(tokens[by_rarity].tolist(), (arities if buckets else arities.clip(1, 1)).tolist())
+        classed = zip(tokens[by_rarity].tolist(), arities.tolist() if buckets else repeat(1))
         for signature, reach in _combinations(classed, max(buckets, 1), len(by_rarity), needed):
             reaches[signature] = max(reach, reaches.get(signature, 0))
     return reaches
@@ -201,7 +202,7 @@ def _unconnected_pairs(entries: DataFrame, roots: DataFrame, percent: int) -> Da
     join = join_for(roots)
     for role in ("own", "leader"):
         entries = join(entries.withColumn("node", F.col(f"{role}.doc_id")), roots, ["node"], "left")
-        entries = entries.withColumn(f"{role}_root", F.coalesce("root", "node")).drop("node", "root")
+        entries = entries.withColumn(f"{role}_root", F.coalesce("root", "node")).drop("root")
     salts = F.ceil(F.col("members") / DOCUMENTS_PER_SALT)
     strays = entries.where(F.col("own_root") != F.col("leader_root")).select(
         "signature",

@@ -111,7 +111,8 @@ def _quantised(rows: pa.Table) -> pa.Table:
     # The last term covers the rounding of the bounds and of the exact scores.
     errors = scales * np.linalg.norm(scaled - codes, axis=1) + 1e-10 * norms
     originals = exact.astype(np.float32) if values.dtype == np.float32 else exact
-    block = _Block(rows["vec_id"].to_numpy(), codes.astype(np.int8), scales, errors, norms, originals)
+    ids = rows["vec_id"].to_numpy()
+    block = _Block(ids, codes.astype(np.int8), scales, errors, norms, originals)
     packed = {name: [array.tobytes()] for name, array in block._asdict().items()}
     return pa.table({"block": rows["block"][:1], **packed})
 

@@ -19,7 +19,7 @@ _SIDES = ("chosen", "rejected")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is `opening`, its role, `separator`, its text and `closing`. The default is ChatML."""
+    """A message is `opening`, its role, `separator`, its text and `closing`; by default, ChatML."""
 
     opening: str = "<|im_start|>"
     separator: str = "\n"

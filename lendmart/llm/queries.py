@@ -23,7 +23,7 @@ LANGUAGE_MODEL_HELD_OUT = (1, 5)
 
 
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in 50-byte strings of earlier ones, and a digest of the rest."""
+    """What each document shares with earlier ones in 50-byte strings, and a digest of the rest."""
     return remove_repeats(read_table(spark, folder, "documents"), length=50).select(
         "doc_id",
         "n_bytes",
