@@ -6,7 +6,10 @@ their short prefixes. Length and positional filters, and parity bitmaps (Sandes
 out most such pairs; the Jaccard similarity of the others is computed on the words themselves.
 """
 
+import string
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +17,17 @@ from pyspark.sql import functions as F
 from lendmart.folders import ScratchFolder
 from lendmart.llm.corpus import WHITE_SPACE, texts_of
 from lendmart.llm.scratch import store
-from lendmart.operators.joins import salted_join
+from lendmart.operators.joins import lookup_join, salted_join
 
 # Words share this many counters, which decide their order and so only the amount of work.
-RARITY_COUNTERS = 1 << 20
+RARITY_COUNTERS = 1 << 19
 
 # A line first tries about this many of the lines under each word of its prefix.
 FIRST_TRIES = 4
 LINES_PER_SALT = 1024
 
-_NARROW_BITMAP, _WIDE_BITMAP = 2, 6
+_NARROW_BITMAP, _WIDE_BITMAP = 2, 8
+_SINGLE_BITS = [1 << place for place in range(63)] + [-1 << 63]
 _LEVELS_PER_DOUBLING = 2
 # Words of this level occur over 100,000 times, so their lines must not meet in one task.
 _COMMON_LEVEL = 34
@@ -59,8 +63,8 @@ class _Threshold:
 def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Remove each line whose word set is at least `percent` similar to that of an earlier line.
 
-    Lines end at line feeds and are ordered by `doc_id`, then position. Words are lower-cased and
-    separated by ASCII white space. A line is judged against the input, so the earlier line may
+    Lines end at line feeds and are ordered by `doc_id`, then position. Words keep their case, and
+    are separated by ASCII white space. A line is judged against the input, so the earlier line may
     itself be removed. Lines without a word always stay, and so do null and empty texts, as empty.
     Per document: the remaining `text`, `n_lines` and `n_removed`. Other odd rows follow the
     package's rules.
@@ -69,53 +73,54 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("percent must be from 1 to 100")
     texts, threshold = texts_of(docs), _Threshold(percent)
     with ScratchFolder(docs.sparkSession, "lines") as scratch:
-        lines = _lines(texts)
-        distinct = store(_distinct_lines(lines, _frequency_levels(lines), threshold), scratch)
+        distinct = store(_distinct_lines(_lines(texts), threshold), scratch)
         matched = _later_matches(texts, distinct, threshold, scratch)
         kept = store(_per_document(distinct.join(matched, ["doc_id", "line_no"], "left_anti")))
     return _rewritten(texts, kept)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(~_is_blank(F.col("line")))
+    return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _is_blank(line: Column) -> Column:
-    return line.rlike(rf"\A{WHITE_SPACE}*+\z")
+def _fields(line: Column) -> Column:
+    """The words of a line, and an empty string for each blank too many.
 
-
-def _words(line: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(line), WHITE_SPACE), "")
+    Splitting at one fixed character is several times faster than at a pattern.
+    """
+    has_others = reduce(or_, map(line.contains, "\t\x0b\x0c\r"))
+    spaced = F.when(has_others, F.regexp_replace(line, WHITE_SPACE, " ")).otherwise(line)
+    return F.split(spaced, " ")
 
 
-def _frequency_levels(lines: DataFrame) -> bytes:
-    """A byte per counter: the logarithm of how often its words occur in the whole corpus."""
-    words = lines.select(F.explode(_words("line")).alias("word"))
-    counts = words.groupBy(_counter(F.xxhash64("word")).alias("counter")).count()
+def _frequency_levels(lines: DataFrame) -> Column:
+    """An array with the logarithm of how often each counter's words occur, in the highest byte."""
+    words = lines.select(F.explode(_fields(F.col("line"))).alias("word"))
+    counters = words.select(_counter(F.xxhash64("word")).alias("counter"))
+    counts = counters.union(lines.sparkSession.range(RARITY_COUNTERS)).groupBy("counter").count()
     level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    in_place = F.call_function("shiftleft", level, F.col("counter") % 8 * 8)
-    octets = counts.groupBy(F.shiftright("counter", 3)).agg(F.bit_or(in_place))
-    levels = bytearray(RARITY_COUNTERS)
-    for octet, packed in octets.collect():
-        levels[8 * octet : 8 * octet + 8] = packed.to_bytes(8, "little")
-    return bytes(levels)
+    in_order = F.sort_array(F.collect_list(F.shiftleft("counter", 8) + level))
+    return counts.agg(F.transform(in_order, lambda both: F.shiftleft(both, _LEVEL_SHIFT))).scalar()
 
 
 def _counter(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_COUNTERS - 1).cast("int")
+    return word_hash.bitwiseAND(RARITY_COUNTERS - 1)
 
 
-def _distinct_lines(lines: DataFrame, levels: bytes, threshold: _Threshold) -> DataFrame:
+def _distinct_lines(lines: DataFrame, threshold: _Threshold) -> DataFrame:
     """The first line with each word set, with the set's `size`, bitmap and `prefix`."""
 
     def by_rarity(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), _counter(word_hash) + 1, 1).cast("string"))
-        rest = F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT)
-        return F.shiftleft(level.cast("long"), _LEVEL_SHIFT).bitwiseOR(rest)
-
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    ordered = lines.withColumn("tokens", F.sort_array(F.transform(hashes, by_rarity)))
+        """Declared as never null, which lets Spark sort primitive longs."""
+        level = F.coalesce(F.col("levels")[_counter(word_hash)], F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT))
+
+    hashes = F.transform(_fields(F.col("line")), lambda word: F.xxhash64(word))
+    hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    # Spark inlines the levels, which are used once, so they are never copied into the rows.
+    ordered = lines.withColumn("levels", _frequency_levels(lines)).select(
+        "doc_id", "line_no", F.sort_array(F.transform(hashes, by_rarity)).alias("tokens")
+    )
     bitmap = _bitmap("tokens", _NARROW_BITMAP)
     sketches = ordered.withColumns(
         {
@@ -130,15 +135,12 @@ def _distinct_lines(lines: DataFrame, levels: bytes, threshold: _Threshold) -> D
 
 
 def _bitmap(hashes: str, words: int) -> dict[str, Column]:
-    """Columns of 64 bits, in which each hash flips one bit."""
+    """Columns of 64 bits, in which each hash flips one bit. `words` is a power of two."""
 
     def word(index: int) -> Column:
-        def flip(bits: Column, value: Column) -> Column:
-            place = value.bitwiseAND(63).cast("int")
-            flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-            return F.when(F.shiftrightunsigned(value, 6) % words == index, flipped).otherwise(bits)
-
-        return F.aggregate(hashes, F.lit(0).cast("long"), flip)
+        flips = [0] * 64 * index + _SINGLE_BITS + [0] * 64 * (words - index - 1)
+        flip = f"array({'L, '.join(map(str, flips))}L)[value & {len(flips) - 1}]"
+        return F.expr(f"aggregate({hashes}, 0L, (bits, value) -> bits ^ {flip})")
 
     return {f"bits{index}": word(index) for index in range(words)}
 
@@ -157,7 +159,7 @@ def _later_matches(
     """
     line = ["doc_id", "line_no"]
     entries = store(_contested_entries(distinct, threshold), scratch)
-    sets = store(_word_sets(texts, entries), scratch)
+    sets = store(_word_sets(_only(_lines(texts), entries)), scratch)
     lists = entries.groupBy("token").agg(
         F.count("*").alias("members"), F.min(F.struct(*line)).alias("earliest")
     )
@@ -174,11 +176,12 @@ def _later_matches(
     few = _candidates(_spread(entries), _copied(entries.where("tried_first")), threshold)
     likeliest = F.min(F.struct("distance", "earlier_doc", "earlier_line")).alias("partner")
     few = few.groupBy(*line).agg(likeliest).select(*line, "partner.*")
-    settled = store(_verified(few, sets, threshold), scratch)
+    settled = store(_verified(store(few, scratch), sets, threshold), scratch)
 
     unsettled = entries.join(settled, line, "left_anti")
     rest = _candidates(_copied(unsettled), _spread(entries), threshold)
-    return settled.union(_verified(rest.drop("distance").distinct(), sets, threshold))
+    rest = store(rest.drop("distance").distinct(), scratch)
+    return settled.union(_verified(rest, sets, threshold))
 
 
 def _contested_entries(distinct: DataFrame, threshold: _Threshold) -> DataFrame:
@@ -199,12 +202,15 @@ def _per_document(lines: DataFrame) -> DataFrame:
     return lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
 
 
-def _word_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct `words` of the wanted lines, and a wide bitmap of them."""
-    lines = _lines(texts).join(
-        wanted.select("doc_id", "line_no").distinct(), ["doc_id", "line_no"], "left_semi"
-    )
-    sets = lines.select("doc_id", "line_no", F.array_distinct(_words("line")).alias("words"))
+def _only(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    line = ["doc_id", "line_no"]
+    return lookup_join(lines, wanted.select(line).distinct(), line, "left_semi")
+
+
+def _word_sets(lines: DataFrame) -> DataFrame:
+    """The distinct `words` of each line, and a wide bitmap of them."""
+    words = F.array_except(_fields(F.col("line")), F.lit([""]))
+    sets = lines.select("doc_id", "line_no", words.alias("words"))
     hashed = sets.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     return hashed.withColumns(_bitmap("hashes", _WIDE_BITMAP)).drop("hashes")
 
@@ -237,8 +243,10 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: _Threshold) ->
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataFrame:
     """The later line of each pair that is truly similar."""
-    own = sets.select("doc_id", "line_no", "words")
-    other = own.toDF("earlier_doc", "earlier_line", "earlier_words")
+    sets = sets.select("doc_id", "line_no", "words")
+    partners = pairs.select("earlier_doc", "earlier_line").toDF("doc_id", "line_no")
+    own = _only(sets, pairs)
+    other = _only(sets, partners).toDF("earlier_doc", "earlier_line", "earlier_words")
     both = pairs.join(other, ["earlier_doc", "earlier_line"]).join(own, ["doc_id", "line_no"])
     overlap = F.size(F.array_intersect("words", "earlier_words"))
     is_similar = threshold.reached(overlap, F.size("words") + F.size("earlier_words"))
@@ -246,9 +254,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataF
 
 
 def _rewritten(texts: DataFrame, kept: DataFrame) -> DataFrame:
-    rows = texts.join(kept, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
-    blank = F.array_compact(F.transform("lines", lambda line, at: F.when(_is_blank(line), at)))
-    staying = F.sort_array(F.concat(blank, F.coalesce("line_nos", F.array().cast("array<int>"))))
+    rows = lookup_join(texts, kept, ["doc_id"], "left").withColumn("lines", F.split("text", "\n"))
+    spaces = F.lit(string.whitespace)
+    blank = F.transform("lines", lambda line, at: F.when(F.ltrim(line, spaces) == "", at))
+    staying = F.sort_array(F.array_union(F.array_compact(blank), F.coalesce("line_nos", F.array())))
     return rows.withColumn("staying", staying).select(
         "doc_id",
         F.array_join(F.transform("staying", lambda at: F.col("lines")[at]), "\n").alias("text"),
