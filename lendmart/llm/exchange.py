@@ -12,13 +12,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.llm.arrays import BATCH_BYTES, changes
 from lendmart.llm.corpus import text_bytes
 
-PARCELS = "address long, payload binary"
+PARCELS = "address int, payload binary"
 
 # With more addresses than this, parcels would be too small, and go by way of relays.
 DIRECT_ADDRESSES = 2048
@@ -38,7 +38,7 @@ def pack(addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
         planes = records.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
         payloads.append(compressor.compress(np.ascontiguousarray(planes)))
     return pa.table(
-        {"address": addresses[starts].astype(np.int64), "payload": pa.array(payloads, pa.binary())}
+        {"address": addresses[starts].astype(np.int32), "payload": pa.array(payloads, pa.binary())}
     )
 
 
@@ -64,6 +64,7 @@ class Exchange:
     """Routes records between numbered groups of rows, any one of which fits in a worker."""
 
     addresses: int
+    partitions: int
     relayed: bool
 
     @staticmethod
@@ -72,7 +73,7 @@ class Exchange:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         needed = size / size_per_address
         addresses = max(1, ceil(needed), min(partitions, ceil(16 * needed)))
-        return Exchange(addresses, addresses > DIRECT_ADDRESSES)
+        return Exchange(addresses, min(addresses, partitions), addresses > DIRECT_ADDRESSES)
 
     def address_of(self, hashes: np.ndarray) -> np.ndarray:
         """Give each address an equal range of the 64-bit hashes."""
@@ -93,22 +94,31 @@ class Exchange:
             return pack(to, *columns)
 
         if self.relayed:
-            parcels = parcels.groupBy("address").applyInArrow(forward, PARCELS)
-        return parcels.groupBy("address")
+            parcels = self._grouped(parcels, "address").applyInArrow(forward, PARCELS)
+        return self._grouped(parcels, "address")
+
+    def deal(self, rows: DataFrame, key: Column) -> GroupedData:
+        """Group ordinary rows into one `block` per address, by an evenly spread integer."""
+        block = F.pmod(key, F.lit(self.addresses)).cast("int")
+        return self._grouped(rows.withColumn("block", block), "block")
+
+    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        """Groups go to partitions in turn. Hashing so few would load them unevenly."""
+        return rows.repartitionById(self.partitions, number).groupBy(number)
 
 
 class Totals(NamedTuple):
     """Corpus-wide counts of a block's keys. Every counted key is `owned` by exactly one block."""
 
-    keys: np.ndarray
+    places: np.ndarray
     counts: np.ndarray
     owned: int
 
     def of(self, keys: np.ndarray, default: int) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(keys), default)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.counts[at], default)
+        """The total of each of the keys that the block counted."""
+        totals = np.full(len(keys), default)
+        totals[self.places] = self.counts
+        return totals
 
 
 def with_totals(
@@ -120,34 +130,32 @@ def with_totals(
 ) -> DataFrame:
     """Count hashed keys over the whole corpus, and give each block of documents their totals.
 
-    `count` gives a block's distinct keys, which must be evenly spread, and their counts. `use`
-    gets the block again, with the totals that reach `least`. However common a key is, it travels
-    once per block, and the table of all counts is never in one place.
+    `count` gives a block's distinct keys, ascending and evenly spread, and their counts. `use` gets
+    the block again, with the totals that reach `least`. However common a key is, it travels once
+    per block, and the table of all counts is never in one place.
     """
     exchange = Exchange.sized(texts.sparkSession, text_bytes(texts), BATCH_BYTES)
 
     def ask(key: tuple, block: pa.Table) -> pa.Table:
         sender, (keys, counts) = key[0].as_py(), count(block)
-        senders = np.broadcast_to(sender, len(keys))
-        return exchange.send(sender, exchange.address_of(keys), keys, counts, senders)
+        origins = sender << 32 | np.arange(len(keys))
+        return exchange.send(sender, exchange.address_of(keys), keys, counts, origins)
 
     def answer(key: tuple, questions: pa.Table) -> pa.Table:
-        records = unpack(questions, 3)
-        keys, counts, senders = records[:, np.argsort(records[0])]
-        first = changes(keys)
-        starts, group = np.flatnonzero(first), np.cumsum(first) - 1
-        totals = np.add.reduceat(counts, starts)[group]
-        owns = senders == np.minimum.reduceat(senders, starts)[group]
+        keys, counts, origins = unpack(questions, 3)
+        distinct, which = np.unique(keys, return_inverse=True)
+        totals = np.bincount(which, counts).astype(np.int64)[which]
+        owners = np.zeros(len(distinct), np.int64)
+        np.maximum.at(owners, which, origins)
         told = totals >= least
-        return exchange.send(key[0].as_py(), senders[told], keys[told], totals[told], owns[told])
+        senders, places = np.divmod(origins[told], 1 << 32)
+        owns = origins[told] == owners[which[told]]
+        return exchange.send(key[0].as_py(), senders, places, totals[told], owns)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, totals, owns = unpack(answers, 3)
-        keys = keys.view(np.uint64)
-        order = np.argsort(keys)
-        return use(block, Totals(keys[order], totals[order], int(owns.sum())))
+        places, totals, owns = unpack(answers, 3)
+        return use(block, Totals(places, totals, int(owns.sum())))
 
-    home = F.pmod(F.xxhash64("doc_id"), F.lit(exchange.addresses))
-    blocks = texts.withColumn("block", home).groupBy("block")
+    blocks = exchange.deal(texts, F.xxhash64("doc_id"))
     answers = exchange.deliver(blocks.applyInArrow(ask, PARCELS), 3).applyInArrow(answer, PARCELS)
     return blocks.cogroup(exchange.deliver(answers, 3)).applyInArrow(finish, schema)

@@ -11,12 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lendmart.llm.arrays import binaries, changes, flat_bytes, offsets_of, ranges, scramble
+from lendmart.llm.arrays import binaries, changes, flat_bytes, offsets_of, owners, ranges, scramble
 from lendmart.llm.exchange import Totals, with_totals
 
 _WINDOWS_AT_ONCE = 1 << 15
 # A stretch is cut before one fingerprint in so many, so that copies are cut alike.
-_FINGERPRINTS_PER_STRETCH = 64
+_FINGERPRINTS_PER_STRETCH = 32
 _MOST_WINDOWS = 1 << 13
 _STRETCHES_PER_FAMILY = 128
 
@@ -36,13 +36,14 @@ class _Runs(NamedTuple):
 def possible_repeats(texts: DataFrame, length: int) -> DataFrame:
     """Each `stretch`, at `start` in `doc_id`, of windows of `length` bytes that may repeat.
 
-    Similar stretches tend to have the same `family`, and large families are split.
+    None of a stretch's windows is in more than `most` documents. Similar stretches tend to
+    have the same `family`, and large families are split.
     """
 
     def count(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(_runs(*flat_bytes(block["text"]), length).fingerprints, return_counts=True)
 
-    schema = "doc_id long, start long, family long, stretch binary"
+    schema = "doc_id long, start long, family long, most long, stretch binary"
     return with_totals(texts, count, partial(_stretches, length), schema, least=2)
 
 
@@ -60,7 +61,11 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> _Runs:
     begins = changes(doc, least)
     doc, starts, least = doc[begins], starts[begins], least[begins]
     windows = np.minimum(np.append(starts, len(data))[1:], offsets[doc + 1] - length + 1) - starts
-    return _Runs(*(column[windows > 0] for column in (doc, starts, windows, scramble(least))))
+    # In periodic text one fingerprint lasts indefinitely, so long runs are divided.
+    parts = np.maximum(-(-windows // _MOST_WINDOWS), 0)
+    run, before = owners(parts), ranges(0, parts) * _MOST_WINDOWS
+    windows = np.minimum(windows[run] - before, _MOST_WINDOWS)
+    return _Runs(doc[run], starts[run] + before, windows, scramble(least[run]))
 
 
 def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -83,8 +88,10 @@ def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
 def _stretches(length: int, block: pa.Table, totals: Totals) -> pa.Table:
     data, offsets = flat_bytes(block["text"])
     runs = _runs(data, offsets, length)
-    is_shared = totals.of(runs.fingerprints, 1) > 1
-    runs = _Runs(*(column[is_shared] for column in runs))
+    distinct, which = np.unique(runs.fingerprints, return_inverse=True)
+    frequency = totals.of(distinct, 1)
+    counts = frequency[which]
+    runs, counts = _Runs(*(column[counts > 1] for column in runs)), counts[counts > 1]
 
     begins = changes(runs.starts - offsets_of(runs.windows)[:-1])
     begins |= runs.fingerprints % _FINGERPRINTS_PER_STRETCH == 0
@@ -95,13 +102,14 @@ def _stretches(length: int, block: pa.Table, totals: Totals) -> pa.Table:
 
     doc_ids, within = block["doc_id"].to_numpy()[doc], starts - offsets[doc]
     family = np.minimum.reduceat(runs.fingerprints, begins)
-    parts = totals.of(family, 1) // _STRETCHES_PER_FAMILY + 1
+    parts = frequency[np.searchsorted(distinct, family)] // _STRETCHES_PER_FAMILY + 1
     family += scramble(doc_ids ^ within << 32) % parts.astype(np.uint64)
     return pa.table(
         {
             "doc_id": doc_ids,
             "start": within,
             "family": scramble(family).view(np.int64),
+            "most": np.maximum.reduceat(counts, begins),
             "stretch": binaries(data[ranges(starts, sizes)], offsets_of(sizes)),
         }
     )

@@ -22,6 +22,11 @@ class Words(NamedTuple):
         entries = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
 
+    def by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes in ascending order, and every word's place among them."""
+        hashes, places = np.unique(self.hashes(), return_inverse=True)
+        return hashes, places[self.codes]
+
 
 def is_white_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
