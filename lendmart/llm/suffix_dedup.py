@@ -7,7 +7,7 @@ length is reached, suffixes of one rank begin with the same string.
 
 Ranks are only compared for equality, so each shuffle group is sorted on its own. A screen by
 winnowing (Schleimer et al., 2003) first sets aside the text that cannot repeat. It has no false
-negatives, and every removal rests on the ranks, which no hash collision can confuse.
+negatives. Identical stretches are ranked once, and no hash collision can cause a removal.
 """
 
 from collections.abc import Iterator
@@ -43,7 +43,7 @@ _SEED_BYTES = 7
 # In place of a pair, a position may say how far back in its block the same pair is.
 _SAME_AS_EARLIER = -1
 
-_STRETCHES = "block long, stretch binary, doc_ids array<long>, starts array<long>"
+_STRETCHES = "block int, stretch binary, most long, doc_ids array<long>, starts array<long>"
 _SPANS = "doc_id long, start long, end long"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
@@ -74,12 +74,12 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Byte ranges, which may overlap, of the strings that occur in an earlier document."""
     spark = texts.sparkSession
     with ScratchFolder(spark, "stretches") as scratch, ExitStack() as last_step:
-        screened = last_step.enter_context(ScratchFolder(spark, "screened"))
-        stretches = store(possible_repeats(texts, length), screened)
-        size = stretches.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
-        exchange = Exchange.sized(spark, size, BLOCK_POSITIONS)
-        dealt = stretches.withColumn("block", F.pmod("family", F.lit(exchange.addresses)))
-        blocks = store(dealt.groupBy("block").applyInArrow(_fold, _STRETCHES), scratch)
+        with ScratchFolder(spark, "screened") as screened:
+            stretches = store(possible_repeats(texts, length), screened)
+            size = stretches.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
+            exchange = Exchange.sized(spark, size, BLOCK_POSITIONS)
+            dealt = exchange.deal(stretches, F.col("family"))
+            blocks = store(dealt.applyInArrow(_fold, _STRETCHES), scratch)
 
         answers = spark.createDataFrame([], PARCELS).limit(0)
         lengths = prefix_lengths(length)
@@ -88,13 +88,14 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             ask = partial(_send_pairs, exchange, known, wanted - known, is_first, is_last)
             pairs = _per_block(blocks, answers, exchange, ask, PARCELS)
             ranked = _per_group(pairs, exchange, partial(_rank_pairs, exchange, is_last))
+            # The answers of the last step are removed once the new ones are stored.
             with last_step.pop_all():
                 answers = store(ranked, last_step.enter_context(ScratchFolder(spark, "ranks")))
         return store(_per_block(blocks, answers, exchange, partial(_spans, length), _SPANS))
 
 
 def _per_block(blocks: DataFrame, answers: DataFrame, exchange: Exchange, step, schema: str):
-    together = blocks.groupBy("block").cogroup(exchange.deliver(answers, 3))
+    together = exchange.deal(blocks, F.col("block")).cogroup(exchange.deliver(answers, 3))
     return together.applyInArrow(lambda block, parcels: step(_Block(block), parcels), schema)
 
 
@@ -105,7 +106,7 @@ def _per_group(pairs: DataFrame, exchange: Exchange, step) -> DataFrame:
 
 def _fold(stretches: pa.Table) -> pa.Table:
     """Each distinct stretch once, with the places where it occurs."""
-    folded = stretches.group_by(["block", "stretch"], use_threads=False)
+    folded = stretches.group_by(["block", "stretch", "most"], use_threads=False)
     folded = folded.aggregate([("doc_id", "list"), ("start", "list")])
     return folded.rename_columns({"doc_id_list": "doc_ids", "start_list": "starts"})
 
@@ -122,9 +123,11 @@ class _Block:
         self.size = len(self.data) + len(self.lengths)
 
     def seed_ranks(self, length: int) -> np.ndarray:
+        """A stretch whose own copies account for all its repeats is unique from the start."""
+        is_open = self.rows["most"].to_numpy() > np.bincount(self.places()[0])
         spaced = np.insert(self.data, np.cumsum(self.lengths), 0).tobytes() + bytes(8)
         numbers = np.ndarray(self.size, "<i8", spaced, strides=1)
-        inside = ranges(self.starts, self.lengths - length + 1)
+        inside = ranges(self.starts, (self.lengths - length + 1) * is_open)
         ranks = np.zeros(self.size, np.int64)
         ranks[inside] = (numbers[inside] & ((1 << 8 * length) - 1)) + 1
         return ranks
@@ -240,14 +243,16 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         data, offsets = flat_bytes(batch["text"])
         doc = owners(batch["spans"].value_lengths().fill_null(0).to_numpy())
-        starts, ends = (field.to_numpy() + offsets[doc] for field in batch["spans"].flatten().flatten())
+        found = batch["spans"].flatten()
+        starts, ends = (found.field(name).to_numpy() + offsets[doc] for name in ("start", "end"))
         begins = changes(doc)
         begins[1:] |= starts[1:] > np.maximum.accumulate(ends)[:-1]
         doc, starts = doc[begins], starts[begins]
         ends = np.maximum.reduceat(ends, np.flatnonzero(begins))
 
         edges = np.column_stack([starts, ends]).ravel()
-        stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, 1, 0, 0, len(data)))
+        sizes = np.diff(edges, prepend=0, append=len(data))
+        stays = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
         removed = np.bincount(doc, ends - starts, len(batch)).astype(np.int64)
         spans = pa.StructArray.from_arrays(
             [starts - offsets[doc], ends - offsets[doc]], ["start", "end"]
