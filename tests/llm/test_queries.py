@@ -20,7 +20,7 @@ def test_queries_match_their_sql(spark, sample_landing, query):
     expected, found = database.sql(statement(query.__name__)), query(spark, sample_landing)
     assert found.columns == expected.columns
     assert sorted(map(tuple, found.collect())) == [
-        pytest.approx(row, rel=1e-12) for row in sorted(expected.fetchall())
+        pytest.approx(row, abs=1e-12) for row in sorted(expected.fetchall())
     ]
 
 
