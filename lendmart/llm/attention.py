@@ -1,17 +1,16 @@
 """A one-layer causal self-attention network in NumPy, small enough to read a whole corpus.
 
-It predicts the next of `GROUPS * SLOTS` units in two softmax steps, a group and then a slot in it
-(Goodman, "Classes for Fast Maximum Entropy Training", 2001).
+It predicts the next of `UNITS` units in two softmax steps, a group and then a member of it
+(Goodman, "Classes for Fast Maximum Entropy Training", 2001). Frequent units are in small groups.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from lendmart.llm.arrays import changes, offsets_of, owners, ranges
+from lendmart.llm.arrays import offsets_of, owners, ranges
 
-GROUPS, SLOTS = 48, 48
-UNITS = GROUPS * SLOTS
+UNITS, GROUPS = 2304, 24
 START = UNITS
 
 Weights = dict[str, np.ndarray]
@@ -32,7 +31,7 @@ class Windows(NamedTuple):
 
 
 def windows_of(units: np.ndarray, lengths: np.ndarray, context: int, stride: int) -> Windows:
-    """Slide a window over each text. Each unit counts in one window; the overlap is only context."""
+    """Slide a window over each text. Each unit counts in one window; overlaps are only context."""
     overlap = context - stride
     per_text = np.maximum(-(-(lengths - overlap) // stride), 1)
     text, first = owners(per_text), ranges(0, per_text)[:, None] * stride
@@ -45,20 +44,27 @@ def windows_of(units: np.ndarray, lengths: np.ndarray, context: int, stride: int
     return Windows(rows[:, :-1], rows[:, 1:], counted, text)
 
 
+def group_bounds(unit_counts: np.ndarray) -> np.ndarray:
+    """Equal sums of square-rooted counts make the two steps cheapest (Mikolov et al., 2011)."""
+    mass = offsets_of(np.ceil(np.sqrt(unit_counts)))
+    return np.unique(np.searchsorted(mass, np.linspace(0, mass[-1], GROUPS + 1)))
+
+
 def initial_weights(unit_counts: np.ndarray, width: int, context: int, seed: int) -> Weights:
     """Random weights that already predict every unit at about its frequency."""
-    random = np.random.default_rng(seed)
-    counts = unit_counts.reshape(GROUPS, SLOTS)
+    random, bounds = np.random.default_rng(seed), group_bounds(unit_counts)
+    group_counts, sizes = np.add.reduceat(unit_counts, bounds[:-1]), np.diff(bounds)
+
+    def output_layer(odds: np.ndarray) -> np.ndarray:
+        return np.column_stack([random.normal(0, 0.05, (len(odds), width)), np.log(odds)])
+
     weights = {
         "embedding": random.normal(0, 0.3, (UNITS + 1, width)),
         "query": random.normal(0, 0.1, (width, width)),
-        "own": np.eye(width),
         "value": random.normal(0, width**-0.5, (width, width)),
         "distance": -0.1 * np.arange(context),
-        "group": random.normal(0, 0.05, (width, GROUPS)),
-        "group_bias": np.log(counts.sum(axis=1) / counts.sum() * GROUPS),
-        "slot": random.normal(0, 0.05, (GROUPS, width, SLOTS)),
-        "slot_bias": np.log(counts / counts.mean(axis=1, keepdims=True)),
+        "group": output_layer(group_counts / group_counts.mean()),
+        "member": output_layer(unit_counts / np.repeat(group_counts / sizes, sizes)),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
@@ -66,79 +72,96 @@ def initial_weights(unit_counts: np.ndarray, width: int, context: int, seed: int
 class Pass:
     """The network applied to a batch of windows."""
 
-    def __init__(self, weights: Weights, windows: Windows):
+    def __init__(self, weights: Weights, bounds: np.ndarray, windows: Windows):
         self._weights, self._inputs = weights, windows.inputs
         columns = np.arange(windows.inputs.shape[1])
-        self._distance = columns[:, None] - columns
-        causal_mask = np.tril(np.exp(weights["distance"])[np.abs(self._distance)])
+        self._distance = np.abs(columns[:, None] - columns)
+        causal_mask = np.tril(np.exp(weights["distance"])[self._distance])
 
         self._embedded = weights["embedding"].take(windows.inputs, axis=0)
+        self._keys = np.ascontiguousarray(self._embedded.mT)
         self._queries = _times(self._embedded, weights["query"])
-        self._attention = _softmax(self._queries @ _swapped(self._embedded), causal_mask)
+        self._attention = _exponentials(self._queries @ self._keys)
+        self._attention *= causal_mask
+        self._attention *= 1 / _row_sums(self._attention)
         self._attended = self._attention @ self._embedded
-        mixed = _times(self._embedded, weights["own"]) + _times(self._attended, weights["value"])
+        mixed = _times(self._attended, weights["value"])
+        mixed += self._embedded
+        self._activated = mixed.clip(-1, 1, out=mixed)
 
         # Sorted by their target, the positions of a group share one matrix product.
         places, targets = np.flatnonzero(windows.counted), windows.targets[windows.counted]
         order = np.argsort(targets, kind="stable")
-        self._places = places[order]
-        self._group, self._slot = np.divmod(targets[order], SLOTS)
-        cuts = [*np.flatnonzero(changes(self._group)).tolist(), len(order)]
-        self._runs = [(self._group[a], slice(a, b)) for a, b in zip(cuts, cuts[1:])]
-
-        self._hidden = np.tanh(_flat(mixed).take(self._places, axis=0))
-        self._group_chances = _softmax(self._hidden @ weights["group"] + weights["group_bias"])
-        logits = weights["slot_bias"].take(self._group, axis=0)
-        for group, run in self._runs:
-            logits[run] += self._hidden[run] @ weights["slot"][group]
-        self._slot_chances = _softmax(logits)
+        self._places, targets = places[order], targets[order]
+        hidden = np.ones((mixed.shape[-1] + 1, len(order)), mixed.dtype)
+        hidden[:-1] = _flat(mixed).take(self._places, axis=0).T
+
+        cuts = np.searchsorted(targets, bounds)
+        self._groups = _Choice(weights["group"], hidden, owners(np.diff(cuts)))
+        self._members = []
+        for group in np.flatnonzero(np.diff(cuts)):
+            units, run = slice(*bounds[group : group + 2]), slice(*cuts[group : group + 2])
+            choice = _Choice(weights["member"][units], hidden[:, run], targets[run] - units.start)
+            self._members.append((units, run, choice))
 
     def log10_probabilities(self) -> np.ndarray:
         """For each window, that of all its counted targets."""
-        rows = np.arange(len(self._places))
-        chances = self._group_chances[rows, self._group].astype(float)
-        chances *= self._slot_chances[rows, self._slot]
+        chances = self._groups.chances().astype(float)
+        chances *= np.concatenate([choice.chances() for *_, choice in self._members])
         windows, context = self._inputs.shape
-        return np.bincount(self._places // context, np.log10(chances), windows)
+        return np.bincount(self._places // context, np.log(chances), windows) / np.log(10)
 
     def gradients(self) -> Weights:
         """Of the summed cross-entropy. This uses the pass up."""
-        weights, hidden, rows = self._weights, self._hidden, np.arange(len(self._places))
-        d_groups, d_slots = self._group_chances, self._slot_chances
-        d_groups[rows, self._group] -= 1
-        d_slots[rows, self._slot] -= 1
-        found = {name: np.zeros_like(weights[name]) for name in ("slot", "slot_bias")}
-        found["group"], found["group_bias"] = hidden.T @ d_groups, _column_sums(d_groups)
-        d_hidden = d_groups @ weights["group"].T
-        for group, run in self._runs:
-            found["slot"][group] = hidden[run].T @ d_slots[run]
-            found["slot_bias"][group] = _column_sums(d_slots[run])
-            d_hidden[run] += d_slots[run] @ weights["slot"][group].T
-
-        embedded, attention = self._embedded, self._attention
+        weights, embedded, attention = self._weights, self._embedded, self._attention
+        found = {"member": np.zeros_like(weights["member"])}
+        found["group"], d_hidden = self._groups.gradients()
+        for units, run, choice in self._members:
+            found["member"][units], d_own = choice.gradients()
+            d_hidden[:, run] += d_own
+
         d_mixed = np.zeros_like(embedded)
-        _flat(d_mixed)[self._places] = d_hidden * (1 - hidden * hidden)
+        _flat(d_mixed)[self._places] = d_hidden[:-1].T
+        d_mixed *= np.abs(self._activated) < 1
         d_attended = _times(d_mixed, weights["value"].T)
-        d_scores = d_attended @ _swapped(embedded)
+        d_scores = d_attended @ self._keys
         d_scores -= _row_sums(d_attended * self._attended)
         d_scores *= attention
         d_queries = d_scores @ embedded
-        d_embedded = _times(d_mixed, weights["own"].T) + _times(d_queries, weights["query"].T)
-        d_embedded += attention.mT @ d_attended + d_scores.mT @ self._queries
+        d_embedded = d_mixed + _times(d_queries, weights["query"].T)
+        d_embedded += attention.mT @ d_attended
+        d_embedded += d_scores.mT @ self._queries
 
-        found["own"] = _flat(embedded).T @ _flat(d_mixed)
         found["value"] = _flat(self._attended).T @ _flat(d_mixed)
         found["query"] = _flat(embedded).T @ _flat(d_queries)
-        by_distance = _column_sums(d_scores.reshape(len(d_scores), -1))
-        found["distance"] = np.bincount(np.abs(self._distance).ravel(), by_distance)
+        found["distance"] = np.bincount(self._distance.ravel(), d_scores.sum(axis=0).ravel())
         inputs = self._inputs.ravel().astype(np.intp)
         sums = [np.bincount(inputs, column, UNITS + 1) for column in _flat(d_embedded).T]
-        found["embedding"] = np.array(sums, embedded.dtype).T
+        found["embedding"] = np.array(sums).T.astype(embedded.dtype, order="C")
         return found
 
 
+class _Choice:
+    """For each column of `hidden`, a softmax over the rows of `matrix`, of which one is right."""
+
+    def __init__(self, matrix: np.ndarray, hidden: np.ndarray, right: np.ndarray):
+        self._matrix, self._hidden = matrix, hidden
+        self._odds = _exponentials(matrix @ hidden)
+        self._sums = self._odds.sum(axis=0)
+        self._right = right * len(right) + np.arange(len(right))
+
+    def chances(self) -> np.ndarray:
+        return self._odds.take(self._right) / self._sums
+
+    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
+        """By the matrix and by the hidden states."""
+        errors = np.multiply(self._odds, 1 / self._sums, out=self._odds)
+        errors.ravel()[self._right] -= 1
+        return errors @ self._hidden.T, self._matrix.T @ errors
+
+
 class Adam:
-    """Gradient descent with running moments (Kingma and Ba, 2015), on its own copy of the weights."""
+    """Gradient descent with running moments (Kingma and Ba, 2015), on a copy of the weights."""
 
     def __init__(self, weights: Weights, rate: float):
         self.weights = {name: values.copy() for name, values in weights.items()}
@@ -159,10 +182,6 @@ def _flat(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
-def _swapped(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values.mT)
-
-
 def _times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (_flat(values) @ matrix).reshape(values.shape)
 
@@ -172,14 +191,6 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (_flat(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
 
 
-def _column_sums(values: np.ndarray) -> np.ndarray:
-    return np.ones(len(values), values.dtype) @ values
-
-
-def _softmax(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """In place. `mask` multiplies the exponentials."""
-    np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-    if mask is not None:
-        logits *= mask
-    logits *= 1 / _row_sums(logits)
-    return logits
+def _exponentials(logits: np.ndarray) -> np.ndarray:
+    """In place, and limited so that none overflows or vanishes."""
+    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)

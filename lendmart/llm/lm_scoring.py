@@ -20,7 +20,7 @@ from lendmart.llm.arrays import binaries, flat_bytes, offsets_of, small_batches
 from lendmart.llm.corpus import texts_of
 from lendmart.llm.exchange import Totals, with_totals
 from lendmart.llm.scratch import store
-from lendmart.llm.subwords import SubwordEncoder, read_tokenizer, vocabulary_size
+from lendmart.llm.subwords import SharedTokenizer, spelled_out
 from lendmart.llm.words import plain_words, sums_per_text
 
 SMOOTHING = 0.5
@@ -29,12 +29,12 @@ SMOOTHING = 0.5
 _SHARED_UNITS = 256
 _SCORED_WINDOWS = 192
 _IDS_BYTES = 2 << 20
-_AVERAGERS = 32
+_AVERAGERS = 8
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Scoring windows of `context` subwords advance by `stride`; training windows do not overlap."""
+    """Windows of `context` subwords advance by `stride`; in training they do not overlap."""
 
     width: int = 16
     context: int = 32
@@ -65,9 +65,9 @@ def score_documents(
     texts = texts_of(docs).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     baseline = unigram_scores(texts)
 
-    definition = read_tokenizer(tokenizer_path)
-    end_id = vocabulary_size(definition)
-    encoded = store(_encode(texts, definition, end_id))
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    end_id = tokenizer.size
+    encoded = store(_encode(texts, tokenizer, end_id))
     training = encoded.where(~F.col("held_out"))
     units = Units(_subword_counts(training, end_id))
     scores = _score(encoded, units, _train(training, units, settings), settings)
@@ -80,18 +80,20 @@ def unigram_scores(texts: DataFrame) -> DataFrame:
     def count(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = plain_words(block["text"])
         is_training = np.repeat(~block["held_out"].to_numpy(), words.per_text)
-        return words.hashes(), np.bincount(words.codes[is_training], minlength=len(words.vocabulary))
+        hashes, codes = words.by_hash()
+        return hashes, np.bincount(codes[is_training], minlength=len(hashes))
 
     def add_up(block: pa.Table, totals: Totals) -> pa.Table:
         words = plain_words(block["text"])
-        counts, doc_ids = totals.of(words.hashes(), 0), block["doc_id"].to_numpy()
+        hashes, codes = words.by_hash()
+        counts, doc_ids = totals.of(hashes, 0), block["doc_id"].to_numpy()
         return pa.table(
             {
                 "doc_id": doc_ids,
                 "held_out": block["held_out"],
                 "n_tokens": words.per_text + 1,
-                "known": sums_per_text((counts > 0)[words.codes], words.per_text),
-                "logs": sums_per_text(np.log10(counts + SMOOTHING)[words.codes], words.per_text),
+                "known": sums_per_text((counts > 0)[codes], words.per_text),
+                "logs": sums_per_text(np.log10(counts + SMOOTHING)[codes], words.per_text),
                 "distinct": np.where(doc_ids == doc_ids.min(), totals.owned, 0),
             }
         )
@@ -122,6 +124,7 @@ class Units:
         rank = np.argsort(np.argsort(-counts, kind="stable"))
         self.of_id = np.where(rank < own, rank, own + rank % _SHARED_UNITS).astype(np.uint16)
         self.counts = np.bincount(self.of_id, counts, attention.UNITS).clip(SMOOTHING)
+        self.bounds = attention.group_bounds(self.counts)
         self.log10_shares = np.log10(counts / self.counts[self.of_id])
 
 
@@ -130,16 +133,12 @@ def _ids(batch: pa.RecordBatch, id_type: np.dtype) -> tuple[np.ndarray, np.ndarr
     return data.view(id_type), np.diff(offsets) // id_type.itemsize
 
 
-def _encode(texts: DataFrame, definition: str, end_id: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
-
+def _encode(texts: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in small_batches(batches):
-            encoder = encoder or SubwordEncoder(shared.value)
             words = plain_words(batch["text"])
             spaced = pc.binary_join_element_wise("", words.vocabulary, " ")
-            ids, counts = encoder.encode_words(words._replace(vocabulary=spaced))
+            ids, counts = spelled_out(words, *tokenizer.encode(spaced))
             ids = np.insert(ids.astype(np.min_scalar_type(end_id)), np.cumsum(counts), end_id)
             rows = batch.select(["doc_id", "held_out"])
             yield rows.append_column("ids", binaries(ids, offsets_of(counts + 1)))
@@ -156,7 +155,8 @@ def _subword_counts(encoded: DataFrame, end_id: int) -> np.ndarray:
 
 
 def _train(training: DataFrame, units: Units, settings: Settings) -> attention.Weights:
-    weights = attention.initial_weights(units.counts, settings.width, settings.context, settings.seed)
+    shape = settings.width, settings.context
+    weights = attention.initial_weights(units.counts, *shape, settings.seed)
     share = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(settings.phases))
     phases = settings.phases * settings.epochs
     for phase in range(phases):
@@ -170,16 +170,18 @@ def _train_phase(
     documents: DataFrame, units: Units, weights: attention.Weights, rate: float, settings: Settings
 ) -> attention.Weights:
     """The average of the tasks' networks, weighted by the subwords that each has read."""
+    context = settings.context
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         optimiser, read = attention.Adam(weights, rate), 0
         random = np.random.default_rng(settings.seed)
         for batch in small_batches(batches, "ids", _IDS_BYTES):
             ids, lengths = _ids(batch, units.id_type)
-            windows = attention.windows_of(units.of_id[ids], lengths, *[settings.context] * 2)
+            windows = attention.windows_of(units.of_id[ids], lengths, context, context)
             order = random.permutation(len(windows.text))
             for rows in np.array_split(order, -(-len(order) // settings.batch_windows)):
-                optimiser.step(attention.Pass(optimiser.weights, windows.take(rows)).gradients())
+                applied = attention.Pass(optimiser.weights, units.bounds, windows.take(rows))
+                optimiser.step(applied.gradients())
             read += len(ids)
         if read:
             yield read * np.concatenate([[1.0], *map(np.ravel, optimiser.weights.values())])
@@ -213,14 +215,19 @@ def _sum_vectors(rows: DataFrame, vectors_of, size: int) -> np.ndarray:
 def _score(
     encoded: DataFrame, units: Units, weights: attention.Weights, settings: Settings
 ) -> DataFrame:
+    context, stride = settings.context, settings.stride
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "ids", _IDS_BYTES):
             ids, lengths = _ids(batch, units.id_type)
             scores = sums_per_text(units.log10_shares[ids], lengths)
-            windows = attention.windows_of(units.of_id[ids], lengths, settings.context, settings.stride)
+            windows = attention.windows_of(units.of_id[ids], lengths, context, stride)
             for start in range(0, len(windows.text), _SCORED_WINDOWS):
                 some = windows.take(slice(start, start + _SCORED_WINDOWS))
-                np.add.at(scores, some.text, attention.Pass(weights, some).log10_probabilities())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "n_subwords": lengths})
+                applied = attention.Pass(weights, units.bounds, some)
+                np.add.at(scores, some.text, applied.log10_probabilities())
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "score": scores, "n_subwords": lengths}
+            )
 
     return encoded.mapInArrow(score, "doc_id long, score double, n_subwords long")

@@ -22,7 +22,7 @@ from lendmart.llm.arrays import (
     small_batches,
 )
 from lendmart.llm.corpus import text_bytes, texts_of
-from lendmart.llm.subwords import SubwordEncoder, read_tokenizer, vocabulary_size
+from lendmart.llm.subwords import SharedTokenizer
 
 GROUP_BYTES = 8 << 20
 ID_BYTES = 4
@@ -55,14 +55,12 @@ def pack_sequences(
         raise ValueError("A sequence must hold at least one token")
     texts = texts_of(docs)
     groups = max(1, ceil(text_bytes(texts) / group_bytes))
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    id_type = np.min_scalar_type(max(vocabulary_size(definition.value), end_id))
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    id_type = np.min_scalar_type(max(tokenizer.size, end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in small_batches(batches):
-            encoder = encoder or SubwordEncoder(definition.value)
-            ids, counts = encoder.encode(batch["text"])
+            ids, counts = tokenizer.encode(batch["text"])
             ids = np.insert(ids.astype(id_type), np.cumsum(counts), end_id)
             yield _pieces(batch["doc_id"].to_numpy(), ids, counts + 1, length)
 
@@ -110,7 +108,9 @@ def first_fit(sizes: Sequence[int], capacity: int) -> list[int]:
     return bins
 
 
-def _pieces(doc_ids: np.ndarray, ids: np.ndarray, counts: np.ndarray, length: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: np.ndarray, ids: np.ndarray, counts: np.ndarray, length: int
+) -> pa.RecordBatch:
     per_doc = -(-counts // length)
     doc, start = owners(per_doc), ranges(0, per_doc) * length
     cuts = np.append(offsets_of(counts)[doc] + start, len(ids))

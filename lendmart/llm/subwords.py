@@ -1,10 +1,12 @@
 """Subword ids from a `tokenizers` file, with each distinct word tokenized only once."""
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from lendmart.llm.arrays import flat_bytes, lists, offsets_of, ranges
@@ -12,29 +14,39 @@ from lendmart.llm.words import Words, is_white_space, sums_per_text, words_at
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_PIECES = 1_500_000
+_WORDS_PER_CALL = 200
+
+# How a byte-level vocabulary writes a blank.
+_BLANK = "Ġ"
+_SPACED_WORD = r"\A [!-~\x{C0}-\x{7FF}]+\z"
 
 
 def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The definition of a tokenizer, to be broadcast: only the submitting machine needs the file."""
-    with open(path or default_tokenizer_path(), encoding="utf-8") as file:
-        return file.read()
+class SharedTokenizer:
+    """A tokenizer for use in tasks. Only the submitting machine needs its file."""
 
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        tokenizer = Tokenizer.from_file(path or default_tokenizer_path())
+        self.size = tokenizer.get_vocab_size()
+        self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
-def vocabulary_size(definition: str) -> int:
-    return Tokenizer.from_str(definition).get_vocab_size()
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A worker keeps its encoder, with the words that it knows, from task to task."""
+        own = self._shared.value
+        if "encoder" not in own:
+            own["encoder"] = SubwordEncoder(Tokenizer.from_str(own["definition"]))
+        return own["encoder"].encode(texts)
 
 
 class SubwordEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter = tokenizer.pre_tokenizer
@@ -45,51 +57,63 @@ class SubwordEncoder:
             and not splitter.add_prefix_space
         )
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        spaced = [number for token, number in tokenizer.get_vocab().items() if token[0] == _BLANK]
+        self._begins_word = np.isin(np.arange(tokenizer.get_vocab_size()), spaced)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each."""
         whole = np.full(len(texts), not self._splits_at_words)
+        everything = flat_bytes(texts)[0].tobytes()
         for token in self._added:
-            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+            if token.encode() in everything:
+                whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         if not whole.any():
-            return self.encode_words(_independent_pieces(texts))
-        by_words = lists(*self.encode_words(_independent_pieces(texts.filter(~whole))))
-        at_once = [self._encoding(text).ids for text in _strings(texts.filter(whole))]
-        both = pa.concat_arrays([by_words, pa.array(at_once, by_words.type)])
+            return self._piece_by_piece(texts)
+        in_pieces = lists(*self._piece_by_piece(texts.filter(~whole)))
+        at_once = pa.array(map(self._ids_of, _strings(texts.filter(whole))), in_pieces.type)
+        both = pa.concat_arrays([in_pieces, at_once])
         both = both.take(np.argsort(np.argsort(whole, kind="stable")))
         return both.flatten().to_numpy(), both.value_lengths().to_numpy().astype(np.int64)
 
-    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Like `encode`, but every word is tokenized on its own."""
-        if len(self._words) > _REMEMBERED_WORDS:
+    def _piece_by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._pieces) > _REMEMBERED_PIECES:
             self._forget()
-        entries = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        new = entries < 0
-        entries[new] = len(self._words) + np.arange(new.sum())
-        self._learn(words.vocabulary.filter(new))
-        starts = offsets_of(self._lengths)[entries][words.codes]
-        lengths = self._lengths[entries][words.codes]
-        return self._ids[ranges(starts, lengths)], sums_per_text(lengths, words.per_text)
-
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
+        pieces = _independent_pieces(texts)
+        vocabulary = pieces.vocabulary
+        places = pc.index_in(self._pieces, vocabulary).fill_null(-1).to_numpy()
+        entries = np.full(len(vocabulary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        new = np.flatnonzero(entries < 0)
+        is_word = pc.match_substring_regex(vocabulary.take(new), _SPACED_WORD).to_numpy(False)
+        for own, learn in ((new[is_word], self._words_at_once), (new[~is_word], self._one_by_one)):
+            entries[own] = len(self._pieces) + np.arange(len(own))
+            self._ids = pa.concat_arrays([self._ids, *learn(_strings(vocabulary.take(own)))])
+            self._pieces = pa.concat_arrays([self._pieces, vocabulary.take(own)])
+        ids = self._ids.take(entries)
+        return spelled_out(pieces, ids.flatten().to_numpy(), ids.value_lengths().to_numpy())
+
+    def _words_at_once(self, words: list[str]) -> Iterator[pa.Array]:
+        """Joined into a text, which saves most of the tokenizer's cost per call."""
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = _strings(words.slice(start, _WORDS_PER_CALL))
-            encoding = self._encoding(some, is_pretokenized=True)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+            ids = np.array(self._ids_of("".join(words[start : start + _WORDS_PER_CALL])), np.int32)
+            yield lists(ids, np.diff(np.flatnonzero(self._begins_word[ids]), append=len(ids)))
+
+    def _one_by_one(self, pieces: list[str]) -> Iterator[pa.Array]:
+        yield pa.array(map(self._ids_of, pieces), self._ids.type)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-    def _encoding(self, text: str | list[str], is_pretokenized: bool = False):
-        return self._tokenizer.encode(
-            text, is_pretokenized=is_pretokenized, add_special_tokens=False
-        )
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def spelled_out(words: Words, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of texts and how many each has, given the same for their vocabulary."""
+    starts, counts = offsets_of(counts).take(words.codes), counts.take(words.codes)
+    return ids.take(ranges(starts, counts)), sums_per_text(counts, words.per_text)
 
 
 def _strings(texts: pa.Array) -> list[str]:
