@@ -29,7 +29,7 @@ LINES_PER_SALT = 1024
 _NARROW_BITMAP, _WIDE_BITMAP = 2, 8
 _SINGLE_BITS = [1 << place for place in range(63)] + [-1 << 63]
 _LEVELS_PER_DOUBLING = 2
-# Words of this level occur over 100,000 times, so their lines must not meet in one task.
+# Words of this level are in over 100,000 lines, which must not meet in one task.
 _COMMON_LEVEL = 34
 _LEVEL_SHIFT = 56
 
@@ -46,16 +46,23 @@ class _Threshold:
     def reached(self, overlap: Column, sizes: Column) -> Column:
         return overlap.cast("long") * (100 + self.percent) >= sizes.cast("long") * self.percent
 
+    def longest_partner(self, size: Column, position: Column) -> Column:
+        """Of the lines whose first common word with this one is at `position`.
+
+        The words from there on bound the overlap, which makes this the length filter too.
+        """
+        return F.floor((size - position).cast("long") * (100 + self.percent) / self.percent) - size
+
     def possible(self, bitmap_words: int) -> Column:
         """Whether two entries `a` and `b` under one word pass every filter.
 
-        The words from that one on bound the overlap, which implies the length filter too. Every
-        differing parity bit stands for a word that only one of the lines has.
+        Every differing parity bit stands for a word that only one of the lines has.
         """
         sizes = F.col("a.size") + F.col("b.size")
         return (
             (F.col("a.token") == F.col("b.token"))
-            & self.reached(F.least("a.remaining", "b.remaining"), sizes)
+            & (F.col("a.size") <= F.col("b.longest"))
+            & (F.col("b.size") <= F.col("a.longest"))
             & self.reached(sizes - _differing_bits(bitmap_words), sizes * 2)
         )
 
@@ -73,7 +80,11 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("percent must be from 1 to 100")
     texts, threshold = texts_of(docs), _Threshold(percent)
     with ScratchFolder(docs.sparkSession, "lines") as scratch:
-        distinct = store(_distinct_lines(_lines(texts), threshold), scratch)
+        hashed = _hashed_lines(texts).persist()
+        try:
+            distinct = store(_distinct_lines(hashed, threshold), scratch)
+        finally:
+            hashed.unpersist()
         matched = _later_matches(texts, distinct, threshold, scratch)
         kept = store(_per_document(distinct.join(matched, ["doc_id", "line_no"], "left_anti")))
     return _rewritten(texts, kept)
@@ -93,10 +104,17 @@ def _fields(line: Column) -> Column:
     return F.split(spaced, " ")
 
 
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The `hashes` of each line's distinct words."""
+    hashes = F.transform(_fields(F.col("line")), lambda word: F.xxhash64(word))
+    hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    return _lines(texts).select("doc_id", "line_no", hashes.alias("hashes"))
+
+
 def _frequency_levels(lines: DataFrame) -> Column:
-    """An array with the logarithm of how often each counter's words occur, in the highest byte."""
-    words = lines.select(F.explode(_fields(F.col("line"))).alias("word"))
-    counters = words.select(_counter(F.xxhash64("word")).alias("counter"))
+    """An array with the logarithm of how many lines have each counter's words, in the top byte."""
+    words = lines.select(F.explode("hashes").alias("word"))
+    counters = words.select(_counter(F.col("word")).alias("counter"))
     counts = counters.union(lines.sparkSession.range(RARITY_COUNTERS)).groupBy("counter").count()
     level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
     in_order = F.sort_array(F.collect_list(F.shiftleft("counter", 8) + level))
@@ -115,11 +133,9 @@ def _distinct_lines(lines: DataFrame, threshold: _Threshold) -> DataFrame:
         level = F.coalesce(F.col("levels")[_counter(word_hash)], F.lit(0))
         return level.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT))
 
-    hashes = F.transform(_fields(F.col("line")), lambda word: F.xxhash64(word))
-    hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
     # Spark inlines the levels, which are used once, so they are never copied into the rows.
     ordered = lines.withColumn("levels", _frequency_levels(lines)).select(
-        "doc_id", "line_no", F.sort_array(F.transform(hashes, by_rarity)).alias("tokens")
+        "doc_id", "line_no", F.sort_array(F.transform("hashes", by_rarity)).alias("tokens")
     )
     bitmap = _bitmap("tokens", _NARROW_BITMAP)
     sketches = ordered.withColumns(
@@ -187,7 +203,9 @@ def _later_matches(
 def _contested_entries(distinct: DataFrame, threshold: _Threshold) -> DataFrame:
     """One entry per line and prefix word, unless no other line can match it under that word."""
     entries = distinct.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.withColumn("remaining", F.col("size") - F.col("position"))
+    entries = entries.withColumn(
+        "longest", threshold.longest_partner(F.col("size"), F.col("position"))
+    )
     is_common = F.shiftright("token", _LEVEL_SHIFT) >= _COMMON_LEVEL
     rare = entries.where(~is_common)
     is_other = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.line_no") != F.col("b.line_no"))
@@ -195,7 +213,7 @@ def _contested_entries(distinct: DataFrame, threshold: _Threshold) -> DataFrame:
         rare.alias("b"), threshold.possible(_NARROW_BITMAP) & is_other, "left_semi"
     )
     both = contested.union(entries.where(is_common))
-    return both.select("token", "doc_id", "line_no", "size", "remaining")
+    return both.select("token", "doc_id", "line_no", "size", "longest")
 
 
 def _per_document(lines: DataFrame) -> DataFrame:
