@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this, a small cached delivery would be written as one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A table's month folders are too few to be worth a Spark job each time they are listed.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # A load, or a batch of a stream, repeats far more generated code than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
