@@ -2,20 +2,31 @@
 
 It predicts the next of `UNITS` units in two softmax steps, a group and then a member of it
 (Goodman, "Classes for Fast Maximum Entropy Training", 2001). Frequent units are in small groups.
+
+In single precision, the exponential of a softmax is linear between the powers of two (Schraudolph,
+"A Fast, Compact Approximation of the Exponential Function", 1999). That moves a probability by 6%
+at most. The network is trained with the same function, and its probabilities still add up to one.
 """
 
+from collections.abc import Iterator
+from math import log
 from typing import NamedTuple
 
 import numpy as np
 
-from lendmart.llm.arrays import offsets_of, owners, ranges
+from lendmart.llm.arrays import changes, offsets_of, owners, ranges
 
 UNITS, GROUPS = 2304, 24
 START = UNITS
 
 Weights = dict[str, np.ndarray]
 
-_LOGIT_LIMIT = 40
+# Logits are computed as `_PER_NAT * logit + _ONE`: as an integer, the float32 bits of their odds.
+_PER_NAT, _ONE = 2**23 / log(2), 127.0 * 2**23
+_LOWEST, _HIGHEST = _ONE - 40 * _PER_NAT, _ONE + 40 * _PER_NAT
+
+# So many windows attend, and are scored, at a time. Their arrays then fit the processor's cache.
+_ATTENDING_WINDOWS, _SCORED_WINDOWS = 48, 384
 
 
 class Windows(NamedTuple):
@@ -70,94 +81,169 @@ def initial_weights(unit_counts: np.ndarray, width: int, context: int, seed: int
 
 
 class Pass:
-    """The network applied to a batch of windows."""
+    """The network applied to some windows."""
 
     def __init__(self, weights: Weights, bounds: np.ndarray, windows: Windows):
-        self._weights, self._inputs = weights, windows.inputs
+        self._weights, self._bounds, self._windows = weights, bounds, windows
         columns = np.arange(windows.inputs.shape[1])
         self._distance = np.abs(columns[:, None] - columns)
-        causal_mask = np.tril(np.exp(weights["distance"])[self._distance])
-
-        self._embedded = weights["embedding"].take(windows.inputs, axis=0)
-        self._keys = np.ascontiguousarray(self._embedded.mT)
-        self._queries = _times(self._embedded, weights["query"])
-        self._attention = _exponentials(self._queries @ self._keys)
-        self._attention *= causal_mask
-        self._attention *= 1 / _row_sums(self._attention)
-        self._attended = self._attention @ self._embedded
-        mixed = _times(self._attended, weights["value"])
-        mixed += self._embedded
-        self._activated = mixed.clip(-1, 1, out=mixed)
-
-        # Sorted by their target, the positions of a group share one matrix product.
-        places, targets = np.flatnonzero(windows.counted), windows.targets[windows.counted]
-        order = np.argsort(targets, kind="stable")
-        self._places, targets = places[order], targets[order]
-        hidden = np.ones((mixed.shape[-1] + 1, len(order)), mixed.dtype)
-        hidden[:-1] = _flat(mixed).take(self._places, axis=0).T
-
-        cuts = np.searchsorted(targets, bounds)
-        self._groups = _Choice(weights["group"], hidden, owners(np.diff(cuts)))
-        self._members = []
-        for group in np.flatnonzero(np.diff(cuts)):
-            units, run = slice(*bounds[group : group + 2]), slice(*cuts[group : group + 2])
-            choice = _Choice(weights["member"][units], hidden[:, run], targets[run] - units.start)
-            self._members.append((units, run, choice))
+        self._bias = (weights["distance"] * _PER_NAT + _ONE)[self._distance]
+        self._bias[columns[:, None] < columns] = -np.inf
+        keys = weights["embedding"]
+        self._tables = keys @ (weights["query"] * _PER_NAT), keys, keys @ weights["value"]
+        self._layers = {name: weights[name] * _PER_NAT for name in ("group", "member")}
+        for layer in self._layers.values():
+            layer[:, -1] += _ONE
 
     def log10_probabilities(self) -> np.ndarray:
         """For each window, that of all its counted targets."""
-        chances = self._groups.chances().astype(float)
-        chances *= np.concatenate([choice.chances() for *_, choice in self._members])
-        windows, context = self._inputs.shape
-        return np.bincount(self._places // context, np.log(chances), windows) / np.log(10)
+        # A text's first window goes apart from its later ones, which can all skip their overlap.
+        order = np.argsort(self._windows.counted[:, 0], kind="stable")
+        sums = np.zeros(len(order))
+        for rows in _pieces(order, _SCORED_WINDOWS):
+            targets = _Targets(self._windows.take(rows))
+            states = [attention.states for attention in self._attend(targets)]
+            groups, members = self._choose(states, targets)
+            logs = np.log(groups.chances().astype(float) * members.chances())
+            sums[rows] = np.bincount(targets.places // targets.per_window, logs, len(rows))
+        return sums / log(10)
 
     def gradients(self) -> Weights:
-        """Of the summed cross-entropy. This uses the pass up."""
-        weights, embedded, attention = self._weights, self._embedded, self._attention
-        found = {"member": np.zeros_like(weights["member"])}
-        found["group"], d_hidden = self._groups.gradients()
-        for units, run, choice in self._members:
-            found["member"][units], d_own = choice.gradients()
-            d_hidden[:, run] += d_own
-
-        d_mixed = np.zeros_like(embedded)
-        _flat(d_mixed)[self._places] = d_hidden[:-1].T
-        d_mixed *= np.abs(self._activated) < 1
-        d_attended = _times(d_mixed, weights["value"].T)
-        d_scores = d_attended @ self._keys
-        d_scores -= _row_sums(d_attended * self._attended)
-        d_scores *= attention
-        d_queries = d_scores @ embedded
-        d_embedded = d_mixed + _times(d_queries, weights["query"].T)
-        d_embedded += attention.mT @ d_attended
-        d_embedded += d_scores.mT @ self._queries
-
-        found["value"] = _flat(self._attended).T @ _flat(d_mixed)
-        found["query"] = _flat(embedded).T @ _flat(d_queries)
-        found["distance"] = np.bincount(self._distance.ravel(), d_scores.sum(axis=0).ravel())
-        inputs = self._inputs.ravel().astype(np.intp)
-        sums = [np.bincount(inputs, column, UNITS + 1) for column in _flat(d_embedded).T]
-        found["embedding"] = np.array(sums).T.astype(embedded.dtype, order="C")
+        """Of the summed cross-entropy."""
+        weights, targets, found = self._weights, _Targets(self._windows), {}
+        attentions = list(self._attend(targets))
+        groups, members = self._choose([attention.states for attention in attentions], targets)
+        found["group"], by_group = groups.gradients(weights["group"])
+        found["member"], by_member = members.gradients(weights["member"])
+
+        # Positions that do not count take the last row, of zeros.
+        d_hidden = np.zeros((len(by_group) + 1, by_group.shape[1]), by_group.dtype)
+        np.add(by_group, by_member, out=d_hidden[:-1])
+        rows = np.full((len(targets.inputs), targets.per_window), len(by_group))
+        rows.ravel()[targets.places] = np.arange(len(by_group))
+        parts = (
+            attention.gradients(weights, d_hidden.take(own, axis=0))
+            for attention, own in zip(attentions, _pieces(rows, _ATTENDING_WINDOWS))
+        )
+        d_embedded, d_query, d_value, d_bias = zip(*parts)
+
+        found["query"], found["value"] = sum(d_query), sum(d_value)
+        found["distance"] = np.bincount(self._distance[targets.skipped :].ravel(), sum(d_bias))
+        found["embedding"] = _sums_by_unit(targets.inputs.ravel(), np.concatenate(d_embedded))
         return found
 
+    def _attend(self, targets: "_Targets") -> Iterator["_Attention"]:
+        for inputs in _pieces(targets.inputs, _ATTENDING_WINDOWS):
+            yield _Attention(self._tables, self._bias, inputs, targets.skipped)
+
+    def _choose(self, states: list[np.ndarray], targets: "_Targets") -> tuple["_Choice", "_Choice"]:
+        _, columns, width = states[0].shape
+        with_ones = np.empty((len(targets.inputs), columns, width + 1), states[0].dtype)
+        np.concatenate(states, out=with_ones[..., :-1])
+        with_ones[..., -1] = 1
+        hidden = _flat(with_ones).take(targets.places, axis=0)
+        cuts = np.searchsorted(targets.units, self._bounds)
+        all_groups, right_groups = np.array([0, len(cuts) - 1]), owners(np.diff(cuts))
+        return (
+            _Choice(self._layers["group"], all_groups, hidden, cuts[[0, -1]], right_groups),
+            _Choice(self._layers["member"], self._bounds, hidden, cuts, targets.units),
+        )
+
+
+class _Targets:
+    """The counted targets in ascending order, so that those of a group share one matrix product.
+
+    Their `places` leave out the first `skipped` columns, in which no window has a target.
+    """
+
+    def __init__(self, windows: Windows):
+        self.inputs = windows.inputs
+        self.skipped = int(windows.counted.any(axis=0).argmax())
+        counted = windows.counted[:, self.skipped :]
+        self.per_window = counted.shape[1]
+        places = np.flatnonzero(counted)
+        units = windows.targets[:, self.skipped :].take(places)
+        order = np.argsort(units, kind="stable")
+        self.places, self.units = places.take(order), units.take(order)
+
+
+class _Attention:
+    """Masked attention within a few windows, giving the `states` from column `skipped` on."""
+
+    def __init__(self, tables: tuple, bias: np.ndarray, inputs: np.ndarray, skipped: int):
+        queries, keys, values = tables
+        self._asking = np.s_[:, skipped:]
+        self._queries = queries.take(inputs[self._asking], axis=0)
+        self._keys, self._values = keys.take(inputs, axis=0), values.take(inputs, axis=0)
+        self._odds = self._queries @ self._keys.mT
+        self._odds += bias[skipped:]
+        _exponentiate(self._odds.ravel(), lowest=0)
+        self._shares = 1 / (_row_sums(self._odds) + 1e-25)
+        self._attended = self._odds @ self._values
+        self._attended *= self._shares
+        self.states = self._attended + self._keys[self._asking]
+        self.states.clip(-1, 1, out=self.states)
+
+    def gradients(self, weights: Weights, d_states: np.ndarray) -> tuple[np.ndarray, ...]:
+        """By each input's embedding, by the query and value matrices, and by the bias."""
+        d_states *= np.abs(self.states) < 1
+        d_weighted = d_states * self._shares
+        d_scores = d_weighted @ self._values.mT
+        d_scores -= np.einsum("wpf,wpf->wp", d_weighted, self._attended)[..., None]
+        d_scores *= self._odds
+        d_queries, d_values = d_scores @ self._keys, self._odds.mT @ d_weighted
+
+        d_embedded = d_scores.mT @ self._queries
+        d_embedded *= 1 / _PER_NAT
+        d_embedded += _times(d_values, weights["value"].T)
+        d_states += _times(d_queries, weights["query"].T)
+        d_embedded[self._asking] += d_states
+        d_query = _flat(self._keys[self._asking]).T @ _flat(d_queries)
+        d_value = _flat(self._keys).T @ _flat(d_values)
+        return _flat(d_embedded), d_query, d_value, d_scores.sum(axis=0).ravel()
 
-class _Choice:
-    """For each column of `hidden`, a softmax over the rows of `matrix`, of which one is right."""
 
-    def __init__(self, matrix: np.ndarray, hidden: np.ndarray, right: np.ndarray):
-        self._matrix, self._hidden = matrix, hidden
-        self._odds = _exponentials(matrix @ hidden)
-        self._sums = self._odds.sum(axis=0)
-        self._right = right * len(right) + np.arange(len(right))
+class _Choice:
+    """For each row of `hidden`, a softmax over some rows of `layer`, of which one is `right`.
+
+    The hidden rows between two `cuts` choose among the layer's rows between the same two `bounds`.
+    """
+
+    def __init__(
+        self,
+        layer: np.ndarray,
+        bounds: np.ndarray,
+        hidden: np.ndarray,
+        cuts: np.ndarray,
+        right: np.ndarray,
+    ):
+        starts = offsets_of(np.repeat(np.diff(cuts), np.diff(bounds)))
+        self._hidden, self._odds = hidden, np.empty(starts[-1], hidden.dtype)
+        self._blocks = [
+            (options, run, self._odds[cells].reshape(-1, run.stop - run.start))
+            for options, run, cells in zip(*map(_slices, (bounds, cuts, starts[bounds])))
+            if run.stop > run.start
+        ]
+        for options, run, block in self._blocks:
+            np.matmul(layer[options], hidden[run].T, out=block)
+        _exponentiate(self._odds)
+        self._shares = 1 / np.concatenate([np.add.reduce(block) for *_, block in self._blocks])
+        row_starts = starts[:-1] - np.repeat(cuts[:-1], np.diff(bounds))
+        self._right = row_starts.take(right) + np.arange(len(right))
 
     def chances(self) -> np.ndarray:
-        return self._odds.take(self._right) / self._sums
+        return self._odds.take(self._right) * self._shares
 
-    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
-        """By the matrix and by the hidden states."""
-        errors = np.multiply(self._odds, 1 / self._sums, out=self._odds)
-        errors.ravel()[self._right] -= 1
-        return errors @ self._hidden.T, self._matrix.T @ errors
+    def gradients(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By the layer's weights and by the hidden states. This uses the choice up."""
+        d_matrix, slopes = np.zeros_like(matrix), np.ascontiguousarray(matrix[:, :-1])
+        d_hidden = np.empty((len(self._hidden), slopes.shape[1]), matrix.dtype)
+        self._odds[self._right] -= 1 / self._shares
+        for options, run, errors in self._blocks:
+            errors *= self._shares[run]
+            np.matmul(errors, self._hidden[run], out=d_matrix[options])
+            np.matmul(errors.T, slopes[options], out=d_hidden[run])
+        return d_matrix, d_hidden
 
 
 class Adam:
@@ -169,13 +255,29 @@ class Adam:
         self._rate, self._steps = rate, 0
 
     def step(self, gradients: Weights) -> None:
+        """The moments are kept as decaying sums, 10 and 100 times the means, which cancels out."""
         self._steps += 1
         rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
-            mean, square = self._moments[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-3)
+            total, squares = self._moments[name]
+            total *= 0.9
+            total += gradient
+            change = np.square(gradient)
+            squares *= 0.99
+            squares += change
+            np.sqrt(squares, out=change)
+            change += 0.01
+            np.divide(total, change, out=change)
+            change *= rate
+            self.weights[name] -= change
+
+
+def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
+def _slices(bounds: np.ndarray) -> Iterator[slice]:
+    return map(slice, bounds.tolist(), bounds[1:].tolist())
 
 
 def _flat(values: np.ndarray) -> np.ndarray:
@@ -191,6 +293,21 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (_flat(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    """In place, and limited so that none overflows or vanishes."""
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _sums_by_unit(units: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    order = np.argsort(units, kind="stable")
+    units, rows = units.take(order), rows.take(order, axis=0)
+    starts = np.flatnonzero(changes(units))
+    # NumPy adds column by column, and as complex numbers it takes two columns at a time.
+    wide = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+    sums = np.zeros((UNITS + 1, rows.shape[1]), rows.dtype)
+    sums[units[starts]] = np.add.reduceat(wide, starts).view(rows.dtype)
+    return sums
+
+
+def _exponentiate(logits: np.ndarray, lowest: float = _LOWEST) -> None:
+    """Turn a flat array of scaled logits into odds, limited so that none overflows."""
+    logits.clip(lowest, _HIGHEST, out=logits)
+    if logits.dtype == np.float32:
+        np.copyto(logits.view(np.int32), logits, casting="unsafe")
+    else:
+        np.exp((logits - _ONE) / _PER_NAT, out=logits)

@@ -21,16 +21,20 @@ from lendmart.llm.corpus import texts_of
 from lendmart.llm.exchange import Totals, with_totals
 from lendmart.llm.scratch import store
 from lendmart.llm.subwords import SharedTokenizer, spelled_out
-from lendmart.llm.words import plain_words, sums_per_text
+from lendmart.llm.words import Words, plain_words, sums_per_text
 
 SMOOTHING = 0.5
 
 # The rarest subwords share this many of the network's units.
 _SHARED_UNITS = 256
-_SCORED_WINDOWS = 192
 _IDS_BYTES = 2 << 20
 _AVERAGERS = 8
 
+_WORD_SUMS = (
+    "doc_id long, held_out boolean, n_tokens long, known long, logs double, distinct long, "
+    "ids binary"
+)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -63,19 +67,15 @@ def score_documents(
     if not 0 < settings.stride <= settings.context:
         raise ValueError("stride must be from 1 to the context length")
     texts = texts_of(docs).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
-    baseline = unigram_scores(texts)
-
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
-    end_id = tokenizer.size
-    encoded = store(_encode(texts, tokenizer, end_id))
+    encoded = _encode_with_baseline(texts, tokenizer)
     training = encoded.where(~F.col("held_out"))
-    units = Units(_subword_counts(training, end_id))
-    scores = _score(encoded, units, _train(training, units, settings), settings)
-    return baseline.join(scores, "doc_id")
+    units = Units(_subword_counts(training, end_id=tokenizer.size))
+    return _score(encoded, units, _train(training, units, settings), settings)
 
 
-def unigram_scores(texts: DataFrame) -> DataFrame:
-    """The baseline columns for `doc_id`, `text` and `held_out`. A word is its 64-bit hash."""
+def _encode_with_baseline(texts: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+    """Each text's subword `ids`, and the baseline columns, for which a word is its 64-bit hash."""
 
     def count(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = plain_words(block["text"])
@@ -95,11 +95,11 @@ def unigram_scores(texts: DataFrame) -> DataFrame:
                 "known": sums_per_text((counts > 0)[codes], words.per_text),
                 "logs": sums_per_text(np.log10(counts + SMOOTHING)[codes], words.per_text),
                 "distinct": np.where(doc_ids == doc_ids.min(), totals.owned, 0),
+                "ids": _subword_ids(words, tokenizer),
             }
         )
 
-    schema = "doc_id long, held_out boolean, n_tokens long, known long, logs double, distinct long"
-    sums = store(with_totals(texts, count, add_up, schema, least=1))
+    sums = store(with_totals(texts, count, add_up, _WORD_SUMS, least=1))
     trained = F.when(~F.col("held_out"), F.col("n_tokens"))
     figures = sums.agg(F.count(trained), F.sum(trained), F.sum("distinct")).first()
     ends, tokens, distinct = (figure or 0 for figure in figures)
@@ -112,6 +112,7 @@ def unigram_scores(texts: DataFrame) -> DataFrame:
         (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
+        "ids",
     )
 
 
@@ -133,17 +134,12 @@ def _ids(batch: pa.RecordBatch, id_type: np.dtype) -> tuple[np.ndarray, np.ndarr
     return data.view(id_type), np.diff(offsets) // id_type.itemsize
 
 
-def _encode(texts: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> DataFrame:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words = plain_words(batch["text"])
-            spaced = pc.binary_join_element_wise("", words.vocabulary, " ")
-            ids, counts = spelled_out(words, *tokenizer.encode(spaced))
-            ids = np.insert(ids.astype(np.min_scalar_type(end_id)), np.cumsum(counts), end_id)
-            rows = batch.select(["doc_id", "held_out"])
-            yield rows.append_column("ids", binaries(ids, offsets_of(counts + 1)))
-
-    return texts.mapInArrow(encode, "doc_id long, held_out boolean, ids binary")
+def _subword_ids(words: Words, tokenizer: SharedTokenizer) -> pa.Array:
+    """Per text, the bytes of its ids and of an end id, the first that the tokenizer lacks."""
+    spaced, end_id = pc.binary_join_element_wise("", words.vocabulary, " "), tokenizer.size
+    ids, counts = spelled_out(words, *tokenizer.encode(spaced))
+    ids = np.insert(ids.astype(np.min_scalar_type(end_id)), np.cumsum(counts), end_id)
+    return binaries(ids, offsets_of(counts + 1))
 
 
 def _subword_counts(encoded: DataFrame, end_id: int) -> np.ndarray:
@@ -222,12 +218,10 @@ def _score(
             ids, lengths = _ids(batch, units.id_type)
             scores = sums_per_text(units.log10_shares[ids], lengths)
             windows = attention.windows_of(units.of_id[ids], lengths, context, stride)
-            for start in range(0, len(windows.text), _SCORED_WINDOWS):
-                some = windows.take(slice(start, start + _SCORED_WINDOWS))
-                applied = attention.Pass(weights, units.bounds, some)
-                np.add.at(scores, some.text, applied.log10_probabilities())
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "score": scores, "n_subwords": lengths}
-            )
-
-    return encoded.mapInArrow(score, "doc_id long, score double, n_subwords long")
+            logs = attention.Pass(weights, units.bounds, windows).log10_probabilities()
+            scores += np.bincount(windows.text, logs)
+            rows = batch.drop_columns("ids").append_column("score", pa.array(scores))
+            yield rows.append_column("n_subwords", pa.array(lengths))
+
+    others = encoded.drop("ids").schema.toDDL()
+    return encoded.mapInArrow(score, f"{others}, score double, n_subwords long")

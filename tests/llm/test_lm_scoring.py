@@ -58,6 +58,41 @@ def test_gradients_match_finite_differences(weights):
         assert (low - high) * np.log(10) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
 
 
+def in_single_precision(weights: attention.Weights) -> attention.Weights:
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+def test_probabilities_add_up_with_the_piecewise_exponential_too(weights):
+    single, prefix = in_single_precision(weights), [5, 900, 17, 5, 2000, 3, 3, 77, 41]
+    units = np.array([[*prefix, unit] for unit in range(attention.UNITS)])
+    windows = attention.windows_of(units.ravel(), np.full(len(units), len(prefix) + 1), 8, 5)
+    logs = np.bincount(windows.text, attention.Pass(single, BOUNDS, windows).log10_probabilities())
+    assert log10(np.sum(10**logs)) == pytest.approx(log10_probability(single, prefix), abs=1e-4)
+
+
+def test_single_precision_stays_close_to_the_exact_softmax(weights):
+    units = np.random.default_rng(0).integers(0, attention.UNITS, 3000)
+    windows = attention.windows_of(units, np.array([1, 1999, 1000]), 8, 5)
+    exact = attention.Pass(weights, BOUNDS, windows)
+    fast = attention.Pass(in_single_precision(weights), BOUNDS, windows)
+    assert fast.log10_probabilities() == pytest.approx(exact.log10_probabilities(), rel=0.02)
+    found = fast.gradients()
+    for name, gradient in exact.gradients().items():
+        assert np.linalg.norm(found[name] - gradient) < 0.05 * np.linalg.norm(gradient)
+
+
+def test_windows_give_the_same_together_as_one_by_one(weights):
+    units = np.random.default_rng(0).integers(0, attention.UNITS, 1500)
+    windows = attention.windows_of(units, np.array([1, 999, 500]), 8, 5)
+    together = attention.Pass(weights, BOUNDS, windows)
+    alone = [attention.Pass(weights, BOUNDS, windows.take([i])) for i in range(len(windows.text))]
+    logs = np.concatenate([own.log10_probabilities() for own in alone])
+    assert together.log10_probabilities() == pytest.approx(logs)
+    gradients = [own.gradients() for own in alone]
+    for name, gradient in together.gradients().items():
+        assert np.allclose(gradient, sum(own[name] for own in gradients))
+
+
 def test_ids_that_share_a_unit_split_its_probability():
     units = Units(np.random.default_rng(0).integers(0, 50, 9000))
     assert np.bincount(units.of_id, 10**units.log10_shares) == pytest.approx(1)
