@@ -70,8 +70,8 @@ class _Threshold:
 def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Remove each line whose word set is at least `percent` similar to that of an earlier line.
 
-    Lines end at line feeds and are ordered by `doc_id`, then position. Words keep their case, and
-    are separated by ASCII white space. A line is judged against the input, so the earlier line may
+    Lines end at line feeds and are ordered by `doc_id`, then position. Words are lower-cased and
+    separated by ASCII white space. A line is judged against the input, so the earlier line may
     itself be removed. Lines without a word always stay, and so do null and empty texts, as empty.
     Per document: the remaining `text`, `n_lines` and `n_removed`. Other odd rows follow the
     package's rules.
@@ -95,13 +95,13 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """The words of a line, and an empty string for each blank too many.
+    """The lower-cased words of a line, and an empty string for each blank too many.
 
     Splitting at one fixed character is several times faster than at a pattern.
     """
     has_others = reduce(or_, map(line.contains, "\t\x0b\x0c\r"))
     spaced = F.when(has_others, F.regexp_replace(line, WHITE_SPACE, " ")).otherwise(line)
-    return F.split(spaced, " ")
+    return F.split(F.lower(spaced), " ")
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:

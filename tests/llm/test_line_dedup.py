@@ -12,7 +12,7 @@ def brute_force(texts: list[str | None], percent: int) -> dict[int, tuple]:
     for doc_id, text in enumerate(texts):
         lines, kept = (text or "").split("\n"), []
         for line in lines:
-            own = set(line.encode().split())
+            own = set(line.lower().encode().split())
             overlaps = ((len(own & other), len(own) + len(other)) for other in earlier)
             if not own or not any(100 * n >= percent * (sizes - n) for n, sizes in overlaps):
                 kept.append(line)
@@ -41,6 +41,13 @@ def test_lines_are_judged_against_the_input(spark):
     assert [rows[0].text, rows[1].text] == ["a b c d\n", "a b c\n"]
 
 
+def test_case_is_ignored_in_matching_and_kept_in_the_text(spark):
+    first = "The Quick brown Fox jumps\nÄrger im Büro"
+    texts = [first, "THE QUICK\tBROWN FOX JUMPS\närger IM BÜRO\nthe quick Brown fox jumps far\nNew"]
+    rows = by_id(dedup_lines(documents(spark, texts)))
+    assert [(rows[i].text, rows[i].n_removed) for i in (0, 1)] == [(first, 0), ("New", 3)]
+
+
 def test_the_word_frequencies_are_not_copied_into_rows(spark, capsys):
     lines = line_dedup._hashed_lines(documents(spark, ["a b"]))
     line_dedup._distinct_lines(lines, line_dedup._Threshold(80)).explain()
