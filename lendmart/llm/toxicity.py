@@ -5,6 +5,7 @@ counts every word of the labelled documents to propose insults; the choice among
 calibration are fitted on a bounded sample.
 """
 
+import heapq
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,6 @@ from lendmart.operators.joins import lookup_join
 
 THRESHOLD = 0.3
 SAMPLE_ROWS = 50_000
-PROPOSED_TERMS = 1_000
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # Insults aimed at nobody count by their density: half as much in a text of this many words.
@@ -85,9 +85,9 @@ def fit_toxicity(
     labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     texts = texts_of(docs)
-    proposed = _propose_terms(lookup_join(texts, labels, ["doc_id"]))
-    sample = _match(labelled_sample(texts, labels, sample_rows), proposed).join(labels, "doc_id")
-    sample = sample.toArrow().sort_by("doc_id")
+    sample = labelled_sample(texts, labels, sample_rows)
+    proposed = _propose_terms(lookup_join(texts, labels, ["doc_id"]), sample)
+    sample = _match(sample, proposed).join(labels, "doc_id").toArrow().sort_by("doc_id")
     toxic = sample["toxic"].to_numpy()
     if toxic.all() or not toxic.any():
         return ToxicityModel()
@@ -161,8 +161,19 @@ def _suspect_clauses(words: Words, symbols: np.ndarray) -> list[tuple[int, slice
     return list(distinct.values())
 
 
-def _propose_terms(labelled: DataFrame) -> frozenset[str]:
-    """Words and stems that are mostly in toxic documents, and make up most of those."""
+def _propose_terms(labelled: DataFrame, sample: DataFrame) -> frozenset[str]:
+    """Every word and stem of the sample that is mostly in toxic documents, by all the labels.
+
+    Terms are chosen by their matches in the sample, so one that it lacks could never be chosen.
+    """
+    is_telling = F.col("toxic") >= _LEAST_PRECISION * (F.col("toxic") + F.col("clean"))
+    telling = _term_counts(labelled).where(is_telling & (F.col("toxic") >= _LEAST_SUPPORT))
+    proposed = telling.join(_term_counts(sample), "term", "left_semi")
+    return frozenset(proposed.select("term").toArrow()["term"].to_pylist())
+
+
+def _term_counts(labelled: DataFrame) -> DataFrame:
+    """How many `toxic` and `clean` documents have each word. A stem has the sums of its words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -170,23 +181,19 @@ def _propose_terms(labelled: DataFrame) -> frozenset[str]:
             pairs = np.sort(owners(words.per_text) << 32 | words.codes)
             doc, code = np.divmod(pairs[changes(pairs)], 1 << 32)
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[doc]
-            sums = {"toxic": toxic, "clean": ~toxic, "share": toxic / (words.per_text[doc] + 50)}
+            sums = {"toxic": toxic, "clean": ~toxic}
             sums = {name: np.bincount(code, values).astype(float) for name, values in sums.items()}
             yield pa.record_batch({"term": words.vocabulary, **sums})
 
-    sums = [F.sum(name).alias(name) for name in ("toxic", "clean", "share")]
-    counts = labelled.mapInArrow(count, "term string, toxic double, clean double, share double")
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    counts = labelled.mapInArrow(count, "term string, toxic double, clean double")
     counts = counts.groupBy("term").agg(*sums)
     stems = [
         F.when(F.length("term") >= length, F.concat(F.left("term", F.lit(length)), F.lit("*")))
         for length in STEM_LENGTHS
     ]
     terms = counts.withColumn("term", F.explode(F.array_compact(F.array("term", *stems))))
-    terms = terms.groupBy("term").agg(*sums)
-    is_telling = F.col("toxic") >= _LEAST_PRECISION * (F.col("toxic") + F.col("clean"))
-    telling = terms.where(is_telling & (F.col("toxic") >= _LEAST_SUPPORT))
-    best = telling.orderBy(F.round("share", 9).desc(), "term").head(PROPOSED_TERMS)
-    return frozenset(row.term for row in best)
+    return terms.groupBy("term").agg(*sums)
 
 
 def _choose_terms(
@@ -217,11 +224,12 @@ def _choose_terms(
         helped = np.minimum(added, np.maximum(_AMPLE_EVIDENCE - evidence[docs], 0))
         return np.where(toxic[docs], np.minimum(helped, 1), -np.minimum(added, 1)).sum()
 
-    chosen, gains = [], {term: gain(term) for term in sorted(covers)}
-    while gains and gains[best := max(gains, key=gains.get)] >= _LEAST_GAIN:
+    chosen, queue = [], sorted((-gain(term), term) for term in covers)
+    while queue and -queue[0][0] >= _LEAST_GAIN:
+        priority, best = heapq.heappop(queue)
         # Gains only fall, so a term that is still the best when measured again is the best.
-        if (fresh := gain(best)) < gains[best]:
-            gains[best] = fresh
+        if (fresh := gain(best)) < -priority:
+            heapq.heappush(queue, (-fresh, best))
             continue
         chosen.append(best)
         counted[covers[best]] = True

@@ -1,6 +1,7 @@
 """The insults and threats here are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -67,6 +68,16 @@ def test_unknown_insults_are_learned_with_their_unseen_forms(spark):
     assert [i for i in range(500, 800) if rows[i].predicted] == list(range(500, 800, 5))
 
 
+def test_a_large_lexicon_is_learned_whole(spark):
+    """Every second word is an insult, and no two words share a stem."""
+    words = ["".join(stem) + "ovark" for stem in product("bcdfgjklmnpqvz", repeat=3)]
+    docs = documents(spark, [f"you are a {word}" for word in words * 4])
+    labels = [(number, number % 2) for number in range(3 * len(words))]
+    model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
+    rows = by_id(score_toxicity(docs, model))
+    assert sum(rows[i].predicted != i % 2 for i in range(len(labels), len(rows))) == 0
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, 1)]])
 def test_one_sided_labels_leave_the_grammar_alone(spark, labels):
     docs = documents(spark, ["some words", None])
