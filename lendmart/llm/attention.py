@@ -1,6 +1,6 @@
 """A one-layer causal self-attention network in NumPy, small enough to read a whole corpus.
 
-It predicts the next of `UNITS` units in two softmax steps, a group and then a member of it
+It predicts the next unit in two softmax steps, a group and then a member of it
 (Goodman, "Classes for Fast Maximum Entropy Training", 2001). Frequent units are in small groups.
 
 In single precision, the exponential of a softmax is linear between the powers of two (Schraudolph,
@@ -9,15 +9,15 @@ at most. The network is trained with the same function, and its probabilities st
 """
 
 from collections.abc import Iterator
-from math import log
+from math import ceil, log, sqrt
 from typing import NamedTuple
 
 import numpy as np
 
 from lendmart.llm.arrays import changes, offsets_of, owners, ranges
 
-UNITS, GROUPS = 2304, 24
-START = UNITS
+# The input before a text's first unit. It has the embedding's last row.
+START = -1
 
 Weights = dict[str, np.ndarray]
 
@@ -57,8 +57,8 @@ def windows_of(units: np.ndarray, lengths: np.ndarray, context: int, stride: int
 
 def group_bounds(unit_counts: np.ndarray) -> np.ndarray:
     """Equal sums of square-rooted counts make the two steps cheapest (Mikolov et al., 2011)."""
-    mass = offsets_of(np.ceil(np.sqrt(unit_counts)))
-    return np.unique(np.searchsorted(mass, np.linspace(0, mass[-1], GROUPS + 1)))
+    mass, groups = offsets_of(np.ceil(np.sqrt(unit_counts))), ceil(sqrt(len(unit_counts)) / 2)
+    return np.unique(np.searchsorted(mass, np.linspace(0, mass[-1], groups + 1)))
 
 
 def initial_weights(unit_counts: np.ndarray, width: int, context: int, seed: int) -> Weights:
@@ -70,7 +70,7 @@ def initial_weights(unit_counts: np.ndarray, width: int, context: int, seed: int
         return np.column_stack([random.normal(0, 0.05, (len(odds), width)), np.log(odds)])
 
     weights = {
-        "embedding": random.normal(0, 0.3, (UNITS + 1, width)),
+        "embedding": random.normal(0, 0.3, (len(unit_counts) + 1, width)),
         "query": random.normal(0, 0.1, (width, width)),
         "value": random.normal(0, width**-0.5, (width, width)),
         "distance": -0.1 * np.arange(context),
@@ -129,7 +129,9 @@ class Pass:
 
         found["query"], found["value"] = sum(d_query), sum(d_value)
         found["distance"] = np.bincount(self._distance[targets.skipped :].ravel(), sum(d_bias))
-        found["embedding"] = _sums_by_unit(targets.inputs.ravel(), np.concatenate(d_embedded))
+        found["embedding"] = _sums_by_unit(
+            targets.inputs.ravel(), np.concatenate(d_embedded), len(weights["embedding"])
+        )
         return found
 
     def _attend(self, targets: "_Targets") -> Iterator["_Attention"]:
@@ -293,13 +295,13 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (_flat(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
 
 
-def _sums_by_unit(units: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _sums_by_unit(units: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     order = np.argsort(units, kind="stable")
     units, rows = units.take(order), rows.take(order, axis=0)
     starts = np.flatnonzero(changes(units))
     # NumPy adds column by column, and as complex numbers it takes two columns at a time.
     wide = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
-    sums = np.zeros((UNITS + 1, rows.shape[1]), rows.dtype)
+    sums = np.zeros((size, rows.shape[1]), rows.dtype)
     sums[units[starts]] = np.add.reduceat(wide, starts).view(rows.dtype)
     return sums
 

@@ -25,8 +25,6 @@ from lendmart.llm.words import Words, plain_words, sums_per_text
 
 SMOOTHING = 0.5
 
-# The rarest subwords share this many of the network's units.
-_SHARED_UNITS = 256
 _IDS_BYTES = 2 << 20
 _AVERAGERS = 8
 
@@ -117,14 +115,18 @@ def _encode_with_baseline(texts: DataFrame, tokenizer: SharedTokenizer) -> DataF
 
 
 class Units:
-    """Maps subword ids to the network's units. Ids that share one split it by their frequency."""
+    """Gives every subword id of the training text its own unit of the network.
+
+    Nothing can be learned about the other ids, so they split one last unit evenly.
+    """
 
     def __init__(self, id_counts: np.ndarray):
         self.id_type = np.min_scalar_type(len(id_counts) - 1)
-        counts, own = id_counts + SMOOTHING, attention.UNITS - _SHARED_UNITS
+        counts, seen = id_counts + SMOOTHING, np.count_nonzero(id_counts)
         rank = np.argsort(np.argsort(-counts, kind="stable"))
-        self.of_id = np.where(rank < own, rank, own + rank % _SHARED_UNITS).astype(np.uint16)
-        self.counts = np.bincount(self.of_id, counts, attention.UNITS).clip(SMOOTHING)
+        # Signed, to hold `attention.START`, and narrow, which NumPy sorts by radix.
+        self.of_id = np.minimum(rank, seen).astype(np.min_scalar_type(-seen - 1))
+        self.counts = np.bincount(self.of_id, counts)
         self.bounds = attention.group_bounds(self.counts)
         self.log10_shares = np.log10(counts / self.counts[self.of_id])
 

@@ -12,7 +12,8 @@ from lendmart.llm import attention
 from lendmart.llm.lm_scoring import Settings, Units, score_documents
 from tests.llm.support import ODD_TEXTS, by_id, documents, families, plain_words
 
-COUNTS = np.arange(attention.UNITS, 0.0, -1)
+UNITS = 2304
+COUNTS = np.arange(UNITS, 0.0, -1)
 BOUNDS = attention.group_bounds(COUNTS)
 
 
@@ -41,7 +42,7 @@ def test_windows_count_each_unit_once_after_its_predecessor(lengths, stride):
 def test_continuations_share_the_probability_of_their_prefix(weights):
     """This holds only if no position attends to a later one and both softmax steps add up."""
     prefix = [5, 900, 17, 5, 2000, 3, 3, 77, 41]
-    longer = [log10_probability(weights, [*prefix, unit]) for unit in range(attention.UNITS)]
+    longer = [log10_probability(weights, [*prefix, unit]) for unit in range(UNITS)]
     together = log10(np.sum(10.0 ** np.array(longer)))
     assert together == pytest.approx(log10_probability(weights, prefix))
 
@@ -64,14 +65,14 @@ def in_single_precision(weights: attention.Weights) -> attention.Weights:
 
 def test_probabilities_add_up_with_the_piecewise_exponential_too(weights):
     single, prefix = in_single_precision(weights), [5, 900, 17, 5, 2000, 3, 3, 77, 41]
-    units = np.array([[*prefix, unit] for unit in range(attention.UNITS)])
+    units = np.array([[*prefix, unit] for unit in range(UNITS)])
     windows = attention.windows_of(units.ravel(), np.full(len(units), len(prefix) + 1), 8, 5)
     logs = np.bincount(windows.text, attention.Pass(single, BOUNDS, windows).log10_probabilities())
     assert log10(np.sum(10**logs)) == pytest.approx(log10_probability(single, prefix), abs=1e-4)
 
 
 def test_single_precision_stays_close_to_the_exact_softmax(weights):
-    units = np.random.default_rng(0).integers(0, attention.UNITS, 3000)
+    units = np.random.default_rng(0).integers(0, UNITS, 3000)
     windows = attention.windows_of(units, np.array([1, 1999, 1000]), 8, 5)
     exact = attention.Pass(weights, BOUNDS, windows)
     fast = attention.Pass(in_single_precision(weights), BOUNDS, windows)
@@ -82,7 +83,7 @@ def test_single_precision_stays_close_to_the_exact_softmax(weights):
 
 
 def test_windows_give_the_same_together_as_one_by_one(weights):
-    units = np.random.default_rng(0).integers(0, attention.UNITS, 1500)
+    units = np.random.default_rng(0).integers(0, UNITS, 1500)
     windows = attention.windows_of(units, np.array([1, 999, 500]), 8, 5)
     together = attention.Pass(weights, BOUNDS, windows)
     alone = [attention.Pass(weights, BOUNDS, windows.take([i])) for i in range(len(windows.text))]
@@ -98,6 +99,25 @@ def test_ids_that_share_a_unit_split_its_probability():
     assert np.bincount(units.of_id, 10**units.log10_shares) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("seen", [0, 128, 3000, 50_000])
+def test_every_id_seen_in_training_has_its_own_unit(seen):
+    counts = np.random.default_rng(0).permutation(np.arange(seen, seen - 50_000, -1).clip(0))
+    units = Units(counts)
+    assert (np.bincount(units.of_id)[units.of_id[counts > 0]] == 1).all()
+
+
+def test_rare_ids_are_told_apart_as_context():
+    units = Units(np.arange(50_000, 0, -1))
+    pairs = units.of_id[[40_000, 1, 40_256, 2, 40_000, 2, 40_256, 1]]
+    windows = attention.windows_of(pairs, np.full(4, 2), 8, 8)
+    optimiser = attention.Adam(attention.initial_weights(units.counts, 6, 8, seed=1), 0.03)
+    for _ in range(50):
+        applied = attention.Pass(optimiser.weights, units.bounds, windows.take([0, 1]))
+        optimiser.step(applied.gradients())
+    logs = attention.Pass(optimiser.weights, units.bounds, windows).log10_probabilities()
+    assert logs[:2].min() > logs[2:].max() + 1
+
+
 @pytest.mark.parametrize("modulus", [3, 1])
 def test_the_baseline_matches_brute_force(spark, modulus):
     texts = [*ODD_TEXTS, *families(0, [5, 50, 200], 10, 0.5), *families(1, [40_000], 1, 0)]
