@@ -20,9 +20,6 @@ from lendmart.llm.scratch import store
 from lendmart.llm.toxicity import drop_toxic
 from lendmart.session import build_session
 
-# Sampling a document twice would undo the deduplication, so the mix is smaller than its input.
-MIX_BUDGET = 0.7
-
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Null and empty texts stay."""
@@ -40,9 +37,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the target mix. An empty text is drawn like any other."""
+    """Keep as much as the target mix allows. An empty text is drawn like any other.
+
+    No document is sampled twice, which would undo the deduplication.
+    """
     classifier = domain_classifier(spark, sf_dir)
-    return resample(docs, fit_rates(docs, classifier, TARGET_MIX, MIX_BUDGET, max_rate=1.0))
+    return resample(docs, fit_rates(docs, classifier, TARGET_MIX, budget=None, max_rate=1.0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

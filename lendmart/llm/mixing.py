@@ -69,7 +69,7 @@ def fit_rates(
     docs: DataFrame,
     classifier: DomainClassifier,
     targets: Mapping[str, float],
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     seed: int = 0,
     tolerance: float = 1e-3,
@@ -82,15 +82,23 @@ def fit_rates(
     ends when every total is within `tolerance` of the budget. Targets out of reach are approached
     until the totals stand still. A null or empty text has no tokens, and gets the rate of its
     posteriors. Ties go to the first domain. Other odd rows follow the package's rules.
+
+    With a `budget` of None, the mix is as large as its scarcest domain allows at `max_rate`. A
+    domain that is no document's likeliest sets no limit, and the others keep their proportions.
     """
     weights = np.array([targets.get(domain, 0.0) for domain in classifier.domains], float)
     if set(targets) - set(classifier.domains) or (weights < 0).any() or not weights.sum() > 0:
         raise ValueError("Targets must be nonnegative weights of the classifier's domains")
-    if budget <= 0 or max_rate <= 0:
+    if (budget is not None and budget <= 0) or max_rate <= 0:
         raise ValueError("budget and max_rate must be positive")
     members = store(_memberships(texts_of(docs), classifier))
+    if budget is None:
+        wanted = max_rate * _largest_mix(members, weights / weights.sum())
+        budget = wanted.sum()
+    else:
+        wanted = budget * weights / weights.sum()
     path = _Path(min(budget, max_rate), max_rate)
-    path = _descend(members, budget * weights / weights.sum(), path, tolerance * budget, max_steps)
+    path = _descend(members, wanted, path, tolerance * budget, max_steps)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,6 +119,26 @@ def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _largest_mix(members: DataFrame, targets: np.ndarray) -> np.ndarray:
+    """Each domain's tokens, as a share of the input, when the scarcest one is taken whole.
+
+    Documents bring tokens of other domains than their likeliest along, so the rates that give the
+    targets solve a linear system. They are then scaled until the highest is 1.
+    """
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")) - 1
+    parts = members.select(likeliest.alias("likeliest"), "n_tokens", F.posexplode("posteriors"))
+    cells = parts.groupBy("likeliest", "pos").agg(F.sum(F.col("n_tokens") * F.col("col")))
+    supply = np.zeros((len(targets), len(targets)))
+    for group, domain, tokens in cells.collect():
+        supply[group, domain] = tokens
+    present = supply.any(axis=1)
+    if not targets[present].any():
+        return targets
+    supply = supply[present] / supply.sum()
+    rates = np.linalg.lstsq(supply[:, present].T, targets[present])[0].clip(0)
+    return np.where(present, targets, rates @ supply) / rates.max()
+
+
 @dataclass(frozen=True)
 class _Path:
     """The descent so far. A rate follows from its document's posteriors, so no step stores any."""

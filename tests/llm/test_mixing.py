@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from lendmart.llm.mixing import fit_domains, fit_rates, resample
 from tests.llm.support import ODD_TEXTS, by_id, documents
 
@@ -52,6 +53,31 @@ def test_a_target_out_of_reach_is_approached(corpus):
     assert all(row.rate == 1 for row in rows if row.posteriors[2] > 0.9)
 
 
+def test_the_pipeline_keeps_all_of_a_corpus_that_has_the_target_mix(spark, corpus, monkeypatch):
+    docs, _, classifier = corpus
+    rows = fit_rates(docs, classifier, {"web": 1}, max_steps=0).collect()
+    monkeypatch.setattr(corpus_pipeline, "TARGET_MIX", dict(zip(ALPHABETS, shares(rows))))
+    monkeypatch.setattr(corpus_pipeline, "domain_classifier", lambda *_: classifier)
+    assert corpus_pipeline.mix_domains(spark, docs, "").count() == len(rows)
+
+
+def test_without_a_budget_the_scarcest_domain_is_used_up(corpus):
+    docs, _, classifier = corpus
+    rates = fit_rates(docs, classifier, {"web": 2, "books": 1, "code": 1}, None, max_rate=1)
+    rows = rates.collect()
+    mix = shares(rows)
+    assert mix / mix.sum() == pytest.approx([0.5, 0.25, 0.25], abs=2e-3)
+    scarcest = [row.rate for row in rows if row.posteriors[2] > 0.9]
+    assert min(scarcest) > 0.98 and max(row.rate for row in rows) <= 1
+
+
+def test_a_missing_domain_does_not_empty_the_mix(corpus):
+    docs, truth, classifier = corpus
+    web = docs.where(docs.doc_id.isin([i for i, domain in enumerate(truth) if domain == "web"]))
+    rows = fit_rates(web, classifier, {"web": 1, "code": 1}, None, max_rate=1).collect()
+    assert [row.copies for row in rows] == [1] * truth.count("web")
+
+
 def test_without_labels_all_rates_are_equal(spark):
     docs = documents(spark, ["a b", None, "c"])
     classifier = fit_domains(docs, spark.createDataFrame([], LABELS), ["web", "code"])
