@@ -72,6 +72,29 @@ def test_many_small_blocks_and_relays(spark, monkeypatch, length):
     assert_matches_brute_force(spark, texts, length)
 
 
+def test_text_that_one_block_can_judge_is_not_ranked_across_blocks(spark, monkeypatch):
+    across_blocks, passed_on = suffix_dedup._spans_across_blocks, []
+
+    def counting(stretches, *arguments):
+        passed_on.append(stretches.count())
+        return across_blocks(stretches, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, "_spans_across_blocks", counting)
+    assert_matches_brute_force(spark, families(4, [40, 300], copies=8, edit_rate=0.05), 50)
+    assert passed_on[0] <= 2
+
+
+def test_colliding_fingerprints_and_families_split_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr("lendmart.llm.suffix_dedup.BLOCK_POSITIONS", 4000)
+    monkeypatch.setattr("lendmart.llm.winnowing._SPARE_BITS", -5)
+    passage = "".join(random.Random(5).choices("abcdefgh", k=120))
+    texts = [
+        *families(5, [40, 300], copies=8, edit_rate=0.05),
+        *[f"{number} {passage[number % 9 :]} {number}" for number in range(600)],
+    ]
+    assert_matches_brute_force(spark, texts, 50)
+
+
 def test_colliding_hashes_do_not_merge_pairs(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "_pair_hashes", lambda left, right: left % 2)
     left, right = np.random.default_rng(0).integers(0, 4, (2, 200))
