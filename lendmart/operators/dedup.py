@@ -9,6 +9,7 @@ from lendmart.folders import materialize
 from lendmart.operators.joins import lookup_join
 from lendmart.operators.numbering import number_rows
 from lendmart.operators.rows import repeat_rows
+from lendmart.operators.shards import shard_key
 
 
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,6 +26,7 @@ def latest_by_key(
     parts are equal. The result thus never depends on row order or partitioning. It is an
     aggregate, so each task passes on one row per key however many versions it read.
     """
+    keys = [*keys, *shard_key(rows)]
     measures = [F.max(F.struct(*_ranked_columns(rows, keys, order))).alias("_newest")]
     counts = [count_as] if count_as else []
     measures += [F.count("*").alias(name) for name in counts]

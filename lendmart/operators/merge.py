@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.operators.joins import equal_keys, join_on
+from lendmart.operators.shards import shard_key
 
 # The audit column that `upsert` adds, and its values.
 MERGE_ACTION = "merge_action"
@@ -34,7 +35,7 @@ def upsert(
         .alias("old")
         .join(
             incoming.withColumn("_is_incoming", F.lit(True)).alias("new"),
-            equal_keys("old", "new", keys, null_safe),
+            _is_match(stored, incoming, keys, null_safe),
             "full_outer",
         )
     )
@@ -64,7 +65,7 @@ def newer_rows(
     """
     matched = incoming.withColumn("_version", F.struct(*order)).alias("new").join(
         stored.withColumn(PREVIOUS, F.struct(*order)).alias("old"),
-        equal_keys("new", "old", keys, null_safe=True),
+        _is_match(stored, incoming, keys, null_safe=True),
         "left",
     )
     is_newer = F.col(PREVIOUS).isNull() | (F.col("_version") > F.col(PREVIOUS))
@@ -93,3 +94,11 @@ def update_from(
     """
     joined = stored.join(source, list(keys), "left").withColumns(dict(assignments))
     return joined.select(*dict.fromkeys([*stored.columns, *assignments]))
+
+
+def _is_match(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], null_safe: bool
+) -> Column:
+    """Whether the `old` and the `new` row have one key."""
+    same_key, shard = equal_keys("old", "new", keys, null_safe), shard_key(stored, incoming)
+    return same_key & equal_keys("old", "new", shard) if shard else same_key

@@ -72,5 +72,13 @@ def loadable_repayments(repayments: DataFrame, calendar: Calendar) -> DataFrame:
 
 def payment_facts(repayments: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per distinct payment, with the values, id and time of its newest record."""
-    records = loadable_repayments(repayments, calendar).drop("payment_date")
-    return latest_by_key(records, FACT_REPAYMENT.key, REPAYMENTS.version_order)
+    return newest_payments(payment_versions(repayments, calendar))
+
+
+def payment_versions(repayments: DataFrame, calendar: Calendar) -> DataFrame:
+    """Every loadable record in the columns of the payment fact."""
+    return loadable_repayments(repayments, calendar).drop("payment_date")
+
+
+def newest_payments(versions: DataFrame) -> DataFrame:
+    return latest_by_key(versions, FACT_REPAYMENT.key, REPAYMENTS.version_order)

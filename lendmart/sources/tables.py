@@ -14,6 +14,7 @@ from lendmart.operators.dedup import latest_by_key
 from lendmart.operators.joins import join_on
 from lendmart.operators.merge import missing_keys
 from lendmart.operators.rows import conform, empty_table, spelled_as, with_defaults
+from lendmart.operators.shards import shard_key
 from lendmart.sources.versions import (
     APPENDED,
     CHANGED,
@@ -169,8 +170,7 @@ class KeyedTable(Table):
         if len(versions) < 2:
             return self._present(base)
         later = self._entries(versions[1:])
-        unchanged = missing_keys(base, later, self.key, null_safe=True)
-        return self._present(unchanged.unionByName(self._newest(later)))
+        return self._present(self._unchanged(base, later).unionByName(self._newest(later)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal some row of `wanted` in its columns.
@@ -202,8 +202,12 @@ class KeyedTable(Table):
         marks = T.StructType().add(DELETED, T.BooleanType()).add(VERSION_COLUMN, T.LongType())
         return self._scan(versions, T.StructType([*self.schema, *marks]), partitions)
 
+    def _unchanged(self, base: DataFrame, later: DataFrame) -> DataFrame:
+        return missing_keys(base, later, self.key, null_safe=True)
+
     def _newest(self, entries: DataFrame) -> DataFrame:
         return latest_by_key(entries, self.key, [VERSION_COLUMN])
 
     def _present(self, entries: DataFrame) -> DataFrame:
-        return entries.where(~F.col(DELETED).eqNullSafe(True)).select(self.schema.names)
+        present = entries.where(~F.col(DELETED).eqNullSafe(True))
+        return present.select(*self.schema.names, *shard_key(entries))

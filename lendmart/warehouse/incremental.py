@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.folders import ScratchFolder
+from lendmart.folders import ScratchFolder, materialize
 from lendmart.functions.status import PaymentTotals
 from lendmart.model import (
     CUSTOMERS,
@@ -60,7 +60,9 @@ def quarantine_unloadable(
 ) -> DataFrame:
     """List the loans or payments that a daily run would skip, and return the others."""
     customers = warehouse.customers.lookup(records.select("customer_id"))
-    strangers = stranger_test(customers, records, scratch=scratch)
+    # Every use of the screened records would otherwise repeat the lookup.
+    known = materialize(customers.select("customer_id"), "known", scratch)
+    strangers = stranger_test(known, records, scratch=scratch)
     loadable, skipped = screen(records, feed, warehouse.calendar(), strangers)
     warehouse.skipped_by_streams.append(skipped, f"{tag}.{feed.name}")
     return loadable

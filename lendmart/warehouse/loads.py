@@ -14,8 +14,9 @@ from lendmart.operators.merge import insert_missing
 from lendmart.plans.balances import refresh_balances
 from lendmart.plans.calendar import FIRST_DAY, LAST_DAY, calendar_days
 from lendmart.plans.case_folding import with_standard_loan_id, with_standard_statuses
-from lendmart.plans.records import loan_facts, newest_records, payment_facts
+from lendmart.plans.records import loan_facts, newest_payments, newest_records, payment_versions
 from lendmart.warehouse.store import Warehouse
+from lendmart.warehouse.surrogate_tables import Incoming
 
 # Reloading a loan leaves these alone; only the status step changes them.
 DERIVED_LOAN_COLUMNS = ("total_paid_amount", "outstanding_principal", "default_flag")
@@ -71,12 +72,12 @@ def load_payments(
     )
 
 
-def payments_to_store(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def payments_to_store(warehouse: Warehouse, records: DataFrame) -> Incoming:
     """The distinct payments among some records, by the warehouse's calendar and case rule."""
     if not warehouse.ignores_case():
-        return payment_facts(records, warehouse.calendar())
-    records = with_standard_loan_id(records)
-    return with_standard_statuses(payment_facts(records, warehouse.calendar()))
+        return Incoming(payment_versions(records, warehouse.calendar()), newest_payments)
+    versions = payment_versions(with_standard_loan_id(records), warehouse.calendar())
+    return Incoming(versions, lambda rows: with_standard_statuses(newest_payments(rows)))
 
 
 def refresh_statuses(warehouse: Warehouse, tag: str | None = None) -> DataFrame:

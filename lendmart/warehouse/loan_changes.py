@@ -87,7 +87,8 @@ def _remember(warehouse: Warehouse, records: DataFrame, tag: str) -> DataFrame:
 
 def _with_stored_loans(warehouse: Warehouse, newest: DataFrame) -> DataFrame:
     """Let a loan that was loaded without staging stand in for the side that has no record."""
-    stored = warehouse.loans.lookup(newest.select("loan_id")).withColumns(
+    one_sided = newest.where(" OR ".join(f"{side} IS NULL" for side in _SIDES))
+    stored = warehouse.loans.lookup(one_sided.select("loan_id")).withColumns(
         {
             "approval_date": key_date("origination_date_key"),
             "disbursement_date": key_date("disbursement_date_key"),

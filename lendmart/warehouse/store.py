@@ -17,7 +17,7 @@ from lendmart.plans.case_folding import with_standard_loan_ids
 from lendmart.sources.tables import KeyedTable, Table
 from lendmart.sources.versions import VersionedFolder
 from lendmart.warehouse.staging_tables import StagingTable
-from lendmart.warehouse.surrogate_tables import SurrogateKeyTable
+from lendmart.warehouse.surrogate_tables import ShardedTable, SurrogateKeyTable
 
 DEFAULT_BUCKETS = 8
 
@@ -53,7 +53,7 @@ class Warehouse:
         self.customers = SurrogateKeyTable(star, model.DIM_CUSTOMER, self._bucket("customer_id"))
         self.loans = SurrogateKeyTable(star, model.FACT_LOAN, self._bucket("loan_id"))
         month = key_year_month("payment_date_key")
-        self.payments = SurrogateKeyTable(star, model.FACT_REPAYMENT, month, gather=True)
+        self.payments = ShardedTable(star, model.FACT_REPAYMENT, month)
         quarantine = self.folder / "quarantine"
         self.skipped = Table(quarantine / "facts", schema_of(_SKIPPED_FIELDS))
         self.skipped_by_streams = Table(quarantine / "streamed_facts", schema_of(_SKIPPED_FIELDS))

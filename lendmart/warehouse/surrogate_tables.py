@@ -1,35 +1,50 @@
 """Dimensions and facts: merged by business key, identified by surrogate key."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.folders import Folder
 from lendmart.model import TableSpec
+from lendmart.operators.key_filter import MAY_MATCH, WORDS, false_match_rate, with_possible_match
 from lendmart.operators.merge import KEPT, MERGE_ACTION, missing_keys, upsert
 from lendmart.operators.numbering import fill_keys
+from lendmart.operators.shards import SHARD, Census, in_shards, take_census
 from lendmart.sources.tables import PARTITION_COLUMN, KeyedTable
 from lendmart.sources.versions import Version
 
 
+class Incoming(NamedTuple):
+    """Rows to merge, given as their `versions` and a way to choose the `newest` of each key."""
+
+    versions: DataFrame
+    newest: Callable[[DataFrame], DataFrame]
+
+    @staticmethod
+    def of(rows: "DataFrame | Incoming") -> "Incoming":
+        """A plain table must have one row per key already."""
+        return rows if isinstance(rows, Incoming) else Incoming(rows, lambda distinct: distinct)
+
+
 class SurrogateKeyTable(KeyedTable):
     """A table whose rows get a surrogate key when they are inserted, and keep it.
 
-    `partition` must follow from the business key. If a merge scatters every partition over all
-    tasks, `gather` its rows again, or each task would write a small file into each.
+    `partition` must follow from the business key.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec, partition: Column, gather: bool = False):
+    def __init__(self, folder: Folder, spec: TableSpec, partition: Column):
         keys = [spec.surrogate_key]
         super().__init__(folder / spec.name, spec.stored_schema, keys, partition=partition)
         self.spec = spec
-        self._gather = gather
 
     def merge(
         self,
-        incoming: DataFrame,
+        incoming: DataFrame | Incoming,
         tag: str | None = None,
         insert_only: Collection[str] = (),
         null_safe: bool = False,
@@ -43,7 +58,8 @@ class SurrogateKeyTable(KeyedTable):
         merged = partial(upsert, keys=self.spec.key, insert_only=insert_only, null_safe=null_safe)
         basis, before = self.head(), self.read()
         if not changes_only:
-            return self.replace(self._with_keys(merged(before, incoming)), tag, basis)
+            sides = self._snapshot_sides(before, Incoming.of(incoming))
+            return self.replace(self._with_keys(merged(*sides)), tag, basis)
         is_change = F.col(MERGE_ACTION) != KEPT
         changes = self.apply(incoming, lambda *sides: merged(*sides).where(is_change), tag)
         kept = missing_keys(before, changes, self.key).withColumn(MERGE_ACTION, F.lit(KEPT))
@@ -51,35 +67,39 @@ class SurrogateKeyTable(KeyedTable):
 
     def apply(
         self,
-        delivery: DataFrame,
+        delivery: DataFrame | Incoming,
         changes: Callable[[DataFrame, DataFrame], DataFrame],
         tag: str | None = None,
     ) -> DataFrame:
-        """Store and return `changes(stored, delivery)`, given the stored rows of the same keys."""
+        """Store and return `changes(stored, delivery)`.
+
+        `stored` has the rows with the delivery's keys, and may have others.
+        """
+        delivery = Incoming.of(delivery)
         if not (basis := self.head()):
-            return self.upsert(self._with_keys(changes(self.read(), delivery)), tag, basis)
-        # Once it is cached, Spark knows the delivery's size and broadcasts its keys if it can.
-        delivery.persist()
+            sides = self._snapshot_sides(self.read(), delivery)
+            return self.upsert(self._with_keys(changes(*sides)), tag, basis)
+        delivery = self._cached(delivery)
         try:
-            stored = self.lookup(delivery.select(*self.spec.key))
-            return self.upsert(self._with_keys(changes(stored, delivery)), tag, basis)
+            sides = self._delivery_sides(delivery)
+            return self.upsert(self._with_keys(changes(*sides)), tag, basis)
         finally:
-            delivery.unpersist()
+            delivery.versions.unpersist()
 
-    def _combined(self, versions: Sequence[Version], as_base: bool) -> DataFrame:
-        return self._gathered(super()._combined(versions, as_base))
+    def _snapshot_sides(self, stored: DataFrame, incoming: Incoming) -> tuple[DataFrame, DataFrame]:
+        return stored, incoming.newest(incoming.versions)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing splits a partition that is too large for one task."""
-        if not self._gather:
-            return rows
-        parted = rows.withColumn(PARTITION_COLUMN, self.partition)
-        return parted.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
+    def _cached(self, delivery: Incoming) -> Incoming:
+        """Once it is cached, Spark knows the delivery's size and broadcasts its keys if it can."""
+        return Incoming.of(delivery.newest(delivery.versions).persist())
+
+    def _delivery_sides(self, delivery: Incoming) -> tuple[DataFrame, DataFrame]:
+        return self._snapshot_sides(self.lookup(delivery.versions.select(*self.spec.key)), delivery)
 
     def _with_keys(self, rows: DataFrame) -> DataFrame:
         """Give rows without a surrogate key one that exceeds all stored keys."""
         order = [self.partition, *self.spec.key]
-        return fill_keys(self._gathered(rows), self.spec.surrogate_key, self._last_key(), order)
+        return fill_keys(rows.drop(SHARD), self.spec.surrogate_key, self._last_key(), order)
 
     def _last_key(self) -> int:
         """The greatest stored key. It is noted beside the data, so no version is read twice."""
@@ -95,3 +115,50 @@ class SurrogateKeyTable(KeyedTable):
             last = max(last, greatest or 0)
             unread[max(unread)].leave_note("last_key", last)
         return last
+
+
+class ShardedTable(SurrogateKeyTable):
+    """A large table whose partitions, such as months, a shuffle by key would scatter.
+
+    Both sides of a merge are dealt into shards once. Each task then chooses the newest versions,
+    merges them and writes its few partitions without another shuffle.
+    """
+
+    def _snapshot_sides(self, stored: DataFrame, incoming: Incoming) -> tuple[DataFrame, DataFrame]:
+        census = take_census(incoming.versions, self.partition, self.spec.key)
+        return self._lined_up(stored, self._sizes(stored), incoming, census)
+
+    def _cached(self, delivery: Incoming) -> Incoming:
+        return Incoming(delivery.versions.persist(), delivery.newest)
+
+    def _delivery_sides(self, delivery: Incoming) -> tuple[DataFrame, DataFrame]:
+        """Only the stored rows that may have one of the delivery's keys are shuffled."""
+        census = take_census(delivery.versions, self.partition, self.spec.key)
+        versions, delivered = self.versions.live(), census.sizes.total()
+        entries = self._entries(versions, census.sizes)
+        passing = with_possible_match(entries, delivery.versions, self.spec.key).where(MAY_MATCH)
+        strays = Counter()
+        if delivered > WORDS:
+            strays = self._sizes(entries, false_match_rate(delivered))
+        stored, incoming = self._lined_up(passing.drop(MAY_MATCH), strays, delivery, census)
+        return self._present(self._newest(stored) if len(versions) > 1 else stored), incoming
+
+    def _lined_up(
+        self, stored: DataFrame, stored_sizes: Counter, incoming: Incoming, census: Census
+    ) -> tuple[DataFrame, DataFrame]:
+        """The versions of a hot key are folded beforehand, or one task would get them all."""
+        layout = self.partition, self.spec.key, census.sizes + stored_sizes
+        versions = incoming.newest(incoming.versions) if census.has_hot_key else incoming.versions
+        # Equal keys hash alike only if they have one type.
+        typed = {key: F.col(key).cast(self.schema[key].dataType) for key in self.spec.key}
+        dealt = in_shards(versions.withColumns(typed), *layout)
+        return in_shards(stored, *layout), incoming.newest(dealt)
+
+    def _sizes(self, rows: DataFrame, share: float = 1) -> Counter:
+        counts = rows.groupBy(self.partition).count().collect()
+        return Counter({part: ceil(count * share) for part, count in counts})
+
+    def _combined(self, versions: Sequence[Version], as_base: bool) -> DataFrame:
+        """Rebalancing splits a partition that is too large for one task."""
+        parted = super()._combined(versions, as_base).withColumn(PARTITION_COLUMN, self.partition)
+        return parted.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
