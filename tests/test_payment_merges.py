@@ -51,3 +51,12 @@ def test_a_delivery_moves_only_the_payments_that_it_may_change(spark, dated_ware
     delivery = loads.payments_to_store(dated_warehouse, records)
     stored, _ = dated_warehouse.payments._delivery_sides(delivery)
     assert stored.count() == 3 and not any("loan_id" in keys for keys in shuffles(stored))
+
+
+def test_stored_and_published_payments_are_tightly_compressed(spark, dated_warehouse):
+    stored = loads.load_payments(dated_warehouse, feeds_of(spark, repayments=[payment()]))
+    serving = serving_folder(dated_warehouse)
+    serving.deliver(dated_warehouse.star())
+    for rows in (stored, serving.read().payments):
+        footer = pq.read_metadata(rows.inputFiles()[0].removeprefix("file://"))
+        assert footer.row_group(0).column(0).compression == "ZSTD"
