@@ -60,3 +60,13 @@ def test_stored_and_published_payments_are_tightly_compressed(spark, dated_wareh
     for rows in (stored, serving.read().payments):
         footer = pq.read_metadata(rows.inputFiles()[0].removeprefix("file://"))
         assert footer.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_batch_is_merged_in_one_shuffle_per_side(spark, dated_warehouse, as_if_large, written):
+    corrected = [payment(day, status="Late", created_date="2024-06-01") for day in DAYS[30:]]
+    for number, batch in enumerate([map(payment, DAYS[:60]), corrected, map(payment, DAYS)]):
+        apply_payments(dated_warehouse, frame(spark, REPAYMENTS, batch), f"batch-{number}")
+    statuses = rows_of(dated_warehouse.payments.read(), "payment_date_key", "payment_status")
+    assert [status for _, status in statuses] == ["OnTime"] * 30 + ["Late"] * 60
+    # The third shuffle builds the key filter.
+    assert list(map(len, written)) == [1, 3, 3]
