@@ -158,6 +158,12 @@ class ShardedTable(SurrogateKeyTable):
         counts = rows.groupBy(self.partition).count().collect()
         return Counter({part: ceil(count * share) for part, count in counts})
 
+    def _unchanged(self, base: DataFrame, later: DataFrame) -> DataFrame:
+        """The rows whose key is certainly not written again pass without a shuffle."""
+        marked = with_possible_match(base, later, self.key)
+        doubtful = super()._unchanged(marked.where(MAY_MATCH).drop(MAY_MATCH), later)
+        return marked.where(~F.col(MAY_MATCH)).drop(MAY_MATCH).unionByName(doubtful)
+
     def _combined(self, versions: Sequence[Version], as_base: bool) -> DataFrame:
         """Rebalancing splits a partition that is too large for one task."""
         parted = super()._combined(versions, as_base).withColumn(PARTITION_COLUMN, self.partition)

@@ -70,3 +70,15 @@ def test_a_batch_is_merged_in_one_shuffle_per_side(spark, dated_warehouse, as_if
     assert [status for _, status in statuses] == ["OnTime"] * 30 + ["Late"] * 60
     # The third shuffle builds the key filter.
     assert list(map(len, written)) == [1, 3, 3]
+
+
+def test_a_replay_is_exact_when_the_key_filter_is_full(spark, dated_warehouse, monkeypatch):
+    monkeypatch.setattr("lendmart.operators.key_filter.WORDS", 1)
+
+    def load(days):
+        staged = feeds_of(spark, repayments=[payment(day, None) for day in days])
+        loads.load_payments(dated_warehouse, staged, changes_only=True, match_null_amounts=True)
+        return rows_of(dated_warehouse.payments.read())
+
+    first, second = load(DAYS[:60]), load(DAYS[::3])
+    assert len(second) == 70 and set(first) < set(second) and load(DAYS[::3]) == second
