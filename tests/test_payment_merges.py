@@ -82,3 +82,14 @@ def test_a_replay_is_exact_when_the_key_filter_is_full(spark, dated_warehouse, m
 
     first, second = load(DAYS[:60]), load(DAYS[::3])
     assert len(second) == 70 and set(first) < set(second) and load(DAYS[::3]) == second
+
+
+def test_a_snapshot_is_merged_in_one_shuffle_per_side(spark, dated_warehouse, as_if_large, written):
+    def load(days):
+        staged = feeds_of(spark, repayments=[payment(amount=None), *map(payment, days)])
+        return loads.load_payments(dated_warehouse, staged).select(FACT_REPAYMENT.columns)
+
+    first, second = load(DAYS[:60]), load(DAYS[30:])
+    assert second.count() == 92 and set(rows_of(first)) < set(rows_of(second))
+    assert_surrogate_keys(second, "repayment_key")
+    assert list(map(len, written)) == [1, 2]
