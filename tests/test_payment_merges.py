@@ -93,3 +93,17 @@ def test_a_snapshot_is_merged_in_one_shuffle_per_side(spark, dated_warehouse, as
     assert second.count() == 92 and set(rows_of(first)) < set(rows_of(second))
     assert_surrogate_keys(second, "repayment_key")
     assert list(map(len, written)) == [1, 2]
+
+
+def test_a_crowded_partition_is_spread_over_equal_shards(spark, monkeypatch):
+    monkeypatch.setattr("lendmart.operators.shards.MOST_ROWS", 1000)
+    rows, part = spark.range(10_000), F.least(F.col("id") / 100, F.lit(9)).cast("int")
+    census = take_census(rows, part, ["id"])
+    sizes = rows_of(in_shards(rows, part, ["id"], census.sizes).groupBy(SHARD).count(), "count")
+    assert not census.has_hot_key and len(sizes) == 10 and max(sizes) < (1200,)
+
+
+def test_the_versions_of_a_hot_payment_are_folded_first(spark, dated_warehouse, written):
+    versions = [payment(repayment_id=number) for number in range(100)]
+    stored = loads.load_payments(dated_warehouse, feeds_of(spark, repayments=versions))
+    assert rows_of(stored, "repayment_id") == [(99,)] and list(map(len, written)) == [2]
