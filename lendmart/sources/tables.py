@@ -35,7 +35,7 @@ MAX_VERSIONS = 30
 _SCHEMA_FILE = "_schema.json"
 
 # The second version of Parquet stores keys, ids, amounts and times as bit-packed differences.
-_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 class Table:
@@ -115,7 +115,7 @@ class Table:
         if self.partition is not None:
             parted = rows.withColumn(PARTITION_COLUMN, self.partition)
             writer = parted.write.partitionBy(PARTITION_COLUMN)
-        return self.versions.write_once(kind, tag, writer.options(**_FILE_OPTIONS).parquet, basis)
+        return self.versions.write_once(kind, tag, writer.options(**FILE_OPTIONS).parquet, basis)
 
     def _compact(self, live: Sequence[Version]) -> None:
         """Fold the newest versions into one, and an older one only if they have outgrown it.
@@ -179,14 +179,20 @@ class KeyedTable(Table):
         """The rows that equal some row of `wanted` in its columns.
 
         Only the partitions that `wanted` touches are opened, and only matching rows are shuffled.
-        Its columns must therefore decide the partition, and never change for a key.
+        Its columns must therefore decide the partition, and never change for a key. Unless they
+        hold a null, one shuffle by them serves the match, the choice of versions and a later join.
         """
-        versions, partitions = self.versions.live(), None
+        versions, partitions, has_nulls = self.versions.live(), None, True
         if versions and self.partition is not None:
-            partitions = [value for (value,) in wanted.select(self.partition).distinct().collect()]
+            has_null = F.array_max(F.array(*map(F.isnull, wanted.columns)))
+            touched = dict(wanted.groupBy(self.partition).agg(F.max(has_null)).collect())
+            partitions, has_nulls = list(touched), any(touched.values())
         entries = self._entries(versions, partitions)
-        matching = join_on(entries, wanted.distinct(), wanted.columns, "left_semi", null_safe=True)
-        return self._present(self._newest(matching) if len(versions) > 1 else matching)
+        matching = join_on(entries, wanted.distinct(), wanted.columns, "left_semi", has_nulls)
+        if len(versions) > 1:
+            keys = list(dict.fromkeys([*self.key, *wanted.columns]))
+            matching = latest_by_key(matching, keys, [VERSION_COLUMN])
+        return self._present(matching)
 
     def upsert(
         self, rows: DataFrame, tag: str | None = None, basis: int | None = None
