@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 MAY_MATCH = "_may_match"
 WORDS = 1 << 20
+DIGEST_BITS = 40
 
 
 def with_possible_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +27,18 @@ def with_possible_match(rows: DataFrame, other: DataFrame, keys: Sequence[str])
     return probed.select(*rows.columns, passes.alias(MAY_MATCH))
 
 
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur more than once, and a few others. Nulls are equal.
+
+    The rows are read twice, and only a short digest of their keys is shuffled.
+    """
+    digested = rows.withColumn("_digest", F.shiftrightunsigned(F.xxhash64(*keys), 64 - DIGEST_BITS))
+    # Nearly all digests are distinct, so counting before the shuffle would only fill the memory.
+    counts = digested.select("_digest").repartition("_digest").groupBy("_digest").count()
+    marked = with_possible_match(digested, counts.where("count > 1"), ["_digest"])
+    return marked.where(MAY_MATCH).select(rows.columns)
+
+
 def false_match_rate(keys: int) -> float:
     """About what share of the rows without a match passes a filter of so many keys."""
     return (1 - exp(-2 * keys / (64 * WORDS))) ** 2

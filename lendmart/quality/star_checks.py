@@ -17,6 +17,7 @@ from lendmart.model import (
     ValidationError,
 )
 from lendmart.operators.constraints import cell_faults, duplicate_keys, value_counts
+from lendmart.operators.key_filter import possible_repeats
 from lendmart.operators.rows import union_all
 from lendmart.plans.balances import changed_balances, side_by_side, totals_by
 
@@ -53,6 +54,7 @@ def broken_links(star: Star, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> Data
 
 def grain_violations(star: Star) -> DataFrame:
     """The customers, loans and payments that are stored more than once."""
+    star = star.replacing({FACT_REPAYMENT: possible_repeats(star.payments, FACT_REPAYMENT.key)})
     repeated = union_all(
         duplicate_keys(star[spec], spec.key).withColumn("table_name", F.lit(spec.name))
         for spec in (DIM_CUSTOMER, FACT_LOAN, FACT_REPAYMENT)
