@@ -19,6 +19,8 @@ from lendmart.model import (
     TEXT,
     Feeds,
     Field,
+    Star,
+    TableSpec,
     schema_of,
 )
 from lendmart.operators.merge import INSERTED, MERGE_ACTION, missing_keys
@@ -78,8 +80,11 @@ def resume_stopped_run(
     path = load_two_snapshots(spark, landing, cutoff, stop_before=Phase.STATUSES).folder.path
     reopened = Warehouse(spark, path)
     transform(reopened, landed_feeds(spark, landing), unfinished_load(reopened), _UNVALIDATED)
+    return _control_totals(reopened.star())
 
-    star = reopened.star()
+
+def _control_totals(star: Star) -> DataFrame:
+    """Each table's rows and distinct surrogate keys, and what the facts add up to."""
     sums = {
         FACT_LOAN: [
             total("total_paid_amount").alias("paid_amount"),
@@ -87,14 +92,16 @@ def resume_stopped_run(
         ],
         FACT_REPAYMENT: [total("payment_amount").alias("paid_amount")],
     }
-    return union_all(
-        star[spec].agg(
-            F.lit(spec.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(spec.surrogate_key).alias("key_count"),
-            *sums.get(spec, []),
-        )
-        for spec in STAR_TABLES
+
+    def totals(spec: TableSpec) -> DataFrame:
+        """In one aggregate with the distinct count, every key would be shuffled with its sums."""
+        key = spec.surrogate_key
+        keys = star[spec].select(key).repartition(key).agg(F.count_distinct(key).alias("key_count"))
+        name, rows = F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count")
+        return star[spec].agg(name, rows, *sums.get(spec, [])).crossJoin(F.broadcast(keys))
+
+    return union_all(map(totals, STAR_TABLES)).select(
+        "table_name", "row_count", "key_count", "paid_amount", "default_count"
     )
 
 
