@@ -8,6 +8,17 @@ import pyarrow.compute as pc
 
 BATCH_BYTES = 4 << 20
 
+_KEPT_BLOCK_BYTES = 31 << 20
+
+
+def keep_freed_memory() -> None:
+    """Let this process reuse the pages of its temporary arrays, instead of mapping them anew.
+
+    glibc returns freed memory to the system beyond twice the largest block, under 32 MiB, that was
+    ever freed. This block is never touched, so it takes no memory, and other allocators ignore it.
+    """
+    np.empty(_KEPT_BLOCK_BYTES, np.uint8)
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, one to one. The constants are those of SplitMix64."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.llm import attention
-from lendmart.llm.arrays import binaries, flat_bytes, offsets_of, small_batches
+from lendmart.llm.arrays import binaries, flat_bytes, keep_freed_memory, offsets_of, small_batches
 from lendmart.llm.corpus import texts_of
 from lendmart.llm.exchange import Totals, with_totals
 from lendmart.llm.scratch import store
@@ -76,12 +76,14 @@ def _encode_with_baseline(texts: DataFrame, tokenizer: SharedTokenizer) -> DataF
     """Each text's subword `ids`, and the baseline columns, for which a word is its 64-bit hash."""
 
     def count(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keep_freed_memory()
         words = plain_words(block["text"])
         is_training = np.repeat(~block["held_out"].to_numpy(), words.per_text)
         hashes, codes = words.by_hash()
         return hashes, np.bincount(codes[is_training], minlength=len(hashes))
 
     def add_up(block: pa.Table, totals: Totals) -> pa.Table:
+        keep_freed_memory()
         words = plain_words(block["text"])
         hashes, codes = words.by_hash()
         counts, doc_ids = totals.of(hashes, 0), block["doc_id"].to_numpy()
@@ -171,6 +173,7 @@ def _train_phase(
     context = settings.context
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        keep_freed_memory()
         optimiser, read = attention.Adam(weights, rate), 0
         random = np.random.default_rng(settings.seed)
         for batch in small_batches(batches, "ids", _IDS_BYTES):
@@ -216,6 +219,7 @@ def _score(
     context, stride = settings.context, settings.stride
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         for batch in small_batches(batches, "ids", _IDS_BYTES):
             ids, lengths = _ids(batch, units.id_type)
             scores = sums_per_text(units.log10_shares[ids], lengths)

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from math import isfinite, log10
 
@@ -94,6 +95,44 @@ def test_windows_give_the_same_together_as_one_by_one(weights):
         assert np.allclose(gradient, sum(own[name] for own in gradients))
 
 
+def test_the_logits_of_a_batch_are_never_held_all_at_once():
+    counts = np.ones(20_000)
+    units = np.random.default_rng(0).integers(0, len(counts), 384 * 32)
+    windows = attention.windows_of(units, np.array([len(units)]), 32, 32)
+    bounds = attention.group_bounds(counts)
+    applied = attention.Pass(attention.initial_weights(counts, 6, 32, seed=1), bounds, windows)
+    tracemalloc.start()
+    try:
+        applied.gradients()
+        applied.log10_probabilities()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(units) * np.diff(bounds).min() * np.float32().itemsize
+
+
+@pytest.mark.parametrize("logits", [1, 700])
+def test_results_do_not_depend_on_the_size_of_a_tile(weights, monkeypatch, logits):
+    units = np.random.default_rng(0).integers(0, UNITS, 1500)
+    windows = attention.windows_of(units, np.array([1, 999, 500]), 8, 5)
+    applied = attention.Pass(weights, BOUNDS, windows)
+    logs, gradients = applied.log10_probabilities(), applied.gradients()
+    monkeypatch.setattr(attention, "_TILE_LOGITS", logits)
+    assert applied.log10_probabilities() == pytest.approx(logs)
+    for name, gradient in applied.gradients().items():
+        assert np.allclose(gradient, gradients[name])
+
+
+@pytest.mark.parametrize("name", ["query", "group", "member"])
+def test_huge_weights_overflow_nothing(weights, name):
+    huge = in_single_precision(weights | {name: weights[name] * 1e4})
+    units = np.random.default_rng(0).integers(0, UNITS, 500)
+    applied = attention.Pass(huge, BOUNDS, attention.windows_of(units, np.array([500]), 8, 5))
+    logs = applied.log10_probabilities()
+    assert np.isfinite(logs).all() and (logs < 0).all()
+    assert all(np.isfinite(gradient).all() for gradient in applied.gradients().values())
+
+
 def test_ids_that_share_a_unit_split_its_probability():
     units = Units(np.random.default_rng(0).integers(0, 50, 9000))
     assert np.bincount(units.of_id, 10**units.log10_shares) == pytest.approx(1)
