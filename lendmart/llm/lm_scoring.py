@@ -5,6 +5,7 @@ and Spark averages the copies. The phases together read every training token. A
 unigram model, with counts from the whole training text, gives a baseline beside the score.
 """
 
+import gc
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import log10
@@ -19,14 +20,16 @@ from lendmart.llm import attention
 from lendmart.llm.arrays import binaries, flat_bytes, keep_freed_memory, offsets_of, small_batches
 from lendmart.llm.corpus import texts_of
 from lendmart.llm.exchange import Totals, with_totals
+from lendmart.llm.hashed_words import HashedWords
 from lendmart.llm.scratch import store
-from lendmart.llm.subwords import SharedTokenizer, spelled_out
-from lendmart.llm.words import Words, plain_words, sums_per_text
+from lendmart.llm.subwords import SharedTokenizer
+from lendmart.llm.words import Words, sums_per_text
 
 SMOOTHING = 0.5
 
 _IDS_BYTES = 2 << 20
 _AVERAGERS = 8
+_COLLECTED_OBJECTS = 30_000
 
 _WORD_SUMS = (
     "doc_id long, held_out boolean, n_tokens long, known long, logs double, distinct long, "
@@ -72,28 +75,42 @@ def score_documents(
     return _score(encoded, units, _train(training, units, settings), settings)
 
 
+def _prepare_worker() -> None:
+    """Keep a reused worker's memory, and its loaded modules out of each task's garbage collection.
+
+    Frozen objects are no longer listed, so this freezes once. They are still freed when unused,
+    unless they are part of a cycle.
+    """
+    keep_freed_memory()
+    if len(gc.get_objects()) > _COLLECTED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def _encode_with_baseline(texts: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """Each text's subword `ids`, and the baseline columns, for which a word is its 64-bit hash."""
 
     def count(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keep_freed_memory()
-        words = plain_words(block["text"])
-        is_training = np.repeat(~block["held_out"].to_numpy(), words.per_text)
-        hashes, codes = words.by_hash()
-        return hashes, np.bincount(codes[is_training], minlength=len(hashes))
+        _prepare_worker()
+        words = HashedWords(block["text"])
+        is_held_out = np.repeat(block["held_out"].to_numpy(), words.per_text)
+        hashes, counts = np.unique(words.hashes, return_counts=True)
+        held_hashes, held_counts = np.unique(words.hashes[is_held_out], return_counts=True)
+        counts[np.searchsorted(hashes, held_hashes)] -= held_counts
+        return hashes, counts
 
     def add_up(block: pa.Table, totals: Totals) -> pa.Table:
-        keep_freed_memory()
-        words = plain_words(block["text"])
-        hashes, codes = words.by_hash()
-        counts, doc_ids = totals.of(hashes, 0), block["doc_id"].to_numpy()
+        _prepare_worker()
+        words, hashes = HashedWords(block["text"]).coded()
+        ascending, places = np.unique(hashes, return_inverse=True)
+        counts, doc_ids = totals.of(ascending, 0)[places], block["doc_id"].to_numpy()
         return pa.table(
             {
                 "doc_id": doc_ids,
                 "held_out": block["held_out"],
                 "n_tokens": words.per_text + 1,
-                "known": sums_per_text((counts > 0)[codes], words.per_text),
-                "logs": sums_per_text(np.log10(counts + SMOOTHING)[codes], words.per_text),
+                "known": sums_per_text((counts > 0)[words.codes], words.per_text),
+                "logs": sums_per_text(np.log10(counts + SMOOTHING)[words.codes], words.per_text),
                 "distinct": np.where(doc_ids == doc_ids.min(), totals.owned, 0),
                 "ids": _subword_ids(words, tokenizer),
             }
@@ -141,9 +158,12 @@ def _ids(batch: pa.RecordBatch, id_type: np.dtype) -> tuple[np.ndarray, np.ndarr
 def _subword_ids(words: Words, tokenizer: SharedTokenizer) -> pa.Array:
     """Per text, the bytes of its ids and of an end id, the first that the tokenizer lacks."""
     spaced, end_id = pc.binary_join_element_wise("", words.vocabulary, " "), tokenizer.size
-    ids, counts = spelled_out(words, *tokenizer.encode(spaced))
-    ids = np.insert(ids.astype(np.min_scalar_type(end_id)), np.cumsum(counts), end_id)
-    return binaries(ids, offsets_of(counts + 1))
+    ids, counts = tokenizer.encode(spaced)
+    ids = np.append(ids, end_id).astype(np.min_scalar_type(end_id))
+    spellings = binaries(ids, offsets_of(np.append(counts, 1)))
+    tokens = np.insert(words.codes, np.cumsum(words.per_text), len(counts))
+    data, offsets = flat_bytes(spellings.take(tokens))
+    return binaries(data, offsets[offsets_of(words.per_text + 1)])
 
 
 def _subword_counts(encoded: DataFrame, end_id: int) -> np.ndarray:
@@ -173,12 +193,12 @@ def _train_phase(
     context = settings.context
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        keep_freed_memory()
+        _prepare_worker()
         optimiser, read = attention.Adam(weights, rate), 0
         random = np.random.default_rng(settings.seed)
         for batch in small_batches(batches, "ids", _IDS_BYTES):
             ids, lengths = _ids(batch, units.id_type)
-            windows = attention.windows_of(units.of_id[ids], lengths, context, context)
+            windows = attention.windows_of(units.of_id.take(ids), lengths, context, context)
             order = random.permutation(len(windows.text))
             for rows in np.array_split(order, -(-len(order) // settings.batch_windows)):
                 applied = attention.Pass(optimiser.weights, units.bounds, windows.take(rows))
@@ -219,11 +239,11 @@ def _score(
     context, stride = settings.context, settings.stride
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep_freed_memory()
+        _prepare_worker()
         for batch in small_batches(batches, "ids", _IDS_BYTES):
             ids, lengths = _ids(batch, units.id_type)
-            scores = sums_per_text(units.log10_shares[ids], lengths)
-            windows = attention.windows_of(units.of_id[ids], lengths, context, stride)
+            scores = sums_per_text(units.log10_shares.take(ids), lengths)
+            windows = attention.windows_of(units.of_id.take(ids), lengths, context, stride)
             logs = attention.Pass(weights, units.bounds, windows).log10_probabilities()
             scores += np.bincount(windows.text, logs)
             rows = batch.drop_columns("ids").append_column("score", pa.array(scores))

@@ -1,7 +1,6 @@
 """Subword ids from a `tokenizers` file, with each distinct word tokenized only once."""
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lendmart.llm.arrays import flat_bytes, lists, offsets_of, ranges
+from lendmart.llm.arrays import binaries, flat_bytes, lists, offsets_of, ranges
 from lendmart.llm.words import Words, is_white_space, sums_per_text, words_at
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -46,6 +45,8 @@ class SubwordEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster."""
 
     def __init__(self, tokenizer: Tokenizer):
+        # A task has one core, so the tokenizer need not start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -87,27 +88,30 @@ class SubwordEncoder:
 
         new = np.flatnonzero(entries < 0)
         is_word = pc.match_substring_regex(vocabulary.take(new), _SPACED_WORD).to_numpy(False)
-        for own, learn in ((new[is_word], self._words_at_once), (new[~is_word], self._one_by_one)):
-            entries[own] = len(self._pieces) + np.arange(len(own))
-            self._ids = pa.concat_arrays([self._ids, *learn(_strings(vocabulary.take(own)))])
-            self._pieces = pa.concat_arrays([self._pieces, vocabulary.take(own)])
+        entries[np.append(new[is_word], new[~is_word])] = len(self._pieces) + np.arange(len(new))
+        words, others = vocabulary.take(new[is_word]), vocabulary.take(new[~is_word])
+        learned = self._words_at_once(words), self._one_by_one(others)
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
         ids = self._ids.take(entries)
         return spelled_out(pieces, ids.flatten().to_numpy(), ids.value_lengths().to_numpy())
 
-    def _words_at_once(self, words: list[str]) -> Iterator[pa.Array]:
-        """Joined into a text, which saves most of the tokenizer's cost per call."""
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            ids = np.array(self._ids_of("".join(words[start : start + _WORDS_PER_CALL])), np.int32)
-            yield lists(ids, np.diff(np.flatnonzero(self._begins_word[ids]), append=len(ids)))
+    def _words_at_once(self, words: pa.Array) -> pa.Array:
+        """Joined into texts, which saves most of the tokenizer's cost per call."""
+        data, offsets = flat_bytes(words)
+        texts = binaries(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data)))
+        ids = self._one_by_one(texts).flatten().to_numpy()
+        return lists(ids, np.diff(np.flatnonzero(self._begins_word[ids]), append=len(ids)))
 
-    def _one_by_one(self, pieces: list[str]) -> Iterator[pa.Array]:
-        yield pa.array(map(self._ids_of, pieces), self._ids.type)
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._ids_of, _strings(texts)), self._ids.type, size=len(texts))
 
     def _forget(self) -> None:
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        """Only the call for batches can leave out the tokens' positions, which take time."""
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def spelled_out(words: Words, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

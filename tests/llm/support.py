@@ -1,6 +1,8 @@
 """Small corpora for the tests. All texts are made up."""
 
+import cProfile
 import random
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,12 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def python_calls(work: Callable[[], object]) -> int:
+    with cProfile.Profile() as profile:
+        work()
+    return sum(entry.callcount for entry in profile.getstats())
+
+
 def odd_documents(spark: SparkSession) -> DataFrame:
     """Four documents among null and repeated rows, with columns named like the operators' own."""
     rows = [(1, "a"), (1, "b c d"), (1, None), (2, None), (2, None), (3, ""), (4, "b c d")]

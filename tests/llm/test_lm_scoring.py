@@ -1,5 +1,7 @@
+import gc
 import random
 import tracemalloc
+import weakref
 from collections import Counter
 from math import isfinite, log10
 
@@ -10,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lendmart.llm import attention
-from lendmart.llm.lm_scoring import Settings, Units, score_documents
+from lendmart.llm.lm_scoring import Settings, Units, _prepare_worker, score_documents
 from tests.llm.support import ODD_TEXTS, by_id, documents, families, plain_words
 
 UNITS = 2304
@@ -157,6 +159,21 @@ def test_rare_ids_are_told_apart_as_context():
     assert logs[:2].min() > logs[2:].max() + 1
 
 
+def test_a_worker_skips_its_modules_but_still_collects_the_garbage_of_later_tasks():
+    before = len(gc.get_objects())
+    try:
+        _prepare_worker()
+        assert len(gc.get_objects()) < before / 10
+        cycle = Counter()
+        cycle["itself"], watched = cycle, weakref.ref(cycle)
+        _prepare_worker()
+        del cycle
+        gc.collect()
+        assert watched() is None
+    finally:
+        gc.unfreeze()
+
+
 @pytest.mark.parametrize("modulus", [3, 1])
 def test_the_baseline_matches_brute_force(spark, modulus):
     texts = [*ODD_TEXTS, *families(0, [5, 50, 200], 10, 0.5), *families(1, [40_000], 1, 0)]

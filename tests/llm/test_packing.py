@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from lendmart.llm.packing import first_fit, pack_sequences, pieces_of
 from lendmart.llm.subwords import SubwordEncoder, default_tokenizer_path
-from tests.llm.support import ODD_TEXTS, documents, random_words
+from tests.llm.support import ODD_TEXTS, documents, python_calls, random_words
 
 FRAGMENTS = [
     *"a Z 7 , ' 's 're the é ß 文 😀 <|endoftext|> <| \x00".split(" "),
@@ -36,6 +36,16 @@ def test_ids_are_those_of_the_tokenizer(encoders, texts):
     assert ids.tolist() == sum(expected, [])
 
 
+@pytest.mark.parametrize("count", [20_000, 20_001])
+def test_new_words_are_tokenized_without_a_call_for_each(count):
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    encoder, text = SubwordEncoder(tokenizer), "".join(f" é{number}" for number in range(count))
+    encoder.encode(pa.array(["some words that are known"]))
+    assert python_calls(lambda: encoder.encode(pa.array([text]))) < count / 4
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @given(st.lists(st.integers(1, 20)))
 def test_the_tree_finds_the_first_bin_with_room(sizes):
     room, expected = [20] * len(sizes), []
