@@ -10,16 +10,22 @@ from lendmart.folders import ScratchFolder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_COMPRESSED = {"compression": "zstd"}
+_PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-def store(rows: DataFrame, scratch: ScratchFolder | None = None) -> DataFrame:
+
+def store(
+    rows: DataFrame, scratch: ScratchFolder | None = None, compressible: bool = True
+) -> DataFrame:
     """Compute `rows` once, and let Spark release the shuffle files that they needed.
 
-    The table lasts as long as `scratch`, or else as long as the Spark application.
+    The table lasts as long as `scratch`, or else as long as the Spark application. Rows that
+    are mostly hashes are not `compressible`, and are written without the attempt.
     """
     spark = rows.sparkSession
     path = ((scratch or ScratchFolder(spark, "corpus")) / uuid4().hex).path
     with _releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**(_COMPRESSED if compressible else _PLAIN)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -52,3 +52,35 @@ def test_the_word_frequencies_are_not_copied_into_rows(spark, capsys):
     lines = line_dedup._hashed_lines(documents(spark, ["a b"]))
     line_dedup._distinct_lines(lines, line_dedup._Threshold(80)).explain()
     assert "AS levels" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("percent", [80, 40])
+def test_lines_match_across_size_classes(spark, percent):
+    texts = []
+    for size in [*range(1, 42), 64, 79, 128, 256]:
+        shortest = -(-size * percent // 100)
+        for lengths in [(size, shortest), (shortest, size), (size, shortest - 1)]:
+            words = [f"w{len(texts)}_{at}" for at in range(size)]
+            texts.append("\n".join(" ".join(words[:length]) for length in lengths))
+    rows = by_id(dedup_lines(documents(spark, texts), percent))
+    assert {i: tuple(row)[1:] for i, row in rows.items()} == brute_force(texts, percent)
+
+
+def test_a_shared_word_does_not_pair_lines_of_unlike_sizes(spark):
+    lines = spark.createDataFrame([(n, [77]) for n in (6, 12, 50)], "size int, prefix array<long>")
+    entries = line_dedup._entries(lines, line_dedup._Threshold(80)).collect()
+    assert len({entry.token for entry in entries}) == len(entries) == 3
+
+
+def test_near_copies_of_a_first_line_are_removed_without_a_search(spark, monkeypatch):
+    searching, candidates = [], line_dedup._candidates
+
+    def counted(later, earlier, threshold):
+        searching.append(later.count())
+        return candidates(later, earlier, threshold)
+
+    monkeypatch.setattr(line_dedup, "_candidates", counted)
+    shared = " ".join(f"w{at}" for at in range(30))
+    rows = by_id(dedup_lines(documents(spark, [f"{shared} own{i}" for i in range(20)])))
+    assert [rows[i].n_removed for i in range(20)] == [0] + [1] * 19
+    assert sum(searching) == 0
